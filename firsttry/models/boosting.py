@@ -1,0 +1,266 @@
+"""Boosted shallow trees: gradient boosting, its regularized second-order form, and AdaBoost.R2.
+
+The binned rows stay cached on the executors. Each level of each tree takes one pass, in which
+every partition returns histograms of a fixed size; nothing that grows with the data is shuffled.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from firsttry.models.binning import N_BINS, N_FEATURES
+from firsttry.models.blocks import Blocks
+from firsttry.models.logistic import sigmoid
+from firsttry.models.splits import (
+    Candidates,
+    Router,
+    child_values,
+    children,
+    find,
+    in_key_order,
+    per_child,
+    stems,
+)
+from firsttry.models.training import TrainingSet, classified, score_rows, with_prediction
+
+# Rows' scores are brought up to date once the trees that they lack have this many levels in all.
+LEVELS_BETWEEN_UPDATES = 30
+
+# Row statistics are multiples of this, so that sums come out the same in any order.
+STATISTIC_STEP = 2.0**-26
+
+# From rows' labels and scores: their weights, their sums, and any further statistics.
+RowStatistics = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
+# From rows' labels and bins: what to add to their scores.
+ScoreChange = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Tree(NamedTuple):
+    """A single tree and the value of each of its edges."""
+
+    router: Router
+    values: np.ndarray
+
+    def __call__(self, bins: np.ndarray) -> np.ndarray:
+        return self.values[self.router.route(bins, 0)]
+
+    def by_label(self, if_zero: np.ndarray, if_one: np.ndarray) -> ScoreChange:
+        """A change of scores that has, for each label, a value per edge of this tree."""
+        router, table = self.router, np.stack([if_zero, if_one])
+        return lambda labels, bins: table[labels, router.route(bins, 0)]
+
+
+class ScoredRows:
+    """The training rows with a running score, to which trees are added."""
+
+    def __init__(self, blocks: Blocks, start: float, caches: ExitStack):
+        self._caches = caches
+        self._pending: list[ScoreChange] = []
+        self._pending_levels = 0
+        self._store(blocks, lambda block: start)
+
+    @staticmethod
+    @contextmanager
+    def starting_at(start: float, blocks: Blocks) -> Iterator["ScoredRows"]:
+        """Give all rows the score ``start``, and keep them cached while the block runs."""
+        with ExitStack() as caches:
+            yield ScoredRows(blocks, start, caches)
+
+    def add(self, change: ScoreChange, depth: int) -> None:
+        """Apply the change that a tree of this depth makes to every row's score."""
+        self._pending.append(change)
+        self._pending_levels += depth
+        if self._pending_levels >= LEVELS_BETWEEN_UPDATES:
+            self._store(self._blocks, self._scorer())
+            self._pending, self._pending_levels = [], 0
+
+    def histograms(self, splits: np.ndarray, keys: np.ndarray, statistics: RowStatistics) -> np.ndarray:
+        """Sums of shape (statistic, feature, node, bin) for the leaves with these ``keys``."""
+        router, scorer = Router(splits), self._scorer()
+        slot_of_edge = find(keys, router.edge_keys)
+
+        def measure(block: np.ndarray) -> np.ndarray:
+            slots = slot_of_edge[router.route(block["bins"], 0)]
+            block, offsets = block.compress(slots >= 0), slots.compress(slots >= 0) * N_BINS
+            cells = [offsets + bins for bins in block["bins"].T]
+            values = np.rint(np.array(statistics(block["label"], scorer(block))) / STATISTIC_STEP)
+            sums = [[np.bincount(c, value, len(keys) * N_BINS) for c in cells] for value in values]
+            return np.array(sums) * STATISTIC_STEP
+
+        return self._blocks.total(measure).reshape(-1, N_FEATURES, len(keys), N_BINS)
+
+    def _scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        pending = tuple(self._pending)
+
+        def current_scores(block: np.ndarray) -> np.ndarray:
+            bins = np.ascontiguousarray(block["bins"])
+            return sum((change(block["label"], bins) for change in pending), block["score"])
+
+        return current_scores
+
+    def _store(self, blocks: Blocks, scores: Callable) -> None:
+        def rescored(block: np.ndarray) -> np.ndarray:
+            updated = block.copy()
+            updated["score"] = scores(block)
+            return updated
+
+        updated_blocks = blocks.map(rescored)
+        self._caches.close()
+        self._blocks = self._caches.enter_context(updated_blocks.cached())
+
+
+def grow_tree(
+    rows: ScoredRows, statistics: RowStatistics, depth: int, penalty: float, min_leaf_weight: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """A tree's splits, and the totals of all statistics at each of its edges.
+
+    A split's gain is the rise in sum^2 / (weight + penalty). Only the lighter child of a split is
+    measured; the histogram of the other is what is left of the parent's.
+    """
+    splits = stems(np.zeros(1, np.int64), 0.0, 0.0)
+    nodes = children(splits)[1:]
+    histograms = rows.histograms(splits, nodes["key"], statistics)
+    root = histograms[:, 0, 0].sum(axis=1)
+    splits["right_weight"], splits["right_sum"] = root[:2]
+    edge_totals = [np.column_stack([np.zeros_like(root), root])]
+    for level in range(1, depth + 1):
+        best = _best_splits(Candidates.of_histograms(nodes, *histograms[:2]), penalty, min_leaf_weight)
+        (made,) = np.nonzero(best["gain"] > 0)
+        best, parents = best[made], histograms[:, :, made]
+        splits, nodes = in_key_order(splits, best), children(best)
+        running = parents[:, best["feature"], np.arange(len(best))].cumsum(axis=2)
+        left = running[:, np.arange(len(best)), best["cut"]]
+        edge_totals.append(np.stack([left, running[:, :, -1] - left], axis=2).reshape(len(left), -1))
+        if level == depth or not len(best):
+            break
+        lighter = 2 * np.arange(len(best)) + (best["right_weight"] < best["left_weight"])
+        histograms = parents.repeat(2, axis=2)
+        histograms[:, :, lighter] = rows.histograms(splits, nodes["key"][lighter], statistics)
+        histograms[:, :, lighter ^ 1] -= histograms[:, :, lighter]
+    return splits, np.concatenate(edge_totals, axis=1)
+
+
+def _best_splits(cuts: Candidates, penalty: float, min_leaf_weight: float) -> np.ndarray:
+    def merit(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return sums * sums / (np.maximum(weights, min_leaf_weight) + penalty)
+
+    weight, total = cuts.per_column(cuts.nodes["weight"]), cuts.per_column(cuts.nodes["sum"])
+    right_weight = weight - cuts.left_weight
+    split_merit = merit(cuts.left_sum, cuts.left_weight) + merit(total - cuts.left_sum, right_weight)
+    is_real_gain = split_merit > merit(total, weight) * (1 + 1e-12)
+    allowed = (np.minimum(cuts.left_weight, right_weight) >= min_leaf_weight) & is_real_gain
+    return cuts.best(split_merit - merit(total, weight), allowed)
+
+
+@dataclass(frozen=True)
+class GradientBoosting:
+    """Friedman's gradient boosting under logistic loss.
+
+    Each tree is a least-squares fit to the residuals, and each leaf takes one Newton step.
+    """
+
+    n_trees: int = 200
+    max_depth: int = 3
+    learning_rate: float = 0.1
+
+    def predict(self, train: TrainingSet, rows: DataFrame) -> DataFrame:
+        """Fit the trees one after the other and classify ``rows``."""
+        if train.mean_label in (None, 0, 1):
+            return classified(with_prediction(rows, train.mean_label))
+        start, bins, trees = math.log(train.mean_label / (1 - train.mean_label)), train.bins, []
+        with ScoredRows.starting_at(start, train.blocks) as scored:
+            for _ in range(self.n_trees):
+                splits, steps = self._next_tree(scored)
+                tree = Tree(Router(splits), self.learning_rate * steps)
+                trees.append(tree)
+                scored.add(tree.by_label(tree.values, tree.values), self.max_depth)
+
+        def chance(features: np.ndarray) -> np.ndarray:
+            binned = bins.apply(features)
+            return sigmoid(sum((tree(binned) for tree in trees), start))
+
+        return classified(score_rows(rows, chance))
+
+    def _next_tree(self, scored: ScoredRows) -> tuple[np.ndarray, np.ndarray]:
+        def statistics(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, ...]:
+            curvature, residual = _logistic_derivatives(labels, log_odds)
+            return np.ones(len(labels)), residual, curvature
+
+        splits, (_, residual, curvature) = grow_tree(scored, statistics, self.max_depth, 0.0, 1.0)
+        return splits, residual / np.where(curvature > 0, curvature, np.inf)
+
+
+@dataclass(frozen=True)
+class RegularizedBoosting(GradientBoosting):
+    """Second-order boosting with an L2 penalty on leaf values (Chen and Guestrin, 2016)."""
+
+    n_trees: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.3
+    penalty: float = 1.0
+    min_leaf_curvature: float = 1.0
+
+    def _next_tree(self, scored: ScoredRows) -> tuple[np.ndarray, np.ndarray]:
+        splits, _ = grow_tree(
+            scored, _logistic_derivatives, self.max_depth, self.penalty, self.min_leaf_curvature
+        )
+        return splits, child_values(splits, self.penalty)
+
+
+def _logistic_derivatives(labels: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, ...]:
+    chance = sigmoid(log_odds)
+    return chance * (1 - chance), labels - chance
+
+
+@dataclass(frozen=True)
+class AdaptiveBoosting:
+    """AdaBoost.R2 with linear loss (Drucker, 1997); predicts the trees' weighted median."""
+
+    n_trees: int = 50
+    max_depth: int = 3
+
+    def predict(self, train: TrainingSet, rows: DataFrame) -> DataFrame:
+        """Fit trees to reweighted rows, until one is perfect or useless, and score ``rows``."""
+        if not train.n_rows:
+            return with_prediction(rows, None)
+        bins, trees, says = train.bins, [], []
+        with ScoredRows.starting_at(0.0, train.blocks) as log_weights:
+            for _ in range(self.n_trees):
+                splits, _ = grow_tree(log_weights, _weighted, self.max_depth, 0.0, STATISTIC_STEP)
+                tree = Tree(Router(splits), child_values(splits).clip(0, 1))
+                ones = per_child(splits, "sum")
+                weights = np.stack([per_child(splits, "weight") - ones, ones])
+                errors = np.stack([tree.values, 1 - tree.values]) * (weights > 0)
+                losses = errors / (errors.max() or 1.0)
+                mean_loss = (weights * losses).sum() / weights.sum()
+                if mean_loss >= 0.5 and trees:
+                    break
+                trees.append(tree)
+                if not 0 < mean_loss < 0.5:
+                    says.append(1.0)
+                    break
+                says.append(math.log((1 - mean_loss) / mean_loss))
+                # Well-predicted rows lose weight; all are then scaled to a mean weight of 1.
+                change = (losses - 1) * says[-1]
+                change -= math.log((weights * np.exp(change)).sum() / train.n_rows)
+                log_weights.add(tree.by_label(*change), self.max_depth)
+
+        def weighted_median(features: np.ndarray) -> np.ndarray:
+            binned = bins.apply(features)
+            outputs = np.column_stack([tree(binned) for tree in trees])
+            say_so_far = np.array(says)[outputs.argsort(axis=1)].cumsum(axis=1)
+            middle = (say_so_far < sum(says) / 2).sum(axis=1)
+            return np.sort(outputs, axis=1)[np.arange(len(outputs)), middle]
+
+        return score_rows(rows, weighted_median)
+
+
+def _weighted(labels: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    weights = np.exp(log_weights)
+    return weights, weights * labels

@@ -1,0 +1,108 @@
+"""Single trees, random forests and bagged trees."""
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firsttry.models.binning import N_BINS, N_FEATURES, FeatureBins
+from firsttry.models.grove import Grove, Pruning
+from firsttry.models.growth import TreeRules
+from firsttry.models.parcels import from_table, to_table
+from firsttry.models.splits import NODE_BITS, SPLIT, Router, child_values, in_key_order
+from firsttry.models.training import TrainingSet, model_output, with_prediction
+from firsttry.models.wave import Planting
+from firsttry.sources.folders import publishing
+
+# The most leaves, over all trees, of a forest that is sent to every task: about 130 MB.
+MAX_PORTABLE_LEAVES = 2_000_000
+
+
+@dataclass(frozen=True)
+class Forest(TreeRules):
+    """The mean of ``n_trees`` trees: of their leaves' mean labels, or of their 0/1 votes."""
+
+    n_trees: int = 100
+    vote: bool = False
+
+    @property
+    def pruning(self) -> Pruning:
+        """Those of the settings that can also be applied to a bigger forest after it has grown."""
+        return Pruning(*(getattr(self, name) for name in Pruning._fields))
+
+    @property
+    def unpruned(self) -> "Forest":
+        """These settings with the default pruning. Forests that agree in it grow the same trees."""
+        return replace(self, **Forest().pruning._asdict())
+
+    def contains(self, other: "Forest") -> bool:
+        """Whether ``other`` can be had by pruning this forest."""
+        return (
+            self.unpruned == other.unpruned
+            and self.max_leaves is None
+            and self.n_trees >= other.n_trees
+            and self.max_depth >= other.max_depth
+            and self.min_split_rows <= other.min_split_rows
+        )
+
+    def predict(self, train: TrainingSet, rows: DataFrame) -> DataFrame:
+        """Grow the forest, of any size, and score ``rows``."""
+        if not train.n_rows:
+            return with_prediction(rows, None)
+        grove = Grove.grow(train, [Planting(self, self.n_trees)], store=self.pruning.caps_leaves)
+        scored = rows.join(grove.predict(train.blocks_to_score(rows), [self.pruning]), "row_id")
+        return with_prediction(scored, scored["predictions"][0])
+
+    def splits(self, train: TrainingSet) -> DataFrame:
+        """Grow the forest and return its table of splits."""
+        if not train.n_rows:
+            return train.spark.createDataFrame(to_table(np.empty(0, SPLIT)))
+        return Grove.grow(train, [Planting(self, self.n_trees)], store=True).splits(self.pruning)
+
+    def fit(self, train: TrainingSet) -> "PortableForest":
+        """Grow a forest whose settings bound its size, as a model that can be saved."""
+        if self.n_trees * (self.max_leaves or 2**self.max_depth) > MAX_PORTABLE_LEAVES:
+            raise ValueError("This forest may grow too big to be sent to tasks; use predict().")
+        splits = in_key_order(from_table(self.splits(train).toArrow(), SPLIT))
+        return PortableForest(train.bins, splits)
+
+
+@dataclass(frozen=True)
+class PortableForest:
+    """A fitted regression forest that scores rows where they are, in a batch or a stream."""
+
+    bins: FeatureBins
+    splits: np.ndarray
+
+    def prediction(self, spark: SparkSession) -> Column:
+        """The trees' mean for the column ``features``; null where that is null."""
+        if not len(self.splits):
+            return F.lit(None).cast("double")
+        router, values, bins = Router(self.splits), child_values(self.splits), self.bins
+        trees = np.unique(self.splits["key"] >> NODE_BITS)
+
+        def mean_of_trees(features: np.ndarray) -> np.ndarray:
+            binned = bins.apply(features)
+            return sum(values[router.route(binned, tree)] for tree in trees) / len(trees)
+
+        return model_output(spark, mean_of_trees)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as the Parquet tables ``splits`` and ``bins``."""
+        feature, number = np.divmod(np.arange(N_FEATURES * N_BINS), N_BINS)
+        bounds = {"upper": self.bins.upper.ravel(), "typical": self.bins.typical.ravel()}
+        bins = pa.table({"feature": feature, "bin": number, **bounds})
+        with publishing(spark, path) as folder:
+            for name, table in (("splits", to_table(self.splits)), ("bins", bins)):
+                spark.createDataFrame(table).write.parquet(f"{folder}/{name}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "PortableForest":
+        """Read a saved model."""
+        bins = spark.read.parquet(f"{path}/bins").toArrow()
+        bins = bins.sort_by([("feature", "ascending"), ("bin", "ascending")])
+        upper, typical = (bins[name].to_numpy().reshape(-1, N_BINS) for name in ("upper", "typical"))
+        splits = from_table(spark.read.parquet(f"{path}/splits").toArrow(), SPLIT)
+        return PortableForest(FeatureBins(upper, typical), in_key_order(splits))

@@ -1,0 +1,158 @@
+"""Several forests that were grown together, kept as distributed tables of splits."""
+
+import math
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firsttry.models.blocks import Blocks
+from firsttry.models.parcels import to_table
+from firsttry.models.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS, TREE_MASK
+from firsttry.models.training import TrainingSet
+from firsttry.models.wave import Planting, Wave
+from firsttry.operators.frames import union_all
+from firsttry.operators.ordering import running_totals
+from firsttry.settings import BRANCH_ROWS, OPEN_NODES
+from firsttry.workspace import checkpointed
+
+
+class Pruning(NamedTuple):
+    """A smaller forest within a grown one.
+
+    Fewer trees, less depth, fewer leaves and a higher bar for splitting only take splits away, so
+    a search can read all such settings from one set of trees.
+    """
+
+    n_trees: int
+    max_depth: int
+    max_leaves: int | None
+    min_split_rows: int
+    vote: bool
+
+    @property
+    def caps_leaves(self) -> bool:
+        """Whether ``max_leaves`` is less than the depth allows anyway."""
+        return self.max_leaves is not None and self.max_leaves < 2**self.max_depth
+
+    def admits(self) -> Column:
+        """Whether a split is shallow and big enough."""
+        node = F.col("key").bitwiseAND(NODE_MASK)
+        is_big = F.col("left_weight") + F.col("right_weight") >= self.min_split_rows
+        return (node == 0) | ((node < 2**self.max_depth) & is_big)
+
+
+class GrownWave(NamedTuple):
+    """A wave with the splits of its trunks and its branches."""
+
+    wave: Wave
+    trunk: DataFrame
+    branches: DataFrame
+
+    def pruned(self, prunings: Sequence[Pruning]) -> "GrownWave":
+        """Only the splits that some pruning leaves, with ``kept_<i>`` for each pruning."""
+        tree = F.shiftright("key", NODE_BITS)
+        trunk, branches = self.trunk.withColumn("tree", tree), self.branches.withColumn("tree", tree)
+        kept = {f"kept_{i}": pruning.admits() for i, pruning in enumerate(prunings)}
+        capped = {f"kept_{i}": pruning for i, pruning in enumerate(prunings) if pruning.caps_leaves}
+        if capped:
+            one_row_per_tree = F.broadcast(
+                _last_splits(trunk.unionByName(branches.drop("group")), capped)
+            )
+            trunk, branches = (s.join(one_row_per_tree, "tree", "left") for s in (trunk, branches))
+            for name in capped:
+                kept[name] &= F.coalesce(_turn() <= F.col(f"last_{name}"), F.lit(True))
+        is_used = reduce(operator.or_, map(F.col, kept))
+        return GrownWave(
+            self.wave,
+            trunk.withColumns(kept).where(is_used).select(*self.trunk.columns, *kept),
+            branches.withColumns(kept).where(is_used).select(*self.branches.columns, *kept),
+        )
+
+
+def _turn() -> Column:
+    """Sorts a tree's splits best-first, each after its parent."""
+    return F.struct((-F.col("priority")).alias("lateness"), "key")
+
+
+def _last_splits(splits: DataFrame, prunings: dict[str, Pruning]) -> DataFrame:
+    """Per tree and named pruning, the turn of the split that makes the last leaf allowed."""
+    admitted = splits.select(
+        "tree", "key", "priority", *(p.admits().alias(name) for name, p in prunings.items())
+    ).where(reduce(operator.or_, map(F.col, prunings)))
+    counts = {name: F.col(name).cast("int") for name in prunings}
+    is_last = {
+        name: F.col(name) & (F.col(f"{name}_before") == pruning.max_leaves - 1)
+        for name, pruning in prunings.items()
+    }
+    return checkpointed(
+        running_totals(admitted, ["tree"], [F.desc("priority"), "key"], counts)
+        .where(reduce(operator.or_, is_last.values()))
+        .groupBy("tree")
+        .agg(*(F.max(F.when(last, _turn())).alias(f"last_{name}") for name, last in is_last.items()))
+    )
+
+
+@dataclass(frozen=True)
+class Grove:
+    """The grown trees of some plantings."""
+
+    plantings: Sequence[Planting]
+    waves: Sequence[GrownWave]
+
+    @staticmethod
+    def grow(train: TrainingSet, plantings: Sequence[Planting], store: bool) -> "Grove":
+        """Grow all ``plantings``. Unless told to ``store`` them, branches grow anew on every use.
+
+        Branches and trunks both grow with the square root of the data: a trillion rows make
+        branches of four million rows, and a quarter of a million of them per tree.
+        """
+        if max(planting.n_trees for planting in plantings) > TREE_MASK:
+            raise ValueError(f"A forest can have {TREE_MASK} trees at most.")
+        branch_rows = max(BRANCH_ROWS.value(train.spark), 4 * math.isqrt(train.n_rows))
+        wave_size = max(1, OPEN_NODES.value(train.spark) // math.ceil(train.n_rows / branch_rows))
+        trees_per_group = max(1, branch_rows // train.n_rows)
+        trees = np.concatenate(
+            [(number << TREE_BITS) + np.arange(p.n_trees) for number, p in enumerate(plantings)]
+        )
+        waves = []
+        for start in range(0, len(trees), wave_size):
+            own_trees = trees[start : start + wave_size]
+            wave = Wave(plantings, own_trees, train.bins.typical, branch_rows, trees_per_group)
+            trunk, branches = wave.grow(train.blocks, train.mean_label)
+            trunk = checkpointed(train.spark.createDataFrame(to_table(trunk)).coalesce(1))
+            waves.append(GrownWave(wave, trunk, checkpointed(branches) if store else branches))
+        return Grove(plantings, waves)
+
+    def predict(self, blocks: Blocks, prunings: Sequence[Pruning]) -> DataFrame:
+        """``planting``, ``row_id`` and a list of ``predictions``, one for each pruning.
+
+        A planting scores the rows of ``blocks`` that are in the fold it held out.
+        """
+        tree, votes = F.col("tree"), []
+        for i, pruning in enumerate(prunings):
+            value = F.col(f"value_{i}")
+            vote = (value > 0.5).cast("double") if pruning.vote else value
+            counts = tree.bitwiseAND(TREE_MASK) < pruning.n_trees
+            votes.append(F.sum(F.when(counts, vote)).alias(f"votes_{i}"))
+        sums = []
+        for grown in self.waves:
+            wave, trunk, branches = grown.pruned(prunings)
+            trunk, branches = (splits.drop("gain", "priority") for splits in (trunk, branches))
+            values = wave.leaf_values(blocks, trunk.toArrow(), branches, len(prunings))
+            planting = F.shiftright(tree, TREE_BITS).alias("planting")
+            sums.append(checkpointed(values.groupBy(planting, "row_id").agg(*votes)))
+        means = (F.sum(f"votes_{i}") / pruning.n_trees for i, pruning in enumerate(prunings))
+        return union_all(sums).groupBy("planting", "row_id").agg(F.array(*means).alias("predictions"))
+
+    def splits(self, pruning: Pruning) -> DataFrame:
+        """The splits that are left after one pruning."""
+        pruned = [grown.pruned([pruning]) for grown in self.waves]
+        return union_all(
+            splits.select(*SPLIT.names) for _, trunk, branches in pruned for splits in (trunk, branches)
+        )

@@ -1,0 +1,188 @@
+"""The rules by which a forest's trees grow, and their application to a bounded set of rows."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from firsttry.models.binning import N_BINS, N_FEATURES
+from firsttry.models.draws import bootstrap_counts, scramble, uniform
+from firsttry.models.splits import (
+    FEATURE_NUMBERS,
+    MAX_DEPTH,
+    NODE_BITS,
+    NODE_MASK,
+    TREE_MASK,
+    Candidates,
+    children,
+    within_forest,
+)
+
+# A sampled row: its bins, and a byte with its draws in the low half and, if it is labelled 1, in
+# the high half as well.
+DRAWN_ROW = np.dtype([("bins", "u1", N_FEATURES), ("draws", "u1")])
+
+# The size of one node's histogram.
+NODE_CELLS = N_FEATURES * 2 * N_BINS
+
+
+@dataclass(frozen=True)
+class TreeRules:
+    """How each tree of a forest samples its rows and splits its nodes.
+
+    For 0/1 labels Gini impurity is twice the squared error, so ``gini`` grows regression trees as
+    well as classification trees. Rows count as often as they were drawn.
+    """
+
+    sample_share: float | None = 1.0
+    """The share of the rows that is drawn with replacement; None takes each row once."""
+    feature_share: float = 1.0
+    """The share of the features, rounded down, that is open to a tree."""
+    criterion: str = "gini"
+    """``gini`` or ``entropy``."""
+    splitter: str = "best"
+    """``best`` tries all thresholds; ``random`` tries one random threshold per feature."""
+    max_depth: int = MAX_DEPTH
+    max_leaves: int | None = None
+    """If set, a tree keeps only the splits that growing it best-first would make first."""
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    seed: int = 0
+
+    def __post_init__(self):
+        if self.criterion not in GAINS or self.splitter not in ("best", "random"):
+            raise ValueError(f"Unknown criterion or splitter: {self.criterion}, {self.splitter}")
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}.")
+
+    def draws(self, row_ids: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """How often each tree's sample holds each row, with a row of the result per tree."""
+        if self.sample_share is None:
+            return np.ones((len(trees), len(row_ids)), np.uint8)
+        samples = scramble(trees & TREE_MASK, self.seed)
+        return bootstrap_counts(row_ids, samples[:, None], self.sample_share)
+
+    def may_split(self, nodes: np.ndarray) -> np.ndarray:
+        """Which nodes are impure, big enough and shallow enough to be split."""
+        return (
+            (nodes["sum"] > 0)
+            & (nodes["sum"] < nodes["weight"])
+            & (nodes["weight"] >= max(self.min_split_rows, 2 * self.min_leaf_rows))
+            & ((nodes["key"] & NODE_MASK) < 1 << self.max_depth)
+        )
+
+    def best_splits(self, cuts: Candidates, bin_values: np.ndarray) -> np.ndarray:
+        """Each node's best split under these rules; with a negative gain if it has none."""
+        precision = cuts.left_weight.dtype
+        weight, ones = (cuts.per_column(cuts.nodes[f].astype(precision)) for f in ("weight", "sum"))
+        least = self.min_leaf_rows
+        allowed = (cuts.left_weight >= least) & (cuts.left_weight <= weight - least)
+        if self.feature_share < 1:
+            allowed &= cuts.per_column(self._open_features(cuts.nodes["key"] >> NODE_BITS))
+        if self.splitter == "random":
+            allowed &= self._at_random_threshold(cuts, weight, bin_values)
+        gain = GAINS[self.criterion](cuts.left_weight, cuts.left_sum, weight, ones)
+        return cuts.best(gain, allowed)
+
+    def _open_features(self, trees: np.ndarray) -> np.ndarray:
+        lots = uniform(scramble(trees & TREE_MASK, self.seed), FEATURE_NUMBERS)
+        n_open = max(1, math.floor(self.feature_share * N_FEATURES))
+        return lots <= np.sort(lots, axis=0)[n_open - 1]
+
+    def _at_random_threshold(
+        self, cuts: Candidates, weight: np.ndarray, bin_values: np.ndarray
+    ) -> np.ndarray:
+        """Per node and feature, mark the cut at a point drawn evenly from the range of values."""
+        values = bin_values[FEATURE_NUMBERS, cuts.bins]
+        low, high = (
+            np.minimum.reduceat(np.where(reached, values, np.inf), cuts.starts, axis=1)
+            for reached in (cuts.left_weight > 0, cuts.left_weight == weight)
+        )
+        share = uniform(scramble(within_forest(cuts.nodes["key"]), self.seed), FEATURE_NUMBERS)
+        goes_left = values <= cuts.per_column(low * (1 - share) + high * share)
+        return goes_left & ~np.roll(goes_left, -1, axis=1)
+
+
+def _squared_error_gain(left_weight, left_ones, weight, ones) -> np.ndarray:
+    excess = left_weight * (ones / weight)
+    excess -= left_ones
+    excess *= excess
+    excess *= weight
+    spread = weight - left_weight
+    spread *= left_weight
+    excess /= np.maximum(spread, 1, out=spread)
+    return excess
+
+
+def _entropy_gain(left_weight, left_ones, weight, ones) -> np.ndarray:
+    def entropy(rows: np.ndarray, row_ones: np.ndarray) -> np.ndarray:
+        whole, first, second = (
+            n * np.log(np.maximum(n, 1), dtype=float) for n in (rows, row_ones, rows - row_ones)
+        )
+        return whole - first - second
+
+    sides = entropy(left_weight, left_ones) + entropy(weight - left_weight, ones - left_ones)
+    return entropy(weight, ones) - sides
+
+
+GAINS = {"gini": _squared_error_gain, "entropy": _entropy_gain}
+
+
+def histogram_cells(slots: np.ndarray, bins: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each feature and row, its place in a histogram of shape (node, feature, label, bin)."""
+    row_offsets = (slots * (2 * N_FEATURES) + (draws > 15)) * N_BINS
+    return row_offsets + (bins + (FEATURE_NUMBERS * 2 * N_BINS).astype(np.uint16))
+
+
+def histogram_candidates(nodes: np.ndarray, counts: np.ndarray) -> Candidates:
+    """The candidate cuts of ``nodes``, given the counts of their :func:`histogram_cells`."""
+    zeros, ones = counts.reshape(len(nodes), N_FEATURES, 2, N_BINS).transpose(2, 1, 0, 3)
+    return Candidates.of_histograms(nodes, zeros + ones, ones)
+
+
+def grow_branches(
+    rules: TreeRules, nodes: np.ndarray, slots: np.ndarray, rows: np.ndarray, bin_values: np.ndarray
+) -> np.ndarray:
+    """All splits at and below ``nodes``, a level at a time. ``slots`` gives each row's node."""
+    bins, draws = np.ascontiguousarray(rows["bins"].T), rows["draws"].copy()
+    levels = []
+    while len(nodes):
+        splits = rules.best_splits(_candidates(nodes, slots, bins, draws), bin_values)
+        is_split = splits["gain"] >= 0
+        levels.append(splits.compress(is_split))
+        nodes = children(splits)
+        is_open = is_split.repeat(2) & rules.may_split(nodes)
+        places = (splits["feature"].astype(np.intp) * len(slots))[slots] + np.arange(len(slots))
+        child = 2 * slots + (bins.ravel()[places] > splits["cut"][slots])
+        slots = np.where(is_open, is_open.cumsum() - 1, -1)[child]
+        active = np.flatnonzero(slots >= 0)
+        nodes = nodes.compress(is_open)
+        slots, bins, draws = slots[active], bins.take(active, axis=1), draws[active]
+    return np.concatenate(levels)
+
+
+def _candidates(
+    nodes: np.ndarray, slots: np.ndarray, bins: np.ndarray, draws: np.ndarray
+) -> Candidates:
+    """Candidate cuts from histograms while nodes are big, and from sorted rows once they are not."""
+    if len(nodes) * N_BINS * 2 < len(slots):
+        cells = histogram_cells(slots, bins, draws).ravel()
+        weights = np.tile((draws & 15).astype(float), N_FEATURES)
+        counts = np.bincount(cells, weights, len(nodes) * NODE_CELLS)
+        return histogram_candidates(nodes, counts.astype(np.float32))
+    # Node, bin and draws are packed into one number, so that a plain sort orders all three.
+    packed = bins.astype(np.uint32 if len(nodes) <= 1 << 16 else np.uint64)
+    packed <<= 8
+    packed |= (slots << 16 | draws).astype(packed.dtype)
+    packed.sort(axis=1)
+    sizes = np.bincount(slots, minlength=len(nodes))
+    sorted_draws = packed.astype(np.uint8)
+
+    def running(values: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        values = values.astype(np.int32)
+        values[:, sizes.cumsum()[:-1]] -= totals[:-1].astype(np.int32)
+        return values.cumsum(axis=1, out=values).astype(np.float32)
+
+    left_weight = running(sorted_draws & 15, nodes["weight"])
+    left_ones = running(sorted_draws >> 4, nodes["sum"])
+    return Candidates(nodes, sizes, (packed >> 8).astype(np.uint8), left_weight, left_ones)

@@ -1,0 +1,78 @@
+"""Moving numeric records through Spark in bulk.
+
+A parcel is a run of fixed-width records in one ``binary`` value, labelled with the ``group`` that
+it is bound for. Spark partitions, shuffles and checkpoints parcels like any other rows, and a task
+sees them as a numpy array without converting them one by one.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from firsttry.schema import FEATURES
+
+PARCEL_SCHEMA = "group bigint, parcel binary"
+
+
+def to_parcels(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each distinct value in ``groups``, which is as long as ``records``."""
+    order = groups.argsort(kind="stable")
+    groups, records = groups[order], records.take(order)
+    starts = run_starts(groups)
+    offsets = (np.append(starts, len(records)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    parcels = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"group": groups[starts].astype(np.int64), "parcel": parcels})
+
+
+def one_parcel(records: np.ndarray, group: int = 0) -> pa.RecordBatch:
+    """All ``records`` as a single parcel."""
+    return pa.record_batch({"group": [group], "parcel": [records.tobytes()]})
+
+
+def from_parcels(parcels: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
+    """The records of all ``parcels``, end to end."""
+    joined = pa.chunked_array(parcels["parcel"]).cast(pa.large_binary()).combine_chunks()
+    if len(joined) == 0:
+        return np.empty(0, dtype)
+    _, offsets, data = joined.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[joined.offset, joined.offset + len(joined)]]
+    return np.frombuffer(data[start:end], dtype)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a new run of equal values begins."""
+    changes = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:])
+    return np.flatnonzero(changes)
+
+
+def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Records with the given fields. The first one sets their number; those left out are 0."""
+    records = np.zeros(len(next(iter(fields.values()))), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
+def to_table(records: np.ndarray) -> pa.Table:
+    """Records as a table with a column per field."""
+    return pa.table({name: records[name] for name in records.dtype.names})
+
+
+def from_table(table: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """A table's rows as records. Fields without a column are 0."""
+    names = [name for name in dtype.names if name in table.column_names]
+    return records_of(dtype, **{name: table[name].to_numpy() for name in names})
+
+
+def table_schema(dtype: np.dtype) -> StructType:
+    """The Spark schema of :func:`to_table`'s result."""
+    return from_arrow_schema(to_table(np.empty(0, dtype)).schema)
+
+
+def feature_matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of feature arrays as a matrix, with no row for nulls."""
+    values = pa.chunked_array(features).combine_chunks().flatten()
+    return values.to_numpy().reshape(-1, len(FEATURES))

@@ -1,0 +1,212 @@
+"""Trees as flat tables of splits, and the choice of a node's best split.
+
+Nodes are numbered as in a heap: the root is 1 and the children of n are 2n and 2n + 1. A split's
+``key`` packs the numbers of its forest (15 bits), tree (16 bits) and node (32 bits). Every tree also
+has a *stem*, a split at node 0 that sends all rows right, to the root. So even a tree of one leaf
+has a row in the table, and a tree has as many rows as leaves.
+
+A node is described by a ``weight`` and a ``sum``: its rows and its rows labelled 1 in a forest,
+the loss's curvature and its negative gradient in boosting.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from firsttry.models.binning import N_BINS, N_FEATURES
+from firsttry.models.draws import uniform
+from firsttry.models.parcels import records_of
+
+NODE_BITS = 32
+NODE_MASK = (1 << NODE_BITS) - 1
+TREE_BITS = 16
+TREE_MASK = (1 << TREE_BITS) - 1
+MAX_DEPTH = 30
+
+# A split's priority is the least gain on the way to it. Growing a tree best-first makes its splits
+# in the order of their priority.
+NODE = np.dtype([("key", "i8"), ("weight", "f8"), ("sum", "f8"), ("priority", "f8")])
+SPLIT = np.dtype(
+    [
+        ("key", "i8"),
+        ("feature", "i4"),
+        ("cut", "i4"),
+        ("gain", "f8"),
+        ("priority", "f8"),
+        ("left_weight", "f8"),
+        ("left_sum", "f8"),
+        ("right_weight", "f8"),
+        ("right_sum", "f8"),
+    ]
+)
+
+FEATURE_NUMBERS = np.arange(N_FEATURES)[:, None]
+
+
+def stems(trees: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The stems of trees whose roots have these weights and sums."""
+    return records_of(
+        SPLIT, key=trees << NODE_BITS, cut=-1, priority=np.inf, right_weight=weights, right_sum=sums
+    )
+
+
+def in_key_order(*tables: np.ndarray) -> np.ndarray:
+    """Several tables of splits, or of nodes, as one that is sorted by key."""
+    records = np.concatenate(tables)
+    return records.take(records["key"].argsort())
+
+
+def within_forest(keys: np.ndarray) -> np.ndarray:
+    """Keys without their forest, so that lots do not depend on which forests grow together."""
+    return keys & (TREE_MASK << NODE_BITS | NODE_MASK)
+
+
+def per_child(splits: np.ndarray, total: str) -> np.ndarray:
+    """The ``weight`` or the ``sum`` of each split's left and right child, in turn."""
+    return np.column_stack([splits[f"left_{total}"], splits[f"right_{total}"]]).ravel()
+
+
+def child_values(splits: np.ndarray, penalty: float = 0.0) -> np.ndarray:
+    """What each child predicts as a leaf: its sum over its weight, shrunk by an L2 penalty."""
+    sums, weights = per_child(splits, "sum"), per_child(splits, "weight") + penalty
+    return np.divide(sums, weights, out=np.zeros_like(sums), where=weights > 0)
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The left and the right child of each node, in turn."""
+    return ((keys + (keys & NODE_MASK))[:, None] + (0, 1)).ravel()
+
+
+def children(splits: np.ndarray) -> np.ndarray:
+    """The two nodes that each split makes, in turn."""
+    return records_of(
+        NODE,
+        key=child_keys(splits["key"]),
+        weight=per_child(splits, "weight"),
+        sum=per_child(splits, "sum"),
+        priority=splits["priority"].repeat(2),
+    )
+
+
+def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The position of each key in ``sorted_keys``, or -1."""
+    positions = np.searchsorted(sorted_keys, keys)
+    return np.where(np.append(sorted_keys, -1)[positions] == keys, positions, -1)
+
+
+class Router:
+    """Sends binned rows down the trees of a table of splits that is sorted by key.
+
+    Where a row ends up is given as an *edge*: twice the position of its last split, plus 1 if it
+    went right. That is its leaf's position in :func:`child_values`.
+    """
+
+    def __init__(self, splits: np.ndarray):
+        self.keys, self.features, self.cuts = (splits[f].copy() for f in ("key", "feature", "cut"))
+        self.edge_keys = child_keys(self.keys)
+        self.next_split = find(self.keys, self.edge_keys)
+
+    def route(self, bins: np.ndarray, trees: np.ndarray | int) -> np.ndarray:
+        """The last edge of each row, in its own tree or all in the same one."""
+        flat_bins = bins.ravel()
+        edges = np.empty(len(bins), np.intp)
+        rows = np.arange(len(bins))
+        at = np.broadcast_to(np.searchsorted(self.keys, trees << NODE_BITS), len(bins))
+        while len(rows):
+            edge = 2 * at + (flat_bins[rows * N_FEATURES + self.features[at]] > self.cuts[at])
+            edges[rows] = edge
+            at = self.next_split[edge]
+            if len(under_way := np.flatnonzero(at >= 0)) < len(rows):
+                rows, at = rows[under_way], at[under_way]
+        return edges
+
+    def edges_after_pruning(self, kept: np.ndarray) -> np.ndarray:
+        """For each edge, where its rows would end if only the ``kept`` splits were there."""
+        nodes = self.keys & NODE_MASK
+        parent_edges = 2 * np.searchsorted(self.keys, self.keys - nodes + nodes // 2) + nodes % 2
+        ends = np.where(kept.repeat(2), np.arange(2 * len(kept)), parent_edges.repeat(2))
+        for _ in range(MAX_DEPTH.bit_length()):
+            ends = ends[ends]
+        return ends
+
+
+@dataclass(frozen=True)
+class Candidates:
+    """The ways to split some nodes, in arrays with a row per feature.
+
+    Each node takes up ``sizes`` columns, in the order of their ``bins``. A column stands for the
+    cut after it, and holds the weight and the sum that this cut puts to the left.
+    """
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    bins: np.ndarray
+    left_weight: np.ndarray
+    left_sum: np.ndarray
+
+    @staticmethod
+    def of_histograms(nodes: np.ndarray, weights: np.ndarray, sums: np.ndarray) -> "Candidates":
+        """From histograms of shape (feature, node, bin), which also give the nodes' totals."""
+        left_weight, left_sum = weights.cumsum(axis=2), sums.cumsum(axis=2)
+        nodes = nodes.copy()
+        nodes["weight"], nodes["sum"] = left_weight[0, :, -1], left_sum[0, :, -1]
+        return Candidates(
+            nodes,
+            np.full(len(nodes), N_BINS),
+            np.tile(np.arange(N_BINS, dtype=np.uint8), (N_FEATURES, len(nodes))),
+            left_weight.reshape(N_FEATURES, -1),
+            left_sum.reshape(N_FEATURES, -1),
+        )
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Each node's first column."""
+        return self.sizes.cumsum() - self.sizes
+
+    def per_column(self, per_node: np.ndarray) -> np.ndarray:
+        """Repeat a value per node (along the last axis) for each of the node's columns."""
+        return per_node.repeat(self.sizes, axis=-1)
+
+    def best(self, gain: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """Each node's allowed split of most gain; with a gain of -1 if there is none.
+
+        Small nodes often have ties. They are drawn by lot, so that no feature is favoured.
+        """
+        allowed[:, :-1] &= self.bins[:, :-1] != self.bins[:, 1:]
+        gain = np.fmax(gain, 0, out=gain)
+        gain *= allowed
+        gain -= ~allowed
+        lots = uniform(within_forest(self.nodes["key"]), np.arange(N_FEATURES + 1)[:, None])
+        column_gain = gain.max(axis=0)
+        most = np.maximum.reduceat(column_gain, self.starts)
+        tied = np.flatnonzero(column_gain == self.per_column(most))
+        first_tie = np.searchsorted(tied, self.starts)
+        n_ties = np.diff(first_tie, append=len(tied))
+        column = tied[first_tie + (lots[-1] * n_ties).astype(np.intp)]
+        feature = ((gain[:, column] == most) + lots[:-1]).argmax(axis=0)
+        left_weight, left_sum = self.left_weight[feature, column], self.left_sum[feature, column]
+        return records_of(
+            SPLIT,
+            key=self.nodes["key"],
+            feature=feature,
+            cut=self._cut_midway(feature, column),
+            gain=most,
+            priority=np.minimum(most, self.nodes["priority"]),
+            left_weight=left_weight,
+            left_sum=left_sum,
+            right_weight=self.nodes["weight"] - left_weight,
+            right_sum=self.nodes["sum"] - left_sum,
+        )
+
+    def _cut_midway(self, feature: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The middle of the empty bins between the two sides of each chosen cut."""
+        n_columns = self.bins.shape[1]
+        chosen = self.left_weight.ravel()[self.per_column(feature * n_columns) + np.arange(n_columns)]
+        left = self.per_column(chosen[column])
+        last_left = self.starts + np.add.reduceat(chosen < left, self.starts)
+        first_right = self.starts + np.add.reduceat(chosen <= left, self.starts)
+        below, above = (
+            self.bins[feature, np.minimum(at, n_columns - 1)].astype(np.intp)
+            for at in (last_left, first_right)
+        )
+        return (below + above - 1) // 2

@@ -1,0 +1,276 @@
+"""Growing many trees together on distributed rows, and scoring rows with them.
+
+A tree is grown in two parts, following PLANET (Panda et al., 2009):
+
+* Its *trunk* is made of the root and all nodes too big for one task. It grows a level per pass:
+  every block of rows makes histograms, and Spark brings those of a node together.
+* Below the trunk are the *branches*. The sampled rows are shuffled once, by the node at which they
+  leave the trunk, and each of these bounded groups is finished in one task.
+
+Branches stay distributed as a table of splits. To be scored, a row is routed through the trunk and
+co-grouped with the branch that it reaches. Only trunks travel to every task, and a wave has only
+as many trees as keeps them small.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firsttry.models.blocks import Blocks
+from firsttry.models.growth import (
+    DRAWN_ROW,
+    NODE_CELLS,
+    TreeRules,
+    grow_branches,
+    histogram_candidates,
+    histogram_cells,
+)
+from firsttry.models.parcels import (
+    PARCEL_SCHEMA,
+    from_parcels,
+    from_table,
+    one_parcel,
+    records_of,
+    table_schema,
+    to_parcels,
+    to_table,
+)
+from firsttry.models.splits import (
+    NODE_BITS,
+    SPLIT,
+    TREE_BITS,
+    TREE_MASK,
+    Router,
+    child_values,
+    children,
+    find,
+    in_key_order,
+    stems,
+)
+from firsttry.models.training import NO_FOLD
+from firsttry.operators.tiles import cogroup_in_tiles
+from firsttry.settings import GROUP_ROWS, MERGE_FAN_IN
+
+CELL_COUNT = np.dtype([("cell", "i8"), ("count", "f8")])
+ROW_TO_SCORE = np.dtype([("row_id", "i8"), ("tree", "i4"), ("bins", DRAWN_ROW["bins"])])
+
+# A task works on about this many (row, tree) pairs at a time.
+WORKING_ROWS = 1 << 16
+GROUPS_PER_TASK = 8
+
+# Leaf values are multiples of this, so that their sum does not depend on the order of the trees.
+VALUE_STEP = 2.0**-32
+
+
+class Planting(NamedTuple):
+    """A forest to grow on all rows but those of one fold, which are the ones it then scores."""
+
+    rules: TreeRules
+    n_trees: int
+    held_out: int = NO_FOLD
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Some of the ``trees`` of ``plantings``, numbered as in the upper half of a split's key."""
+
+    plantings: Sequence[Planting]
+    trees: np.ndarray
+    bin_values: np.ndarray
+    branch_rows: int
+    trees_per_group: int
+
+    def grow(self, blocks: Blocks, mean_label: float) -> tuple[np.ndarray, DataFrame]:
+        """The splits of the trunks, and those of the branches as a lazy table with ``group``."""
+        trunk = stems(self.trees, 1.0, mean_label)
+        splits = self._best_splits(blocks, trunk, children(trunk)[1::2])
+        sampled = np.searchsorted(self.trees, splits["key"] >> NODE_BITS)
+        for total in ("weight", "sum"):
+            trunk[f"right_{total}"][sampled] = splits[f"left_{total}"] + splits[f"right_{total}"]
+        buds = []
+        while True:
+            splits = splits[splits["gain"] >= 0]
+            trunk = in_key_order(trunk, splits)
+            nodes = self._worth_splitting(children(splits), trunk)
+            is_big = nodes["weight"] > self.branch_rows
+            buds.append(nodes[~is_big])
+            if not is_big.any():
+                return trunk, self._branches(blocks, trunk, in_key_order(*buds))
+            splits = self._best_splits(blocks, trunk, nodes[is_big])
+
+    def _best_splits(self, blocks: Blocks, trunk: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """One pass over the rows: the best split of each of ``nodes``, in key order."""
+        groups = self._group_of(nodes["key"])
+
+        def count_cells(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for slots, rows in self._rows_reaching(nodes, trunk, block):
+                cells = histogram_cells(slots, rows["bins"].T, rows["draws"])
+                counts = _tally(cells.ravel(), np.tile(rows["draws"] & 15, len(cells)))
+                yield to_parcels(groups[counts["cell"] // NODE_CELLS], counts)
+
+        def choose(parcels: pa.Table) -> pa.Table:
+            counts = from_parcels(parcels, CELL_COUNT)
+            slot, cell = np.divmod(counts["cell"], NODE_CELLS)
+            slots = np.unique(slot)
+            cell += np.searchsorted(slots, slot) * NODE_CELLS
+            histograms = np.bincount(cell, counts["count"], len(slots) * NODE_CELLS)
+            cuts = histogram_candidates(nodes[slots], histograms)
+            rules = self._rules_of(cuts.nodes)
+            splits = rules.best_splits(cuts, self.bin_values)
+            splits["gain"][~rules.may_split(cuts.nodes)] = -1
+            return to_table(splits)
+
+        histograms = _merged_in_stages(blocks.scatter(count_cells), blocks.n_partitions)
+        chosen = histograms.groupBy("group").applyInArrow(choose, table_schema(SPLIT))
+        return in_key_order(from_table(chosen.toArrow(), SPLIT))
+
+    def _branches(self, blocks: Blocks, trunk: np.ndarray, buds: np.ndarray) -> DataFrame:
+        """Shuffle the rows of the small nodes, the ``buds``, and grow a branch from each."""
+        groups = self._group_of(buds["key"])
+        shipped = np.dtype([("tree", "u2"), ("row", DRAWN_ROW)])
+        bud_trees = (buds["key"] - groups) >> NODE_BITS
+
+        def ship(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for slots, rows in self._rows_reaching(buds, trunk, block):
+                yield to_parcels(groups[slots], records_of(shipped, tree=bud_trees[slots], row=rows))
+
+        def grow(parcels: pa.Table) -> pa.Table:
+            group, arrived = parcels["group"][0].as_py(), from_parcels(parcels, shipped)
+            is_present = np.bincount(arrived["tree"]) > 0
+            nodes = buds[find(buds["key"], group + (np.flatnonzero(is_present) << NODE_BITS))]
+            slots = (is_present.cumsum() - 1)[arrived["tree"]]
+            rules = self._rules_of(nodes)
+            splits = grow_branches(rules, nodes, slots, arrived["row"], self.bin_values)
+            return to_table(splits).append_column("group", [np.full(len(splits), group)])
+
+        cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, int(buds["weight"].sum()) // (self.branch_rows * GROUPS_PER_TASK))
+        grouped = blocks.scatter(ship).repartition(n_tasks, "group").groupBy("group")
+        return grouped.applyInArrow(grow, table_schema(SPLIT).add("group", "long"))
+
+    def leaf_values(
+        self, blocks: Blocks, trunk: pa.Table, branches: DataFrame, n_prunings: int
+    ) -> DataFrame:
+        """``tree``, ``row_id`` and ``value_<i>`` for each tree and each row that it holds out.
+
+        The splits come with columns ``kept_<i>`` that say which of them pruning i leaves.
+        """
+        trunk = trunk.sort_by("key")
+        trunk_splits = from_table(trunk, SPLIT)
+
+        def ship(block: np.ndarray) -> Iterator[pa.RecordBatch]:
+            router = Router(trunk_splits)
+            groups = self._group_of(router.edge_keys)
+            for _, trees, rows in self._work(self.trees, block, held_out=True):
+                bins, tree = np.tile(rows["bins"], (len(trees), 1)), trees.repeat(len(rows))
+                row_id = np.tile(rows["row_id"], len(trees))
+                pairs = records_of(ROW_TO_SCORE, row_id=row_id, tree=tree, bins=bins)
+                yield to_parcels(groups[router.route(bins, tree)], pairs)
+
+        def score(parcels: pa.Table, branch: pa.Table) -> pa.Table:
+            pairs = from_parcels(parcels, ROW_TO_SCORE)
+            tree = pairs["tree"].astype(np.int64)
+            own_trunks = trunk.filter(np.isin(trunk_splits["key"] >> NODE_BITS, tree))
+            both = [own_trunks, branch.select(trunk.column_names)]
+            table = pa.concat_tables(both, promote_options="default").sort_by("key")
+            splits = from_table(table, SPLIT)
+            router = Router(splits)
+            edges = router.route(pairs["bins"], tree)
+            values = np.rint(child_values(splits) / VALUE_STEP) * VALUE_STEP
+            columns = {"tree": tree, "row_id": pairs["row_id"]}
+            for i in range(n_prunings):
+                ends = router.edges_after_pruning(table[f"kept_{i}"].to_numpy())
+                columns[f"value_{i}"] = values[ends[edges]]
+            return pa.table(columns)
+
+        parcels = blocks.scatter(ship)
+        group_rows, parts = GROUP_ROWS.value(branches.sparkSession), None
+        if blocks.n_rows * min(self.trees_per_group, len(self.trees)) > group_rows:
+            n_parts = F.ceil(F.sum(F.length("parcel")) / ROW_TO_SCORE.itemsize / group_rows)
+            loads = parcels.groupBy("group").agg(n_parts.alias("left_parts"))
+            parts = loads.where(F.col("left_parts") > 1).withColumn("right_parts", F.lit(1))
+        schema = ["tree bigint", "row_id bigint", *(f"value_{i} double" for i in range(n_prunings))]
+        tiles = cogroup_in_tiles(parcels, branches, parts, F.col("parcel"), F.col("key"))
+        return tiles.applyInArrow(score, ", ".join(schema))
+
+    def _rows_reaching(
+        self, nodes: np.ndarray, trunk: np.ndarray, block: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the block's sampled rows that end up in ``nodes``, and in which of them."""
+        router = Router(trunk)
+        slot_of_edge = find(nodes["key"], router.edge_keys)
+        all_trees = np.unique(nodes["key"] >> NODE_BITS)
+        for rules, trees, rows in self._work(all_trees, block, held_out=False):
+            draws = (rules.draws(rows["row_id"], trees) * (1 + 16 * rows["label"].view("u1"))).ravel()
+            drawn = np.flatnonzero(draws != 0)
+            tree, row = np.divmod(drawn, len(rows))
+            bins = rows["bins"].take(row, axis=0)
+            slots = slot_of_edge[router.route(bins, trees[tree])]
+            if len(inside := np.flatnonzero(slots >= 0)):
+                yield slots[inside], records_of(DRAWN_ROW, bins=bins, draws=draws[drawn]).take(inside)
+
+    def _work(
+        self, trees: np.ndarray, block: np.ndarray, held_out: bool
+    ) -> Iterator[tuple[TreeRules, np.ndarray, np.ndarray]]:
+        """A few trees of one forest at a time, with the rows that they hold out or train on."""
+        for number, planting in enumerate(self.plantings):
+            own_trees = trees[trees >> TREE_BITS == number]
+            rows = block.compress((block["fold"] == planting.held_out) == held_out)
+            if len(rows):
+                step = max(1, WORKING_ROWS // len(rows))
+                for start in range(0, len(own_trees), step):
+                    yield planting.rules, own_trees[start : start + step], rows
+
+    def _worth_splitting(self, nodes: np.ndarray, trunk: np.ndarray) -> np.ndarray:
+        """The nodes that may be split, unless better splits have used up their tree's leaves."""
+        wanted = np.zeros(len(nodes), bool)
+        node_trees, trunk_trees = nodes["key"] >> NODE_BITS, trunk["key"] >> NODE_BITS
+        best_first = trunk["priority"][np.lexsort((-trunk["priority"], trunk_trees))]
+        for number, (rules, _, _) in enumerate(self.plantings):
+            is_open = (node_trees >> TREE_BITS == number) & rules.may_split(nodes)
+            if rules.max_leaves:
+                last = np.searchsorted(trunk_trees, node_trees) + rules.max_leaves - 1
+                has_room = last >= np.searchsorted(trunk_trees, node_trees, side="right")
+                is_open &= has_room | (nodes["priority"] > best_first.take(last, mode="clip"))
+            wanted |= is_open
+        return nodes[wanted]
+
+    def _group_of(self, keys: np.ndarray) -> np.ndarray:
+        """Nodes' shuffle groups. On small data, like nodes of a few trees share one."""
+        return keys - ((keys >> NODE_BITS & TREE_MASK) % self.trees_per_group << NODE_BITS)
+
+    def _rules_of(self, nodes: np.ndarray) -> TreeRules:
+        return self.plantings[nodes["key"][0] >> NODE_BITS + TREE_BITS].rules
+
+
+def _tally(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The total count of each distinct cell, as ``CELL_COUNT`` records."""
+    first = cells.min()
+    if cells.max() - first < 4 * len(cells):
+        totals = np.bincount(cells - first, counts)
+        occupied = np.flatnonzero(totals > 0)
+        return records_of(CELL_COUNT, cell=occupied + first, count=totals[occupied])
+    distinct, inverse = np.unique(cells, return_inverse=True)
+    return records_of(CELL_COUNT, cell=distinct, count=np.bincount(inverse, counts))
+
+
+def _merged_in_stages(histograms: DataFrame, n_partitions: int) -> DataFrame:
+    """Add up partial histograms in salted stages, until a node has few enough for one task."""
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        counts = from_parcels(parcels, CELL_COUNT)
+        merged = one_parcel(_tally(counts["cell"], counts["count"]), parcels["group"][0].as_py())
+        return pa.table(merged)
+
+    fan_in = MERGE_FAN_IN.value(histograms.sparkSession)
+    while n_partitions > fan_in:
+        n_partitions = math.ceil(n_partitions / fan_in)
+        salted = histograms.withColumn("salt", F.spark_partition_id() % n_partitions)
+        histograms = salted.groupBy("group", "salt").applyInArrow(merge, PARCEL_SCHEMA)
+    return histograms
