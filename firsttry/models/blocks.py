@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firsttry.models.parcels import PARCEL_SCHEMA, one_parcel
 from firsttry.settings import BLOCK_ROWS, MERGE_FAN_IN
-from firsttry.workspace import checkpointed
+from firsttry.workspace import checkpointed, ship_package
 
 MIN_PARTITION_ROWS = 2048
 BLOCKS_PER_PARTITION = 8
@@ -47,6 +47,7 @@ class Blocks:
             if len(waiting):
                 yield one_parcel(waiting)
 
+        ship_package(spark)
         spread = rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
         frame = checkpointed(spread.mapInArrow(fill_blocks, PARCEL_SCHEMA))
         return Blocks(frame, dtype, n_rows, n_partitions)

@@ -27,28 +27,23 @@ def normalized(feature_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_features(feature_rows: DataFrame, normalize: bool = False) -> DataFrame:
-    """Add the array ``features``. It is null where one of them is not finite."""
-    rows = feature_rows.withColumn("_complete", all_finite(FEATURES))
-    vector = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    return (
-        (normalized(rows) if normalize else rows)
-        .withColumn("features", F.when(F.col("_complete"), vector))
-        .drop("_complete")
-    )
+def features_or_null() -> Column:
+    """A feature row's array of features; null if one of them is not finite."""
+    return F.when(all_finite(FEATURES), _feature_array())
 
 
 def to_matrix(feature_rows: DataFrame, normalize: bool = False) -> DataFrame:
-    """A feature table as model input."""
-    rows = with_features(feature_rows, normalize)
-    return rows.select("row_id", F.col(LABEL).alias("label"), "features")
-
-
-def complete(matrix: DataFrame) -> DataFrame:
-    """The rows that a model can score."""
-    return matrix.where(F.col("features").isNotNull())
+    """The rows of a feature table whose features are all finite, as model input."""
+    rows = feature_rows.where(all_finite(FEATURES))
+    return (normalized(rows) if normalize else rows).select(
+        "row_id", F.col(LABEL).alias("label"), _feature_array().alias("features")
+    )
 
 
 def labelled(matrix: DataFrame) -> DataFrame:
     """The rows whose label is 0 or 1."""
     return matrix.where(is_labelled("label"))
+
+
+def _feature_array() -> Column:
+    return F.array(*FEATURES).cast("array<double>")

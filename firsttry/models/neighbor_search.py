@@ -60,6 +60,9 @@ def nearest_neighbors(train: DataFrame, rows: DataFrame, k: int, effort: float =
 
     at_home = checkpointed(_ask(rows.mapInArrow(probe_home, PROBE_SCHEMA), cells, boxes, k))
     bounded = at_home.withColumn("n_found", F.size("found")).drop("found")
+    if boxes.count[boxes.left == 0].max() > GROUP_ROWS.value(rows.sparkSession):
+        # An oversized cell has answered once per part. One bound per row is enough.
+        bounded = top_per_group(bounded, ["row_id"], ["reach", F.desc("n_found")], 1)
     elsewhere = _ask(bounded.mapInArrow(probe_others, PROBE_SCHEMA), cells, boxes, k)
     found = at_home.unionByName(elsewhere).select("row_id", F.inline("found"))
     return top_per_group(found, ["row_id"], ["squared_distance", "neighbor_row_id"], k)

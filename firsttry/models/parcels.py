@@ -61,7 +61,7 @@ def to_table(records: np.ndarray) -> pa.Table:
     return pa.table({name: records[name] for name in records.dtype.names})
 
 
-def from_table(table: pa.Table, dtype: np.dtype) -> np.ndarray:
+def from_table(table: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
     """A table's rows as records. Fields without a column are 0."""
     names = [name for name in dtype.names if name in table.column_names]
     return records_of(dtype, **{name: table[name].to_numpy() for name in names})

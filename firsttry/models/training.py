@@ -54,18 +54,17 @@ class TrainingSet:
     Bins and blocks are made on first use and then shared by all learners.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    def __init__(self, rows: DataFrame, whole: "TrainingSet | None" = None):
+        self.rows, self._whole = rows, whole
         self.spark = rows.sparkSession
         self.n_rows, self.mean_label = rows.agg(F.count("*"), F.avg("label")).first()
         self._lock = threading.RLock()
         self._prepared = {}
-        ship_package(self.spark)
 
     @_prepared_once
     def bins(self) -> FeatureBins:
         """The quantile bins of the features."""
-        return fit_bins(self.rows)
+        return self._whole.bins if self._whole else fit_bins(self.rows)
 
     @_prepared_once
     def blocks(self) -> Blocks:
@@ -93,6 +92,10 @@ class TrainingSet:
 
         return Blocks.pack(self.rows, self.n_rows, SCALED_ROW, encode)
 
+    def where(self, condition: Column) -> "TrainingSet":
+        """Some of the rows. They keep the bins of all, which owe nothing to the labels."""
+        return TrainingSet(self.rows.where(condition), self)
+
     def blocks_to_score(self, rows: DataFrame) -> Blocks:
         """Other rows, binned like the training rows and without their labels."""
         unlabelled = rows.withColumns({"label": F.lit(0), "fold": F.lit(NO_FOLD)})

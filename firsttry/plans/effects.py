@@ -1,33 +1,15 @@
-"""Student ability and problem ease, estimated together.
+"""Student ability and problem ease, estimated together."""
 
-There is an effect for every student and every problem, so the effects are tables like any other
-and each step of the fit is a join and an aggregation. A sweep takes one Newton step for all
-students and then one for all problems. Anderson acceleration then mixes the latest sweeps, which
-cuts their number to about a third; it needs only a few sums from each.
-"""
-
-import itertools
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firsttry.functions.numeric import is_labelled, sum_or_zero
-from firsttry.operators.frames import union_all
-from firsttry.operators.keys import attempt_counts
-from firsttry.operators.lookup import Lookup, choose_lookups
+from firsttry.functions.numeric import is_labelled
+from firsttry.models.crossed_effects import SIDES, fit_effects
+from firsttry.operators.keys import KEY, attempt_counts
 from firsttry.sources.tables import Tables, load_table
-from firsttry.workspace import checkpointed
 
 __all__ = ["student_problem_effects"]
 
-# The two kinds of effect. Only the penalty minds a shift of all effects in these directions.
-SIDES = {"student_id": 1, "problem_name": -1}
-
-SWEEPS_MIXED = 7
-TOLERANCE = 3e-8
-MAX_SWEEPS = 500
-
 
 def student_problem_effects(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate each student's ability and each problem's ease, allowing for who met which problem.
@@ -35,107 +17,11 @@ def student_problem_effects(spark: SparkSession, tables: Tables) -> DataFrame:
     A row's log-odds of being correct are the course's, plus its student's and its problem's effect,
     with a unit L2 penalty on every effect. ``odds_factor`` above 1 means abler or easier.
     """
-    pairs = checkpointed(
+    pairs = (
         load_table(spark, tables, "train_log")
-        .dropna(subset=list(SIDES))
+        .dropna(subset=SIDES)
         .where(is_labelled())
         .groupBy(*SIDES)
         .agg(*attempt_counts())
     )
-    return union_all(
-        table.select(
-            F.lit(side).alias("key_name"),
-            F.col(side).alias("key_value"),
-            "n_rows",
-            F.exp("effect").alias("odds_factor"),
-        )
-        for side, table in fit_effects(pairs).items()
-    )
-
-
-def fit_effects(pairs: DataFrame) -> dict[str, DataFrame]:
-    """From counts per student and problem, a table of ``n_rows`` and ``effect`` for each side."""
-    n_correct, n_rows = sum_or_zero("n_correct"), sum_or_zero("n_rows")
-    course_log_odds = pairs.agg(F.ln((n_correct + 1) / (n_rows - n_correct + 1))).first()[0]
-    no_history = F.array().cast("array<double>")
-    start = {"effect": F.lit(0.0), "results": no_history, "steps": no_history}
-    effects = {
-        side: checkpointed(pairs.groupBy(side).agg(n_rows.alias("n_rows")).withColumns(start))
-        for side in SIDES
-    }
-    lookups = choose_lookups(pairs, {side: _current(effects, side) for side in SIDES})
-    for sweep in range(1, MAX_SWEEPS + 1):
-        for side in SIDES:
-            effects[side] = _newton_step(pairs, course_log_odds, effects, lookups, side)
-        effects, longest_step = _mixed(effects, min(sweep, SWEEPS_MIXED))
-        if longest_step < TOLERANCE:
-            return effects
-    raise ArithmeticError(f"The effects did not converge in {MAX_SWEEPS} sweeps.")
-
-
-def _current(effects: dict[str, DataFrame], side: str) -> DataFrame:
-    return effects[side].select(side, F.col("effect").alias(f"{side}_effect"))
-
-
-def _newton_step(
-    pairs: DataFrame,
-    course_log_odds: float,
-    effects: dict[str, DataFrame],
-    lookups: dict[str, Lookup],
-    side: str,
-) -> DataFrame:
-    """One side's effects after a step, which is also put first in ``steps`` and ``results``."""
-    for key, lookup in lookups.items():
-        pairs = lookup.join(pairs, _current(effects, key))
-    chance = 1 / (1 + F.exp(-sum((F.col(f"{key}_effect") for key in SIDES), course_log_odds)))
-    expected = F.col("n_rows") * chance
-    fit = pairs.groupBy(side).agg(
-        F.sum(F.col("n_correct") - expected).alias("surplus"),
-        (1 + F.sum(expected * (1 - chance))).alias("curvature"),
-    )
-    full_step = (F.col("surplus") - F.col("effect")) / F.col("curvature")
-    # Damped like this, a step lowers the loss however far from the minimum it starts.
-    step = F.signum(full_step) * F.log1p(F.abs(full_step))
-    result = F.col("effect") + step
-    return checkpointed(
-        effects[side].drop("curvature").join(fit, side).select(
-            side,
-            "n_rows",
-            "curvature",
-            result.alias("effect"),
-            F.slice(F.array_prepend("results", result), 1, SWEEPS_MIXED).alias("results"),
-            F.slice(F.array_prepend("steps", step), 1, SWEEPS_MIXED).alias("steps"),
-        )
-    )
-
-
-def _mixed(effects: dict[str, DataFrame], n_sweeps: int) -> tuple[dict[str, DataFrame], float]:
-    """Effects from the mix of the latest results whose steps cancel best; and the longest step.
-
-    The mix is then shifted until both sides have the same sum, as they do at the minimum.
-    """
-    steps, results = ([F.col(name)[i] for i in range(n_sweeps)] for name in ("steps", "results"))
-    products = [F.sum(a * b * F.col("curvature")) for a, b in itertools.product(steps, steps)]
-    imbalances = [F.avg(result * F.col("sign")) for result in results]
-    longest_step, products, imbalances = (
-        union_all(effects[s].drop(s).withColumn("sign", F.lit(sign)) for s, sign in SIDES.items())
-        .agg(F.max(F.abs(steps[0])), F.array(*products), F.array(*imbalances))
-        .first()
-    )
-    if not longest_step:
-        return effects, 0.0
-    weights = _mixing_weights(np.reshape(products, (n_sweeps, n_sweeps)))
-    mix: Column = sum(result * weight for result, weight in zip(results, weights.tolist()))
-    shift = float(weights @ imbalances)
-    mixed = {s: effects[s].withColumn("effect", mix - sign * shift) for s, sign in SIDES.items()}
-    return mixed, longest_step
-
-
-def _mixing_weights(products: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and minimize the mixed step. If steps grew, only the latest counts."""
-    lengths = np.sqrt(products.diagonal())
-    if lengths[0] > lengths.min() * 2:
-        return np.eye(len(lengths))[0]
-    similarity = products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))
-    weights = np.linalg.solve(similarity, 1 / lengths) / lengths
-    return weights / weights.sum()
+    return fit_effects(pairs).select(*KEY, "n_rows", F.exp("effect").alias("odds_factor"))

@@ -73,18 +73,20 @@ def component_practice_slopes(spark: SparkSession, tables: Tables) -> DataFrame:
     unit L2 penalty on both coefficients. ``doubling_odds`` is the factor on the odds when practice
     doubles.
 
-    A component is fitted from counts per opportunity. Opportunities above 16,384 that differ by
-    less than 0.007% are pooled, which bounds a component at 200,000 points however big the log is
-    and moves the fit by less than a billionth.
+    A component is fitted from counts per opportunity and label. Opportunities above 16,384 that
+    differ by less than 0.007% are pooled at their mean, which bounds a component at 400,000 points
+    however big the log is, and moves the fit by less than a billionth.
     """
-    log_opportunity = F.ln("opportunity")
+    log_opportunity, count = F.ln("opportunity"), F.col("count")
+    wrong_and_correct = F.array(F.col("n_pairs") - F.col("n_correct"), "n_correct")
     points = (
         practice_counts(load_table(spark, tables, "train_log"))
-        .groupBy("component", F.floor(log_opportunity * LOG_RESOLUTION).alias("pool"))
+        .select("component", "opportunity", F.posexplode(wrong_and_correct).alias("label", "count"))
+        .where(count > 0)
+        .groupBy("component", "label", F.floor(log_opportunity * LOG_RESOLUTION).alias("pool"))
         .agg(
-            (F.sum(log_opportunity * F.col("n_pairs")) / F.sum("n_pairs")).alias("practice"),
-            F.sum("n_pairs").alias("n_pairs"),
-            F.sum("n_correct").alias("n_correct"),
+            (F.sum(log_opportunity * count) / F.sum(count)).alias("practice"),
+            F.sum(count).alias("n_pairs"),
         )
     )
     ship_package(spark)
@@ -96,7 +98,7 @@ def component_practice_slopes(spark: SparkSession, tables: Tables) -> DataFrame:
 def _fit_curve(key: tuple, points: pd.DataFrame) -> pd.DataFrame:
     design = np.column_stack([np.ones(len(points)), points["practice"]])
     trials = points["n_pairs"].to_numpy()
-    intercept, slope = solve_logistic(design, trials, points["n_correct"].to_numpy())
+    intercept, slope = solve_logistic(design, trials, trials * points["label"].to_numpy())
     return pd.DataFrame([(*key, trials.sum(), sigmoid(intercept), 2.0**slope)])
 
 

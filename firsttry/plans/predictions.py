@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firsttry.functions.numeric import is_labelled, squared_error
 from firsttry.models.catalog import MODELS, TUNED_FOREST
-from firsttry.models.matrix import complete, labelled, to_matrix
+from firsttry.models.matrix import labelled, to_matrix
 from firsttry.models.neighbor_search import nearest_neighbors
 from firsttry.models.splits import NODE_BITS
 from firsttry.models.training import TrainingSet
@@ -39,12 +39,12 @@ APPROXIMATE_EFFORT = 0.4
 
 def training_rows(spark: SparkSession, tables: Tables, normalize: bool = False) -> DataFrame:
     """The rows of ``feature_train`` that a model can learn from."""
-    return labelled(complete(to_matrix(load_table(spark, tables, "feature_train"), normalize)))
+    return labelled(to_matrix(load_table(spark, tables, "feature_train"), normalize))
 
 
 def rows_to_predict(spark: SparkSession, tables: Tables, normalize: bool = False) -> DataFrame:
     """The rows of ``feature_test`` that a model can score."""
-    return complete(to_matrix(load_table(spark, tables, "feature_test"), normalize))
+    return to_matrix(load_table(spark, tables, "feature_test"), normalize)
 
 
 def _predict(spark: SparkSession, tables: Tables, model: str, normalize: bool = False) -> DataFrame:

@@ -65,6 +65,12 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder if it exists. Only for folders that this run has named and made itself."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder to write to, which becomes ``path`` if the block succeeds."""
@@ -78,7 +84,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         if file_system.exists(target) or not file_system.rename(staging, target):
             raise FileExistsError(f"Another job wrote {path} in the meantime.")
     finally:
-        file_system.delete(staging, True)
+        remove(spark, staging_path)
 
 
 def claim_for_inputs(folder: str, *inputs: DataFrame) -> None:

@@ -34,7 +34,7 @@ class KeyedTable:
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which have distinct keys, as the next or the given version.
 
-        Committing a version again does nothing, so a stream can replay a micro-batch.
+        Committing a version again does nothing.
         """
         versions = self.versions()
         if version is None:

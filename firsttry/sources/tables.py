@@ -57,13 +57,14 @@ def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return reader.parquet(source)
 
 
+def table_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where ``folder`` holds the table called ``name``, if it does."""
+    paths = (f"{folder}/{name}{suffix}" for suffix in (".parquet", ".tsv", ""))
+    return next((path for path in paths if exists(spark, path)), None)
+
+
 def _find(spark: SparkSession, tables: Tables, name: str) -> str | DataFrame:
-    if isinstance(tables, Mapping):
-        if name not in tables:
-            raise FileNotFoundError(f"This job needs the table {name}.")
-        source = tables[name]
-        return source if isinstance(source, DataFrame) else str(source)
-    for suffix in (".parquet", ".tsv", ""):
-        if exists(spark, path := f"{tables}/{name}{suffix}"):
-            return path
-    raise FileNotFoundError(f"{tables} holds no table called {name}.")
+    source = tables.get(name) if isinstance(tables, Mapping) else table_path(spark, tables, name)
+    if source is None:
+        raise FileNotFoundError(f"This job needs the table {name}, which is not among its inputs.")
+    return source if isinstance(source, DataFrame) else str(source)

@@ -7,13 +7,13 @@ from firsttry.functions.fields import parsed_fields, problem_unit
 from firsttry.functions.numeric import squared_error
 from firsttry.models.catalog import TUNED_FOREST
 from firsttry.models.forest import PortableForest
-from firsttry.models.matrix import to_matrix
+from firsttry.models.matrix import features_or_null
 from firsttry.models.training import TrainingSet, with_prediction
 from firsttry.operators.keys import count_keys, key_table, own_rate, rate_fallbacks
 from firsttry.operators.lookup import look_up
 from firsttry.plans.predictions import training_rows
 from firsttry.plans.runs import scored_pairs
-from firsttry.schema import RATE_OF, RATES
+from firsttry.schema import LABEL, RATE_OF, RATES
 from firsttry.sources.folders import exists
 from firsttry.sources.tables import Tables, load_table, stream_table
 from firsttry.streaming.sinks import append_stream
@@ -48,7 +48,8 @@ def stream_score_saved_model(
     if not exists(spark, model := f"{folder}/model"):
         TUNED_FOREST.fit(TrainingSet(training_rows(spark, tables))).save(spark, model)
     prediction = PortableForest.load(spark, model).prediction(spark)
-    rows = to_matrix(stream_table(spark, tables, "feature_test"))
+    model_input = {"label": F.col(LABEL), "features": features_or_null()}
+    rows = stream_table(spark, tables, "feature_test").withColumns(model_input)
     return append_stream(with_prediction(rows, prediction), folder)
 
 

@@ -12,8 +12,15 @@ from firsttry.sources.keyed_table import KeyedTable
 def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Keep ``<folder>/table`` equal to a streaming aggregation by ``keys``, and return it."""
     table = KeyedTable(aggregates.sparkSession, f"{folder}/table", keys)
-    drain(aggregates.writeStream.outputMode("update").foreachBatch(table.commit), folder)
-    return table.read() if table.versions() else no_rows(aggregates)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.versions():
+            _replay(batch)
+        else:
+            table.commit(batch, batch_id)
+
+    _drain(aggregates.writeStream.outputMode("update").foreachBatch(upsert), folder)
+    return table.read() if table.versions() else _no_rows(aggregates)
 
 
 def append_stream(
@@ -23,17 +30,24 @@ def append_stream(
     spark, table = rows.sparkSession, f"{folder}/table"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if not exists(spark, path := f"{table}/batch={batch_id}"):
+        if exists(spark, path := f"{table}/batch={batch_id}"):
+            _replay(batch)
+        else:
             publish_table(transform(batch), path)
 
-    drain(rows.writeStream.foreachBatch(append), folder)
-    empty = transform(no_rows(rows))
+    _drain(rows.writeStream.foreachBatch(append), folder)
+    empty = transform(_no_rows(rows))
     if not exists(spark, table):
         return empty
     return spark.read.schema(empty.schema).parquet(table).drop("batch")
 
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
+def _replay(batch: DataFrame) -> None:
+    """Run a batch whose output was stored just before a stop, for the sake of its state."""
+    batch.write.format("noop").mode("append").save()
+
+
+def _drain(writer: DataStreamWriter, folder: str) -> None:
     """Run a stream until it has taken all the input that is there now."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
     query = writer.start()
@@ -43,6 +57,6 @@ def drain(writer: DataStreamWriter, folder: str) -> None:
         query.stop()
 
 
-def no_rows(stream: DataFrame) -> DataFrame:
+def _no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch with the columns of ``stream``."""
     return stream.sparkSession.createDataFrame([], stream.schema)

@@ -13,7 +13,7 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firsttry.sources.folders import write_file
+from firsttry.sources.folders import remove, write_file
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +53,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingTable:
+    """The state of an iteration, as a Parquet table in the shared folder.
+
+    Unlike a series of checkpoints it keeps only the latest state, and the optimizer sees that
+    state's true size rather than an estimate that grows with every join.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._version = spark, output_folder(spark, None, "state"), 0
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the last state, and remove that state."""
+        previous, self._version = f"{self._folder}/{self._version}", self._version + 1
+        rows.write.parquet(path := f"{self._folder}/{self._version}")
+        remove(self._spark, previous)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def discard(self) -> None:
+        """Remove all that this table has written."""
+        remove(self._spark, self._folder)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package, so that it need not be installed on them."""
     with _setup_lock:

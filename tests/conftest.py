@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from firsttry.settings import BROADCAST_BYTES
+from tests.awkward_rows import awkward_tables
+from tests.support import write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,6 +40,18 @@ def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    """A folder of small tables full of awkward values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
@@ -62,6 +78,6 @@ def as_if_large(configure):
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.firsttry.broadcastBytes": 0,
+            BROADCAST_BYTES: 0,
         }
     )

@@ -1,13 +1,16 @@
 """Building input tables and comparing results."""
 
+import contextlib
 import csv
+import io
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.jobs import Job, equivalent_sql
 from firsttry.schema import TABLES
@@ -60,6 +63,28 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def matrix_of(spark: SparkSession, features: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Model input whose row ids are the positions in the two arrays."""
+    columns = {
+        "row_id": np.arange(len(labels)),
+        "label": pa.array(labels.astype(np.int32)),
+        "features": pa.array(features.tolist(), pa.list_(pa.float64())),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def in_row_order(result: DataFrame, column: str = "prediction") -> np.ndarray:
+    """A column of a result, sorted by ``row_id``."""
+    return result.toArrow().sort_by("row_id")[column].to_numpy()
+
+
 def read_text_rows(folder: Path) -> list[dict]:
     """The rows of a folder of tab-separated files, in the order of the files' names."""
     rows = []

@@ -3,22 +3,11 @@
 import pytest
 
 from firsttry.jobs import JOBS, equivalent_sql
-from tests.awkward_rows import awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql
 
 pytestmark = pytest.mark.parametrize("job", [job for job in JOBS.values() if equivalent_sql(job)])
 
 
-@pytest.fixture(scope="module")
-def awkward_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 def test_on_sample_tables(spark, job, sample_tables):
     assert_matches_sql(job, job(spark, sample_tables), sample_tables)
 
