@@ -3,16 +3,17 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firsttry.operators.ordering import running_totals
-from firsttry.operators.quantiles import value_counts
 from firsttry.schema import FEATURES
 
 N_FEATURES = len(FEATURES)
 N_BINS = 256
 
+# Bin bounds are placed by about this many rows. Models are then fitted to all rows.
+SAMPLE_ROWS = 128 * N_BINS
+
 
 @dataclass(frozen=True)
 class FeatureBins:
@@ -27,19 +28,23 @@ class FeatureBins:
         return np.column_stack(columns).astype(np.uint8)
 
 
-def fit_bins(matrix: DataFrame) -> FeatureBins:
-    """Exact quantile bins over all rows of ``matrix``.
+def fit_bins(matrix: DataFrame, n_rows: int) -> FeatureBins:
+    """Quantile bins for the features of ``matrix``, whose ``n_rows`` rows have distinct ids.
 
     A value's place is the mean of its quantile among the rows and among the distinct values. So
     bins are narrow where rows are dense, and a feature with up to 128 values has a bin for each.
     """
-    cells = matrix.select(F.posexplode("features").alias("feature", "cell"))
-    weights = {"rows": F.col("frequency"), "values": F.lit(1)}
-    place = sum(F.col(f"{name}_before") / F.col(f"{name}_total") for name in weights) / len(weights)
-    counts = value_counts(cells, ["feature"], F.col("cell"))
+    lot = F.xxhash64("row_id") / 2.0**64 + 0.5
+    sample = matrix.where(lot <= SAMPLE_ROWS / max(n_rows, 1))
+    feature = Window.partitionBy("feature")
+    before = feature.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    places = (F.sum(n).over(before) / F.sum(n).over(feature) for n in ("count", F.lit(1)))
     occupied = (
-        running_totals(counts, ["feature"], ["value"], weights)
-        .groupBy("feature", F.floor(place * N_BINS).alias("bin"))
+        sample.select(F.posexplode("features").alias("feature", "value"))
+        .groupBy("feature", "value")
+        .count()
+        .withColumn("bin", F.floor(F.coalesce(sum(places) / 2, F.lit(0)) * N_BINS))
+        .groupBy("feature", "bin")
         .agg(F.min("value"), F.max("value"))
         .collect()
     )

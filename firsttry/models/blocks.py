@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ BLOCKS_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class Blocks:
-    """A checkpointed DataFrame in which each row holds a bounded number of ``dtype`` records."""
+    """A stored DataFrame in which each row holds a bounded number of ``dtype`` records."""
 
     frame: DataFrame
     dtype: np.dtype
@@ -62,11 +61,6 @@ class Blocks:
 
         return self.frame.mapInArrow(deal_blocks, PARCEL_SCHEMA)
 
-    def map(self, change: Callable[[np.ndarray], np.ndarray]) -> "Blocks":
-        """New blocks, with ``change`` applied to each of these."""
-        frame = checkpointed(self.scatter(lambda block: [one_parcel(change(block))]))
-        return Blocks(frame, self.dtype, self.n_rows, self.n_partitions)
-
     def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum over all blocks of a fixed-size array of doubles, flattened.
 
@@ -81,15 +75,6 @@ class Blocks:
             sums = gathered.mapInArrow(_adding(np.asarray, np.float64), PARCEL_SCHEMA)
         return sum(np.frombuffer(row.parcel) for row in sums.collect())
 
-    @contextmanager
-    def cached(self) -> Iterator["Blocks"]:
-        """Keep the blocks on the executors while a series of passes runs."""
-        self.frame.persist()
-        try:
-            yield self
-        finally:
-            self.frame.unpersist()
-
 
 def _each_parcel(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     for batch in batches:

@@ -6,16 +6,18 @@ every partition returns histograms of a fixed size; nothing that grows with the
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
 from firsttry.models.logistic import sigmoid
+from firsttry.models.parcels import one_parcel
 from firsttry.models.splits import (
     Candidates,
     Router,
@@ -27,9 +29,12 @@ from firsttry.models.splits import (
     stems,
 )
 from firsttry.models.training import TrainingSet, classified, score_rows, with_prediction
+from firsttry.workspace import RollingTable
 
-# Rows' scores are brought up to date once the trees that they lack have this many levels in all.
-LEVELS_BETWEEN_UPDATES = 30
+# Scores are stored once the trees that they lack have this many levels in all. On small partitions
+# it takes longer for storing to pay, as its cost is then mostly fixed.
+PENDING_LEVELS, PENDING_LEVELS_IF_SMALL = 18, 72
+SMALL_PARTITION_ROWS = 50_000
 
 # Row statistics are multiples of this, so that sums come out the same in any order.
 STATISTIC_STEP = 2.0**-26
@@ -57,28 +62,32 @@ class Tree(NamedTuple):
 
 
 class ScoredRows:
-    """The training rows with a running score, to which trees are added."""
+    """The training rows with a running score, to which trees are added. Close it after use.
 
-    def __init__(self, blocks: Blocks, start: float, caches: ExitStack):
-        self._caches = caches
-        self._pending: list[ScoreChange] = []
-        self._pending_levels = 0
-        self._store(blocks, lambda block: start)
+    A pass applies the latest trees itself. Only now and then are the scores stored, which also
+    cuts the lineage.
+    """
 
-    @staticmethod
-    @contextmanager
-    def starting_at(start: float, blocks: Blocks) -> Iterator["ScoredRows"]:
-        """Give all rows the score ``start``, and keep them cached while the block runs."""
-        with ExitStack() as caches:
-            yield ScoredRows(blocks, start, caches)
+    def __init__(self, blocks: Blocks, start: float):
+        self._blocks, self._table = blocks, RollingTable(blocks.frame.sparkSession)
+        self._pending: list[ScoreChange] = [lambda labels, bins: start]
+        self._pending_levels = 0
+        self._cached: DataFrame | None = None
+        is_small = blocks.n_rows < SMALL_PARTITION_ROWS * blocks.n_partitions
+        self._most_pending_levels = PENDING_LEVELS_IF_SMALL if is_small else PENDING_LEVELS
+        self._store()
 
     def add(self, change: ScoreChange, depth: int) -> None:
         """Apply the change that a tree of this depth makes to every row's score."""
         self._pending.append(change)
         self._pending_levels += depth
-        if self._pending_levels >= LEVELS_BETWEEN_UPDATES:
-            self._store(self._blocks, self._scorer())
-            self._pending, self._pending_levels = [], 0
+        if self._pending_levels > self._most_pending_levels:
+            self._store()
+
+    def close(self) -> None:
+        """Free the cache and remove the stored scores."""
+        self._cached.unpersist()
+        self._table.discard()
 
     def histograms(self, splits: np.ndarray, keys: np.ndarray, statistics: RowStatistics) -> np.ndarray:
         """Sums of shape (statistic, feature, node, bin) for the leaves with these ``keys``."""
@@ -104,15 +113,20 @@ class ScoredRows:
 
         return current_scores
 
-    def _store(self, blocks: Blocks, scores: Callable) -> None:
-        def rescored(block: np.ndarray) -> np.ndarray:
+    def _store(self) -> None:
+        scorer = self._scorer()
+
+        def rescore(block: np.ndarray) -> Iterator[pa.RecordBatch]:
             updated = block.copy()
-            updated["score"] = scores(block)
-            return updated
+            updated["score"] = scorer(block)
+            yield one_parcel(updated)
 
-        updated_blocks = blocks.map(rescored)
-        self._caches.close()
-        self._blocks = self._caches.enter_context(updated_blocks.cached())
+        stored = self._table.replace(self._blocks.scatter(rescore))
+        if self._cached is not None:
+            self._cached.unpersist()
+        self._cached = stored.persist()
+        self._blocks = replace(self._blocks, frame=stored)
+        self._pending, self._pending_levels = [], 0
 
 
 def grow_tree(
@@ -174,7 +188,7 @@ class GradientBoosting:
         if train.mean_label in (None, 0, 1):
             return classified(with_prediction(rows, train.mean_label))
         start, bins, trees = math.log(train.mean_label / (1 - train.mean_label)), train.bins, []
-        with ScoredRows.starting_at(start, train.blocks) as scored:
+        with closing(ScoredRows(train.blocks, start)) as scored:
             for _ in range(self.n_trees):
                 splits, steps = self._next_tree(scored)
                 tree = Tree(Router(splits), self.learning_rate * steps)
@@ -230,7 +244,7 @@ class AdaptiveBoosting:
         if not train.n_rows:
             return with_prediction(rows, None)
         bins, trees, says = train.bins, [], []
-        with ScoredRows.starting_at(0.0, train.blocks) as log_weights:
+        with closing(ScoredRows(train.blocks, 0.0)) as log_weights:
             for _ in range(self.n_trees):
                 splits, _ = grow_tree(log_weights, _weighted, self.max_depth, 0.0, STATISTIC_STEP)
                 tree = Tree(Router(splits), child_values(splits).clip(0, 1))

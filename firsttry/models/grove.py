@@ -15,7 +15,7 @@ from firsttry.models.blocks import Blocks
 from firsttry.models.parcels import to_table
 from firsttry.models.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS, TREE_MASK
 from firsttry.models.training import TrainingSet
-from firsttry.models.wave import Planting, Wave
+from firsttry.models.wave import MAX_OPEN_NODES, Planting, Wave
 from firsttry.operators.frames import union_all
 from firsttry.operators.ordering import running_totals
 from firsttry.settings import BRANCH_ROWS, OPEN_NODES
@@ -115,7 +115,8 @@ class Grove:
         if max(planting.n_trees for planting in plantings) > TREE_MASK:
             raise ValueError(f"A forest can have {TREE_MASK} trees at most.")
         branch_rows = max(BRANCH_ROWS.value(train.spark), 4 * math.isqrt(train.n_rows))
-        wave_size = max(1, OPEN_NODES.value(train.spark) // math.ceil(train.n_rows / branch_rows))
+        open_nodes = min(OPEN_NODES.value(train.spark), MAX_OPEN_NODES)
+        wave_size = max(1, open_nodes // math.ceil(train.n_rows / branch_rows))
         trees_per_group = max(1, branch_rows // train.n_rows)
         trees = np.concatenate(
             [(number << TREE_BITS) + np.arange(p.n_trees) for number, p in enumerate(plantings)]

@@ -1,7 +1,9 @@
 """The rules by which a forest's trees grow, and their application to a bounded set of rows."""
 
+import itertools
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,8 +24,8 @@ from firsttry.models.splits import (
 # the high half as well.
 DRAWN_ROW = np.dtype([("bins", "u1", N_FEATURES), ("draws", "u1")])
 
-# The size of one node's histogram.
-NODE_CELLS = N_FEATURES * 2 * N_BINS
+# Up to this many rows, sorting a node is cheaper than scanning its histogram.
+HISTOGRAM_ROWS = 640
 
 
 @dataclass(frozen=True)
@@ -104,13 +106,15 @@ class TreeRules:
 
 
 def _squared_error_gain(left_weight, left_ones, weight, ones) -> np.ndarray:
+    """The drop in squared error, computed in place: most of a forest's time is spent here."""
     excess = left_weight * (ones / weight)
     excess -= left_ones
     excess *= excess
     excess *= weight
     spread = weight - left_weight
     spread *= left_weight
-    excess /= np.maximum(spread, 1, out=spread)
+    spread += 1e-20  # Keeps cuts with an empty side finite; they are not allowed anyway.
+    excess /= spread
     return excess
 
 
@@ -128,61 +132,86 @@ def _entropy_gain(left_weight, left_ones, weight, ones) -> np.ndarray:
 GAINS = {"gini": _squared_error_gain, "entropy": _entropy_gain}
 
 
-def histogram_cells(slots: np.ndarray, bins: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """For each feature and row, its place in a histogram of shape (node, feature, label, bin)."""
-    row_offsets = (slots * (2 * N_FEATURES) + (draws > 15)) * N_BINS
-    return row_offsets + (bins + (FEATURE_NUMBERS * 2 * N_BINS).astype(np.uint16))
-
-
-def histogram_candidates(nodes: np.ndarray, counts: np.ndarray) -> Candidates:
-    """The candidate cuts of ``nodes``, given the counts of their :func:`histogram_cells`."""
-    zeros, ones = counts.reshape(len(nodes), N_FEATURES, 2, N_BINS).transpose(2, 1, 0, 3)
-    return Candidates.of_histograms(nodes, zeros + ones, ones)
+def histogram_cuts(nodes: np.ndarray, counts: np.ndarray) -> Candidates:
+    """The candidate cuts of ``nodes``, from row counts of shape (feature, node, label, bin)."""
+    if counts[0].sum() < 2**24:
+        counts = counts.astype(np.float32)
+    return Candidates.of_histograms(nodes, counts[:, :, 0] + counts[:, :, 1], counts[:, :, 1])
 
 
 def grow_branches(
     rules: TreeRules, nodes: np.ndarray, slots: np.ndarray, rows: np.ndarray, bin_values: np.ndarray
 ) -> np.ndarray:
-    """All splits at and below ``nodes``, a level at a time. ``slots`` gives each row's node."""
-    bins, draws = np.ascontiguousarray(rows["bins"].T), rows["draws"].copy()
-    levels = []
-    while len(nodes):
-        splits = rules.best_splits(_candidates(nodes, slots, bins, draws), bin_values)
-        is_split = splits["gain"] >= 0
-        levels.append(splits.compress(is_split))
-        nodes = children(splits)
-        is_open = is_split.repeat(2) & rules.may_split(nodes)
-        places = (splits["feature"].astype(np.intp) * len(slots))[slots] + np.arange(len(slots))
-        child = 2 * slots + (bins.ravel()[places] > splits["cut"][slots])
-        slots = np.where(is_open, is_open.cumsum() - 1, -1)[child]
-        active = np.flatnonzero(slots >= 0)
-        nodes = nodes.compress(is_open)
-        slots, bins, draws = slots[active], bins.take(active, axis=1), draws[active]
-    return np.concatenate(levels)
-
-
-def _candidates(
-    nodes: np.ndarray, slots: np.ndarray, bins: np.ndarray, draws: np.ndarray
-) -> Candidates:
-    """Candidate cuts from histograms while nodes are big, and from sorted rows once they are not."""
-    if len(nodes) * N_BINS * 2 < len(slots):
-        cells = histogram_cells(slots, bins, draws).ravel()
-        weights = np.tile((draws & 15).astype(float), N_FEATURES)
-        counts = np.bincount(cells, weights, len(nodes) * NODE_CELLS)
-        return histogram_candidates(nodes, counts.astype(np.float32))
-    # Node, bin and draws are packed into one number, so that a plain sort orders all three.
-    packed = bins.astype(np.uint32 if len(nodes) <= 1 << 16 else np.uint64)
-    packed <<= 8
-    packed |= (slots << 16 | draws).astype(packed.dtype)
-    packed.sort(axis=1)
-    sizes = np.bincount(slots, minlength=len(nodes))
-    sorted_draws = packed.astype(np.uint8)
-
-    def running(values: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        values = values.astype(np.int32)
-        values[:, sizes.cumsum()[:-1]] -= totals[:-1].astype(np.int32)
-        return values.cumsum(axis=1, out=values).astype(np.float32)
-
-    left_weight = running(sorted_draws & 15, nodes["weight"])
-    left_ones = running(sorted_draws >> 4, nodes["sum"])
-    return Candidates(nodes, sizes, (packed >> 8).astype(np.uint8), left_weight, left_ones)
+    """All splits at and below ``nodes``, a level at a time. ``slots`` gives each row's node.
+
+    Big nodes go first, by histograms. The small ones wait, and are then finished by sorting.
+    """
+    level = _Level(nodes, slots, np.ascontiguousarray(rows["bins"].T), rows["draws"].copy())
+    made, waiting = [], []
+
+    def split(cuts: Candidates) -> tuple[_Level, np.ndarray]:
+        splits = rules.best_splits(cuts, bin_values)
+        made.append(splits.compress(is_made := splits["gain"] >= 0))
+        below = level.after(splits)
+        return below, is_made.repeat(2) & rules.may_split(below.nodes)
+
+    while len(level.nodes):
+        level, is_open = split(level.cuts_by_histogram())
+        is_big = level.nodes["weight"] > HISTOGRAM_ROWS
+        waiting.append(level.only(is_open & ~is_big))
+        level = level.only(is_open & is_big)
+    level = _Level.joined(waiting)
+    while len(level.nodes):
+        level, is_open = split(level.cuts_by_sorting())
+        level = level.only(is_open)
+    return np.concatenate(made)
+
+
+class _Level(NamedTuple):
+    """Some nodes and their rows: each row's node, its bins (a column per row) and its draws."""
+
+    nodes: np.ndarray
+    slots: np.ndarray
+    bins: np.ndarray
+    draws: np.ndarray
+
+    @staticmethod
+    def joined(levels: list["_Level"]) -> "_Level":
+        offsets = itertools.accumulate((len(level.nodes) for level in levels), initial=0)
+        shifted = (level._replace(slots=level.slots + n) for level, n in zip(levels, offsets))
+        return _Level(*(np.concatenate(parts, axis=-1) for parts in zip(*shifted)))
+
+    def after(self, splits: np.ndarray) -> "_Level":
+        n_rows, cuts = len(self.slots), splits["cut"].astype(np.uint8)
+        places = (splits["feature"].astype(np.intp) * n_rows)[self.slots] + np.arange(n_rows)
+        goes_right = self.bins.ravel()[places] > cuts[self.slots]
+        return self._replace(nodes=children(splits), slots=2 * self.slots + goes_right)
+
+    def only(self, wanted: np.ndarray) -> "_Level":
+        rows = np.flatnonzero(wanted[self.slots])
+        slots = (wanted.cumsum() - 1)[self.slots[rows]]
+        return _Level(self.nodes.compress(wanted), slots, self.bins.take(rows, 1), self.draws[rows])
+
+    def cuts_by_histogram(self) -> Candidates:
+        offsets = (2 * self.slots + (self.draws > 15)) * N_BINS
+        weights, size = (self.draws & 15).astype(float), len(self.nodes) * 2 * N_BINS
+        counts = np.array([np.bincount(offsets + bins, weights, size) for bins in self.bins])
+        return histogram_cuts(self.nodes, counts.reshape(N_FEATURES, -1, 2, N_BINS))
+
+    def cuts_by_sorting(self) -> Candidates:
+        # Node, bin and draws are packed into one number, so that a plain sort orders all three.
+        packed = self.bins.astype(np.uint32 if len(self.nodes) <= 1 << 16 else np.uint64)
+        packed <<= 8
+        packed |= (self.slots << 16 | self.draws).astype(packed.dtype)
+        packed.sort(axis=1)
+        # The two halves of the draws get 16 bits each, so that one running sum adds up both.
+        both = packed & 0xFF
+        both *= 0x1001
+        both &= 0x000F000F
+        sizes = np.bincount(self.slots, minlength=len(self.nodes))
+        totals = (self.nodes["sum"] * 0x10000 + self.nodes["weight"]).astype(both.dtype)
+        both[:, sizes.cumsum()[:-1]] -= totals[:-1]
+        both.cumsum(axis=1, dtype=both.dtype, out=both)
+        left_weight, left_ones = (half.astype("u2").astype("f4") for half in (both, both >> 16))
+        packed >>= 8
+        return Candidates(self.nodes, sizes, packed.astype(np.uint8), left_weight, left_ones)

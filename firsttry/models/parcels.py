@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from firsttry.schema import FEATURES
 
-PARCEL_SCHEMA = "group bigint, parcel binary"
+PARCEL_SCHEMA = StructType().add("group", "long").add("parcel", "binary")
 
 
 def to_parcels(groups: np.ndarray, records: np.ndarray) -> pa.RecordBatch:

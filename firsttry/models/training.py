@@ -64,7 +64,7 @@ class TrainingSet:
     @_prepared_once
     def bins(self) -> FeatureBins:
         """The quantile bins of the features."""
-        return self._whole.bins if self._whole else fit_bins(self.rows)
+        return self._whole.bins if self._whole else fit_bins(self.rows, self.n_rows)
 
     @_prepared_once
     def blocks(self) -> Blocks:

@@ -22,26 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
-from firsttry.models.growth import (
-    DRAWN_ROW,
-    NODE_CELLS,
-    TreeRules,
-    grow_branches,
-    histogram_candidates,
-    histogram_cells,
-)
+from firsttry.models.growth import DRAWN_ROW, TreeRules, grow_branches, histogram_cuts
 from firsttry.models.parcels import (
     PARCEL_SCHEMA,
     from_parcels,
     from_table,
     one_parcel,
     records_of,
+    run_starts,
     table_schema,
     to_parcels,
     to_table,
 )
 from firsttry.models.splits import (
+    FEATURE_NUMBERS,
     NODE_BITS,
     SPLIT,
     TREE_BITS,
@@ -57,7 +53,11 @@ from firsttry.models.training import NO_FOLD
 from firsttry.operators.tiles import cogroup_in_tiles
 from firsttry.settings import GROUP_ROWS, MERGE_FAN_IN
 
-CELL_COUNT = np.dtype([("cell", "i8"), ("count", "f8")])
+# A pass's histograms have the shape (node, feature, label, bin). Only occupied cells are shuffled.
+CELL_COUNT = np.dtype([("cell", "u4"), ("count", "f4")])
+NODE_CELLS = N_FEATURES * 2 * N_BINS
+MAX_OPEN_NODES = 2**31 // NODE_CELLS
+
 ROW_TO_SCORE = np.dtype([("row_id", "i8"), ("tree", "i4"), ("bins", DRAWN_ROW["bins"])])
 
 # A task works on about this many (row, tree) pairs at a time.
@@ -110,17 +110,20 @@ class Wave:
 
         def count_cells(block: np.ndarray) -> Iterator[pa.RecordBatch]:
             for slots, rows in self._rows_reaching(nodes, trunk, block):
-                cells = histogram_cells(slots, rows["bins"].T, rows["draws"])
-                counts = _tally(cells.ravel(), np.tile(rows["draws"] & 15, len(cells)))
+                offsets = slots * NODE_CELLS + (rows["draws"] > 15) * N_BINS
+                cells = FEATURE_NUMBERS * (2 * N_BINS) + offsets
+                cells += rows["bins"].T
+                counts = _tally(cells.ravel(), np.tile(rows["draws"] & 15, N_FEATURES))
                 yield to_parcels(groups[counts["cell"] // NODE_CELLS], counts)
 
         def choose(parcels: pa.Table) -> pa.Table:
             counts = from_parcels(parcels, CELL_COUNT)
             slot, cell = np.divmod(counts["cell"], NODE_CELLS)
-            slots = np.unique(slot)
-            cell += np.searchsorted(slots, slot) * NODE_CELLS
-            histograms = np.bincount(cell, counts["count"], len(slots) * NODE_CELLS)
-            cuts = histogram_candidates(nodes[slots], histograms)
+            slots = np.unique(slot[run_starts(slot)])
+            cell = np.searchsorted(slots, slot) * NODE_CELLS + cell
+            totals = np.bincount(cell, counts["count"], len(slots) * NODE_CELLS)
+            by_feature = totals.reshape(-1, N_FEATURES, 2, N_BINS).swapaxes(0, 1)
+            cuts = histogram_cuts(nodes[slots], by_feature)
             rules = self._rules_of(cuts.nodes)
             splits = rules.best_splits(cuts, self.bin_values)
             splits["gain"][~rules.may_split(cuts.nodes)] = -1
@@ -176,8 +179,9 @@ class Wave:
         def score(parcels: pa.Table, branch: pa.Table) -> pa.Table:
             pairs = from_parcels(parcels, ROW_TO_SCORE)
             tree = pairs["tree"].astype(np.int64)
-            own_trunks = trunk.filter(np.isin(trunk_splits["key"] >> NODE_BITS, tree))
-            both = [own_trunks, branch.select(trunk.column_names)]
+            bounds = (tree.min(), tree.max() + 1) if len(tree) else (0, 0)
+            first, end = np.searchsorted(trunk_splits["key"], np.array(bounds) << NODE_BITS)
+            both = [trunk[first:end], branch.select(trunk.column_names)]
             table = pa.concat_tables(both, promote_options="default").sort_by("key")
             splits = from_table(table, SPLIT)
             router = Router(splits)

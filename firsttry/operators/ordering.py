@@ -35,9 +35,13 @@ def running_totals(
     so_far = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for name, weight in weights.items():
-        before, total = f"{name}_before", f"{name}_total"
-        totals[before] = F.coalesce(before, F.lit(0)) + F.sum(weight).over(so_far) - weight
-        totals[total] = F.coalesce(total, F.sum(weight).over(whole_piece))
+        totals[f"{name}_before"] = F.sum(weight).over(so_far) - weight
+        totals[f"{name}_total"] = F.sum(weight).over(whole_piece)
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumns(totals).drop("_slice")
+    for name in weights:
+        totals[f"{name}_before"] += F.coalesce(f"{name}_before", F.lit(0))
+        totals[f"{name}_total"] = F.coalesce(f"{name}_total", totals[f"{name}_total"])
     # Only the first and last group of a slice can reach beyond it: two rows per slice at most.
     carried = F.broadcast(_carried_totals(sliced, keys, weights))
     return join_null_safe(sliced, carried, piece, "left").withColumns(totals).drop("_slice")

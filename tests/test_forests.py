@@ -149,7 +149,7 @@ def test_a_forest_of_unbounded_size_is_never_collected(train):
 def test_bins_separate_rare_and_neighboring_values(spark):
     values = np.array([0.0] * 500 + [-1e300, 1.0, np.nextafter(1.0, 2), 1e300])
     features = np.tile(values[:, None], X.shape[1])
-    bins = fit_bins(matrix_of(spark, features, np.zeros(len(values))))
+    bins = fit_bins(matrix_of(spark, features, np.zeros(len(values))), len(values))
     numbers = bins.apply(np.unique(features, axis=0))[:, 0].astype(int)
     assert (np.diff(numbers) > 0).all()
 
