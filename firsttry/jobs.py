@@ -12,6 +12,7 @@ from firsttry.plans import (
     exploration,
     features,
     ingest,
+    leakage,
     practice,
     predictions,
     quality,
@@ -35,6 +36,7 @@ JOB_MODULES = (
     effects,
     features,
     rate_checks,
+    leakage,
     updates,
     predictions,
     comparison,

@@ -24,7 +24,7 @@ class FeatureBins:
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         """The bin numbers of a matrix of features."""
-        columns = [np.searchsorted(bounds, values) for bounds, values in zip(self.upper, features.T)]
+        columns = list(map(np.searchsorted, self.upper, features.T))
         return np.column_stack(columns).astype(np.uint8)
 
 

@@ -1,8 +1,10 @@
 """Rows packed into blocks of records, for learners that pass over them many times."""
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from firsttry.models.parcels import PARCEL_SCHEMA, one_parcel
 from firsttry.settings import BLOCK_ROWS, MERGE_FAN_IN
 from firsttry.workspace import checkpointed, ship_package
 
+MIN_PARTITIONS = 2
 MIN_PARTITION_ROWS = 2048
 BLOCKS_PER_PARTITION = 8
 
@@ -28,13 +31,17 @@ class Blocks:
 
     @staticmethod
     def pack(
-        rows: DataFrame, n_rows: int, dtype: np.dtype, encode: Callable[[pa.RecordBatch], np.ndarray]
+        rows: DataFrame,
+        n_rows: int,
+        dtype: np.dtype,
+        encode: Callable[[pa.RecordBatch], np.ndarray],
     ) -> "Blocks":
         """Spread ``rows`` evenly by their distinct ``row_id`` and ``encode`` them as records."""
         spark = rows.sparkSession
         block_rows = BLOCK_ROWS.value(spark)
         cores_worth_using = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS)
-        n_partitions = max(2, cores_worth_using, n_rows // (block_rows * BLOCKS_PER_PARTITION))
+        full_partitions = n_rows // (block_rows * BLOCKS_PER_PARTITION)
+        n_partitions = max(MIN_PARTITIONS, cores_worth_using, full_partitions)
 
         def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = np.empty(0, dtype)
@@ -61,6 +68,11 @@ class Blocks:
 
         return self.frame.mapInArrow(deal_blocks, PARCEL_SCHEMA)
 
+    def in_partitions_of(self, n_rows: int) -> "Blocks":
+        """The same blocks in fewer partitions, if these hold less than ``n_rows`` rows each."""
+        n_partitions = min(self.n_partitions, max(MIN_PARTITIONS, self.n_rows // n_rows))
+        return Blocks(self.frame.coalesce(n_partitions), self.dtype, self.n_rows, n_partitions)
+
     def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum over all blocks of a fixed-size array of doubles, flattened.
 
@@ -76,7 +88,17 @@ class Blocks:
         return sum(np.frombuffer(row.parcel) for row in sums.collect())
 
 
+@cache
+def _freeze_imports() -> None:
+    """Spare the loaded modules from the garbage collection that follows every Python task.
+
+    Going through them would take several times as long as a short pass itself.
+    """
+    gc.freeze()
+
+
 def _each_parcel(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+    _freeze_imports()
     for batch in batches:
         for parcel in batch["parcel"]:
             yield np.frombuffer(parcel.as_buffer(), dtype)

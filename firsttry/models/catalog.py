@@ -5,19 +5,19 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from firsttry.models.boosting import AdaptiveBoosting, GradientBoosting, RegularizedBoosting
-from firsttry.models.forest import Forest
 from firsttry.models.logistic import LogisticRegression
 from firsttry.models.neighbors import BaggedNeighbors, NearestNeighbors
 from firsttry.models.network import NeuralNetwork
 from firsttry.models.training import TrainingSet, with_prediction
+from firsttry.models.trees.boosting import AdaptiveBoosting, GradientBoosting, RegularizedBoosting
+from firsttry.models.trees.forest import Forest
 
 
 class Learner(Protocol):
     """The settings of a kind of model."""
 
     def predict(self, train: TrainingSet, rows: DataFrame) -> DataFrame:
-        """Fit to ``train``; return ``row_id``, ``label`` and ``prediction`` for each of ``rows``."""
+        """Fit to ``train``; return ``row_id``, ``label`` and ``prediction`` of ``rows``."""
 
 
 @dataclass(frozen=True)

@@ -131,7 +131,9 @@ class _EffectVector:
         return _Progress(abs(self._steps[0]).max(), products, np.mean(self._effects * self._signs))
 
     @staticmethod
-    def _derivatives(side: str, course: float, effects: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    def _derivatives(
+        side: str, course: float, effects: np.ndarray, pairs: np.ndarray
+    ) -> np.ndarray:
         chance = sigmoid(sum((effects[pairs[key]] for key in SIDES), course))
         expected = pairs["n_rows"] * chance
         terms = pairs["n_correct"] - expected, expected * (1 - chance)

@@ -5,7 +5,6 @@ first with one cell close to it, which tells how far its k-th neighbor can be at
 the other cells within that distance. Only the directory of cells is sent to every task.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,7 +111,7 @@ def _ask(probes: DataFrame, cells: DataFrame, boxes: Boxes, k: int) -> DataFrame
     parts = pa.table({"group": asked, "left_parts": left_parts, "right_parts": right_parts})
     parts = parts.filter(left_parts * right_parts > 1)
     oversized = spark.createDataFrame(parts) if len(parts) else None
-    tiles = cogroup_in_tiles(probes, cells, oversized, F.col("row_id"), F.col("row_id"))
+    tiles = cogroup_in_tiles(probes, cells, oversized, "row_id", "row_id")
     return tiles.applyInArrow(lambda asking, cell: _answer(asking, cell, k), ANSWER_SCHEMA)
 
 
@@ -123,9 +122,10 @@ def _answer(probes: pa.Table, cell: pa.Table, k: int) -> pa.Table:
     pieces = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(cell) and len(probes):
         index = _CellIndex(feature_matrix(cell["features"]), k)
-        for portion in np.array_split(np.arange(len(probes)), math.ceil(len(probes) / PROBES_AT_A_TIME)):
+        for start in range(0, len(probes), PROBES_AT_A_TIME):
+            portion = slice(start, start + PROBES_AT_A_TIME)
             probe, row, distance = index.nearest(queries[portion], reach[portion])
-            pieces.append((portion[probe], row, distance))
+            pieces.append((start + probe, row, distance))
     probe, row, distance = (np.concatenate(column) for column in zip(*pieces))
     offsets = np.searchsorted(probe, np.arange(len(probes) + 1))
     is_full = np.diff(offsets) == k
@@ -148,7 +148,7 @@ class _CellIndex:
         order = leaf.argsort()
         starts = run_starts(leaf[order])
         leaves, counts = leaf[order][starts], np.diff(starts, append=len(order))
-        low, high = (extreme.reduceat(points[order], starts) for extreme in (np.minimum, np.maximum))
+        low, high = (bound.reduceat(points[order], starts) for bound in (np.minimum, np.maximum))
         self.k, self.points = k, points
         self.boxes = Boxes(partition, leaves, counts, low, high)
         self.members = dict(zip(leaves, np.split(order, starts[1:])))
@@ -172,7 +172,8 @@ class _CellIndex:
         order = leaf.argsort()
         for visit in np.split(order, run_starts(leaf[order]))[1:]:
             visitors, rows = query[visit], self.members[leaf[visit[0]]]
-            distances = squared_length(map(np.subtract.outer, queries[visitors].T, self.points[rows].T))
+            differences = map(np.subtract.outer, queries[visitors].T, self.points[rows].T)
+            distances = squared_length(differences)
             if len(rows) >= self.k:
                 kth = np.partition(distances, self.k - 1, axis=1)[:, self.k - 1]
                 reach[visitors] = np.minimum(reach[visitors], kth)

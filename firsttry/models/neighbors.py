@@ -59,7 +59,8 @@ class BaggedNeighbors:
 
         @F.arrow_udf("double")
         def mean_answer(neighbors: pa.Array) -> pa.Array:
-            _, ids, labels = (c.to_numpy().reshape(-1, n_fetched) for c in neighbors.flatten().flatten())
+            columns = neighbors.flatten().flatten()
+            _, ids, labels = (column.to_numpy().reshape(-1, n_fetched) for column in columns)
             draws, ones = self._draw(ids, labels)
             bags_that_answer = np.maximum(np.count_nonzero(draws, axis=1), 1)
             answer = (ones / np.maximum(draws, 1)).sum(axis=1) / bags_that_answer

@@ -67,9 +67,12 @@ class NeuralNetwork:
                 break
         return state[0]
 
-    def _train_on(self, state: np.ndarray, steps: float, epoch: int, block: np.ndarray) -> np.ndarray:
+    def _train_on(
+        self, state: np.ndarray, steps: float, epoch: int, block: np.ndarray
+    ) -> np.ndarray:
         """Loss, step count and Adam's state after an epoch on one block, times its row count."""
-        parameters, mean, square = state = state.astype(np.float32)
+        state = state.astype(np.float32)
+        parameters, mean, square = state
         features, labels = block["features"].astype(np.float32), block["label"].astype(np.float32)
         random = np.random.default_rng([self.seed, epoch, *scramble(block["row_id"][0])])
         n_batches, losses = math.ceil(len(block) / self.batch_rows), []

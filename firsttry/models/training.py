@@ -74,11 +74,13 @@ class TrainingSet:
 
     @_prepared_once
     def scaling(self) -> Scaling:
-        """Means and standard deviations, cut to single precision to hide the order of summing."""
+        """Means and standard deviations, coarse enough not to depend on the order of summing."""
         values = [F.col("features")[i] for i in range(N_FEATURES)]
-        moments = self.rows.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values)))
-        shift, spread = np.array(moments.first(), np.float32).astype(float)
-        return Scaling(shift, np.where(spread > 1e-6 * np.abs(shift), spread, 1.0))
+        measures = (F.array(*map(measure, values)) for measure in (F.avg, F.stddev_pop, F.min))
+        mean, deviation, least = np.array(self.rows.agg(*measures).first())
+        spread = np.where(deviation > 0, deviation, 1).astype(np.float32).astype(float)
+        shift = least + np.rint((mean - least) / spread * 1024) * spread / 1024
+        return Scaling(np.where(deviation > 0, shift, least), spread)
 
     @_prepared_once
     def scaled_blocks(self) -> Blocks:

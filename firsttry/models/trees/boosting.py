@@ -18,7 +18,8 @@ from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
 from firsttry.models.logistic import sigmoid
 from firsttry.models.parcels import one_parcel
-from firsttry.models.splits import (
+from firsttry.models.training import TrainingSet, classified, score_rows, with_prediction
+from firsttry.models.trees.splits import (
     Candidates,
     Router,
     child_values,
@@ -28,7 +29,6 @@ from firsttry.models.splits import (
     per_child,
     stems,
 )
-from firsttry.models.training import TrainingSet, classified, score_rows, with_prediction
 from firsttry.workspace import RollingTable
 
 # Scores are stored once the trees that they lack have this many levels in all. On small partitions
@@ -69,7 +69,8 @@ class ScoredRows:
     """
 
     def __init__(self, blocks: Blocks, start: float):
-        self._blocks, self._table = blocks, RollingTable(blocks.frame.sparkSession)
+        self._blocks = blocks.in_partitions_of(SMALL_PARTITION_ROWS // 2)
+        self._table = RollingTable(blocks.frame.sparkSession)
         self._pending: list[ScoreChange] = [lambda labels, bins: start]
         self._pending_levels = 0
         self._cached: DataFrame | None = None
@@ -89,7 +90,9 @@ class ScoredRows:
         self._cached.unpersist()
         self._table.discard()
 
-    def histograms(self, splits: np.ndarray, keys: np.ndarray, statistics: RowStatistics) -> np.ndarray:
+    def histograms(
+        self, splits: np.ndarray, keys: np.ndarray, statistics: RowStatistics
+    ) -> np.ndarray:
         """Sums of shape (statistic, feature, node, bin) for the leaves with these ``keys``."""
         router, scorer = Router(splits), self._scorer()
         slot_of_edge = find(keys, router.edge_keys)
@@ -144,13 +147,12 @@ def grow_tree(
     splits["right_weight"], splits["right_sum"] = root[:2]
     edge_totals = [np.column_stack([np.zeros_like(root), root])]
     for level in range(1, depth + 1):
-        best = _best_splits(Candidates.of_histograms(nodes, *histograms[:2]), penalty, min_leaf_weight)
-        (made,) = np.nonzero(best["gain"] > 0)
-        best, parents = best[made], histograms[:, :, made]
+        cuts = Candidates.of_histograms(nodes, *histograms[:2])
+        best = _best_splits(cuts, penalty, min_leaf_weight)
+        is_made = best["gain"] > 0
+        best, parents = best[is_made], histograms[:, :, is_made]
         splits, nodes = in_key_order(splits, best), children(best)
-        running = parents[:, best["feature"], np.arange(len(best))].cumsum(axis=2)
-        left = running[:, np.arange(len(best)), best["cut"]]
-        edge_totals.append(np.stack([left, running[:, :, -1] - left], axis=2).reshape(len(left), -1))
+        edge_totals.append(_child_totals(parents, best))
         if level == depth or not len(best):
             break
         lighter = 2 * np.arange(len(best)) + (best["right_weight"] < best["left_weight"])
@@ -160,13 +162,21 @@ def grow_tree(
     return splits, np.concatenate(edge_totals, axis=1)
 
 
+def _child_totals(histograms: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """From the histograms of nodes and their splits, each statistic's total for each child."""
+    each = np.arange(len(splits))
+    running = histograms[:, splits["feature"], each].cumsum(axis=2)
+    left = running[:, each, splits["cut"]]
+    return np.stack([left, running[:, :, -1] - left], axis=2).reshape(len(histograms), -1)
+
+
 def _best_splits(cuts: Candidates, penalty: float, min_leaf_weight: float) -> np.ndarray:
     def merit(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
         return sums * sums / (np.maximum(weights, min_leaf_weight) + penalty)
 
     weight, total = cuts.per_column(cuts.nodes["weight"]), cuts.per_column(cuts.nodes["sum"])
-    right_weight = weight - cuts.left_weight
-    split_merit = merit(cuts.left_sum, cuts.left_weight) + merit(total - cuts.left_sum, right_weight)
+    right_weight, right_sum = weight - cuts.left_weight, total - cuts.left_sum
+    split_merit = merit(cuts.left_sum, cuts.left_weight) + merit(right_sum, right_weight)
     is_real_gain = split_merit > merit(total, weight) * (1 + 1e-12)
     allowed = (np.minimum(cuts.left_weight, right_weight) >= min_leaf_weight) & is_real_gain
     return cuts.best(split_merit - merit(total, weight), allowed)

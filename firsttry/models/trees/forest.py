@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.models.binning import N_BINS, N_FEATURES, FeatureBins
-from firsttry.models.grove import Grove, Pruning
-from firsttry.models.growth import TreeRules
 from firsttry.models.parcels import from_table, to_table
-from firsttry.models.splits import NODE_BITS, SPLIT, Router, child_values, in_key_order
 from firsttry.models.training import TrainingSet, model_output, with_prediction
-from firsttry.models.wave import Planting
+from firsttry.models.trees.grove import Grove, Pruning
+from firsttry.models.trees.growth import TreeRules
+from firsttry.models.trees.splits import NODE_BITS, SPLIT, Router, child_values, in_key_order
+from firsttry.models.trees.wave import Planting
 from firsttry.sources.folders import publishing
 
 # The most leaves, over all trees, of a forest that is sent to every task: about 130 MB.
@@ -103,6 +103,6 @@ class PortableForest:
         """Read a saved model."""
         bins = spark.read.parquet(f"{path}/bins").toArrow()
         bins = bins.sort_by([("feature", "ascending"), ("bin", "ascending")])
-        upper, typical = (bins[name].to_numpy().reshape(-1, N_BINS) for name in ("upper", "typical"))
+        bounds = (bins[name].to_numpy().reshape(-1, N_BINS) for name in ("upper", "typical"))
         splits = from_table(spark.read.parquet(f"{path}/splits").toArrow(), SPLIT)
-        return PortableForest(FeatureBins(upper, typical), in_key_order(splits))
+        return PortableForest(FeatureBins(*bounds), in_key_order(splits))

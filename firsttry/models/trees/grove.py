@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from firsttry.models.blocks import Blocks
 from firsttry.models.parcels import to_table
-from firsttry.models.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS, TREE_MASK
 from firsttry.models.training import TrainingSet
-from firsttry.models.wave import MAX_OPEN_NODES, Planting, Wave
+from firsttry.models.trees.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS, TREE_MASK
+from firsttry.models.trees.wave import MAX_OPEN_NODES, Planting, Wave
 from firsttry.operators.frames import union_all
 from firsttry.operators.ordering import running_totals
 from firsttry.settings import BRANCH_ROWS, OPEN_NODES
@@ -57,7 +57,7 @@ class GrownWave(NamedTuple):
     def pruned(self, prunings: Sequence[Pruning]) -> "GrownWave":
         """Only the splits that some pruning leaves, with ``kept_<i>`` for each pruning."""
         tree = F.shiftright("key", NODE_BITS)
-        trunk, branches = self.trunk.withColumn("tree", tree), self.branches.withColumn("tree", tree)
+        trunk, branches = (s.withColumn("tree", tree) for s in (self.trunk, self.branches))
         kept = {f"kept_{i}": pruning.admits() for i, pruning in enumerate(prunings)}
         capped = {f"kept_{i}": pruning for i, pruning in enumerate(prunings) if pruning.caps_leaves}
         if capped:
@@ -90,11 +90,12 @@ def _last_splits(splits: DataFrame, prunings: dict[str, Pruning]) -> DataFrame:
         name: F.col(name) & (F.col(f"{name}_before") == pruning.max_leaves - 1)
         for name, pruning in prunings.items()
     }
+    turns = [F.max(F.when(last, _turn())).alias(f"last_{name}") for name, last in is_last.items()]
     return checkpointed(
         running_totals(admitted, ["tree"], [F.desc("priority"), "key"], counts)
         .where(reduce(operator.or_, is_last.values()))
         .groupBy("tree")
-        .agg(*(F.max(F.when(last, _turn())).alias(f"last_{name}") for name, last in is_last.items()))
+        .agg(*turns)
     )
 
 
@@ -109,13 +110,18 @@ class Grove:
     def grow(train: TrainingSet, plantings: Sequence[Planting], store: bool) -> "Grove":
         """Grow all ``plantings``. Unless told to ``store`` them, branches grow anew on every use.
 
-        Branches and trunks both grow with the square root of the data: a trillion rows make
-        branches of four million rows, and a quarter of a million of them per tree.
+        A level of a trunk has at most one node per ``branch_rows`` rows, and a wave takes only as
+        many trees as keeps a level within ``OPEN_NODES``. Branches grow with the square root of the
+        data: a trillion rows make branches of four million rows, and waves of a single tree.
         """
         if max(planting.n_trees for planting in plantings) > TREE_MASK:
             raise ValueError(f"A forest can have {TREE_MASK} trees at most.")
-        branch_rows = max(BRANCH_ROWS.value(train.spark), 4 * math.isqrt(train.n_rows))
         open_nodes = min(OPEN_NODES.value(train.spark), MAX_OPEN_NODES)
+        branch_rows = max(
+            BRANCH_ROWS.value(train.spark),
+            4 * math.isqrt(train.n_rows),
+            math.ceil(train.n_rows / open_nodes),
+        )
         wave_size = max(1, open_nodes // math.ceil(train.n_rows / branch_rows))
         trees_per_group = max(1, branch_rows // train.n_rows)
         trees = np.concatenate(
@@ -149,11 +155,11 @@ class Grove:
             planting = F.shiftright(tree, TREE_BITS).alias("planting")
             sums.append(checkpointed(values.groupBy(planting, "row_id").agg(*votes)))
         means = (F.sum(f"votes_{i}") / pruning.n_trees for i, pruning in enumerate(prunings))
-        return union_all(sums).groupBy("planting", "row_id").agg(F.array(*means).alias("predictions"))
+        predictions = F.array(*means).alias("predictions")
+        return union_all(sums).groupBy("planting", "row_id").agg(predictions)
 
     def splits(self, pruning: Pruning) -> DataFrame:
         """The splits that are left after one pruning."""
         pruned = [grown.pruned([pruning]) for grown in self.waves]
-        return union_all(
-            splits.select(*SPLIT.names) for _, trunk, branches in pruned for splits in (trunk, branches)
-        )
+        parts = [part for grown in pruned for part in (grown.trunk, grown.branches)]
+        return union_all(part.select(*SPLIT.names) for part in parts)

@@ -9,7 +9,7 @@ import numpy as np
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.draws import bootstrap_counts, scramble, uniform
-from firsttry.models.splits import (
+from firsttry.models.trees.splits import (
     FEATURE_NUMBERS,
     MAX_DEPTH,
     NODE_BITS,
@@ -20,10 +20,6 @@ from firsttry.models.splits import (
     within_forest,
 )
 
-# A sampled row: its bins, and a byte with its draws in the low half and, if it is labelled 1, in
-# the high half as well.
-DRAWN_ROW = np.dtype([("bins", "u1", N_FEATURES), ("draws", "u1")])
-
 # Up to this many rows, sorting a node is cheaper than scanning its histogram.
 HISTOGRAM_ROWS = 640
 
@@ -132,6 +128,16 @@ def _entropy_gain(left_weight, left_ones, weight, ones) -> np.ndarray:
 GAINS = {"gini": _squared_error_gain, "entropy": _entropy_gain}
 
 
+def pack_draws(times: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A byte per row: how often it was drawn in the low half and, for label 1, in the high half."""
+    return times * (1 + 16 * labels.astype(np.uint8))
+
+
+def unpack_draws(draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each row was drawn, and whether it is labelled 1."""
+    return draws & 15, draws > 15
+
+
 def histogram_cuts(nodes: np.ndarray, counts: np.ndarray) -> Candidates:
     """The candidate cuts of ``nodes``, from row counts of shape (feature, node, label, bin)."""
     if counts[0].sum() < 2**24:
@@ -140,29 +146,35 @@ def histogram_cuts(nodes: np.ndarray, counts: np.ndarray) -> Candidates:
 
 
 def grow_branches(
-    rules: TreeRules, nodes: np.ndarray, slots: np.ndarray, rows: np.ndarray, bin_values: np.ndarray
+    rules: TreeRules,
+    nodes: np.ndarray,
+    slots: np.ndarray,
+    bins: np.ndarray,
+    draws: np.ndarray,
+    bin_values: np.ndarray,
 ) -> np.ndarray:
     """All splits at and below ``nodes``, a level at a time. ``slots`` gives each row's node.
 
     Big nodes go first, by histograms. The small ones wait, and are then finished by sorting.
     """
-    level = _Level(nodes, slots, np.ascontiguousarray(rows["bins"].T), rows["draws"].copy())
+    level = _Level(nodes, slots, np.ascontiguousarray(bins.T), np.ascontiguousarray(draws))
     made, waiting = [], []
 
-    def split(cuts: Candidates) -> tuple[_Level, np.ndarray]:
+    def split(parents: _Level, cuts: Candidates) -> tuple[_Level, np.ndarray]:
         splits = rules.best_splits(cuts, bin_values)
-        made.append(splits.compress(is_made := splits["gain"] >= 0))
-        below = level.after(splits)
+        is_made = splits["gain"] >= 0
+        made.append(splits.compress(is_made))
+        below = parents.after(splits)
         return below, is_made.repeat(2) & rules.may_split(below.nodes)
 
     while len(level.nodes):
-        level, is_open = split(level.cuts_by_histogram())
+        level, is_open = split(level, level.cuts_by_histogram())
         is_big = level.nodes["weight"] > HISTOGRAM_ROWS
         waiting.append(level.only(is_open & ~is_big))
         level = level.only(is_open & is_big)
     level = _Level.joined(waiting)
     while len(level.nodes):
-        level, is_open = split(level.cuts_by_sorting())
+        level, is_open = split(level, level.cuts_by_sorting())
         level = level.only(is_open)
     return np.concatenate(made)
 
@@ -182,19 +194,22 @@ class _Level(NamedTuple):
         return _Level(*(np.concatenate(parts, axis=-1) for parts in zip(*shifted)))
 
     def after(self, splits: np.ndarray) -> "_Level":
+        """The next level, given a split for each node."""
         n_rows, cuts = len(self.slots), splits["cut"].astype(np.uint8)
         places = (splits["feature"].astype(np.intp) * n_rows)[self.slots] + np.arange(n_rows)
         goes_right = self.bins.ravel()[places] > cuts[self.slots]
         return self._replace(nodes=children(splits), slots=2 * self.slots + goes_right)
 
     def only(self, wanted: np.ndarray) -> "_Level":
+        """The ``wanted`` nodes with their rows."""
         rows = np.flatnonzero(wanted[self.slots])
         slots = (wanted.cumsum() - 1)[self.slots[rows]]
         return _Level(self.nodes.compress(wanted), slots, self.bins.take(rows, 1), self.draws[rows])
 
     def cuts_by_histogram(self) -> Candidates:
-        offsets = (2 * self.slots + (self.draws > 15)) * N_BINS
-        weights, size = (self.draws & 15).astype(float), len(self.nodes) * 2 * N_BINS
+        times, labels = unpack_draws(self.draws)
+        offsets = (2 * self.slots + labels) * N_BINS
+        weights, size = times.astype(float), len(self.nodes) * 2 * N_BINS
         counts = np.array([np.bincount(offsets + bins, weights, size) for bins in self.bins])
         return histogram_cuts(self.nodes, counts.reshape(N_FEATURES, -1, 2, N_BINS))
 

@@ -1,9 +1,9 @@
 """Trees as flat tables of splits, and the choice of a node's best split.
 
 Nodes are numbered as in a heap: the root is 1 and the children of n are 2n and 2n + 1. A split's
-``key`` packs the numbers of its forest (15 bits), tree (16 bits) and node (32 bits). Every tree also
-has a *stem*, a split at node 0 that sends all rows right, to the root. So even a tree of one leaf
-has a row in the table, and a tree has as many rows as leaves.
+``key`` packs the numbers of its forest (15 bits), tree (16 bits) and node (32 bits). Every tree
+also has a *stem*, a split at node 0 that sends all rows right, to the root. So even a tree of one
+leaf has a row in the table, and a tree has as many rows as leaves.
 
 A node is described by a ``weight`` and a ``sum``: its rows and its rows labelled 1 in a forest,
 the loss's curvature and its negative gradient in boosting.
@@ -15,7 +15,7 @@ import numpy as np
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.draws import uniform
-from firsttry.models.parcels import records_of
+from firsttry.models.parcels import records_of, run_starts
 
 NODE_BITS = 32
 NODE_MASK = (1 << NODE_BITS) - 1
@@ -56,6 +56,11 @@ def in_key_order(*tables: np.ndarray) -> np.ndarray:
     return records.take(records["key"].argsort())
 
 
+def trees_of(records: np.ndarray) -> np.ndarray:
+    """The forest and tree of each split or node, as one number."""
+    return records["key"] >> NODE_BITS
+
+
 def within_forest(keys: np.ndarray) -> np.ndarray:
     """Keys without their forest, so that lots do not depend on which forests grow together."""
     return keys & (TREE_MASK << NODE_BITS | NODE_MASK)
@@ -122,6 +127,8 @@ class Router:
 
     def edges_after_pruning(self, kept: np.ndarray) -> np.ndarray:
         """For each edge, where its rows would end if only the ``kept`` splits were there."""
+        if kept.all():
+            return np.arange(2 * len(kept))
         nodes = self.keys & NODE_MASK
         parent_edges = 2 * np.searchsorted(self.keys, self.keys - nodes + nodes // 2) + nodes % 2
         ends = np.where(kept.repeat(2), np.arange(2 * len(kept)), parent_edges.repeat(2))
@@ -168,22 +175,13 @@ class Candidates:
         return per_node.repeat(self.sizes, axis=-1)
 
     def best(self, gain: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """Each node's allowed split of most gain; with a gain of -1 if there is none.
-
-        Small nodes often have ties. They are drawn by lot, so that no feature is favoured.
-        """
+        """Each node's allowed split of most gain; with a gain of -1 if there is none."""
         allowed[:, :-1] &= self.bins[:, :-1] != self.bins[:, 1:]
         gain = np.fmax(gain, 0, out=gain)
         gain *= allowed
         gain -= ~allowed
-        lots = uniform(within_forest(self.nodes["key"]), np.arange(N_FEATURES + 1)[:, None])
-        column_gain = gain.max(axis=0)
-        most = np.maximum.reduceat(column_gain, self.starts)
-        tied = np.flatnonzero(column_gain == self.per_column(most))
-        first_tie = np.searchsorted(tied, self.starts)
-        n_ties = np.diff(first_tie, append=len(tied))
-        column = tied[first_tie + (lots[-1] * n_ties).astype(np.intp)]
-        feature = ((gain[:, column] == most) + lots[:-1]).argmax(axis=0)
+        most = np.maximum.reduceat(gain.max(axis=0), self.starts)
+        feature, column = self._draw_among(gain == self.per_column(most))
         left_weight, left_sum = self.left_weight[feature, column], self.left_sum[feature, column]
         return records_of(
             SPLIT,
@@ -198,10 +196,23 @@ class Candidates:
             right_sum=self.nodes["sum"] - left_sum,
         )
 
+    def _draw_among(self, is_best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, a feature with a best cut, drawn by lot to favour none, and that cut."""
+        features, columns = np.divmod(np.flatnonzero(is_best), is_best.shape[1])
+        each = np.arange(len(self.nodes))
+        pairs = features * len(each) + self.per_column(each)[columns]
+        first = run_starts(pairs)
+        best_column = np.full((N_FEATURES, len(each)), -1)
+        best_column.put(pairs[first], columns[first])
+        lots = uniform(within_forest(self.nodes["key"]), FEATURE_NUMBERS)
+        feature = ((best_column >= 0) + lots).argmax(axis=0)
+        return feature, best_column[feature, each]
+
     def _cut_midway(self, feature: np.ndarray, column: np.ndarray) -> np.ndarray:
         """The middle of the empty bins between the two sides of each chosen cut."""
         n_columns = self.bins.shape[1]
-        chosen = self.left_weight.ravel()[self.per_column(feature * n_columns) + np.arange(n_columns)]
+        places = self.per_column(feature * n_columns) + np.arange(n_columns)
+        chosen = self.left_weight.ravel()[places]
         left = self.per_column(chosen[column])
         last_left = self.starts + np.add.reduceat(chosen < left, self.starts)
         first_right = self.starts + np.add.reduceat(chosen <= left, self.starts)

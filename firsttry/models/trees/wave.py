@@ -15,6 +15,7 @@ as many trees as keeps them small.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
-from firsttry.models.growth import DRAWN_ROW, TreeRules, grow_branches, histogram_cuts
 from firsttry.models.parcels import (
     PARCEL_SCHEMA,
     from_parcels,
@@ -36,7 +36,15 @@ from firsttry.models.parcels import (
     to_parcels,
     to_table,
 )
-from firsttry.models.splits import (
+from firsttry.models.training import NO_FOLD
+from firsttry.models.trees.growth import (
+    TreeRules,
+    grow_branches,
+    histogram_cuts,
+    pack_draws,
+    unpack_draws,
+)
+from firsttry.models.trees.splits import (
     FEATURE_NUMBERS,
     NODE_BITS,
     SPLIT,
@@ -48,8 +56,8 @@ from firsttry.models.splits import (
     find,
     in_key_order,
     stems,
+    trees_of,
 )
-from firsttry.models.training import NO_FOLD
 from firsttry.operators.tiles import cogroup_in_tiles
 from firsttry.settings import GROUP_ROWS, MERGE_FAN_IN
 
@@ -58,11 +66,13 @@ CELL_COUNT = np.dtype([("cell", "u4"), ("count", "f4")])
 NODE_CELLS = N_FEATURES * 2 * N_BINS
 MAX_OPEN_NODES = 2**31 // NODE_CELLS
 
-ROW_TO_SCORE = np.dtype([("row_id", "i8"), ("tree", "i4"), ("bins", DRAWN_ROW["bins"])])
+# Rows on their way to a branch. A row to grow on counts its tree from the first of its group.
+ROW_TO_GROW_ON = np.dtype([("tree", "u2"), ("draws", "u1"), ("bins", "u1", N_FEATURES)])
+ROW_TO_SCORE = np.dtype([("row_id", "i8"), ("tree", "i4"), ("bins", "u1", N_FEATURES)])
 
-# A task works on about this many (row, tree) pairs at a time.
+# A task works on about this many pairs of a row and a tree at a time.
 WORKING_ROWS = 1 << 16
-GROUPS_PER_TASK = 8
+GROUPS_PER_TASK = 6
 
 # Leaf values are multiples of this, so that their sum does not depend on the order of the trees.
 VALUE_STEP = 2.0**-32
@@ -78,7 +88,11 @@ class Planting(NamedTuple):
 
 @dataclass(frozen=True)
 class Wave:
-    """Some of the ``trees`` of ``plantings``, numbered as in the upper half of a split's key."""
+    """Some of the ``trees`` of ``plantings``, numbered as in the upper half of a split's key.
+
+    A node of at most ``branch_rows`` rows starts a branch. If the whole table is smaller than that,
+    like nodes of ``trees_per_group`` trees share a shuffle group, to keep groups worth their cost.
+    """
 
     plantings: Sequence[Planting]
     trees: np.ndarray
@@ -87,10 +101,14 @@ class Wave:
     trees_per_group: int
 
     def grow(self, blocks: Blocks, mean_label: float) -> tuple[np.ndarray, DataFrame]:
-        """The splits of the trunks, and those of the branches as a lazy table with ``group``."""
+        """The splits of the trunks, and those of the branches as a lazy table with ``group``.
+
+        A tree whose sample happens to be empty predicts ``mean_label``.
+        """
         trunk = stems(self.trees, 1.0, mean_label)
-        splits = self._best_splits(blocks, trunk, children(trunk)[1::2])
-        sampled = np.searchsorted(self.trees, splits["key"] >> NODE_BITS)
+        roots = children(trunk)[1::2]
+        splits = self._best_splits(blocks, trunk, roots)
+        sampled = np.searchsorted(self.trees, trees_of(splits))
         for total in ("weight", "sum"):
             trunk[f"right_{total}"][sampled] = splits[f"left_{total}"] + splits[f"right_{total}"]
         buds = []
@@ -104,59 +122,6 @@ class Wave:
                 return trunk, self._branches(blocks, trunk, in_key_order(*buds))
             splits = self._best_splits(blocks, trunk, nodes[is_big])
 
-    def _best_splits(self, blocks: Blocks, trunk: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """One pass over the rows: the best split of each of ``nodes``, in key order."""
-        groups = self._group_of(nodes["key"])
-
-        def count_cells(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for slots, rows in self._rows_reaching(nodes, trunk, block):
-                offsets = slots * NODE_CELLS + (rows["draws"] > 15) * N_BINS
-                cells = FEATURE_NUMBERS * (2 * N_BINS) + offsets
-                cells += rows["bins"].T
-                counts = _tally(cells.ravel(), np.tile(rows["draws"] & 15, N_FEATURES))
-                yield to_parcels(groups[counts["cell"] // NODE_CELLS], counts)
-
-        def choose(parcels: pa.Table) -> pa.Table:
-            counts = from_parcels(parcels, CELL_COUNT)
-            slot, cell = np.divmod(counts["cell"], NODE_CELLS)
-            slots = np.unique(slot[run_starts(slot)])
-            cell = np.searchsorted(slots, slot) * NODE_CELLS + cell
-            totals = np.bincount(cell, counts["count"], len(slots) * NODE_CELLS)
-            by_feature = totals.reshape(-1, N_FEATURES, 2, N_BINS).swapaxes(0, 1)
-            cuts = histogram_cuts(nodes[slots], by_feature)
-            rules = self._rules_of(cuts.nodes)
-            splits = rules.best_splits(cuts, self.bin_values)
-            splits["gain"][~rules.may_split(cuts.nodes)] = -1
-            return to_table(splits)
-
-        histograms = _merged_in_stages(blocks.scatter(count_cells), blocks.n_partitions)
-        chosen = histograms.groupBy("group").applyInArrow(choose, table_schema(SPLIT))
-        return in_key_order(from_table(chosen.toArrow(), SPLIT))
-
-    def _branches(self, blocks: Blocks, trunk: np.ndarray, buds: np.ndarray) -> DataFrame:
-        """Shuffle the rows of the small nodes, the ``buds``, and grow a branch from each."""
-        groups = self._group_of(buds["key"])
-        shipped = np.dtype([("tree", "u2"), ("row", DRAWN_ROW)])
-        bud_trees = (buds["key"] - groups) >> NODE_BITS
-
-        def ship(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for slots, rows in self._rows_reaching(buds, trunk, block):
-                yield to_parcels(groups[slots], records_of(shipped, tree=bud_trees[slots], row=rows))
-
-        def grow(parcels: pa.Table) -> pa.Table:
-            group, arrived = parcels["group"][0].as_py(), from_parcels(parcels, shipped)
-            is_present = np.bincount(arrived["tree"]) > 0
-            nodes = buds[find(buds["key"], group + (np.flatnonzero(is_present) << NODE_BITS))]
-            slots = (is_present.cumsum() - 1)[arrived["tree"]]
-            rules = self._rules_of(nodes)
-            splits = grow_branches(rules, nodes, slots, arrived["row"], self.bin_values)
-            return to_table(splits).append_column("group", [np.full(len(splits), group)])
-
-        cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(cores, int(buds["weight"].sum()) // (self.branch_rows * GROUPS_PER_TASK))
-        grouped = blocks.scatter(ship).repartition(n_tasks, "group").groupBy("group")
-        return grouped.applyInArrow(grow, table_schema(SPLIT).add("group", "long"))
-
     def leaf_values(
         self, blocks: Blocks, trunk: pa.Table, branches: DataFrame, n_prunings: int
     ) -> DataFrame:
@@ -165,92 +130,162 @@ class Wave:
         The splits come with columns ``kept_<i>`` that say which of them pruning i leaves.
         """
         trunk = trunk.sort_by("key")
-        trunk_splits = from_table(trunk, SPLIT)
-
-        def ship(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-            router = Router(trunk_splits)
-            groups = self._group_of(router.edge_keys)
-            for _, trees, rows in self._work(self.trees, block, held_out=True):
-                bins, tree = np.tile(rows["bins"], (len(trees), 1)), trees.repeat(len(rows))
-                row_id = np.tile(rows["row_id"], len(trees))
-                pairs = records_of(ROW_TO_SCORE, row_id=row_id, tree=tree, bins=bins)
-                yield to_parcels(groups[router.route(bins, tree)], pairs)
-
-        def score(parcels: pa.Table, branch: pa.Table) -> pa.Table:
-            pairs = from_parcels(parcels, ROW_TO_SCORE)
-            tree = pairs["tree"].astype(np.int64)
-            bounds = (tree.min(), tree.max() + 1) if len(tree) else (0, 0)
-            first, end = np.searchsorted(trunk_splits["key"], np.array(bounds) << NODE_BITS)
-            both = [trunk[first:end], branch.select(trunk.column_names)]
-            table = pa.concat_tables(both, promote_options="default").sort_by("key")
-            splits = from_table(table, SPLIT)
-            router = Router(splits)
-            edges = router.route(pairs["bins"], tree)
-            values = np.rint(child_values(splits) / VALUE_STEP) * VALUE_STEP
-            columns = {"tree": tree, "row_id": pairs["row_id"]}
-            for i in range(n_prunings):
-                ends = router.edges_after_pruning(table[f"kept_{i}"].to_numpy())
-                columns[f"value_{i}"] = values[ends[edges]]
-            return pa.table(columns)
-
-        parcels = blocks.scatter(ship)
-        group_rows, parts = GROUP_ROWS.value(branches.sparkSession), None
+        rows = blocks.scatter(partial(self._rows_to_score, from_table(trunk, SPLIT)))
+        group_rows, oversized = GROUP_ROWS.value(branches.sparkSession), None
         if blocks.n_rows * min(self.trees_per_group, len(self.trees)) > group_rows:
             n_parts = F.ceil(F.sum(F.length("parcel")) / ROW_TO_SCORE.itemsize / group_rows)
-            loads = parcels.groupBy("group").agg(n_parts.alias("left_parts"))
-            parts = loads.where(F.col("left_parts") > 1).withColumn("right_parts", F.lit(1))
-        schema = ["tree bigint", "row_id bigint", *(f"value_{i} double" for i in range(n_prunings))]
-        tiles = cogroup_in_tiles(parcels, branches, parts, F.col("parcel"), F.col("key"))
-        return tiles.applyInArrow(score, ", ".join(schema))
+            loads = rows.groupBy("group").agg(n_parts.alias("left_parts"))
+            oversized = loads.where(F.col("left_parts") > 1).withColumn("right_parts", F.lit(1))
+        values = (f"value_{i} double" for i in range(n_prunings))
+        return cogroup_in_tiles(rows, branches, oversized, "parcel", "key").applyInArrow(
+            lambda parcels, branch: _score_group(parcels, trunk, branch, n_prunings),
+            ", ".join(["tree bigint", "row_id bigint", *values]),
+        )
+
+    def _best_splits(self, blocks: Blocks, trunk: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """One pass over the rows: the best split of each of ``nodes``, in key order."""
+        histograms = blocks.scatter(partial(self._count_cells, trunk, nodes))
+        chosen = (
+            _merged_in_stages(histograms, blocks.n_partitions)
+            .groupBy("group")
+            .applyInArrow(lambda parcels: self._choose_splits(nodes, parcels), table_schema(SPLIT))
+        )
+        return in_key_order(from_table(chosen.toArrow(), SPLIT))
+
+    def _branches(self, blocks: Blocks, trunk: np.ndarray, buds: np.ndarray) -> DataFrame:
+        """Shuffle the rows of the small nodes, the ``buds``, and grow a branch from each."""
+        cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, int(buds["weight"].sum()) // (self.branch_rows * GROUPS_PER_TASK))
+        return (
+            blocks.scatter(partial(self._rows_to_grow_on, trunk, buds))
+            .repartition(n_tasks, "group")
+            .groupBy("group")
+            .applyInArrow(
+                lambda parcels: self._grow_group(buds, parcels),
+                table_schema(SPLIT).add("group", "long"),
+            )
+        )
+
+    def _worth_splitting(self, nodes: np.ndarray, trunk: np.ndarray) -> np.ndarray:
+        """The nodes that may be split, unless better splits have used up their tree's leaves."""
+        wanted = np.zeros(len(nodes), bool)
+        best_first = trunk["priority"][np.lexsort((-trunk["priority"], trees_of(trunk)))]
+        start, end = (trees_of(trunk).searchsorted(trees_of(nodes), s) for s in ("left", "right"))
+        for number, (rules, _, _) in enumerate(self.plantings):
+            is_open = (trees_of(nodes) >> TREE_BITS == number) & rules.may_split(nodes)
+            if rules.max_leaves:
+                last = start + rules.max_leaves - 1
+                is_open &= (last >= end) | (nodes["priority"] > best_first.take(last, mode="clip"))
+            wanted |= is_open
+        return nodes[wanted]
+
+    # The methods from here on run in tasks, on one block of rows or on one shuffle group.
+
+    def _count_cells(
+        self, trunk: np.ndarray, nodes: np.ndarray, block: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        groups = self._group_of(nodes["key"])
+        for slots, bins, draws in self._rows_reaching(nodes, trunk, block):
+            times, labels = unpack_draws(draws)
+            cells = FEATURE_NUMBERS * (2 * N_BINS) + (slots * NODE_CELLS + labels * N_BINS)
+            cells += bins.T
+            counts = _tally(cells.ravel(), np.tile(times, N_FEATURES))
+            yield to_parcels(groups[counts["cell"] // NODE_CELLS], counts)
+
+    def _choose_splits(self, nodes: np.ndarray, parcels: pa.Table) -> pa.Table:
+        counts = from_parcels(parcels, CELL_COUNT)
+        slots, cells = np.divmod(counts["cell"], NODE_CELLS)
+        present = np.unique(slots[run_starts(slots)])
+        cells = np.searchsorted(present, slots) * NODE_CELLS + cells
+        totals = np.bincount(cells, counts["count"], len(present) * NODE_CELLS)
+        by_feature = totals.reshape(-1, N_FEATURES, 2, N_BINS).swapaxes(0, 1)
+        cuts = histogram_cuts(nodes[present], by_feature)
+        rules = self._rules_of(cuts.nodes)
+        splits = rules.best_splits(cuts, self.bin_values)
+        splits["gain"][~rules.may_split(cuts.nodes)] = -1
+        return to_table(splits)
+
+    def _rows_to_grow_on(
+        self, trunk: np.ndarray, buds: np.ndarray, block: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        groups = self._group_of(buds["key"])
+        trees = (buds["key"] - groups) >> NODE_BITS
+        for slots, bins, draws in self._rows_reaching(buds, trunk, block):
+            rows = records_of(ROW_TO_GROW_ON, tree=trees[slots], draws=draws, bins=bins)
+            yield to_parcels(groups[slots], rows)
+
+    def _grow_group(self, buds: np.ndarray, parcels: pa.Table) -> pa.Table:
+        group, rows = parcels["group"][0].as_py(), from_parcels(parcels, ROW_TO_GROW_ON)
+        is_present = np.bincount(rows["tree"]) > 0
+        nodes = buds[find(buds["key"], group + (np.flatnonzero(is_present) << NODE_BITS))]
+        slots = (is_present.cumsum() - 1)[rows["tree"]]
+        splits = grow_branches(
+            self._rules_of(nodes), nodes, slots, rows["bins"], rows["draws"], self.bin_values
+        )
+        return to_table(splits).append_column("group", [np.full(len(splits), group)])
+
+    def _rows_to_score(self, trunk: np.ndarray, block: np.ndarray) -> Iterator[pa.RecordBatch]:
+        router = Router(trunk)
+        groups = self._group_of(router.edge_keys)
+        for _, trees, rows in self._portions(self.trees, block, held_out=True):
+            bins, tree = np.tile(rows["bins"], (len(trees), 1)), trees.repeat(len(rows))
+            row_id = np.tile(rows["row_id"], len(trees))
+            pairs = records_of(ROW_TO_SCORE, row_id=row_id, tree=tree, bins=bins)
+            yield to_parcels(groups[router.route(bins, tree)], pairs)
 
     def _rows_reaching(
         self, nodes: np.ndarray, trunk: np.ndarray, block: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In portions, the block's sampled rows that end up in ``nodes``, and in which of them."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In portions, the sampled rows that end up in ``nodes``: in which, bins, packed draws."""
         router = Router(trunk)
         slot_of_edge = find(nodes["key"], router.edge_keys)
-        all_trees = np.unique(nodes["key"] >> NODE_BITS)
-        for rules, trees, rows in self._work(all_trees, block, held_out=False):
-            draws = (rules.draws(rows["row_id"], trees) * (1 + 16 * rows["label"].view("u1"))).ravel()
+        for rules, trees, rows in self._portions(np.unique(trees_of(nodes)), block, held_out=False):
+            draws = pack_draws(rules.draws(rows["row_id"], trees), rows["label"]).ravel()
             drawn = np.flatnonzero(draws != 0)
             tree, row = np.divmod(drawn, len(rows))
             bins = rows["bins"].take(row, axis=0)
             slots = slot_of_edge[router.route(bins, trees[tree])]
             if len(inside := np.flatnonzero(slots >= 0)):
-                yield slots[inside], records_of(DRAWN_ROW, bins=bins, draws=draws[drawn]).take(inside)
+                yield slots[inside], bins.take(inside, axis=0), draws[drawn[inside]]
 
-    def _work(
+    def _portions(
         self, trees: np.ndarray, block: np.ndarray, held_out: bool
     ) -> Iterator[tuple[TreeRules, np.ndarray, np.ndarray]]:
         """A few trees of one forest at a time, with the rows that they hold out or train on."""
         for number, planting in enumerate(self.plantings):
             own_trees = trees[trees >> TREE_BITS == number]
-            rows = block.compress((block["fold"] == planting.held_out) == held_out)
-            if len(rows):
+            is_wanted = (block["fold"] == planting.held_out) == held_out
+            if len(own_trees) and len(rows := block.compress(is_wanted)):
                 step = max(1, WORKING_ROWS // len(rows))
                 for start in range(0, len(own_trees), step):
                     yield planting.rules, own_trees[start : start + step], rows
 
-    def _worth_splitting(self, nodes: np.ndarray, trunk: np.ndarray) -> np.ndarray:
-        """The nodes that may be split, unless better splits have used up their tree's leaves."""
-        wanted = np.zeros(len(nodes), bool)
-        node_trees, trunk_trees = nodes["key"] >> NODE_BITS, trunk["key"] >> NODE_BITS
-        best_first = trunk["priority"][np.lexsort((-trunk["priority"], trunk_trees))]
-        for number, (rules, _, _) in enumerate(self.plantings):
-            is_open = (node_trees >> TREE_BITS == number) & rules.may_split(nodes)
-            if rules.max_leaves:
-                last = np.searchsorted(trunk_trees, node_trees) + rules.max_leaves - 1
-                has_room = last >= np.searchsorted(trunk_trees, node_trees, side="right")
-                is_open &= has_room | (nodes["priority"] > best_first.take(last, mode="clip"))
-            wanted |= is_open
-        return nodes[wanted]
-
     def _group_of(self, keys: np.ndarray) -> np.ndarray:
-        """Nodes' shuffle groups. On small data, like nodes of a few trees share one."""
-        return keys - ((keys >> NODE_BITS & TREE_MASK) % self.trees_per_group << NODE_BITS)
+        """For nodes, the key of the like node in the first tree of their group."""
+        place_in_group = ((keys >> NODE_BITS) & TREE_MASK) % self.trees_per_group
+        return keys - (place_in_group << NODE_BITS)
 
     def _rules_of(self, nodes: np.ndarray) -> TreeRules:
-        return self.plantings[nodes["key"][0] >> NODE_BITS + TREE_BITS].rules
+        return self.plantings[trees_of(nodes)[0] >> TREE_BITS].rules
+
+
+def _score_group(parcels: pa.Table, trunk: pa.Table, branch: pa.Table, n_prunings: int) -> pa.Table:
+    """Send a group's rows from the roots of their trees down into the group's branch."""
+    rows = from_parcels(parcels, ROW_TO_SCORE)
+    trees = rows["tree"].astype(np.int64)
+    tree_range = np.array([trees.min(), trees.max() + 1] if len(trees) else [0, 0])
+    start, end = np.searchsorted(trunk["key"], tree_range << NODE_BITS)
+    parts = [trunk[start:end], branch.select(trunk.column_names)]
+    table = pa.concat_tables(parts, promote_options="default").sort_by("key")
+    splits = from_table(table, SPLIT)
+    router = Router(splits)
+    edges = router.route(rows["bins"], trees)
+    values = np.rint(child_values(splits) / VALUE_STEP) * VALUE_STEP
+    columns = {"tree": trees, "row_id": rows["row_id"]}
+    for i in range(n_prunings):
+        ends = router.edges_after_pruning(table[f"kept_{i}"].to_numpy())
+        columns[f"value_{i}"] = values[ends[edges]]
+    return pa.table(columns)
 
 
 def _tally(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:

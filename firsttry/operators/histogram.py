@@ -15,17 +15,19 @@ class Histogram:
     high: float
     n_bins: int
 
-    def count(self, rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    def count(
+        self, rows: DataFrame, keys: Sequence[str], column: str, frequency: str | None = None
+    ) -> DataFrame:
         """``n_rows`` per group and occupied ``bin``, leaving out values outside the range.
 
-        This is a single aggregation, so ``rows`` may be a stream.
+        A row counts once, or as often as its ``frequency`` says. ``rows`` may be a stream.
         """
         value = F.col(column)
         position = F.floor((value - self.low) * self.n_bins / (self.high - self.low))
         return (
             rows.where(value.between(self.low, self.high))
             .groupBy(*keys, F.least(position, F.lit(self.n_bins - 1)).cast("int").alias("bin"))
-            .agg(F.count("*").alias("n_rows"))
+            .agg(F.sum(frequency or F.lit(1)).alias("n_rows"))
         )
 
     def distribution(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:

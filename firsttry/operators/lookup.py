@@ -66,16 +66,18 @@ def look_up(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Every table is read twice, so checkpoint those that are costly to compute.
     """
-    for key, lookup in choose_lookups(rows, tables).items():
-        rows = lookup.join(rows, tables[key])
+    # Broadcast joins go first, so that key columns which are done with stay out of the shuffles.
+    for lookup in sorted(choose_lookups(rows, tables).values(), key=lambda x: not x.broadcast):
+        rows = lookup.join(rows, tables[lookup.key])
     return rows
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """The size in memory of a row of numbers and texts."""
-    texts = [name for name, sql_type in table.dtypes if sql_type == "string"]
+    """The size in memory of a row of numbers, texts and arrays of numbers."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    arrays = [16 + 8 * F.size(name) for name, kind in table.dtypes if kind.startswith("array")]
     fixed = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    return sum((F.coalesce(size, F.lit(0)) for size in texts + arrays), fixed)
 
 
 def _hot_hashes(rows: DataFrame, key: str) -> tuple[int, ...]:

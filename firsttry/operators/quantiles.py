@@ -21,6 +21,11 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     )
 
 
+def merge_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` for coarser ``keys``, without going back to the rows."""
+    return counts.groupBy(*keys, "value").agg(F.sum("frequency").alias("frequency"))
+
+
 def exact_quantiles(
     counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -45,11 +50,11 @@ def _interpolated(share: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """``keys`` and the ``SUMMARY_COLUMNS`` of each group that has a non-null value."""
+def summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of :func:`value_counts`: the ``SUMMARY_COLUMNS``."""
     frequency = F.col("frequency")
     weights = {"values": frequency, "sum": frequency * F.col("value")}
-    ranked = running_totals(value_counts(rows, keys, value), keys, ["value"], weights)
+    ranked = running_totals(counts, keys, ["value"], weights)
     mean = F.col("sum_total") / F.col("values_total")
     squares = F.sum(frequency * squared_error(F.col("value"), mean))
     return ranked.groupBy(*keys).agg(

@@ -1,27 +1,28 @@
 """Co-grouping in which no group outgrows a task."""
 
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 
 def cogroup_in_tiles(
-    left: DataFrame, right: DataFrame, parts: DataFrame | None, left_id: Column, right_id: Column
+    left: DataFrame, right: DataFrame, parts: DataFrame | None, left_id: str, right_id: str
 ) -> PandasCogroupedOps:
     """Co-group two tables by their column ``group``, cutting oversized groups into tiles.
 
     ``parts`` lists those groups with the ``left_parts`` and ``right_parts`` that each side is to
-    be salted into, by a hash of the given ids. Every left part meets every right part of its
+    be salted into, by a hash of the given columns. Every left part meets every right part of its
     group. ``parts`` is broadcast, so the caller must have a bound on the number of groups.
     """
     if parts is None:
         return left.groupBy("group").cogroup(right.groupBy("group"))
 
-    def tiled(rows: DataFrame, own: str, other: str, row_id: Column):
+    def tiled(rows: DataFrame, own: str, other: str, row_id: str) -> GroupedData:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+        every_other_part = F.sequence(F.lit(0), other_parts.cast("int") - 1)
         return (
             rows.join(F.broadcast(parts), "group", "left")
             .withColumn(f"{own}_part", F.pmod(F.xxhash64(row_id), own_parts).cast("int"))
-            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts.cast("int") - 1)))
+            .withColumn(f"{other}_part", F.explode(every_other_part))
             .drop("left_parts", "right_parts")
             .groupBy("group", "left_part", "right_part")
         )

@@ -19,6 +19,7 @@ from firsttry.operators.quantiles import (
     SUMMARY_COLUMNS,
     exact_quantiles,
     mean_ranks,
+    merge_counts,
     summarize,
     value_counts,
 )
@@ -60,9 +61,11 @@ def explore_training_log(spark: SparkSession, tables: Tables) -> DataFrame:
         F.count_distinct("student_id").alias("students"),
         F.count_distinct("problem_name").alias("problems"),
     )
-    summary = summarize(log, [], finite_or_null(CORRECT_DURATION))
-    seconds = _all_bins(STEP_SECONDS, log, CORRECT_DURATION)
-    medians = checkpointed(median_durations(log, ["problem_name"]).drop("n_durations"))
+    counts = checkpointed(value_counts(log, ["problem_name"], finite_or_null(CORRECT_DURATION)))
+    summary = summarize(merge_counts(counts, []), [])
+    seconds = _all_bins(STEP_SECONDS, counts, "value", "frequency")
+    medians = exact_quantiles(counts.dropna(), ["problem_name"], MEDIAN)
+    medians = checkpointed(medians.drop("n_values"))
     topics = {
         "count": sizes.unpivot([], sizes.columns, "item", "amount"),
         "duration": summary.unpivot([], summary.columns, "item", "amount"),
@@ -82,9 +85,9 @@ def explore_training_log(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def _all_bins(histogram: Histogram, rows: DataFrame, column: str) -> DataFrame:
+def _all_bins(histogram: Histogram, rows: DataFrame, *columns: str) -> DataFrame:
     """The distribution of a column; its shares are null if no value is in range."""
-    shares = histogram.distribution(histogram.count(rows, [], column), [])
+    shares = histogram.distribution(histogram.count(rows, [], *columns), [])
     return report_lines(rows.sparkSession, bin=range(histogram.n_bins)).join(shares, "bin", "left")
 
 
@@ -118,7 +121,8 @@ def unit_duration_summary(spark: SparkSession, tables: Tables) -> DataFrame:
         .unpivot("problem_unit", [CORRECT_DURATION, ERROR_DURATION], "measure", "seconds")
     )
     names = {name: f"{name}_sec" for name in SUMMARY_COLUMNS} | {"count": "n_values"}
-    return summarize(durations, keys, finite_or_null("seconds")).withColumnsRenamed(names)
+    counts = value_counts(durations, keys, finite_or_null("seconds"))
+    return summarize(counts, keys).withColumnsRenamed(names)
 
 
 def curriculum_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -138,12 +142,8 @@ def curriculum_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
             (F.sum("n_correct") / F.sum("n_rows")).alias("correct_rate"),
         )
     )
-    durations = (
-        _at_every_depth(value_counts(log, CURRICULUM, finite_or_null(CORRECT_DURATION)))
-        .groupBy(*keys, "value")
-        .agg(F.sum("frequency").alias("frequency"))
-    )
-    medians = exact_quantiles(durations, keys, MEDIAN).drop("n_values")
+    counts = _at_every_depth(value_counts(log, CURRICULUM, finite_or_null(CORRECT_DURATION)))
+    medians = exact_quantiles(merge_counts(counts, keys), keys, MEDIAN).drop("n_values")
     rollup = join_null_safe(activity, medians, keys, "left")
     if log.isEmpty():
         course = report_lines(spark, depth=[0], n_rows=[0], n_students=[0])

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firsttry.functions.numeric import is_labelled
 from firsttry.functions.parsing import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
@@ -13,9 +14,8 @@ from firsttry.functions.parsing import (
     bare_line,
     parse_field,
 )
-from firsttry.operators.frames import union_all
 from firsttry.operators.lookup import look_up
-from firsttry.schema import LABEL, LOG_COLUMNS, LOG_FIELDS
+from firsttry.schema import LOG_COLUMNS, LOG_FIELDS
 from firsttry.sources.folders import child_names, publish_table
 from firsttry.sources.tables import Tables, load_table
 from firsttry.sources.tsv import read_tsv, write_tsv
@@ -32,37 +32,34 @@ INFERRED_TYPES = ["empty", "integer", "decimal", "text"]
 def ingest_log_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Read raw log files by their own headers into typed rows, setting bad lines aside.
 
-    ``log_lines`` is a table of numbered lines or a folder of text files. Good rows are added to
-    the table ``<output>/log`` and all other lines, with their text, to ``<output>/quarantine``.
-    Lines that either table holds already are skipped, so the job can be rerun as files arrive.
-    Returns every stored line with its status and, if that is ``ok``, its values.
+    ``log_lines`` is a table of numbered lines or a folder of text files. A run adds one folder
+    ``<output>/load=<n>``, in which ``table=log`` has the good rows and ``table=quarantine`` all
+    other lines with their text. Lines of earlier loads are skipped, so the job can be rerun as
+    files arrive. Returns every stored line with its status and, if that is ``ok``, its values.
     """
     folder = output_folder(spark, output, "ingest")
-    log, quarantine = f"{folder}/log", f"{folder}/quarantine"
-    parsed = parse_lines(load_table(spark, tables, "log_lines"))
-    stored = [spark.read.parquet(path) for path in (log, quarantine) if _n_loads(spark, path)]
-    if stored:
-        parsed = parsed.join(union_all(t.select(LINE_KEY) for t in stored), LINE_KEY, "left_anti")
-    parsed = checkpointed(parsed)
-    is_ok = F.col("status") == "ok"
-    accepted = _append(parsed.where(is_ok).select(*LINE_KEY, *LOG_COLUMNS), log)
-    rejected = _append(parsed.where(~is_ok).select(*LINE_KEY, "status", "line"), quarantine)
-    return (
-        accepted.withColumn("status", F.lit("ok"))
-        .unionByName(rejected, allowMissingColumns=True)
-        .select(*LINE_KEY, "status", *LOG_COLUMNS)
-    )
+    lines = load_table(spark, tables, "log_lines")
+    new_lines = lines.where(F.col("line_no") != 1)
+    n_loads = sum(name.startswith("load=") for name in child_names(spark, folder))
+    if n_loads:
+        known = spark.read.schema(lines.select(LINE_KEY).schema).parquet(folder)
+        new_lines = checkpointed(new_lines.join(known, LINE_KEY, "left_anti"))
+    parsed = parse_lines(new_lines, _headers(lines))
+    if not n_loads or not new_lines.isEmpty():
+        table = F.when(F.col("status") == "ok", "log").otherwise("quarantine")
+        publish_table(parsed.withColumn("table", table), f"{folder}/load={n_loads}", "table")
+    return spark.read.schema(parsed.schema).parquet(folder).drop("line", "load", "table")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the first of its file, with a ``status``.
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines read by their file's ``header``, each with a ``status``.
 
     The status is ``no_header`` if the first line has no Row heading, ``field_count`` if the line
     and the header differ in length, ``bad_value`` if Row is empty or a field is unreadable, and
     else ``ok``. Good lines get the typed log columns; the others keep their ``line``.
     """
     headings = F.split(ascii_lower(F.col("header")), "\t")
-    layouts = _headers(lines).select(
+    layouts = headers.select(
         "file_name",
         F.size(headings).alias("n_headings"),
         *(
@@ -75,7 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for name in LOG_COLUMNS
     }
     typed = (
-        look_up(lines.where(F.col("line_no") != 1), {"file_name": layouts})
+        look_up(lines, {"file_name": layouts})
         .withColumn("fields", F.split(bare_line(F.col("line")), "\t"))
         .withColumns(texts)
         .withColumns({f.name: parse_field(F.col(f"text_{f.name}"), f.type) for f in LOG_FIELDS})
@@ -92,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _status() -> Column:
     unreadable = [F.col(f"text_{name}").isNotNull() & F.col(name).isNull() for name in LOG_COLUMNS]
-    bad_value = reduce(operator.or_, unreadable, F.col("row_id").isNull() | ~F.col(LABEL).isin(0, 1))
+    bad_value = reduce(operator.or_, unreadable, F.col("row_id").isNull() | ~is_labelled())
     return (
         F.when(F.coalesce("at_row_id", F.lit(0)) == 0, "no_header")
         .when(F.size("fields") != F.col("n_headings"), "field_count")
@@ -106,19 +103,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     return checkpointed(first_lines.select("file_name", bare_line(F.col("line")).alias("header")))
 
 
-def _n_loads(spark: SparkSession, path: str) -> int:
-    return sum(name.startswith("load=") for name in child_names(spark, path))
-
-
-def _append(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``rows`` to a table as its next ``load`` partition, and return the whole table."""
-    spark = rows.sparkSession
-    n_loads = _n_loads(spark, path)
-    if n_loads == 0 or not rows.isEmpty():
-        publish_table(rows, f"{path}/load={n_loads}")
-    return spark.read.schema(rows.schema).parquet(path).drop("load")
-
-
 def infer_file_schemas(spark: SparkSession, tables: Tables) -> DataFrame:
     """List each text file's columns, how often they are empty, and the type their values suggest.
 
@@ -166,8 +150,8 @@ def infer_file_schemas(spark: SparkSession, tables: Tables) -> DataFrame:
 def log_text_roundtrip(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the training log to ``<output>/train_log.tsv`` and return what reads back from it.
 
-    Nothing is lost on the way, except that empty text comes back as null.
+    Nothing is lost on the way, except that empty text is written as an empty field: as null.
     """
     path = f"{output_folder(spark, output, 'log-text')}/train_log.tsv"
-    write_tsv(load_table(spark, tables, "train_log"), path, LOG_FIELDS)
+    write_tsv(load_table(spark, tables, "train_log").replace("", None), path, LOG_FIELDS)
     return read_tsv(spark, path, LOG_FIELDS)

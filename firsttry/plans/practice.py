@@ -103,7 +103,7 @@ def _fit_curve(key: tuple, points: pd.DataFrame) -> pd.DataFrame:
 
 
 def student_component_rates(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Give each student's correct rate on every component: overall, and in the latest five steps."""
+    """Give each student's correct rate on every component: overall, and over the latest five."""
     keys = ["student_id", "component"]
     attempts = (
         load_table(spark, tables, "train_log")
@@ -176,7 +176,10 @@ def step_component_variants(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def single_component_problems(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Find the problems that practise exactly one component: those whose least is their greatest."""
+    """Find the problems that practise exactly one component.
+
+    They are those whose least component is also their greatest, which takes no sets to find out.
+    """
     return (
         load_table(spark, tables, "train_log")
         .where(F.col("problem_name").isNotNull())

@@ -11,8 +11,8 @@ from firsttry.functions.numeric import is_labelled, squared_error
 from firsttry.models.catalog import MODELS, TUNED_FOREST
 from firsttry.models.matrix import labelled, to_matrix
 from firsttry.models.neighbor_search import nearest_neighbors
-from firsttry.models.splits import NODE_BITS
 from firsttry.models.training import TrainingSet
+from firsttry.models.trees.splits import NODE_BITS
 from firsttry.operators.frames import report_lines
 from firsttry.schema import FEATURES
 from firsttry.sources.tables import Tables, load_table
@@ -86,7 +86,7 @@ def predict_regularized_boosting(spark: SparkSession, tables: Tables) -> DataFra
 
 
 def predict_adaptive_boosting(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Predict a chance with up to 50 small trees, each giving more weight to badly predicted rows."""
+    """Predict a chance with up to 50 small trees, boosted by reweighting badly predicted rows."""
     return _predict(spark, tables, "adaptive_boosting")
 
 
@@ -140,7 +140,8 @@ def forest_feature_importance(spark: SparkSession, tables: Tables) -> DataFrame:
         .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
         .groupBy(F.get(F.lit(list(FEATURES)), "feature").alias("feature"))
         .agg(F.sum("share").alias("share"))
-        .select("feature", (F.col("share") / F.sum("share").over(Window.partitionBy())).alias("importance"))
+        .withColumn("importance", F.col("share") / F.sum("share").over(Window.partitionBy()))
+        .drop("share")
     )
     return (
         report_lines(spark, feature=FEATURES)

@@ -7,7 +7,7 @@ from firsttry.functions.numeric import hard_label, is_finite, is_labelled, rmse,
 from firsttry.functions.sampling import poisson_count
 from firsttry.operators.keys import key_rows, key_table
 from firsttry.operators.lookup import look_up
-from firsttry.operators.ordering import numbered
+from firsttry.operators.ordering import numbered, running_totals
 from firsttry.schema import LABEL, LOG_FIELDS
 from firsttry.sources.tables import Tables, load_table
 from firsttry.sources.tsv import write_tsv
@@ -15,6 +15,7 @@ from firsttry.workspace import checkpointed, output_folder
 
 __all__ = [
     "run_leaderboard",
+    "run_ranking_quality",
     "run_calibration",
     "threshold_sweep",
     "cold_start_errors",
@@ -83,6 +84,30 @@ def run_leaderboard(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def run_ranking_quality(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Give each run's exact AUC: the chance that it scores a correct attempt above a wrong one.
+
+    Unlike RMSE it ignores calibration, so it tells a run that only needs rescaling from one that
+    knows nothing. Ties count half. Pairs of rows are counted from running totals, never formed.
+    """
+    ones, zeros = F.col("ones"), F.col("zeros")
+    counts = (
+        _load_pairs(spark, tables)
+        .groupBy("run_name", "score")
+        .agg(F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros"))
+    )
+    wins = F.sum(ones * (F.col("zeros_before") + zeros / 2))
+    return (
+        running_totals(counts, ["run_name"], ["score"], {"zeros": zeros})
+        .groupBy("run_name")
+        .agg(
+            F.sum(ones).alias("n_correct"),
+            F.sum(zeros).alias("n_wrong"),
+            F.try_divide(F.try_divide(wins, F.sum(ones)), F.sum(zeros)).alias("auc"),
+        )
+    )
+
+
 def run_calibration(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare each run's scores, in ten bins, with the share of correct first attempts there."""
     scaled = F.col("score") * CALIBRATION_BINS

@@ -2,7 +2,8 @@ WITH durations AS (
     SELECT problem_name, correct_step_duration_sec AS x
     FROM train_log WHERE isfinite(correct_step_duration_sec)
 ), medians AS (
-    SELECT problem_name, (seconds[(len(seconds) + 1) // 2] + seconds[len(seconds) // 2 + 1]) / 2 AS x
+    SELECT problem_name,
+        (seconds[(len(seconds) + 1) // 2] + seconds[len(seconds) // 2 + 1]) / 2 AS x
     FROM (SELECT problem_name, list_sort(list(x)) AS seconds FROM durations GROUP BY ALL)
     WHERE problem_name IS NOT NULL
 ), shares AS (

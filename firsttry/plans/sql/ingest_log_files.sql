@@ -17,7 +17,8 @@ WITH lines AS (
         nullif(fields[list_position(header, 'problem view')], '') AS problem_view,
         nullif(fields[list_position(header, 'step name')], '') AS step_name,
         nullif(fields[list_position(header, 'step start time')], '') AS step_start_time,
-        nullif(fields[list_position(header, 'first transaction time')], '') AS first_transaction_time,
+        nullif(fields[list_position(header, 'first transaction time')], '')
+            AS first_transaction_time,
         nullif(fields[list_position(header, 'correct transaction time')], '')
             AS correct_transaction_time,
         nullif(fields[list_position(header, 'step end time')], '') AS step_end_time,

@@ -90,7 +90,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 def claim_for_inputs(folder: str, *inputs: DataFrame) -> None:
     """Tie the folder of a resumable job to the content of its inputs.
 
-    A later run with other inputs is refused, rather than going on from results that are not its own.
+    A later run with other inputs is refused, so it cannot go on from results of other data.
     """
     spark = inputs[0].sparkSession
     row_hash = F.xxhash64("*").cast("decimal(20)")

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.operators.frames import stack_splits
-from firsttry.schema import TABLES
+from firsttry.schema import SPLITS, TABLES
 from firsttry.settings import BATCH_BYTES
 from firsttry.sources.folders import exists, first_data_file, is_file
 from firsttry.sources.lines import read_lines
@@ -29,9 +29,12 @@ def load_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
 
 def load_logs(spark: SparkSession, tables: Tables) -> DataFrame:
     """The training log and the test log as one table with a ``split`` column."""
-    return stack_splits(
-        load_table(spark, tables, "train_log"), load_table(spark, tables, "test_log")
-    )
+    return stack_splits(*(load_table(spark, tables, f"{split}_log") for split in SPLITS))
+
+
+def load_feature_tables(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The training features and the test features as one table with a ``split`` column."""
+    return stack_splits(*(load_table(spark, tables, f"feature_{split}") for split in SPLITS))
 
 
 def read_table(spark: SparkSession, path: str, name: str, quoted: bool = True) -> DataFrame:
@@ -53,8 +56,9 @@ def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
         folder, slash, file_name = source.rpartition("/")
         source = f"{folder}{slash}{{{file_name}}}"
     schema = ", ".join(f"{field.name} {field.type}" for field in TABLES[name])
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.value(spark))
-    return reader.parquet(source)
+    # By default a stream would skip a file that arrives with a date more than a week old.
+    options = {"maxBytesPerTrigger": BATCH_BYTES.value(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str | None:

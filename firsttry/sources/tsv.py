@@ -1,7 +1,7 @@
 """Tab-separated UTF-8 text with a header line.
 
-An empty field is null. A field that holds a tab, a quote or a line break is quoted, with quotes
-doubled, as spreadsheets and pandas expect. Times are UTC.
+An empty field is null. Text that is empty or holds a tab, a quote or a line break is quoted, with
+quotes doubled, as spreadsheets and pandas expect. Times are UTC.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark takes quoted empty text for null too, unless null is given a marker that no file holds.
+_STRICT_READING = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
+
 
 def write_tsv(
     rows: DataFrame, path: str, fields: Sequence[Field], partition_by: Sequence[str] = ()
@@ -32,7 +35,7 @@ def write_tsv(
     """
     headed = rows.select(*partition_by, *(F.col(f.name).alias(f.heading) for f in fields))
     writer = headed.write.partitionBy(*partition_by).options(
-        **_DIALECT, emptyValue="", timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **_DIALECT, timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     )
     with publishing(rows.sparkSession, path) as staging:
         writer.csv(staging)
@@ -51,7 +54,7 @@ def read_tsv(
     exports, in which a quote is an ordinary character: Spark can then split big files.
     """
     quoting = {"multiLine": True} if quoted else {"quote": ""}
-    text = spark.read.options(**_DIALECT, **quoting, enforceSchema=False, mode="FAILFAST").csv(path)
+    text = spark.read.options(**_DIALECT, **_STRICT_READING, **quoting).csv(path)
     found = _columns_by_heading(text)
     text = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
     if not found.keys() & {"row", "row_id"}:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from firsttry.functions.fields import parsed_fields, problem_unit
 from firsttry.functions.numeric import squared_error
 from firsttry.models.catalog import TUNED_FOREST
-from firsttry.models.forest import PortableForest
 from firsttry.models.matrix import features_or_null
 from firsttry.models.training import TrainingSet, with_prediction
+from firsttry.models.trees.forest import PortableForest
 from firsttry.operators.keys import count_keys, key_table, own_rate, rate_fallbacks
 from firsttry.operators.lookup import look_up
 from firsttry.plans.predictions import training_rows

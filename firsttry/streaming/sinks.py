@@ -2,12 +2,20 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from firsttry.sources.folders import exists, publish_table
 from firsttry.sources.keyed_table import KeyedTable
 
+# State grows with the input, so it goes to disk rather than the heap unless the session says else.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Keep ``<folder>/table`` equal to a streaming aggregation by ``keys``, and return it."""
@@ -19,7 +27,7 @@ def upsert_stream(aggregates: DataFrame, keys: Sequence[str], folder: str) -> Da
         else:
             table.commit(batch, batch_id)
 
-    _drain(aggregates.writeStream.outputMode("update").foreachBatch(upsert), folder)
+    _drain(table.spark, aggregates.writeStream.outputMode("update").foreachBatch(upsert), folder)
     return table.read() if table.versions() else _no_rows(aggregates)
 
 
@@ -35,7 +43,7 @@ def append_stream(
         else:
             publish_table(transform(batch), path)
 
-    _drain(rows.writeStream.foreachBatch(append), folder)
+    _drain(spark, rows.writeStream.foreachBatch(append), folder)
     empty = transform(_no_rows(rows))
     if not exists(spark, table):
         return empty
@@ -47,10 +55,17 @@ def _replay(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def _drain(writer: DataStreamWriter, folder: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run a stream until it has taken all the input that is there now."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    query = writer.start()
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        query = writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:

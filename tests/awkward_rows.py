@@ -90,6 +90,7 @@ def text_files() -> dict[str, list[str]]:
     times = ["2024-02-29 23:59:59", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01"]
     times += ["2024-01-01 00:00:60", "2024-01-01T00:00:00", "2024-09-29 02:30:00.123456"]
     times += ["2024-01-01 00:00:00.1234567", "2024-01-01 00:00:00.", "2024-13-01 00:00:00"]
+    marked = ["\ufeffRow\tStep Name\r", '1\t"x\r', "\ufeff2\ty\r\r", "\ufeff\ufeff3\t", "\r"]
     return {
         "full.tsv": [header, "1" + "\t" * 18, header, "", "2\tcut off", "3" + "\t" * 19],
         "ids.tsv": ["ROW", *ids],
@@ -97,7 +98,7 @@ def text_files() -> dict[str, list[str]]:
         "hints.tsv": ["Row\tHints", *(f"1\t{text}" for text in hints)],
         "seconds.tsv": ["Row\tStep Duration (sec)", *(f"1\t{text}" for text in seconds)],
         "times.tsv": ["Row\tStep End time", *(f"1\t{text}" for text in times)],
-        "marks.tsv": ["\ufeffRow\tStep Name\r", '1\t"x\r', "\ufeff2\ty\r\r", "\ufeff\ufeff3\t", "\r"],
+        "marks.tsv": marked,
         "sub folder/a+b%.tsv": ["Row\tRoom\tRow\t\u212aC(Default)\t", "1\t2.5\tx\tadd\t"],
         "headless.tsv": ["1\ts1", "2\ts2", "1\ts1"],
         "only_header.tsv": ["Row\tHints"],
@@ -114,15 +115,17 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     test.append(log_row(80, pick) | {"student_id": "new", "step_name": "new", "kc_default": "new"})
     updates = []
     for delivery in pick.sample(range(1000), 120):
-        row = log_row(pick.choice([train[0]["row_id"], pick.choice(train)["row_id"], delivery]), pick)
+        row_id = pick.choice([train[0]["row_id"], pick.choice(train)["row_id"], delivery])
+        row = log_row(row_id, pick)
         delay = timedelta(days=1, microseconds=pick.choice([-1, 0, 1]))
         received = (row["first_transaction_time"] or START) + delay
         row["student_id"] = pick.choice([row["student_id"], "late comer"])
         updates.append(row | {"delivery_id": delivery, "received_at": received})
     values = [None, NAN, INF, -0.2, 0.0, 0.15, 0.3, 0.5, 0.55, 0.7, 1.0, 1.7, 1e30]
+    runs = {"a": values, "A": values, "": [0.5], "\u00e9/=": [0.5], "idle": [NAN]}
     scores = [
         {"row_id": row_id, "run_name": run, "score": pick.choice(choices)}
-        for run, choices in {"a": values, "A": values, "": [0.5], "\u00e9/=": [0.5], "idle": [NAN]}.items()
+        for run, choices in runs.items()
         for row_id in range(5, 90)
     ]
     lines = [

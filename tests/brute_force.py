@@ -19,7 +19,7 @@ def chance(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
-def leaves(features, merit, depth: int, allowed=lambda rows: True, rows=None) -> Iterator[np.ndarray]:
+def leaves(features, merit, depth: int, allowed, rows=None) -> Iterator[np.ndarray]:
     """The rows of each leaf of the tree that greedily raises the sum of ``merit`` over leaves."""
     rows = np.arange(len(features)) if rows is None else rows
     best_gain, best_sides = 1e-9, None

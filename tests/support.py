@@ -26,7 +26,8 @@ ARROW_TYPES = {
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in the schema of the named table; columns that they leave out are null."""
-    return pa.Table.from_pylist(rows, pa.schema((f.name, ARROW_TYPES[f.type]) for f in TABLES[name]))
+    schema = pa.schema((field.name, ARROW_TYPES[field.type]) for field in TABLES[name])
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
@@ -57,7 +58,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
     actual, expected = _with_plain_times(actual), _with_plain_times(expected)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"

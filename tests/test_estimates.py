@@ -52,7 +52,8 @@ def test_frequent_steps_are_found_among_many_rare_ones(spark):
     step_name = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 600 IN (1, 2, 4) THEN ''
         WHEN id % 780 IN (5, 7, 8) THEN 'too rare' ELSE CAST(id AS STRING) END"""
     log = generated_log(spark, 300_000, step_name=step_name)
-    found = {row.step_name: row for row in approx_frequent_steps(spark, {"train_log": log}).collect()}
+    result = approx_frequent_steps(spark, {"train_log": log})
+    found = {row.step_name: row for row in result.collect()}
     assert found.keys() == {"hot", ""}
     assert (found["hot"].n_rows, found[""].n_rows) == pytest.approx((100_000, 1500), abs=300)
     assert found["hot"].n_total == 300_000
@@ -62,7 +63,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark):
     seconds = "IF(id < 90000, id * 7919 % 90000, DOUBLE('NaN'))"
     log = generated_log(spark, 99_000, problem_name="'P'", correct_step_duration_sec=seconds)
     result = approx_problem_quantiles(spark, {"train_log": log}).orderBy("pct").collect()
-    assert [(row.pct, row.n_durations) for row in result] == [(p, 90_000) for p in (25, 50, 75, 90, 99)]
+    assert [row.pct for row in result] == [25, 50, 75, 90, 99]
+    assert all(row.n_durations == 90_000 for row in result)
     assert all(row.duration_sec == pytest.approx(900 * row.pct, abs=450) for row in result)
 
 
@@ -113,7 +115,8 @@ def test_effects_minimize_the_loss(spark, awkward_folder, configure, broadcast_b
     labels = rows.pop(LABEL).to_numpy()
     design = pd.get_dummies(rows, prefix_sep="=").astype(float)
     course = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
-    effects = penalized_logistic_weights(design.to_numpy(), labels, np.ones(design.shape[1]), course)
+    penalties = np.ones(design.shape[1])
+    effects = penalized_logistic_weights(design.to_numpy(), labels, penalties, course)
     result = student_problem_effects(spark, awkward_folder).collect()
     found = {f"{row.key_name}={row.key_value}": row for row in result}
     assert {name: row.n_rows for name, row in found.items()} == design.sum().to_dict()

@@ -9,10 +9,10 @@ import pytest
 from firsttry import settings
 from firsttry.models.binning import fit_bins
 from firsttry.models.draws import bootstrap_counts
-from firsttry.models.forest import Forest, PortableForest
 from firsttry.models.search import Search
-from firsttry.models.splits import NODE_BITS, NODE_MASK
 from firsttry.models.training import TrainingSet, with_prediction
+from firsttry.models.trees.forest import Forest, PortableForest
+from firsttry.models.trees.splits import NODE_BITS, NODE_MASK
 from tests.brute_force import noisy_problem, tree_output
 from tests.support import in_row_order, matrix_of
 
@@ -51,7 +51,9 @@ def entropy_merit(rows):
     return sum(n * np.log(n / len(rows)) for n in np.bincount(Y[rows]) if n)
 
 
-@pytest.mark.parametrize("criterion, merit", [("gini", squared_error_merit), ("entropy", entropy_merit)])
+@pytest.mark.parametrize(
+    "criterion, merit", [("gini", squared_error_merit), ("entropy", entropy_merit)]
+)
 def test_a_tree_makes_the_splits_of_an_exhaustive_search(train, criterion, merit):
     tree = replace(SINGLE_TREE, criterion=criterion, max_depth=3, min_leaf_rows=25)
     expected = tree_output(X, merit, lambda rows: Y[rows].mean(), 3, lambda rows: len(rows) >= 25)

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from firsttry import settings
-from firsttry.models.boosting import AdaptiveBoosting, GradientBoosting, RegularizedBoosting
 from firsttry.models.catalog import MODELS
 from firsttry.models.logistic import LogisticRegression
 from firsttry.models.network import NeuralNetwork
 from firsttry.models.search import Search
 from firsttry.models.training import TrainingSet
+from firsttry.models.trees.boosting import AdaptiveBoosting, GradientBoosting, RegularizedBoosting
 from tests.brute_force import chance, noisy_problem, penalized_logistic_weights, tree_output
 from tests.support import in_row_order, matrix_of
 
@@ -107,7 +107,8 @@ def test_the_networks_gradient_equals_finite_differences():
     network = NeuralNetwork(hidden_units=(4, 3), penalty=0.0)
     parameters = network._initial_parameters(0.5)
     _, gradient = network._loss_and_gradient(parameters, X, Y)
-    nudged = [network._loss_and_gradient(parameters + d, X, Y)[0] for d in np.eye(len(gradient)) * 1e-7]
+    nudges = np.eye(len(gradient)) * 1e-7
+    nudged = [network._loss_and_gradient(parameters + nudge, X, Y)[0] for nudge in nudges]
     slopes = (np.array(nudged) - network._loss_and_gradient(parameters, X, Y)[0]) / 1e-7
     assert gradient == pytest.approx(slopes, abs=1e-5)
 

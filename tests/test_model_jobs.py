@@ -60,7 +60,8 @@ def test_completed_labels_keep_what_is_known(spark, sample_tables, tmp_path):
         assert row.filled == (row.prediction if features[LABEL] is None else features[LABEL])
         assert row[LABEL] == (None if row.filled is None else row.filled >= 0.5)
         assert written["Row"] == str(row.row_id)
-        assert float(written["Correct First Attempt"] or -1) == (-1 if row.filled is None else row.filled)
+        text = written["Correct First Attempt"]
+        assert (float(text) if text else None) == row.filled
     labels = read_tsv(spark, str(tmp_path / "labels.tsv"), FEATURE_FIELDS)
     assert_same_rows(labels.drop(LABEL).toArrow(), given.drop(LABEL).toArrow())
     assert sorted(labels.select("row_id", LABEL).collect()) == [(r.row_id, r[LABEL]) for r in rows]
@@ -79,7 +80,7 @@ def test_a_submission_goes_on_from_its_feature_tables(
     result = submission.raw_logs_to_submission(spark, sample_tables, str(tmp_path))
     assert error_ratio(result, "known_label") < 0.95
 
-    test_log = load_table(spark, sample_tables, "test_log").replace("", None)
+    test_log = load_table(spark, sample_tables, "test_log")
     expected = test_log.drop(LABEL).join(result.select("row_id", LABEL), "row_id")
     written = read_tsv(spark, str(tmp_path / "submission.tsv"), LOG_FIELDS)
     assert_same_rows(written.toArrow(), expected.select(*written.columns).toArrow())
@@ -137,15 +138,17 @@ def test_a_stopped_search_ends_like_an_unbroken_one(
     monkeypatch.setattr(Search, "cross_validate", stop_at_third_stage)
     with pytest.raises(InterruptedError):
         job(spark, small_tables, str(tmp_path))
-    assert sorted(job(spark, small_tables, str(tmp_path)).collect()) == list(map(pytest.approx, expected))
+    resumed = sorted(job(spark, small_tables, str(tmp_path)).collect())
+    assert resumed == [pytest.approx(row) for row in expected]
     assert len(started) == len(stages) + 1
 
 
 def test_compared_errors_follow_from_the_written_predictions(spark, small_tables, tmp_path):
     for name in ("feature_train", "feature_test"):
         write_tsv(load_table(spark, small_tables, name), f"{tmp_path}/{name}.tsv", FEATURE_FIELDS)
-    result = comparison.compare_bagging_base_trees(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    written = spark.read.parquet(f"{tmp_path}/out/predictions").groupBy("model")
+    output = f"{tmp_path}/out"
+    result = comparison.compare_bagging_base_trees(spark, str(tmp_path), output).collect()
+    written = spark.read.parquet(f"{output}/predictions").groupBy("model")
     errors = dict(written.agg(rmse(F.col("prediction"), F.col("label"))).collect())
     assert {row.base_tree: row.rmse for row in result} == pytest.approx(errors)
     assert [row.base_tree for row in result if row.is_best] == [min(errors, key=errors.get)]
@@ -158,5 +161,9 @@ def test_the_final_model_is_one_of_the_best_two_after_tuning(spark, small_tables
     compared = [row for row in rows if row.phase == "compared"]
     tuned = [row for row in rows if row.phase == "tuned"]
     assert len(compared) == 2 * len(models)
-    assert {row.model for row in tuned} == {"logistic", "adaptive_boosting"}
+    errors = {(row.model, row.normalized): row.test_rmse for row in compared}
+    tunable = models.keys() - {"mean"}
+    least = {name: min(errors[name, False], errors[name, True]) for name in tunable}
+    assert {row.model for row in tuned} == set(sorted(least, key=least.get)[:2])
+    assert all(errors[row.model, row.normalized] == least[row.model] for row in tuned)
     assert [row for row in rows if row.is_final] == [max(tuned, key=lambda row: row.cv_r2)]

@@ -39,7 +39,8 @@ def test_the_join_is_exact_however_the_rows_are_divided(spark, configure, cell_r
 
 def test_fewer_training_rows_than_asked_for_are_all_returned(spark):
     features, labels = noisy_problem(10)
-    found = nearest_neighbors(matrix_of(spark, features[:3], labels[:3]), matrix_of(spark, features, labels), 5)
+    rows = matrix_of(spark, features, labels)
+    found = nearest_neighbors(rows.where("row_id < 3"), rows, k=5)
     assert (np.sort(neighbor_ids(found, 10)) == [0, 1, 2]).all()
 
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ def skewed(spark):
     keys = ["hot"] * 5 + [None, "", "cold", "warm"]
     rows = [(pick.choice(keys), i, pick.randrange(-40, 40) / 4) for i in range(900)]
     rows.append(("single", 900, 3.0))
-    return rows, small_table(spark, rows, "key string, id bigint, value double").repartition(6, "id")
+    table = small_table(spark, rows, "key string, id bigint, value double")
+    return rows, table.repartition(6, "id")
 
 
 def test_running_totals_carry_across_partitions(skewed, as_if_large):
@@ -47,12 +49,12 @@ def test_numbering_a_whole_table_uses_many_partitions(skewed, as_if_large):
 def test_quantiles_and_summaries_equal_numpys(skewed, as_if_large):
     rows, table = skewed
     shares = {"least": 0.0, "tenth": 0.1, "most": 1.0}
-    quantiles = exact_quantiles(value_counts(table, ["key"], F.col("value")), ["key"], shares)
-    for key, n_values, *found in quantiles.collect():
+    counts = value_counts(table, ["key"], F.col("value"))
+    for key, n_values, *found in exact_quantiles(counts, ["key"], shares).collect():
         values = [value for k, _, value in rows if k == key]
         assert n_values == len(values)
         assert found == pytest.approx(np.quantile(values, list(shares.values())))
-    for row in summarize(table, ["key"], F.col("value")).collect():
+    for row in summarize(counts, ["key"]).collect():
         values = [value for k, _, value in rows if k == row.key]
         assert (row.mean, row.q50) == pytest.approx((np.mean(values), np.median(values)))
         assert row.std == (pytest.approx(np.std(values, ddof=1)) if len(values) > 1 else None)
@@ -109,11 +111,9 @@ def test_tiles_bring_each_pair_of_a_group_together_once(spark):
     parts = small_table(spark, [(0, 3, 4)], "group bigint, left_parts int, right_parts int")
 
     def count_pairs(key, left_rows, right_rows):
-        import pyarrow
+        return pa.table({"group": [key[0].as_py()], "pairs": [len(left_rows) * len(right_rows)]})
 
-        return pyarrow.table({"group": [key[0].as_py()], "pairs": [len(left_rows) * len(right_rows)]})
-
-    tiles = cogroup_in_tiles(left, right, parts, F.col("id"), F.col("id"))
+    tiles = cogroup_in_tiles(left, right, parts, "id", "id")
     result = tiles.applyInArrow(count_pairs, "group bigint, pairs bigint").collect()
     assert Counter(row.group for row in result) == {0: 12, 1: 1}
     assert [sum(row.pairs for row in result if row.group == g) for g in (0, 1)] == [600, 600]

@@ -34,7 +34,8 @@ def test_other_readers_understand_the_written_text(spark, awkward_folder, tmp_pa
 def test_columns_are_found_by_heading_in_a_spreadsheet_export(spark, tmp_path):
     lines = ["\ufeffSCORE\tnote\trow_id\tRun\r", "0.5\tx\t1.0\tlate run\r", "\t\t2\t\r"]
     folder = write_text_files(tmp_path, {"scores.csv": lines})
-    assert read_tsv(spark, folder, SCORE_FIELDS).collect() == [(1, "late run", 0.5), (2, None, None)]
+    rows = read_tsv(spark, folder, SCORE_FIELDS).collect()
+    assert rows == [(1, "late run", 0.5), (2, None, None)]
 
 
 def test_unquoted_text_is_split_and_rows_without_ids_are_numbered(spark, tmp_path, configure):
@@ -75,9 +76,9 @@ def test_ingesting_a_folder_adds_only_new_lines(spark, awkward_folder, tmp_path)
     from_table = ingest_log_files(spark, awkward_folder).where("file_name != 'no_first_line.tsv'")
     assert_same_rows(result.toArrow(), from_table.toArrow())
 
-    quarantine = spark.read.parquet(str(output / "quarantine")).collect()
+    quarantine = spark.read.parquet(f"{output}/*/table=quarantine").collect()
     assert all(row.line == files[row.file_name][row.line_no - 1] for row in quarantine)
-    assert len(quarantine) + spark.read.parquet(str(output / "log")).count() == result.count()
+    assert len(quarantine) + spark.read.parquet(f"{output}/*/table=log").count() == result.count()
 
     before = files_below(output)
     ingest_log_files(spark, inbox, str(output))

@@ -76,8 +76,8 @@ def test_a_refresh_that_stopped_between_its_two_tables_is_completed(
 def test_stored_codes_never_change(spark, tmp_path):
     def codes_after(*students: str) -> dict:
         delivered = [{"delivery_id": 1, "row_id": 1, "student_id": name} for name in students]
-        train_log = [{"row_id": 1, "student_id": "m"}]
-        folder = write_tables(tmp_path / "".join(students), train_log=train_log, log_updates=delivered)
+        tables = {"train_log": [{"row_id": 1, "student_id": "m"}], "log_updates": delivered}
+        folder = write_tables(tmp_path / "".join(students), **tables)
         books = extend_code_books(spark, folder, str(tmp_path / "out"))
         return dict(books.where("key_name = 'student_id'").select("key_value", "code").collect())
 
