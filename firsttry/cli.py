@@ -10,7 +10,7 @@ from firsttry.jobs import JOBS, writes_output
 from firsttry.schema import TABLES
 from firsttry.session import build_session
 from firsttry.sources.folders import publish_table
-from firsttry.sources.tables import read_table, table_path
+from firsttry.sources.tables import is_parquet, read_table, table_path
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,10 +26,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that the parsed ``arguments`` describe."""
     tables = {}
     for name in TABLES:
-        if path := getattr(arguments, name):
-            tables[name] = read_table(spark, path, name, quoted=not arguments.unquoted)
-        elif arguments.data:
-            tables[name] = table_path(spark, arguments.data, name)
+        path = getattr(arguments, name)
+        if not path and arguments.data:
+            path = table_path(spark, arguments.data, name)
+        if path and arguments.unquoted and not is_parquet(spark, path):
+            tables[name] = read_table(spark, path, name, quoted=False)
+        elif path:
+            tables[name] = path
     job = JOBS[arguments.job]
     result = job(spark, tables, arguments.output) if writes_output(job) else job(spark, tables)
     return publish_table(result, arguments.result) if arguments.result else result
@@ -62,7 +65,7 @@ def _common_options() -> argparse.ArgumentParser:
     inputs.add_argument(
         "--unquoted",
         action="store_true",
-        help="text given by PATH uses no quoting, so big files can be read in parallel",
+        help="the text uses no quoting, so big files can be read in parallel",
     )
     options.add_argument("--result", metavar="PATH", help="store the result as a Parquet table")
     options.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")

@@ -30,9 +30,10 @@ SIDES = ("student_id", "problem_name")
 SWEEPS_MIXED = 8
 MAX_SWEEPS = 1000
 
-# The slower the fit converges, the more distance a short step hides. So it is the longest step
-# times the square of the number of sweeps that must fall below this.
-TOLERANCE = 2e-5
+# The fit ends when no step is longer than this. The slower it converges, the more distance a short
+# step hides, so the tolerance shrinks once it has taken more sweeps than usual.
+TOLERANCE = 3e-8
+USUAL_SWEEPS = 25
 
 # What an effect costs as part of a vector: itself, its history, and the sums of many partitions.
 BYTES_PER_EFFECT = 512
@@ -66,7 +67,7 @@ def _converge(effects: "_EffectVector | _EffectTable") -> DataFrame:
     products, imbalances = np.zeros((0, 0)), []
     for n_sweeps in range(1, MAX_SWEEPS + 1):
         progress = effects.sweep()
-        if progress.longest_step * n_sweeps**2 < TOLERANCE:
+        if progress.longest_step < TOLERANCE * min(1, USUAL_SWEEPS / n_sweeps) ** 2:
             return effects.as_table()
         products = np.pad(products, (1, 0))[:SWEEPS_MIXED, :SWEEPS_MIXED]
         products[0] = products[:, 0] = progress.products[: len(products)]

@@ -1,5 +1,7 @@
 """Random numbers that are functions of ids, and so the same in every task and every retry."""
 
+import itertools
+
 import numpy as np
 
 from firsttry.functions.sampling import poisson_cdf
@@ -28,9 +30,23 @@ def bootstrap_counts(row_ids: np.ndarray, sample: np.ndarray | int, share: float
     Independent Poisson counts stand in for drawing with replacement, because every task can work
     them out for its own rows.
     """
-    chance = uniform(row_ids, sample)
+    return _poisson_quantile(uniform(row_ids, sample), share)
+
+
+def balanced_counts(row_ids: np.ndarray, bags: np.ndarray, n_bags: int, seed: int) -> np.ndarray:
+    """Like :func:`bootstrap_counts` at full size, for bags numbered from 0 to ``n_bags - 1``.
+
+    Each bag is an ordinary bootstrap sample, but a row's counts in all bags cover the distribution
+    evenly, which takes most of the noise out of a mean over the bags (Davison et al., 1986).
+    """
+    prime = next(n for n in itertools.count(n_bags + 1) if all(n % d for d in range(2, n)))
+    stride = 1 + np.floor(uniform(row_ids, 2 * seed) * (prime - 1))
+    return _poisson_quantile((uniform(row_ids, 2 * seed + 1) + bags * stride / prime) % 1, 1.0)
+
+
+def _poisson_quantile(chance: np.ndarray, mean: float) -> np.ndarray:
     counts = np.zeros(chance.shape, np.uint8)
-    for threshold in poisson_cdf(share):
+    for threshold in poisson_cdf(mean):
         once_more = chance >= threshold
         if not once_more.any():
             break

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.draws import bootstrap_counts, scramble
+from firsttry.models.draws import balanced_counts
 from firsttry.models.neighbor_search import nearest_neighbors
 from firsttry.models.training import TrainingSet, with_prediction
 from firsttry.workspace import checkpointed
@@ -81,11 +81,10 @@ class BaggedNeighbors:
 
     def _draw(self, ids: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row and bag: how many of its k draws these neighbors supply, and how many are 1."""
-        bags = scramble(np.arange(self.n_bags), self.seed)
         draws, ones = np.zeros((2, len(ids), self.n_bags), np.int32)
         for place in range(ids.shape[1]):
             row, bag = np.nonzero(draws < self.k)
-            offered = bootstrap_counts(ids[row, place], bags[bag], 1.0)
+            offered = balanced_counts(ids[row, place], bag, self.n_bags, self.seed)
             taken = np.minimum(offered, self.k - draws[row, bag])
             draws[row, bag] += taken
             ones[row, bag] += taken * labels[row, place]

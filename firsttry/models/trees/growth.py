@@ -23,6 +23,9 @@ from firsttry.models.trees.splits import (
 # Up to this many rows, sorting a node is cheaper than scanning its histogram.
 HISTOGRAM_ROWS = 640
 
+# Small nodes are finished in portions of about this many rows, which bounds a task's memory.
+SORTED_ROWS = 1 << 16
+
 
 @dataclass(frozen=True)
 class TreeRules:
@@ -172,10 +175,13 @@ def grow_branches(
         is_big = level.nodes["weight"] > HISTOGRAM_ROWS
         waiting.append(level.only(is_open & ~is_big))
         level = level.only(is_open & is_big)
-    level = _Level.joined(waiting)
-    while len(level.nodes):
-        level, is_open = split(level, level.cuts_by_sorting())
-        level = level.only(is_open)
+    small = _Level.joined(waiting)
+    portions = small.nodes["weight"].cumsum() // SORTED_ROWS
+    for portion in np.unique(portions):
+        level = small.only(portions == portion)
+        while len(level.nodes):
+            level, is_open = split(level, level.cuts_by_sorting())
+            level = level.only(is_open)
     return np.concatenate(made)
 
 
@@ -215,18 +221,18 @@ class _Level(NamedTuple):
 
     def cuts_by_sorting(self) -> Candidates:
         # Node, bin and draws are packed into one number, so that a plain sort orders all three.
-        packed = self.bins.astype(np.uint32 if len(self.nodes) <= 1 << 16 else np.uint64)
+        packed = self.bins.astype(np.uint32)
         packed <<= 8
-        packed |= (self.slots << 16 | self.draws).astype(packed.dtype)
+        packed |= (self.slots << 16 | self.draws).astype(np.uint32)
         packed.sort(axis=1)
         # The two halves of the draws get 16 bits each, so that one running sum adds up both.
         both = packed & 0xFF
         both *= 0x1001
         both &= 0x000F000F
         sizes = np.bincount(self.slots, minlength=len(self.nodes))
-        totals = (self.nodes["sum"] * 0x10000 + self.nodes["weight"]).astype(both.dtype)
+        totals = (self.nodes["sum"] * 0x10000 + self.nodes["weight"]).astype(np.uint32)
         both[:, sizes.cumsum()[:-1]] -= totals[:-1]
-        both.cumsum(axis=1, dtype=both.dtype, out=both)
+        both.cumsum(axis=1, dtype=np.uint32, out=both)
         left_weight, left_ones = (half.astype("u2").astype("f4") for half in (both, both >> 16))
         packed >>= 8
         return Candidates(self.nodes, sizes, packed.astype(np.uint8), left_weight, left_ones)

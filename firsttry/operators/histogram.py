@@ -23,7 +23,9 @@ class Histogram:
         A row counts once, or as often as its ``frequency`` says. ``rows`` may be a stream.
         """
         value = F.col(column)
-        position = F.floor((value - self.low) * self.n_bins / (self.high - self.low))
+        offset, span = value - self.low, self.high - self.low
+        # Scaling up and down again could lift a value just below a bin's edge onto the edge.
+        position = F.floor(offset if span == self.n_bins else offset * self.n_bins / span)
         return (
             rows.where(value.between(self.low, self.high))
             .groupBy(*keys, F.least(position, F.lit(self.n_bins - 1)).cast("int").alias("bin"))

@@ -57,6 +57,7 @@ def summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranked = running_totals(counts, keys, ["value"], weights)
     mean = F.col("sum_total") / F.col("values_total")
     squares = F.sum(frequency * squared_error(F.col("value"), mean))
+    squares = F.when(F.count("*") > 1, squares).otherwise(0.0)
     return ranked.groupBy(*keys).agg(
         sum_or_zero(frequency).alias("count"),
         F.max(mean).alias("mean"),

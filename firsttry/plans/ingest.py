@@ -1,8 +1,5 @@
 """Getting logs out of text files and back into them."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,42 +55,36 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     and the header differ in length, ``bad_value`` if Row is empty or a field is unreadable, and
     else ``ok``. Good lines get the typed log columns; the others keep their ``line``.
     """
-    headings = F.split(ascii_lower(F.col("header")), "\t")
-    layouts = headers.select(
-        "file_name",
-        F.size(headings).alias("n_headings"),
-        *(
-            F.array_position(headings, field.heading.lower()).cast("int").alias(f"at_{field.name}")
-            for field in LOG_FIELDS
-        ),
+    known = F.lit([field.heading.lower() for field in LOG_FIELDS])
+    places = F.transform(known, lambda heading: F.array_position("headings", heading) - 1)
+    layouts = headers.withColumn("headings", F.split(ascii_lower(F.col("header")), "\t")).select(
+        "file_name", F.size("headings").alias("n_headings"), places.alias("places")
     )
-    texts = {
-        f"text_{name}": F.nullif(F.get("fields", F.col(f"at_{name}") - 1), F.lit(""))
-        for name in LOG_COLUMNS
-    }
-    typed = (
+    texts = F.transform("places", lambda at: F.nullif(F.get("fields", at.cast("int")), F.lit("")))
+    values = {f.name: parse_field(F.get("texts", i), f.type) for i, f in enumerate(LOG_FIELDS)}
+    is_ok = F.col("status") == "ok"
+    return (
         look_up(lines, {"file_name": layouts})
         .withColumn("fields", F.split(bare_line(F.col("line")), "\t"))
-        .withColumns(texts)
-        .withColumns({f.name: parse_field(F.col(f"text_{f.name}"), f.type) for f in LOG_FIELDS})
+        .withColumn("texts", texts)
+        .withColumns(values)
         .withColumn("status", _status())
-    )
-    is_ok = F.col("status") == "ok"
-    return typed.select(
-        *LINE_KEY,
-        "status",
-        F.when(~is_ok, F.col("line")).alias("line"),
-        *(F.when(is_ok, F.col(name)).alias(name) for name in LOG_COLUMNS),
+        .select(
+            *LINE_KEY,
+            "status",
+            F.when(~is_ok, F.col("line")).alias("line"),
+            *(F.when(is_ok, F.col(name)).alias(name) for name in LOG_COLUMNS),
+        )
     )
 
 
 def _status() -> Column:
-    unreadable = [F.col(f"text_{name}").isNotNull() & F.col(name).isNull() for name in LOG_COLUMNS]
-    bad_value = reduce(operator.or_, unreadable, F.col("row_id").isNull() | ~is_labelled())
+    n_values = F.size(F.array_remove(F.array(*map(F.isnull, LOG_COLUMNS)), True))
+    some_text_is_unreadable = n_values < F.size(F.array_compact("texts"))
     return (
-        F.when(F.coalesce("at_row_id", F.lit(0)) == 0, "no_header")
+        F.when(F.coalesce(F.get("places", 0), F.lit(-1)) < 0, "no_header")
         .when(F.size("fields") != F.col("n_headings"), "field_count")
-        .when(bad_value, "bad_value")
+        .when(some_text_is_unreadable | F.isnull("row_id") | ~is_labelled(), "bad_value")
         .otherwise("ok")
     )
 

@@ -162,9 +162,8 @@ def step_component_variants(spark: SparkSession, tables: Tables) -> DataFrame:
     variants = (
         load_table(spark, tables, "train_log")
         .dropna(subset=step)
-        .withColumn("variant_text", variant_text)
-        .where(F.col("variant_text") != "")
-        .groupBy(*step, "variant_text")
+        .where(F.replace("kc_default", F.lit(LIST_SEPARATOR)) != "")
+        .groupBy(*step, variant_text.alias("variant_text"))
         .agg(F.count("*").alias("n_rows"), F.count_distinct("student_id").alias("n_students"))
     )
     weights = {"rows": F.col("n_rows"), "variants": F.lit(1)}

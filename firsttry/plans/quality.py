@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from firsttry.functions.fields import entry_count, opportunity_avg
 from firsttry.functions.numeric import is_finite, is_labelled
-from firsttry.operators.frames import report_lines
-from firsttry.schema import DURATIONS, LABEL, LOG_COLUMNS, LOG_FIELDS, NAME_KEYS, SPLITS, Field
+from firsttry.operators.frames import report_lines, union_all
+from firsttry.schema import DURATIONS, LABEL, LOG_COLUMNS, LOG_FIELDS, NAME_KEYS, SPLITS
 from firsttry.sources.folders import publish_table
 from firsttry.sources.tables import Tables, load_logs, load_table
 from firsttry.workspace import output_folder
@@ -28,19 +28,9 @@ def log_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
 
     ``in_both_logs`` marks the columns that a model can use: those that the test log fills too.
     """
-    is_missing = F.col("whole").isNull() & F.col("decimal").isNull() & F.col("text").isNull()
-    counts = (
-        load_logs(spark, tables)
-        .select("split", F.inline(F.array(*(_cell(field) for field in LOG_FIELDS))))
-        .groupBy("split", "column_name", "whole", "decimal", "text")
-        .count()
-        .groupBy("split", "column_name")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(is_missing, F.col("count"))).alias("n_missing"),
-            F.count_if(~is_missing).alias("n_distinct"),
-        )
-    )
+    logs = load_logs(spark, tables)
+    types = dict.fromkeys(field.type for field in LOG_FIELDS)
+    counts = union_all(_profile_columns(logs, sql_type) for sql_type in types)
     in_both_logs = F.min("n_distinct").over(Window.partitionBy("column_name")) > 0
     return (
         report_lines(spark, split=SPLITS, column_name=LOG_COLUMNS)
@@ -50,21 +40,24 @@ def log_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def _cell(field: Field) -> Column:
-    """A value in the one of three typed slots that suits it, so all columns share one shuffle."""
-    value = F.col(field.name)
-    slots = {"whole": F.lit(None), "decimal": F.lit(None), "text": F.lit(None)}
-    if field.type == "string":
-        slots["text"] = value
-    elif field.type == "double":
-        slots["decimal"] = F.when(~F.isnan(value), value)
-    else:
-        slots["whole"] = F.unix_micros(value) if field.type == "timestamp" else value
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        slots["whole"].cast("bigint").alias("whole"),
-        slots["decimal"].cast("double").alias("decimal"),
-        slots["text"].cast("string").alias("text"),
+def _profile_columns(logs: DataFrame, sql_type: str) -> DataFrame:
+    """The counts for all columns of one type, which can share a shuffle."""
+    names = [field.name for field in LOG_FIELDS if field.type == sql_type]
+    numbered_values = (part for number, name in enumerate(names) for part in (F.lit(number), name))
+    cells = F.stack(F.lit(len(names)), *numbered_values).alias("number", "value")
+    value = F.nanvl("value", F.lit(None)) if sql_type == "double" else F.col("value")
+    return (
+        logs.select("split", cells)
+        .groupBy("split", "number", "value")
+        .count()
+        .groupBy("split", "number")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(value.isNull(), F.col("count"))).alias("n_missing"),
+            F.count(value).alias("n_distinct"),
+        )
+        .withColumn("column_name", F.get(F.lit(names), "number"))
+        .drop("number")
     )
 
 

@@ -71,8 +71,9 @@ def run_leaderboard(spark: SparkSession, tables: Tables) -> DataFrame:
             _score_rmse(),
             rmse(hard_label(F.col("score")), F.col("label")).alias("hard_rmse"),
         )
-        .withColumn("place", F.rank().over(Window.orderBy(F.round("rmse", 9))))
     )
+    one_row_per_run = Window.orderBy(F.round("rmse", 9))
+    errors = errors.withColumn("place", F.rank().over(one_row_per_run))
     n_labelled = test_log.agg(F.count_if(is_labelled())).scalar()
     return (
         scores.select("run_name")

@@ -10,7 +10,7 @@ WITH feature_rows AS (
     FROM feature_rows
 ), matrix AS (
     SELECT * FROM vectors WHERE len(list_filter(features, lambda x: isfinite(x))) = 12
-), distances AS (
+), distances AS NOT MATERIALIZED (
     SELECT test.row_id, test.label, train.row_id AS neighbor, train.label AS neighbor_label,
         (test.features[1] - train.features[1]) * (test.features[1] - train.features[1])
         + (test.features[2] - train.features[2]) * (test.features[2] - train.features[2])
@@ -27,8 +27,11 @@ WITH feature_rows AS (
         AS squared
     FROM (FROM matrix WHERE split = 'test') AS test
     LEFT JOIN (FROM matrix WHERE split = 'train' AND label IN (0, 1)) AS train ON true
+), reaches AS (
+    SELECT row_id, list_max(min(squared, 5)) AS reach FROM distances GROUP BY row_id
 ), nearest AS (
-    FROM distances
+    FROM distances JOIN reaches USING (row_id)
+    WHERE coalesce(squared <= reach, true)
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY squared, neighbor) <= 5
 )
 SELECT row_id, label, avg(neighbor_label) AS prediction, sqrt(max(squared)) AS farthest_distance

@@ -33,7 +33,7 @@ def merge_log_updates(spark: SparkSession, tables: Tables, output: str | None =
 def _store_log(log: KeyedTable, train_log: DataFrame) -> None:
     if not log.versions():
         no_delivery = {"origin": F.lit("kept"), "delivery_id": F.lit(None).cast("bigint")}
-        log.commit(train_log.distinct().withColumns(no_delivery))
+        log.commit(train_log.dropDuplicates(["row_id"]).withColumns(no_delivery))
 
 
 def merge_deliveries(log: KeyedTable, log_updates: DataFrame) -> None:

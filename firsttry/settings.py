@@ -1,4 +1,4 @@
-"""Size bounds that a cluster can change with ``--conf``. None of them changes a result."""
+"""Size bounds that a cluster can change with ``--conf``. They decide how work is divided."""
 
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ BROADCAST_BYTES = Bound("spark.firsttry.broadcastBytes", 64 << 20)
 BLOCK_ROWS = Bound("spark.firsttry.blockRows", 1 << 17)
 
 # The most partitions whose partial sums are added up in one place.
-MERGE_FAN_IN = Bound("spark.firsttry.mergeFanIn", 256)
+MERGE_FAN_IN = Bound("spark.firsttry.mergeFanIn", 64)
 
 # A tree node with no more rows than this is handed to one task, which grows the branch below it.
 BRANCH_ROWS = Bound("spark.firsttry.branchRows", 1 << 16)

@@ -38,14 +38,19 @@ def load_feature_tables(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str, quoted: bool = True) -> DataFrame:
-    """Read ``path`` as Parquet if it or its files are named so, else as text."""
-    if path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet"):
+    """Read the table called ``name`` from Parquet or from text."""
+    if is_parquet(spark, path):
         return spark.read.parquet(path)
     if name == "log_lines":
         return read_lines(spark, path)
     return read_tsv(spark, path, TABLES[name], quoted)
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` or the files in it are named as Parquet."""
+    return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
+
+
 def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """The Parquet table called ``name`` as a stream of its files, present and future."""
     source = _find(spark, tables, name)

@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from firsttry.session import build_session
 from firsttry.settings import BROADCAST_BYTES
 from tests.awkward_rows import awkward_tables
 from tests.support import write_tables
@@ -14,15 +14,15 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from firsttry import settings
-from firsttry.models.draws import bootstrap_counts, scramble
+from firsttry.models.draws import balanced_counts
 from firsttry.models.neighbor_search import nearest_neighbors
 from firsttry.models.neighbors import BaggedNeighbors
 from firsttry.models.training import TrainingSet
@@ -59,10 +59,20 @@ def test_the_approximate_join_finds_nine_in_ten_and_bounds_the_rest(spark, confi
 def test_bagging_equals_a_search_in_every_bag(spark, spare_rows):
     (train, labels), (queries, _) = noisy_problem(300), noisy_problem(40, seed=1)
     learner = replace(BaggedNeighbors(), n_bags=20, spare_rows=spare_rows)
-    answers = []
-    for bag in scramble(np.arange(learner.n_bags), learner.seed):
-        drawn = np.arange(len(train)).repeat(bootstrap_counts(np.arange(len(train)), bag, 1.0))
+    ids, answers = np.arange(len(train)), []
+    for bag in range(learner.n_bags):
+        drawn = ids.repeat(balanced_counts(ids, bag, learner.n_bags, learner.seed))
         answers.append([labels[drawn][by_distance(train[drawn], q)[0][:5]].mean() for q in queries])
     rows = TrainingSet(matrix_of(spark, train, labels))
     result = learner.predict(rows, matrix_of(spark, queries, labels[:40]))
     assert in_row_order(result) == pytest.approx(np.mean(answers, axis=0))
+
+
+def test_bagging_comes_close_to_the_mean_over_all_possible_bags(spark):
+    (train, labels), (queries, _) = noisy_problem(300), noisy_problem(100, seed=1)
+    samples = np.random.default_rng(0).integers(0, len(train), (20_000, len(train)))
+    nearest_places = np.sort(samples)[:, :5]
+    expected = [labels[by_distance(train, query)[0]][nearest_places].mean() for query in queries]
+    rows = TrainingSet(matrix_of(spark, train, labels))
+    result = BaggedNeighbors().predict(rows, matrix_of(spark, queries, labels[:100]))
+    assert np.abs(in_row_order(result) - expected).mean() < 0.012

@@ -1,5 +1,6 @@
 """The building blocks, against brute force, on data with one dominant key."""
 
+import math
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firsttry.operators.folds import with_folds
 from firsttry.operators.frames import small_table
-from firsttry.operators.histogram import Histogram
+from firsttry.operators.histogram import STEP_SECONDS, Histogram
 from firsttry.operators.lookup import choose_lookups, look_up
 from firsttry.operators.ordering import numbered, running_totals, top_per_group
 from firsttry.operators.quantiles import exact_quantiles, mean_ranks, summarize, value_counts
@@ -81,6 +82,11 @@ def test_histogram_closes_its_last_bin_and_lists_empty_ones(spark):
     assert [row.cdf for row in result] == pytest.approx([0.4, 0.6, 0.6, 1.0])
 
 
+def test_values_just_below_an_edge_stay_in_their_bin(spark):
+    table = small_table(spark, [(math.nextafter(edge, 0),) for edge in range(1, 101)], "x double")
+    assert sorted(STEP_SECONDS.count(table, [], "x").collect()) == [(n, 1) for n in range(100)]
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     plan = physical_plan(top_per_group(skewed[1], ["key"], ["id"], 2))
     assert "WindowGroupLimit" in plan and "2, Partial" in plan

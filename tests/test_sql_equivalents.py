@@ -1,15 +1,19 @@
 """Every job that has an SQL equivalent gives the same rows as that SQL does in DuckDB."""
 
+import re
+
 import pytest
 
 from firsttry.jobs import JOBS, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.parametrize("job", [job for job in JOBS.values() if equivalent_sql(job)])
 
 
 def test_on_sample_tables(spark, job, sample_tables):
-    assert_matches_sql(job, job(spark, sample_tables), sample_tables)
+    result = job(spark, sample_tables)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(job, result, sample_tables)
 
 
 def test_on_awkward_rows_with_the_plans_of_large_tables(spark, job, awkward_folder, as_if_large):
