@@ -62,11 +62,7 @@ def _common_options() -> argparse.ArgumentParser:
     inputs.add_argument("--data", metavar="FOLDER", help="holds tables under their own names")
     for name in TABLES:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
-    inputs.add_argument(
-        "--unquoted",
-        action="store_true",
-        help="the text uses no quoting, so big files can be read in parallel",
-    )
+    inputs.add_argument("--unquoted", action="store_true", help="a quote in text is just a quote")
     options.add_argument("--result", metavar="PATH", help="store the result as a Parquet table")
     options.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     options.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[])

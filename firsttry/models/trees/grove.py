@@ -18,9 +18,13 @@ from firsttry.models.trees.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS,
 from firsttry.models.trees.wave import MAX_OPEN_NODES, Planting, Wave
 from firsttry.operators.frames import union_all
 from firsttry.operators.ordering import running_totals
-from firsttry.settings import BRANCH_ROWS, OPEN_NODES
+from firsttry.session import session_defaults
+from firsttry.settings import BRANCH_ROWS, OPEN_NODES, WAVE_ROWS
 from firsttry.workspace import checkpointed
 
+# A wave's shuffles are big and are read once, so they should not wait for a garbage collection.
+DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Pruning(NamedTuple):
     """A smaller forest within a grown one.
@@ -108,32 +112,13 @@ class Grove:
 
     @staticmethod
     def grow(train: TrainingSet, plantings: Sequence[Planting], store: bool) -> "Grove":
-        """Grow all ``plantings``. Unless told to ``store`` them, branches grow anew on every use.
-
-        A level of a trunk has at most one node per ``branch_rows`` rows, and a wave takes only as
-        many trees as keeps a level within ``OPEN_NODES``. Branches grow with the square root of the
-        data: a trillion rows make branches of four million rows, and waves of a single tree.
-        """
-        if max(planting.n_trees for planting in plantings) > TREE_MASK:
-            raise ValueError(f"A forest can have {TREE_MASK} trees at most.")
-        open_nodes = min(OPEN_NODES.value(train.spark), MAX_OPEN_NODES)
-        branch_rows = max(
-            BRANCH_ROWS.value(train.spark),
-            4 * math.isqrt(train.n_rows),
-            math.ceil(train.n_rows / open_nodes),
-        )
-        wave_size = max(1, open_nodes // math.ceil(train.n_rows / branch_rows))
-        trees_per_group = max(1, branch_rows // train.n_rows)
-        trees = np.concatenate(
-            [(number << TREE_BITS) + np.arange(p.n_trees) for number, p in enumerate(plantings)]
-        )
-        waves = []
-        for start in range(0, len(trees), wave_size):
-            own_trees = trees[start : start + wave_size]
-            wave = Wave(plantings, own_trees, train.bins.typical, branch_rows, trees_per_group)
-            trunk, branches = wave.grow(train.blocks, train.mean_label)
-            trunk = checkpointed(train.spark.createDataFrame(to_table(trunk)).coalesce(1))
-            waves.append(GrownWave(wave, trunk, checkpointed(branches) if store else branches))
+        """Grow all ``plantings``. Unless told to ``store`` them, branches grow anew on each use."""
+        waves, blocks = [], train.blocks
+        with session_defaults(train.spark, DISCARD_SHUFFLES):
+            for wave in _waves(train, plantings):
+                trunk, branches = wave.grow(blocks, train.mean_label)
+                trunk = checkpointed(train.spark.createDataFrame(to_table(trunk)).coalesce(1))
+                waves.append(GrownWave(wave, trunk, checkpointed(branches) if store else branches))
         return Grove(plantings, waves)
 
     def predict(self, blocks: Blocks, prunings: Sequence[Pruning]) -> DataFrame:
@@ -153,7 +138,8 @@ class Grove:
             trunk, branches = (splits.drop("gain", "priority") for splits in (trunk, branches))
             values = wave.leaf_values(blocks, trunk.toArrow(), branches, len(prunings))
             planting = F.shiftright(tree, TREE_BITS).alias("planting")
-            sums.append(checkpointed(values.groupBy(planting, "row_id").agg(*votes)))
+            with session_defaults(values.sparkSession, DISCARD_SHUFFLES):
+                sums.append(checkpointed(values.groupBy(planting, "row_id").agg(*votes)))
         means = (F.sum(f"votes_{i}") / pruning.n_trees for i, pruning in enumerate(prunings))
         predictions = F.array(*means).alias("predictions")
         return union_all(sums).groupBy("planting", "row_id").agg(predictions)
@@ -163,3 +149,31 @@ class Grove:
         pruned = [grown.pruned([pruning]) for grown in self.waves]
         parts = [part for grown in pruned for part in (grown.trunk, grown.branches)]
         return union_all(part.select(*SPLIT.names) for part in parts)
+
+
+def _waves(train: TrainingSet, plantings: Sequence[Planting]) -> list[Wave]:
+    """Divide the trees so that a wave keeps within ``OPEN_NODES`` and ``WAVE_ROWS``.
+
+    A level of a trunk has at most one node per ``branch_rows`` rows, and two per leaf allowed.
+    Branches grow with the square root of the data: a trillion rows make branches of four million
+    rows, and a quarter of a million of them in an unpruned tree.
+    """
+    spark, n_rows = train.spark, train.n_rows
+    if max(planting.n_trees for planting in plantings) > TREE_MASK:
+        raise ValueError(f"A forest can have {TREE_MASK} trees at most.")
+    open_nodes = min(OPEN_NODES.value(spark), MAX_OPEN_NODES)
+    branch_rows = max(
+        BRANCH_ROWS.value(spark), 4 * math.isqrt(n_rows), math.ceil(n_rows / open_nodes)
+    )
+    most_leaves = max(rules.max_leaves or 2**rules.max_depth for rules, _, _ in plantings)
+    nodes_per_tree = min(math.ceil(n_rows / branch_rows), 2 * most_leaves)
+    rows_per_tree = min(n_rows, nodes_per_tree * branch_rows)
+    wave_rows = WAVE_ROWS.value(spark) * spark.sparkContext.defaultParallelism
+    wave_size = max(1, min(open_nodes // nodes_per_tree, wave_rows // rows_per_tree))
+    trees = np.concatenate(
+        [(number << TREE_BITS) + np.arange(p.n_trees) for number, p in enumerate(plantings)]
+    )
+    return [
+        Wave(plantings, own_trees, train.bins.typical, branch_rows, max(1, branch_rows // n_rows))
+        for own_trees in np.array_split(trees, math.ceil(len(trees) / wave_size))
+    ]

@@ -58,7 +58,6 @@ FEATURE_FIELDS = (
     Field("step_rate", "double", "Step Rate"),
     Field("kc_rate", "double", "KC Rate"),
 )
-FEATURE_TABLE_COLUMNS = tuple(field.name for field in FEATURE_FIELDS)
 
 UPDATE_FIELDS = (
     Field("delivery_id", "bigint", "Delivery"),

@@ -1,4 +1,7 @@
-"""The Spark session of the command line, with the settings that suit these jobs."""
+"""Session settings that suit these jobs."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +20,16 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     """The running session, or a new one. ``settings`` override the recommended ones."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """While the block runs, apply those of ``settings`` that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -19,6 +19,9 @@ class Bound(NamedTuple):
 # The largest lookup table that is broadcast rather than shuffled.
 BROADCAST_BYTES = Bound("spark.firsttry.broadcastBytes", 64 << 20)
 
+# The largest text file that is read by a single task.
+WHOLE_FILE_BYTES = Bound("spark.firsttry.wholeFileBytes", 512 << 20)
+
 # The most training rows that are packed into one block of arrays.
 BLOCK_ROWS = Bound("spark.firsttry.blockRows", 1 << 17)
 
@@ -31,6 +34,9 @@ BRANCH_ROWS = Bound("spark.firsttry.branchRows", 1 << 16)
 # The most tree nodes whose histograms are summed in one pass over the training rows.
 OPEN_NODES = Bound("spark.firsttry.openNodes", 1 << 18)
 
+# The most sampled rows, per core, that the trees which grow together may shuffle.
+WAVE_ROWS = Bound("spark.firsttry.waveRows", 1 << 24)
+
 # The number of training rows that a cell of the neighbor search aims for.
 CELL_ROWS = Bound("spark.firsttry.cellRows", 1 << 12)
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.schema import Field
-from firsttry.sources.folders import publishing
+from firsttry.settings import WHOLE_FILE_BYTES
+from firsttry.sources.folders import exists, publishing
 from firsttry.sources.lines import in_file_order
 
 _DIALECT = {
@@ -50,10 +51,10 @@ def read_tsv(
     that rows without ``row_id`` are numbered in file order. An unreadable value stops the job;
     files of doubtful quality belong in ``ingest_log_files``.
 
-    A quoted field may span lines, which takes one task per file. Pass ``quoted=False`` for raw
-    exports, in which a quote is an ordinary character: Spark can then split big files.
+    A quoted field may span lines, unless a file is so big that it has to be split among tasks.
+    Pass ``quoted=False`` for raw exports, in which a quote is an ordinary character.
     """
-    quoting = {"multiLine": True} if quoted else {"quote": ""}
+    quoting = {"multiLine": _files_fit_tasks(spark, path)} if quoted else {"quote": ""}
     text = spark.read.options(**_DIALECT, **_STRICT_READING, **quoting).csv(path)
     found = _columns_by_heading(text)
     text = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
@@ -65,6 +66,14 @@ def read_tsv(
     return text.select([_typed(source, f).alias(f.name) for source, f in zip(sources, fields)])
 
 
+def _files_fit_tasks(spark: SparkSession, path: str) -> bool:
+    """Whether each file was written by a single task, or is small enough to be read by one."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return True
+    files = spark.read.format("binaryFile").load(path)
+    return files.where(F.col("length") > WHOLE_FILE_BYTES.value(spark)).isEmpty()
+
+
 def _columns_by_heading(text: DataFrame) -> dict[str, Column]:
     found = {}
     for place, heading in enumerate(text.columns):

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from firsttry.session import session_defaults
 from firsttry.sources.folders import exists, publish_table
 from firsttry.sources.keyed_table import KeyedTable
 
-# State grows with the input, so it goes to disk rather than the heap unless the session says else.
+# State grows with the input, so it goes to disk rather than the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -58,14 +59,8 @@ def _replay(batch: DataFrame) -> None:
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run a stream until it has taken all the input that is there now."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+    with session_defaults(spark, STATE_SETTINGS):
         query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:

@@ -8,6 +8,7 @@ from firsttry.plans.ingest import ingest_log_files
 from firsttry.plans.quality import validate_logs
 from firsttry.plans.runs import fill_labels_from_scores
 from firsttry.schema import LOG_FIELDS, SCORE_FIELDS, SPLITS
+from firsttry.settings import WHOLE_FILE_BYTES
 from firsttry.sources.lines import read_lines
 from firsttry.sources.tables import load_table
 from firsttry.sources.tsv import read_tsv, write_tsv
@@ -45,6 +46,15 @@ def test_unquoted_text_is_split_and_rows_without_ids_are_numbered(spark, tmp_pat
     assert sorted(rows.collect()) == [(n, f'"{n}', None) for n in range(1, 501)]
 
 
+def test_a_big_quoted_file_is_split_among_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 300, WHOLE_FILE_BYTES: 300})
+    lines = ["Row\tRun", *(f'{n}\t"a\t""b"""' for n in range(200))]
+    write_text_files(tmp_path, {"runs.tsv": lines})
+    rows = read_tsv(spark, str(tmp_path / "runs.tsv"), SCORE_FIELDS)
+    assert rows.rdd.getNumPartitions() > 5
+    assert sorted(rows.collect()) == [(n, 'a\t"b"', None) for n in range(200)]
+
+
 def test_an_unreadable_value_stops_the_reader(spark, tmp_path):
     folder = write_text_files(tmp_path, {"scores.tsv": ["Row\tScore", "1\thigh"]})
     with pytest.raises(PySparkException, match="Not a valid double under 'Score': high"):
