@@ -76,7 +76,7 @@ class Blocks:
     def total(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum over all blocks of a fixed-size array of doubles, flattened.
 
-        Partial sums are merged in stages, so that no one place receives more than a few hundred.
+        Partial sums are merged in stages, so that one place receives about ``MERGE_FAN_IN``.
         """
         fan_in = MERGE_FAN_IN.value(self.frame.sparkSession)
         sums = self.frame.mapInArrow(_adding(measure, self.dtype), PARCEL_SCHEMA)

@@ -32,7 +32,8 @@ def ingest_log_files(spark: SparkSession, tables: Tables, output: str | None = N
     ``log_lines`` is a table of numbered lines or a folder of text files. A run adds one folder
     ``<output>/load=<n>``, in which ``table=log`` has the good rows and ``table=quarantine`` all
     other lines with their text. Lines of earlier loads are skipped, so the job can be rerun as
-    files arrive. Returns every stored line with its status and, if that is ``ok``, its values.
+    files arrive. Other jobs can read ``<output>/*/table=log`` as a log; mind that row ids start
+    anew in each file. Returns every stored line with its status and, if that is ``ok``, its values.
     """
     folder = output_folder(spark, output, "ingest")
     lines = load_table(spark, tables, "log_lines")

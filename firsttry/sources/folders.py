@@ -39,11 +39,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or below ``path`` that Spark would read."""
+    """The name of one file that Spark would read from ``path``, which may have wildcards."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not (matches := file_system.globStatus(location)):
         raise FileNotFoundError(path)
-    files = file_system.listFiles(location, True)
+    files = file_system.listFiles(matches[0].getPath(), True)
     while files.hasNext():
         name = files.next().getPath().getName()
         if not name.startswith(("_", ".")):

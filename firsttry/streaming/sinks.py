@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from firsttry.session import session_defaults
-from firsttry.sources.folders import exists, publish_table
+from firsttry.sources.folders import child_names, exists, publish_table
 from firsttry.sources.keyed_table import KeyedTable
 
 # State grows with the input, so it goes to disk rather than the heap.
@@ -45,10 +45,9 @@ def append_stream(
             publish_table(transform(batch), path)
 
     _drain(spark, rows.writeStream.foreachBatch(append), folder)
-    empty = transform(_no_rows(rows))
-    if not exists(spark, table):
-        return empty
-    return spark.read.schema(empty.schema).parquet(table).drop("batch")
+    if not any(name.startswith("batch=") for name in child_names(spark, table)):
+        return transform(_no_rows(rows))
+    return spark.read.parquet(table).drop("batch")
 
 
 def _replay(batch: DataFrame) -> None:

@@ -88,7 +88,8 @@ def test_ingesting_a_folder_adds_only_new_lines(spark, awkward_folder, tmp_path)
 
     quarantine = spark.read.parquet(f"{output}/*/table=quarantine").collect()
     assert all(row.line == files[row.file_name][row.line_no - 1] for row in quarantine)
-    assert len(quarantine) + spark.read.parquet(f"{output}/*/table=log").count() == result.count()
+    log = load_table(spark, {"train_log": f"{output}/*/table=log"}, "train_log")
+    assert len(quarantine) + log.count() == result.count()
 
     before = files_below(output)
     ingest_log_files(spark, inbox, str(output))
