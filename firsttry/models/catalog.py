@@ -29,6 +29,7 @@ class ConstantMean:
         return with_prediction(rows, train.mean_label)
 
 
+# The eleven kinds of model with their usual settings. The slowest are first, to be started first.
 MODELS: dict[str, Learner] = {
     "gradient_boosting": GradientBoosting(),
     "regularized_boosting": RegularizedBoosting(),
@@ -43,4 +44,5 @@ MODELS: dict[str, Learner] = {
     "mean": ConstantMean(),
 }
 
+# The settings of the forest that fills in test labels.
 TUNED_FOREST = Forest(n_trees=260, max_depth=18, max_leaves=1100, min_split_rows=14)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.numeric import is_finite, is_labelled
+from firsttry.operators.ordering import numbered
 from firsttry.schema import FEATURES, LABEL, MEASURES
+from firsttry.workspace import checkpointed
 
 
 def all_finite(columns: Iterable[str]) -> Column:
@@ -45,5 +47,12 @@ def labelled(matrix: DataFrame) -> DataFrame:
     return matrix.where(is_labelled("label"))
 
 
+def with_distinct_ids(matrix: DataFrame) -> DataFrame:
+    """Number the rows anew, so that a bootstrap draws each copy of a repeated row on its own."""
+    copies = checkpointed(matrix.withColumn("copy", F.monotonically_increasing_id()))
+    renumbered = numbered(copies, [], ["row_id", "copy"]).withColumn("row_id", F.col("position"))
+    return checkpointed(renumbered.select(*matrix.columns))
+
+
 def _feature_array() -> Column:
     return F.array(*FEATURES).cast("array<double>")

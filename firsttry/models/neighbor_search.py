@@ -69,22 +69,25 @@ def nearest_neighbors(train: DataFrame, rows: DataFrame, k: int, effort: float =
 
 def _divide_into_cells(train: DataFrame, k: int) -> tuple[DataFrame, Boxes]:
     """The training rows with their cell as ``group``, and the directory of the cells."""
-    # Of rows with equal features only the first k can ever be chosen, however many there are.
-    candidates = checkpointed(
-        top_per_group(train.select("row_id", "label", "features"), ["features"], ["row_id"], k)
-    ).drop("place")
     share = min(
         SAMPLE_ROWS_PER_CELL / CELL_ROWS.value(train.sparkSession),
-        MAX_SAMPLE_ROWS / max(candidates.count(), MAX_SAMPLE_ROWS),
+        MAX_SAMPLE_ROWS / max(train.count(), MAX_SAMPLE_ROWS),
     )
-    sample = candidates.select("features").sample(share, seed=0).toArrow()
+    sample = train.select("features").sample(share, seed=0).toArrow()
     partition = Partition.of(feature_matrix(sample["features"]), SAMPLE_ROWS_PER_CELL)
 
     @F.arrow_udf("bigint")
     def cell_of(features: pa.Array) -> pa.Array:
         return pa.array(partition.leaf_of(feature_matrix(features)))
 
-    cells = checkpointed(candidates.withColumn("group", cell_of("features")))
+    # Of rows with equal features only the first k can ever be chosen, however many there are.
+    # The hash spares the sort from comparing arrays.
+    hashed = train.withColumn("hash", F.xxhash64("features"))
+    cells = checkpointed(
+        top_per_group(hashed, ["hash", "features"], ["row_id"], k).select(
+            "row_id", "label", "features", cell_of("features").alias("group")
+        )
+    )
     values = [F.col("features")[i] for i in range(N_FEATURES)]
     leaves, counts, low, high = (
         cells.groupBy("group")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.operators.frames import join_null_safe, union_all
-from firsttry.operators.keys import KEY, count_keys, key_rows, with_codes, with_rates
+from firsttry.operators.keys import KEY, count_keys, key_rows, own_rate, with_codes, with_rates
 from firsttry.operators.ordering import top_per_group
 from firsttry.schema import LABEL, NAME_KEYS, RATE_OF
 from firsttry.sources.keyed_table import KeyedTable
@@ -39,7 +39,9 @@ def _store_log(log: KeyedTable, train_log: DataFrame) -> None:
 def merge_deliveries(log: KeyedTable, log_updates: DataFrame) -> None:
     """Commit the delivered rows that are newer than what the stored log holds."""
     stored = log.read()
-    state = stored.select(
+    # A semi-join first: if deliveries are few, Spark then scans the log without shuffling it.
+    touched = stored.join(log_updates.select("row_id").distinct(), "row_id", "left_semi")
+    state = touched.select(
         "row_id", F.col("origin").alias("old_origin"), F.col("delivery_id").alias("old_delivery")
     )
     was_exported = F.col("old_origin").isin("kept", "replaced")
@@ -63,20 +65,21 @@ def refresh_correct_rates(
 ) -> DataFrame:
     """Bring the stored correct rates up to date without counting the whole log again.
 
-    ``<output>/rate_counts`` holds each key's counts, and ``<output>/counted_rows`` the keys and
-    label under which each row is counted, so that a corrected row can be taken back from its old
-    keys. Versions of the two tables pair up; a run that stopped between them is completed by the
-    next one.
+    ``<output>/rates`` holds each key's counts and own rate; the fallback moves with every key, so
+    it is added on reading. ``<output>/counted_rows`` holds the keys and label under which each row
+    is counted, so that a corrected row can be taken back from its old keys. Versions of the two
+    tables pair up; a run that stopped between them is completed by the next one.
     """
     folder = output_folder(spark, output, "rates")
     rows = KeyedTable(spark, f"{folder}/counted_rows", ["row_id"])
-    counts = KeyedTable(spark, f"{folder}/rate_counts", KEY)
+    counts = KeyedTable(spark, f"{folder}/rates", KEY)
     _store_log(rows, load_table(spark, tables, "train_log").select("row_id", LABEL, *RATE_OF))
     merge_deliveries(rows, load_table(spark, tables, "log_updates"))
     for version in sorted(set(rows.versions()) - set(counts.versions())):
-        counts.commit(_changed_counts(rows, counts, version), version)
+        changed = _changed_counts(rows, counts, version)
+        counts.commit(changed.withColumn("own_rate", own_rate()), version)
     current = checkpointed(counts.read().where(F.col("n_rows") > 0))
-    return with_rates(current).drop("is_fallback")
+    return with_rates(current).drop("own_rate", "is_fallback")
 
 
 def _changed_counts(rows: KeyedTable, counts: KeyedTable, version: int) -> DataFrame:

@@ -61,9 +61,10 @@ class KeyedTable:
         if not later:
             return base
         changed = union_all(later)
-        newest = top_per_group(changed, self.keys, [F.desc("_version")], 1)
         untouched = join_null_safe(base, changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.select(*base.columns))
+        if len(later) > 1:
+            changed = top_per_group(changed, self.keys, [F.desc("_version")], 1)
+        return untouched.unionByName(changed.select(*base.columns))
 
     @property
     def _snapshots(self) -> str:

@@ -58,7 +58,8 @@ def _replay(batch: DataFrame) -> None:
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run a stream until it has taken all the input that is there now."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with session_defaults(spark, STATE_SETTINGS):
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, STATE_SETTINGS | one_per_core):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firsttry.functions.numeric import rmse
 from firsttry.models.catalog import MODELS
 from firsttry.models.search import Search
-from firsttry.plans import comparison, predictions, submission, tuning
+from firsttry.plans import comparison, leakage, predictions, submission, tuning
 from firsttry.schema import FEATURE_FIELDS, FEATURES, LABEL, LOG_FIELDS
 from firsttry.sources.tables import load_table
 from firsttry.sources.tsv import read_tsv, write_tsv
@@ -48,6 +48,13 @@ def test_student_and_step_rates_matter_most_to_the_forest(spark, sample_tables):
     assert sum(row.importance for row in result) == pytest.approx(1)
 
 
+def test_both_kinds_of_training_rate_are_judged_on_the_same_rows(spark, sample_tables):
+    first, second = sorted(leakage.compare_training_rates(spark, sample_tables).collect())
+    assert (first.rates, second.rates) == ("out_of_fold", "own_label")
+    assert first[1:4] == pytest.approx(second[1:4])
+    assert first.rmse != second.rmse and max(first.rmse, second.rmse) < first.baseline_rmse
+
+
 def test_completed_labels_keep_what_is_known(spark, sample_tables, tmp_path):
     result = submission.complete_test_labels(spark, sample_tables, str(tmp_path))
     assert error_ratio(result, "known_label") < 0.95

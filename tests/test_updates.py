@@ -62,7 +62,7 @@ def test_a_refresh_that_stopped_between_its_two_tables_is_completed(
     commit = KeyedTable.commit
 
     def stop_before_new_counts(table, rows, version=None):
-        if table.path.endswith("rate_counts") and version:
+        if table.path.endswith("/rates") and version:
             raise InterruptedError
         commit(table, rows, version)
 
