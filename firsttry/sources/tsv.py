@@ -6,7 +6,7 @@ quotes doubled, as spreadsheets and pandas expect. Times are UTC.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.schema import Field
@@ -60,10 +60,9 @@ def read_tsv(
     text = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
     if not found.keys() & {"row", "row_id"}:
         text = in_file_order(text, per_file=False)
-        found["row_id"] = F.col("line_no").cast("string")
-    missing = F.lit(None).cast("string")
-    sources = [found.get(field.heading.lower(), found.get(field.name, missing)) for field in fields]
-    return text.select([_typed(source, f).alias(f.name) for source, f in zip(sources, fields)])
+        found["row_id"] = "string(line_no)"
+    sources = [found.get(field.heading.lower(), found.get(field.name, "NULL")) for field in fields]
+    return text.selectExpr(*map(_typed, sources, fields))
 
 
 def _files_fit_tasks(spark: SparkSession, path: str) -> bool:
@@ -74,26 +73,26 @@ def _files_fit_tasks(spark: SparkSession, path: str) -> bool:
     return files.where(F.col("length") > WHOLE_FILE_BYTES.value(spark)).isEmpty()
 
 
-def _columns_by_heading(text: DataFrame) -> dict[str, Column]:
+def _columns_by_heading(text: DataFrame) -> dict[str, str]:
+    """For each heading in lower case, an SQL expression for its text."""
     found = {}
     for place, heading in enumerate(text.columns):
-        column = F.col(f"_{place}")
+        column = f"_{place}"
         if heading.endswith("\r"):
-            column = F.nullif(F.regexp_replace(column, r"\r\z", ""), F.lit(""))
+            column = f"nullif(trim(TRAILING chr(13) FROM {column}), '')"
         found.setdefault(heading.strip("\ufeff\r").lower(), column)
     return found
 
 
-def _typed(text: Column, field: Field) -> Column:
+def _typed(text: str, field: Field) -> str:
+    """An SQL expression that reads ``text`` as ``field``, or fails with a message."""
     if field.type == "string":
-        return text
+        return f"string({text}) AS {field.name}"
     if field.type == "timestamp":
-        value = F.concat(text, F.lit("Z")).try_cast(field.type)
-    elif field.type == "double":
-        value = text.try_cast(field.type)
+        plain = f"{text} || 'Z'"
     else:
         # pandas writes a whole-number column that has gaps as 1.0, 2.0 and so on.
-        whole = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-        value = whole.try_cast(field.type)
-    complaint = F.concat(F.lit(f"Not a valid {field.type} under '{field.heading}': "), text)
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+        plain = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    complaint = f"raise_error('Not a valid {field.type} under \\'{field.heading}\\': ' || {text})"
+    value = f"coalesce(try_cast({plain} AS {field.type}), if({text} <> '', {complaint}, NULL))"
+    return f"{value} AS {field.name}"
