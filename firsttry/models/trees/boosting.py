@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -42,9 +43,6 @@ STATISTIC_STEP = 2.0**-26
 # From rows' labels and scores: their weights, their sums, and any further statistics.
 RowStatistics = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
-# From rows' labels and bins: what to add to their scores.
-ScoreChange = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 class Tree(NamedTuple):
     """A single tree and the value of each of its edges."""
@@ -55,10 +53,12 @@ class Tree(NamedTuple):
     def __call__(self, bins: np.ndarray) -> np.ndarray:
         return self.values[self.router.route(bins, 0)]
 
-    def by_label(self, if_zero: np.ndarray, if_one: np.ndarray) -> ScoreChange:
-        """A change of scores that has, for each label, a value per edge of this tree."""
-        router, table = self.router, np.stack([if_zero, if_one])
-        return lambda labels, bins: table[labels, router.route(bins, 0)]
+
+class ScoreChange(NamedTuple):
+    """What a tree adds to a row's score: for each label, a value per edge."""
+
+    router: Router
+    values_by_label: np.ndarray
 
 
 class ScoredRows:
@@ -71,12 +71,12 @@ class ScoredRows:
     def __init__(self, blocks: Blocks, start: float):
         self._blocks = blocks.in_partitions_of(SMALL_PARTITION_ROWS // 2)
         self._table = RollingTable(blocks.frame.sparkSession)
-        self._pending: list[ScoreChange] = [lambda labels, bins: start]
+        self._pending: list[ScoreChange] = []
         self._pending_levels = 0
         self._cached: DataFrame | None = None
         is_small = blocks.n_rows < SMALL_PARTITION_ROWS * blocks.n_partitions
         self._most_pending_levels = PENDING_LEVELS_IF_SMALL if is_small else PENDING_LEVELS
-        self._store()
+        self._store(offset=start)
 
     def add(self, change: ScoreChange, depth: int) -> None:
         """Apply the change that a tree of this depth makes to every row's score."""
@@ -94,37 +94,12 @@ class ScoredRows:
         self, splits: np.ndarray, keys: np.ndarray, statistics: RowStatistics
     ) -> np.ndarray:
         """Sums of shape (statistic, feature, node, bin) for the leaves with these ``keys``."""
-        router, scorer = Router(splits), self._scorer()
-        slot_of_edge = find(keys, router.edge_keys)
-
-        def measure(block: np.ndarray) -> np.ndarray:
-            slots = slot_of_edge[router.route(block["bins"], 0)]
-            block, offsets = block.compress(slots >= 0), slots.compress(slots >= 0) * N_BINS
-            cells = [offsets + bins for bins in block["bins"].T]
-            values = np.rint(np.array(statistics(block["label"], scorer(block))) / STATISTIC_STEP)
-            sums = [[np.bincount(c, value, len(keys) * N_BINS) for c in cells] for value in values]
-            return np.array(sums) * STATISTIC_STEP
-
+        measure = partial(_block_histograms, Router(splits), keys, statistics, self._pending)
         return self._blocks.total(measure).reshape(-1, N_FEATURES, len(keys), N_BINS)
 
-    def _scorer(self) -> Callable[[np.ndarray], np.ndarray]:
-        pending = tuple(self._pending)
-
-        def current_scores(block: np.ndarray) -> np.ndarray:
-            bins = np.ascontiguousarray(block["bins"])
-            return sum((change(block["label"], bins) for change in pending), block["score"])
-
-        return current_scores
-
-    def _store(self) -> None:
-        scorer = self._scorer()
-
-        def rescore(block: np.ndarray) -> Iterator[pa.RecordBatch]:
-            updated = block.copy()
-            updated["score"] = scorer(block)
-            yield one_parcel(updated)
-
-        stored = self._table.replace(self._blocks.scatter(rescore))
+    def _store(self, offset: float = 0.0) -> None:
+        rescored = self._blocks.scatter(partial(_rescored_block, self._pending, offset))
+        stored = self._table.replace(rescored)
         if self._cached is not None:
             self._cached.unpersist()
         self._cached = stored.persist()
@@ -132,6 +107,35 @@ class ScoredRows:
         self._pending, self._pending_levels = [], 0
 
 
+def _scores(pending: list[ScoreChange], block: np.ndarray) -> np.ndarray:
+    bins, labels = np.ascontiguousarray(block["bins"]), block["label"].astype(np.intp)
+    changes = (values[labels, router.route(bins, 0)] for router, values in pending)
+    return sum(changes, block["score"])
+
+
+def _rescored_block(
+    pending: list[ScoreChange], offset: float, block: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    updated = block.copy()
+    updated["score"] = _scores(pending, block) + offset
+    yield one_parcel(updated)
+
+
+def _block_histograms(
+    router: Router,
+    keys: np.ndarray,
+    statistics: RowStatistics,
+    pending: list[ScoreChange],
+    block: np.ndarray,
+) -> np.ndarray:
+    slots = find(keys, router.edge_keys)[router.route(block["bins"], 0)]
+    rows, offsets = block.compress(slots >= 0), slots.compress(slots >= 0) * N_BINS
+    cells = [offsets + bins for bins in rows["bins"].T]
+    values = np.rint(np.array(statistics(rows["label"], _scores(pending, rows))) / STATISTIC_STEP)
+    sums = [[np.bincount(cell, value, len(keys) * N_BINS) for cell in cells] for value in values]
+    return np.array(sums) * STATISTIC_STEP
+
+
 def grow_tree(
     rows: ScoredRows, statistics: RowStatistics, depth: int, penalty: float, min_leaf_weight: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +207,7 @@ class GradientBoosting:
                 splits, steps = self._next_tree(scored)
                 tree = Tree(Router(splits), self.learning_rate * steps)
                 trees.append(tree)
-                scored.add(tree.by_label(tree.values, tree.values), self.max_depth)
+                scored.add(ScoreChange(tree.router, np.stack([tree.values] * 2)), self.max_depth)
 
         def chance(features: np.ndarray) -> np.ndarray:
             binned = bins.apply(features)
@@ -273,7 +277,7 @@ class AdaptiveBoosting:
                 # Well-predicted rows lose weight; all are then scaled to a mean weight of 1.
                 change = (losses - 1) * says[-1]
                 change -= math.log((weights * np.exp(change)).sum() / train.n_rows)
-                log_weights.add(tree.by_label(*change), self.max_depth)
+                log_weights.add(ScoreChange(tree.router, change), self.max_depth)
 
         def weighted_median(features: np.ndarray) -> np.ndarray:
             binned = bins.apply(features)
