@@ -35,6 +35,8 @@ _BYTE_KINDS = (
     b"!?",
 )
 _N_KINDS = len(_BYTE_KINDS) + 1
+# Calibration has so few weights to fit that the rows may count this much against the penalty.
+_CALIBRATION_WEIGHT = 10.0
 _CATEGORY_SLOTS = {"source": 32, "lang": 8}
 _WIDTHS = {"content": _N_KINDS**2 + 3, "metadata": sum(_CATEGORY_SLOTS.values()) + 11}
 
@@ -114,7 +116,7 @@ class CoTraining:
         views = {v: _calibrated(self._train(v, lessons[v]), v, calibration) for v in VIEWS}
         odds = np.column_stack([margins_of(_matrix(calibration, v), views[v]) for v in VIEWS])
         received = {view: sum(map(len, lessons[view][1:])) for view in VIEWS}
-        return QualityModel(views, fit_logistic(odds, truth), received)
+        return QualityModel(views, fit_logistic(odds, truth, _CALIBRATION_WEIGHT), received)
 
     def _train(self, view: str, lessons: list[pa.Table]) -> np.ndarray:
         features = np.concatenate([_matrix(lesson, view) for lesson in lessons])
@@ -138,7 +140,7 @@ class CoTraining:
 def _calibrated(weights: np.ndarray, view: str, rows: pa.Table) -> np.ndarray:
     """The weights after Platt scaling on ``rows``."""
     odds = margins_of(_matrix(rows, view), weights)
-    scale, shift = fit_logistic(odds[:, None], rows["label"].to_numpy())
+    scale, shift = fit_logistic(odds[:, None], rows["label"].to_numpy(), _CALIBRATION_WEIGHT)
     return np.append(scale * weights[:-1], scale * weights[-1] + shift)
 
 

@@ -15,44 +15,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.batches import bytes_of, find_sorted, flat_values, list_array, map_texts
+from firsttry.llm.batches import bytes_of, flat_values, list_array, map_texts
 from firsttry.llm.corpus import beside_rows, sample_ids, texts_of
 from firsttry.llm.linear import sigmoid
 from firsttry.llm.scratch import Scratch, stored
-from firsttry.llm.words import Bags, count_terms, find_words, mix, shingle_bags
+from firsttry.llm.words import Bags, count_terms, eight_bytes, find_words, mix, shingle_bags
 
 THRESHOLD = 0.7
 MAX_TOXIC_DOCS = 10_000
 MAX_UNLABELLED_DOCS = 40_000
 MAX_TERMS = 4096
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6)
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # A term is a feature if "only toxic texts use it" explains its counts this much better, in nats,
 # than "all texts use it alike".
 _LEAST_EVIDENCE = 5.0
+# The log-odds of a text without any such term. Were they learned, the flat tails of the sigmoid
+# loss could trap the descent where it calls everything clean.
+_BASE_MARGIN = -5.0
+_FIRST_WEIGHT = 2.0
 
 
 class _Examples(NamedTuple):
-    """A sparse matrix of term features, with the logarithm of each text's length beside it."""
+    """A sparse matrix with a row per text and a column per term."""
 
+    n_texts: int
     text: np.ndarray
     column: np.ndarray
     value: np.ndarray
-    log_length: np.ndarray
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        of_terms = np.bincount(self.text, self.value * weights[self.column], len(self.log_length))
-        return of_terms + weights[-2] * self.log_length + weights[-1]
-
-    def gradient(self, slopes: np.ndarray, n_terms: int) -> np.ndarray:
-        of_terms = np.bincount(self.column, self.value * slopes[self.text], n_terms)
-        return np.append(of_terms, [slopes @ self.log_length, slopes.sum()])
+        products = self.value * weights[self.column]
+        return _BASE_MARGIN + np.bincount(self.text, products, self.n_texts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of words and word stems, and their weights, then those of length and bias."""
+    """Sorted hashes of words and word stems, and a weight for the root of each one's count."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -115,24 +115,24 @@ def risk_slopes(
     return chance * (1 - chance) * (clean - toxic if clean @ chance >= 0 else -clean)
 
 
-def _term_bags(texts: pa.Array) -> tuple[Bags, np.ndarray]:
-    """The words and stems of each text, and its number of words."""
+def _term_bags(texts: pa.Array) -> Bags:
+    """The words and stems of each text."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     words = find_words(data, offsets, _IS_LETTER[data])
     owners, hashes = [words.text], [words.hashes()]
+    beginnings = eight_bytes(data)[words.start]
     for size in _STEM_BYTES:
         long = np.flatnonzero(words.length > size)
-        stems = words._replace(start=words.start[long], length=np.full(len(long), size))
         owners.append(words.text[long])
-        hashes.append(~stems.hashes())
-    bags = count_terms(np.concatenate(owners), np.concatenate(hashes))
-    return bags, np.bincount(words.text, minlength=len(texts))
+        hashes.append(mix(beginnings[long] << 64 - 8 * size))
+    return count_terms(np.concatenate(owners), np.concatenate(hashes))
 
 
 def _examples(texts: pa.Array, terms: np.ndarray) -> _Examples:
-    bags, n_words = _term_bags(texts)
-    found, column = find_sorted(terms, bags.term.view(np.int64))
-    return _Examples(bags.text[found], column, np.sqrt(bags.count[found]), np.log1p(n_words / 1e3))
+    bags = _term_bags(texts)
+    column = pc.index_in(bags.term.view(np.int64), pa.array(terms)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(column >= 0)
+    return _Examples(len(texts), bags.text[found], column[found], np.sqrt(bags.count[found]))
 
 
 def _telling_terms(sample: DataFrame, prior: float, count: int, scratch: Scratch) -> np.ndarray:
@@ -144,7 +144,7 @@ def _telling_terms(sample: DataFrame, prior: float, count: int, scratch: Scratch
         return [chunk["doc_id"], chunk["toxic"], chunk["unlabelled"], least]
 
     def tally(chunk: pa.RecordBatch) -> list:
-        bags, _ = _term_bags(chunk["text"])
+        bags = _term_bags(chunk["text"])
         terms, index = np.unique(bags.term.view(np.int64), return_inverse=True)
         roles = (chunk[role].to_numpy()[bags.text] for role in ("toxic", "unlabelled"))
         return [terms, *(np.bincount(index, role, len(terms)).astype(np.int32) for role in roles)]
@@ -157,7 +157,7 @@ def _telling_terms(sample: DataFrame, prior: float, count: int, scratch: Scratch
     if not (n_toxic and n_unlabelled and prior):
         return np.zeros(0, np.int64)
     heard = sample.select("doc_id", "text").join(F.broadcast(witnesses), "doc_id")
-    counts = map_texts(heard, tally, f"term long, {roles}", 1 << 22).groupBy("term")
+    counts = map_texts(heard, tally, f"term long, {roles}", 1 << 21).groupBy("term")
     # The two counts are Poisson. Their means are as the sample sizes, or 1 / prior times that.
     ratio = n_toxic / n_unlabelled
     toxic, both = F.sum("toxic"), F.sum("toxic") + F.sum("unlabelled")
@@ -172,13 +172,13 @@ def _collect_examples(sample: DataFrame, terms: np.ndarray) -> tuple:
         examples = _examples(chunk["text"], terms)
         offsets = np.searchsorted(examples.text, np.arange(len(chunk) + 1))
         lists = [list_array(examples.column, offsets), list_array(examples.value, offsets)]
-        return [chunk["doc_id"], chunk["toxic"], chunk["unlabelled"], *lists, examples.log_length]
+        return [chunk["doc_id"], chunk["toxic"], chunk["unlabelled"], *lists]
 
-    schema = "doc_id long, toxic int, unlabelled int, column array<long>, value array<double>"
-    rows = map_texts(sample, featurize, f"{schema}, log_length double").toArrow().sort_by("doc_id")
+    schema = "doc_id long, toxic int, unlabelled int, column array<int>, value array<double>"
+    rows = map_texts(sample, featurize, schema).toArrow().sort_by("doc_id")
     text = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["column"]).to_numpy())
-    columns = flat_values(rows["column"]), flat_values(rows["value"]), rows["log_length"].to_numpy()
-    return _Examples(text, *columns), rows["toxic"].to_numpy(), rows["unlabelled"].to_numpy()
+    examples = _Examples(len(rows), text, flat_values(rows["column"]), flat_values(rows["value"]))
+    return examples, rows["toxic"].to_numpy(), rows["unlabelled"].to_numpy()
 
 
 def _descend(
@@ -187,16 +187,14 @@ def _descend(
     is_unlabelled: np.ndarray,
     prior: float,
     n_terms: int,
-    steps: int = 1000,
-    step_size: float = 1.0,
-    decay: float = 1e-4,
+    steps: int = 500,
+    step_size: float = 0.3,
 ) -> np.ndarray:
     """Gradient descent with momentum. A term can only count towards toxicity."""
-    weights = np.append(np.zeros(n_terms + 1), -3.0)
-    velocity = np.zeros(len(weights))
-    for _ in range(steps if n_terms else 0):
+    weights, velocity = np.full(n_terms, _FIRST_WEIGHT), np.zeros(n_terms)
+    for _ in range(steps):
         slopes = risk_slopes(examples.margins(weights), is_toxic, is_unlabelled, prior)
-        velocity = 0.9 * velocity + examples.gradient(slopes, n_terms) / prior
-        weights -= step_size * velocity
-        weights[:n_terms] = np.maximum(weights[:n_terms] - step_size * decay, 0)
+        gradient = np.bincount(examples.column, examples.value * slopes[examples.text], n_terms)
+        velocity = 0.9 * velocity + gradient / prior
+        weights = np.maximum(weights - step_size * velocity, 0)
     return weights
