@@ -20,7 +20,7 @@ def in_tiles(members: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
         F.ceil(F.sum(F.when(F.col("is_probe"), F.col("load"))) / capacity).alias("n_rows"),
         F.ceil(F.sum("load") / capacity).alias("n_columns"),
     )
-    shaped = members.join(scratch.store(shapes.where(F.col("n_rows") > 0)), "group")
+    shaped = members.join(scratch.summary(shapes.where(F.col("n_rows") > 0)), "group")
     own_row = F.pmod(F.xxhash64("doc_id"), F.col("n_rows"))
     own_column = F.pmod(F.xxhash64("doc_id"), F.col("n_columns"))
     # Copies below zero go down the member's column, the others along the probe's row.
@@ -62,9 +62,9 @@ def connected_classes(links: DataFrame, scratch: Scratch) -> DataFrame:
         F.greatest("doc_id", "other_id").alias("child"),
         F.least("doc_id", "other_id").alias("parent"),
     )
-    edges = scratch.store(edges.distinct())
+    edges = scratch.summary(edges.distinct())
     while not _are_stars(edges):
-        lowest = scratch.store(_lowest_parents(edges).withColumnRenamed("child", "parent"))
+        lowest = scratch.summary(_lowest_parents(edges).withColumnRenamed("child", "parent"))
         raised = edges.join(lowest, "parent", "left").select(
             "child", F.coalesce("lowest", "parent").alias("parent")
         )
@@ -72,7 +72,7 @@ def connected_classes(links: DataFrame, scratch: Scratch) -> DataFrame:
         gathered = raised.join(_lowest_parents(raised), "child").select(
             moved.otherwise(F.col("parent")).alias("child"), F.col("lowest").alias("parent")
         )
-        previous, edges = edges, scratch.store(gathered.distinct())
+        previous, edges = edges, scratch.summary(gathered.distinct())
         scratch.drop(previous, lowest)
     return edges.toDF("doc_id", "class_id")
 

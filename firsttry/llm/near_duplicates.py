@@ -29,7 +29,7 @@ from firsttry.llm.batches import (
 )
 from firsttry.llm.corpus import beside_rows, texts_of
 from firsttry.llm.links import TILE, connected_classes, in_tiles, spanning_labels, with_classes
-from firsttry.llm.scratch import Scratch, stored
+from firsttry.llm.scratch import Scratch, compacted, stored
 from firsttry.llm.words import GOLDEN, mix, shingle_bags
 from firsttry.operators.lookup import look_up
 
@@ -67,11 +67,11 @@ class NearDuplicates:
                 F.min("doc_id").alias("doc_id"),
                 *(F.first(name).alias(name) for name in ("size", "buckets")),
             )
-            originals = scratch.store(originals)
+            originals = scratch.summary(originals)
             copies = signed.join(originals.selectExpr("digest", "doc_id AS other_id"), "digest")
             links = self._links(originals, texts, scratch).union(copies["doc_id", "other_id"])
             ids = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-            return stored(with_classes(ids, connected_classes(links, scratch)))
+            return stored(compacted(with_classes(ids, connected_classes(links, scratch))))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that of its least id, with all columns. Rows without id stay."""
@@ -103,9 +103,9 @@ class NearDuplicates:
         heads = members.groupBy("bucket").agg(
             F.min("doc_id").alias("group"), F.count("*").alias("n_members")
         )
-        heads = scratch.store(heads.where(F.col("n_members") > 1).drop("n_members"))
-        members = scratch.store(members.join(heads, "bucket"))
-        wanted = scratch.store(members.select("doc_id", F.lit(True).alias("wanted")).distinct())
+        heads = scratch.summary(heads.where(F.col("n_members") > 1).drop("n_members"))
+        members = scratch.summary(members.join(heads, "bucket"))
+        wanted = scratch.summary(members.select("doc_id", F.lit(True).alias("wanted")).distinct())
         texts = scratch.store(look_up(texts, {"doc_id": wanted}).where("wanted").drop("wanted"))
 
         is_head = F.col("doc_id") == F.col("group")
@@ -128,10 +128,10 @@ class NearDuplicates:
         schema = "doc_id long, class_id long, size long, term long, count long"
         shingles = scratch.store(map_texts(docs, list_shingles, schema))
         is_common = (F.min("class_id") != F.max("class_id")).alias("is_common")
-        common = scratch.store(shingles.groupBy("term").agg(is_common).where("is_common"))
+        common = scratch.summary(shingles.groupBy("term").agg(is_common).where("is_common"))
         shared = shingles.join(common, "term", "semi").groupBy("doc_id", "size")
         shared = shared.agg(F.sum("count").alias("count"))
-        return scratch.store(shared.where(F.try_divide("count", "size") >= self.similarity))
+        return scratch.summary(shared.where(F.try_divide("count", "size") >= self.similarity))
 
     def _verify(self, members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
         """Links that span the similar pairs of a probe and a member of its group."""
@@ -139,8 +139,9 @@ class NearDuplicates:
             F.max("is_probe").alias("is_probe"),
             F.greatest(F.max("size"), F.lit(_LEAST_LOAD)).alias("load"),
         )
-        tiles = in_tiles(scratch.store(members), self.tile_shingles, scratch).join(texts, "doc_id")
-        return map_groups(tiles, TILE, self._verify_tile, "doc_id long, other_id long")
+        tiles = in_tiles(scratch.summary(members), self.tile_shingles, scratch)
+        links = "doc_id long, other_id long"
+        return map_groups(tiles.join(texts, "doc_id"), TILE, self._verify_tile, links)
 
     def _verify_tile(self, tile: pa.Table) -> list:
         tile = tile.sort_by([("is_probe", "descending")])
@@ -159,13 +160,13 @@ def _in_mixed_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
 
     Buckets with the same smallest class form one ``group``, as they mostly hold the same documents.
     """
-    members = scratch.store(members.select("bucket", "doc_id", "size", "class_id"))
+    members = scratch.summary(members.select("bucket", "doc_id", "size", "class_id"))
     by_size = F.struct("count", "class_id")
     buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket")
     buckets = buckets.agg(
         F.max(by_size)["class_id"].alias("largest"), F.min(by_size)["class_id"].alias("group")
     )
-    mixed = scratch.store(buckets.where(F.col("largest") != F.col("group")))
+    mixed = scratch.summary(buckets.where(F.col("largest") != F.col("group")))
     is_probe = F.col("class_id") != F.col("largest")
     return members.join(mixed, "bucket").withColumn("is_probe", is_probe)
 

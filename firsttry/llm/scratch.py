@@ -21,6 +21,11 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Narrow rows in two partitions per core, so as not to write a tiny file per shuffle task."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 class Scratch:
     """Tables that are removed when the ``with`` block ends, or earlier by ``drop``."""
 
@@ -36,13 +41,17 @@ class Scratch:
         remove(self._spark, self._folder)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and cut their lineage.
+        """Compute ``rows`` once and cut their lineage."""
+        self._tables.append(stored(rows, f"{self._folder}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def summary(self, rows: DataFrame) -> DataFrame:
+        """Store the narrow result of a shuffle, in few files.
 
         Spark only splits the hot keys of a join if both sides come straight from a shuffle, so
         store an aggregate before joining it back to skewed rows.
         """
-        self._tables.append(stored(rows, f"{self._folder}/{len(self._tables)}"))
-        return self._tables[-1]
+        return self.store(compacted(rows))
 
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that ``store`` returned."""
