@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.llm.corpus import beside_rows, texts_of, whole_text, words_of
-from firsttry.llm.scratch import Scratch, stored
+from firsttry.llm.scratch import Scratch, compacted, stored
 
 # These two bound the classifier, which is broadcast, to 32 MB.
 WORD_BUCKETS = 1 << 16
@@ -48,7 +48,7 @@ def classify_domains(docs: DataFrame, labelled: DataFrame) -> Memberships:
         F.col("domain").cast("string"), F.explode(words_of(whole_text())).alias("word")
     )
     with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.store(words.groupBy("domain", _bucket().alias("bucket")).count())
+        counts = scratch.summary(words.groupBy("domain", _bucket().alias("bucket")).count())
         totals = counts.groupBy("domain").sum("count").limit(MAX_DOMAINS + 1).collect()
         if len(totals) > MAX_DOMAINS:
             raise ValueError(f"There may be at most {MAX_DOMAINS} domains.")
@@ -66,7 +66,8 @@ def classify_domains(docs: DataFrame, labelled: DataFrame) -> Memberships:
                 *(F.sum(f"domain_{i}").alias(f"domain_{i}") for i in range(len(totals))),
             )
         )
-        return Memberships(list(totals), stored(_posteriors(evidence, list(totals.values()))))
+        posteriors = _posteriors(evidence, list(totals.values()))
+        return Memberships(list(totals), stored(compacted(posteriors)))
 
 
 def fit_rates(

@@ -35,7 +35,7 @@ from firsttry.llm.batches import (
 )
 from firsttry.llm.corpus import whole_text
 from firsttry.llm.pieces import cut_pieces
-from firsttry.llm.scratch import Scratch, stored
+from firsttry.llm.scratch import Scratch, compacted, stored
 
 WINDOW_BYTES = 100
 BUCKET_PIECES = 1 << 11
@@ -97,7 +97,7 @@ def _cut(docs: DataFrame, window: int, bucket_pieces: int) -> DataFrame:
         covered = repeated.groupBy(*_TEXT_KEY).agg(
             F.collect_list("start").alias("starts"), F.collect_list(stop).alias("stops")
         )
-        covered = stored(covered)
+        covered = stored(compacted(covered))
     cut = F.arrow_udf(_cut_ranges, _CUT)("text", "starts", "stops")
     return rows.join(covered, _TEXT_KEY, "left").withColumn("cut", cut)
 
@@ -133,14 +133,14 @@ def _pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 
 def _recurring_anchors(pieces: DataFrame, scratch: Scratch) -> DataFrame:
-    return scratch.store(pieces.groupBy("anchor").count().where(F.col("count") > 1))
+    return scratch.summary(pieces.groupBy("anchor").count().where(F.col("count") > 1))
 
 
 def _fold_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of equal pieces, and the windows of all the others."""
     equal = pieces.groupBy("digest", "anchor", "n_windows")
     earliest = equal.agg(F.min(F.struct(*_PLACE)).alias("place"))
-    earliest = scratch.store(earliest.select("place.*", "n_windows", "anchor"))
+    earliest = scratch.summary(earliest.select("place.*", "n_windows", "anchor"))
     return earliest, pieces.join(earliest, _PLACE, "anti").select(*_PLACE, "n_windows")
 
 

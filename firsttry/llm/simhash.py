@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from firsttry.llm.batches import chunk_slices, map_groups
 from firsttry.llm.corpus import texts_of
 from firsttry.llm.links import TILE, connected_classes, in_tiles, spanning_labels, with_classes
-from firsttry.llm.scratch import Scratch, stored
+from firsttry.llm.scratch import Scratch, compacted, stored
 from firsttry.llm.words import GOLDEN, mix, shingle_bags
 from firsttry.workspace import ship_package
 
@@ -75,12 +75,12 @@ def hamming_neighbors(
     with Scratch(prints.sparkSession) as scratch:
         distinct = prints.where(has_id).select("doc_id", "fingerprint.*").groupBy(*_HALVES)
         distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_equal"))
-        distinct = scratch.store(distinct)
+        distinct = scratch.summary(distinct)
         entries = distinct.select("*", F.posexplode(F.lit(masks.tolist())).alias("table", "mask"))
         key = (F.col(half).bitwiseAND(F.col("mask")[i]) for i, half in enumerate(_HALVES))
         entries = entries.withColumn("group", F.xxhash64("table", *key)).drop("mask")
-        buckets = scratch.store(entries.groupBy("group").count().where(F.col("count") > 1))
-        members = scratch.store(entries.join(buckets, "group", "semi"))
+        buckets = scratch.summary(entries.groupBy("group").count().where(F.col("count") > 1))
+        members = scratch.summary(entries.join(buckets, "group", "semi"))
         members = members.withColumns({"is_probe": F.lit(True), "load": F.lit(1)})
 
         found = map_groups(
@@ -94,7 +94,7 @@ def hamming_neighbors(
         n_near = F.col("n_equal") - 1 + F.coalesce("n_found", F.lit(0))
         results = with_classes(distinct, connected_classes(found, scratch))
         results = results.join(totals, list(_HALVES), "left")
-        results = stored(results.select(*_HALVES, n_near.alias("n_near"), "class_id"))
+        results = stored(compacted(results.select(*_HALVES, n_near.alias("n_near"), "class_id")))
     rows = prints.drop("n_near", "class_id").select(
         F.struct("*").alias("row"),
         *(F.when(has_id, F.col("fingerprint")[half]).alias(half) for half in _HALVES),

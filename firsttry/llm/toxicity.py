@@ -152,7 +152,7 @@ def _telling_terms(sample: DataFrame, prior: float, count: int, scratch: Scratch
     roles = "toxic int, unlabelled int"
     witnesses = map_texts(sample, family, f"doc_id long, {roles}, family long").groupBy("family")
     witnesses = witnesses.agg(*(F.max(x).alias(x) for x in ("doc_id", "toxic", "unlabelled")))
-    witnesses = scratch.store(witnesses)
+    witnesses = scratch.summary(witnesses)
     n_toxic, n_unlabelled = witnesses.agg(F.sum("toxic"), F.sum("unlabelled")).first()
     if not (n_toxic and n_unlabelled and prior):
         return np.zeros(0, np.int64)
