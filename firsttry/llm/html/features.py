@@ -76,14 +76,19 @@ def node_features(forest: Forest) -> np.ndarray:
 
 
 def _cores(forest: Forest, prose: np.ndarray, n_titles: np.ndarray) -> np.ndarray:
-    """For each page, the element whose own blocks hold most prose; doubtful prose counts less."""
+    """For each page, the element whose own blocks hold most prose.
+
+    Prose counts more near a title, and next to nothing in what is marked as furniture.
+    """
     is_named = (forest.hints & FURNITURE_HINTS > 0) & (n_titles == 0)
     doubtful = forest.inherited(is_named | (forest.kind == KIND["furniture"]) | (forest.hidden > 0))
     holder = forest.parent
     is_alone = np.bincount(forest.parent, minlength=len(holder))[holder] == 1
     holder = np.where(is_alone | (forest.kind[holder] == KIND["paragraph"]), holder[holder], holder)
-    held = np.bincount(holder, np.maximum(prose, 0) * np.where(doubtful, 0.001, 1), len(holder))
-    held *= np.where(np.bincount(forest.parent, forest.kind == KIND["title"], len(holder)), 8, 1)
+    in_title = forest.inherited(forest.kind == KIND["title"])
+    trust = np.where(doubtful | in_title, 0.001, 1)
+    held = np.bincount(holder, np.maximum(prose, 0) * trust, len(holder))
+    held *= np.where(n_titles > 0, 8, np.where(n_titles[forest.parent] > 0, 2, 1))
     order = np.lexsort((-held, forest.page))
     return order[np.flatnonzero(forest.depth == 0)]
 

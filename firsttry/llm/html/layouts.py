@@ -22,6 +22,7 @@ class _Layout:
         self._words, self._random = words, Random(seed)
         self._semantic = self._random.choice([0, 0, 0.6, 1])
         self._named = self._random.choice([0, 0.7, 1, 1])
+        self._furnished = self._random.choice([0, 0.4, 0.7, 1, 1, 1, 1, 1])
 
     def page(self) -> str:
         content = self._article() if self._chance(0.95) else ""
@@ -39,8 +40,8 @@ class _Layout:
         return f"<form>{body}</form>" if self._chance(0.03) else self._wrapped(body)
 
     def _article(self) -> str:
-        style = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
-        count = self._random.choice([1, 1, 2, 3, 4, 6, 9, 14])
+        style = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>"] * 2 + ["{}<br><br>"])
+        count = self._random.choice([1, 1, 2, 3, 4, 6, 9, 20])
         blocks = [style.format(self._prose(MAIN_MARK)) for _ in range(count)]
         for chance, insert in [(0.25, self._insert)] * 3 + [(0.25, self._interruption)] * 2:
             if self._chance(chance):
@@ -54,9 +55,13 @@ class _Layout:
         title = title.format(MAIN_MARK + self._text(2, 12))
         if self._chance(0.15 * self._named):
             title += f'<p class="{self._name("byline")}">{self._text(2, 6)}</p>'
-        if self._chance(0.15 * self._semantic):
-            title = f"<header>{title}</header>"
+        if self._chance(0.2):
+            tag = "header" if self._chance(self._semantic) else "div"
+            name = "post-header" if self._chance(self._named / 2) else ""
+            title = f'<{tag} class="{name}">{title}</{tag}>'
         end = self._some(0.1, self._comments, self._related, self._menu, self._form)
+        if self._chance(0.15):
+            return title + body + end
         return self._box("content", title + body + end, "article")
 
     def _insert(self) -> str:
@@ -140,7 +145,7 @@ class _Layout:
         return f"<p>{self._prose()}</p>"
 
     def _prose(self, mark: str = "") -> str:
-        most_words = self._random.choice([3, 15, 40, 80, 200] if mark else [10, 20, 40, 80])
+        most_words = self._random.choice([3, 15, 40, 80, 300] if mark else [10, 20, 40, 80])
         return f"{mark}{self._text(1, most_words)} {self._some(0.15, lambda: self._link(6))}"
 
     def _text(self, least: int, most: int) -> str:
@@ -161,7 +166,7 @@ class _Layout:
         return self._random.choice(HINTS[hint].split()) + " post" * self._chance(0.15)
 
     def _some(self, chance: float, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in parts if self._chance(chance))
+        return "".join(part() for part in parts if self._chance(chance * self._furnished))
 
     def _several(self, least: int, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._random.randint(least, most)))

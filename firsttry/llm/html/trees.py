@@ -29,12 +29,12 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 5, rate: float = 0.3
+    features: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 6, rate: float = 0.3
 ) -> BoostedTrees:
     """Newton boosting of the log loss, with splits from histograms of quantile bins."""
     shares = np.arange(_BINS - 1) / (_BINS - 1)
     edges = np.quantile(features, shares, axis=1, method="lower").T
-    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, features)])
+    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, features)], np.uint8)
     shape = (n_trees, 1 << depth)
     trees = BoostedTrees(np.zeros(shape, np.int64), np.zeros(shape, np.float32), np.zeros(shape))
     rows, margins = np.arange(len(labels)), np.zeros(len(labels))
