@@ -1,7 +1,7 @@
 """Burrows-Wheeler transforms of string collections, and their merge by interleave refinement.
 
 The merge is that of Holt and McMillan (2014). As in Egidi and Manzini (2017), it yields the common
-prefix lengths as it goes, and skips rows whose place is settled. Symbols are UTF-8 bytes plus one;
+prefix lengths as it goes, and skips blocks that cannot change. Symbols are UTF-8 bytes plus one;
 zero ends a string, and no two ends are equal, so a match never crosses strings.
 """
 
@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from firsttry.llm.batches import offsets_of
+from firsttry.llm.words import LOW_BYTES, eight_bytes
 
 END = 0
 
@@ -30,46 +31,52 @@ class Merged(NamedTuple):
 def transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The transform of the strings between ``offsets``; suffixes are sorted by prefix doubling."""
     symbols = np.insert(data + 1, offsets[1:], END)
-    is_end = symbols == END
-    rank = np.where(is_end, np.cumsum(is_end), symbols.astype(np.int64) + len(offsets))
-    step = 1
-    while True:
-        keys = rank << 32
-        keys[:-step] |= rank[step:]
-        order = np.argsort(keys)
-        differs = np.diff(keys[order]) != 0
-        if differs.all():
-            return symbols[order - 1]
-        rank[order] = offsets_of(differs)
-        step *= 2
+    slots = np.arange(len(symbols))
+    to_end = np.repeat(np.flatnonzero(symbols == END), np.diff(offsets) + 1) - slots
+    keys = (eight_bytes(symbols) & LOW_BYTES[np.minimum(to_end, 8)]).byteswap()
+    order, rank, suffixes, known = np.empty_like(slots), np.empty_like(slots), slots, 8
+    while len(slots):
+        by_key = np.argsort(keys, kind="stable")
+        order[slots] = suffixes = suffixes[by_key]
+        is_first = np.append(True, np.diff(keys[by_key]) != 0) | (to_end[suffixes] < known)
+        rank[suffixes] = np.maximum.accumulate(slots * is_first)
+        tied = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+        slots, suffixes = slots[tied], suffixes[tied]
+        keys, known = rank[suffixes] << 32 | rank[suffixes + known], 2 * known
+    return symbols[order - 1]
 
 
 def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     """Order the suffixes of all shards by their first ``depth`` symbols, from the transforms alone.
 
     Each pass deals the current interleave out by preceding symbol, which orders it by one symbol
-    more. Two neighbours that the pass after ``n`` others first parts share ``n`` symbols.
+    more. Two neighbours that the pass after ``n`` others first parts share ``n`` symbols. Only the
+    blocks that the last pass split can split others, so only they are dealt.
     """
     symbols = np.concatenate(shards)
     longer, is_empty = _longer_suffixes(shards)
     empty_rows = np.flatnonzero(is_empty)
-    interleave = np.concatenate([empty_rows, np.flatnonzero(~is_empty)])
-    common = np.full(len(symbols), depth, np.min_scalar_type(depth))
-    common[: len(empty_rows)] = 0
-    sources, targets = np.arange(len(symbols)), np.arange(len(empty_rows), len(symbols))
-    for known in range(depth):
-        rows = interleave[sources]
+    dealt = np.argsort(symbols, kind="stable")
+    interleave = np.concatenate([empty_rows, longer[dealt[len(empty_rows) :]]])
+    first_symbols = symbols[dealt]
+    continues = np.append(False, np.diff(first_symbols) == 0) & (first_symbols != END)
+    common = (continues * depth).astype(np.min_scalar_type(depth))
+    slots, slot_of_row = np.arange(len(symbols)), np.empty(len(symbols), np.int32)
+    slot_of_row[interleave] = slots
+    for known in range(1, depth):
+        rows = interleave[slots]
         preceding = symbols[rows]
-        opens_block = common[sources] < known
-        dealt = np.argsort(preceding, kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = longer[rows[dealt]]
-        block, symbol = np.cumsum(opens_block, dtype=np.int32)[dealt], preceding[dealt]
-        is_parted = np.ones(len(targets), bool)
-        is_parted[1:] = (block[1:] != block[:-1]) | (symbol[1:] != symbol[:-1])
-        common[targets[is_parted & (common[targets] == depth)]] = known
-        # A row that is alone in its block stays put, and so does the row that it just placed.
-        unsettled = ~(opens_block & np.append(opens_block[1:], True))
-        sources, targets = sources[unsettled], targets[unsettled[dealt]]
+        dealt = np.argsort(preceding, kind="stable")[np.count_nonzero(preceding == END) :]
+        origin = (np.cumsum(common[slots] < known) << 8 | preceding)[dealt]
+        rows = longer[rows[dealt]]
+        slots = np.sort(slot_of_row[rows]).astype(np.intp)
+        interleave[slots], slot_of_row[rows] = rows, slots
+        was_first = common[slots] < known
+        parted = np.flatnonzero((origin[1:] != origin[:-1]) & ~was_first[1:]) + 1
+        common[slots[parted]] = known
+        block, is_split = np.cumsum(was_first), np.zeros(len(slots) + 1, bool)
+        is_split[block[parted]] = True
+        slots = slots.compress(is_split[block])
     string, length = _locate(symbols, longer, empty_rows)
     return Merged(string[interleave], length[interleave], common)
 
@@ -77,7 +84,7 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
 def _longer_suffixes(shards: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the row of the suffix that is one symbol longer; and whether it is empty."""
     firsts = offsets_of([len(shard) for shard in shards])
-    longer, is_empty = np.empty(firsts[-1], np.int32), np.zeros(firsts[-1], bool)
+    longer, is_empty = np.empty(firsts[-1], np.intp), np.zeros(firsts[-1], bool)
     for first, shard in zip(firsts, shards):
         longer[first + np.argsort(shard, kind="stable")] = first + np.arange(len(shard))
         is_empty[first : first + np.count_nonzero(shard == END)] = True

@@ -12,7 +12,7 @@ from firsttry.llm.batches import CHUNK_ROW_BITS, bytes_of, offsets_of, range_ind
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _TERM_BITS = 64 - CHUNK_ROW_BITS
 
 
@@ -27,11 +27,11 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A hash of all bytes of each word."""
         loads = eight_bytes(self.data)
-        result = mix(loads[self.start] & _LOW_BYTES[np.minimum(self.length, 8)])
+        result = mix(loads[self.start] & LOW_BYTES[np.minimum(self.length, 8)])
         long = np.flatnonzero(self.length > 8)
         n_more = (self.length[long] - 1) // 8
         word, skip = np.repeat(long, n_more), 8 * range_indices(1, n_more)
-        rest = loads[self.start[word] + skip] & _LOW_BYTES[np.minimum(self.length[word] - skip, 8)]
+        rest = loads[self.start[word] + skip] & LOW_BYTES[np.minimum(self.length[word] - skip, 8)]
         rest = mix(rest + skip.astype(np.uint64) * GOLDEN)
         result[long] += np.add.reduceat(rest, offsets_of(n_more)[:-1])
         return result + self.length.astype(np.uint64) * GOLDEN
