@@ -3,14 +3,13 @@
 One transform of the whole corpus would need a pass over all of it for every byte of a match. So
 texts are first cut into pieces, such that equal windows share an anchor (see ``pieces``):
 
-1. A piece whose anchor occurs once cannot hold a repeat and is set aside.
-2. Equal pieces are folded into the earliest, so that a passage with a billion copies is indexed
-   once. They are told by 64-bit hashes of both anchor and piece.
-3. Different pieces with one anchor go to one bucket. Each shard of a bucket is transformed on its
+1. The pieces are sifted (see ``sifting``). One whose anchor occurs once holds no repeat. Equal ones
+   are folded into the earliest, so that a passage with a billion copies is indexed once.
+2. Different pieces with one anchor go to one bucket. Each shard of a bucket is transformed on its
    own, and the transforms are merged. An interval of suffixes with a common prefix of a whole
    window is a repeated string, and all its places but the earliest are removed.
-4. An anchor with too many different pieces for a bucket is split: its pieces are cut again, into
-   single windows, which step 2 settles.
+3. An anchor with too many different pieces for a bucket is split: its pieces are cut again, into
+   single windows, which sifting settles.
 """
 
 from functools import partial
@@ -34,8 +33,8 @@ from firsttry.llm.batches import (
     run_starts,
 )
 from firsttry.llm.corpus import whole_text
-from firsttry.llm.pieces import cut_pieces
 from firsttry.llm.scratch import Scratch, compacted, stored
+from firsttry.llm.sifting import sift_pieces
 
 WINDOW_BYTES = 100
 BUCKET_PIECES = 1 << 11
@@ -43,7 +42,7 @@ SHARDS_PER_BUCKET = 4
 # An anchor may have this many times the pieces that a bucket aims for before it is split.
 CROWDING = 4
 
-_CACHED_BYTES = 1 << 17
+_BUCKETS_PER_TASK = 8
 _TEXT_KEY = ["doc_id", "version"]
 _PLACE = [*_TEXT_KEY, "start"]
 _WINDOWS = "doc_id long, version int, start int, n_windows int"
@@ -106,42 +105,17 @@ def _repeated_windows(
     texts: DataFrame, window: int, bucket_pieces: int, scratch: Scratch
 ) -> DataFrame:
     """Runs of windows that also start earlier."""
-    pieces = scratch.store(_pieces(texts.withColumn("start", F.lit(0)), window, -(-window // 3)))
-    shared = scratch.store(pieces.join(_recurring_anchors(pieces, scratch), "anchor", "semi"))
-    scratch.drop(pieces)
-    distinct, copies = _fold_copies(shared, scratch)
-
-    contested = distinct.join(_recurring_anchors(distinct, scratch), "anchor")
+    from_start = texts.withColumn("start", F.lit(0))
+    sifted = scratch.store(sift_pieces(from_start, window, anchor_bytes=-(-window // 3)))
+    contested = sifted.where(~F.col("is_copy"))
+    contested = contested.join(scratch.summary(contested.groupBy("anchor").count()), "anchor")
     contested = scratch.store(_with_bytes(contested, texts, window))
-    is_crowded = F.col("count") > CROWDING * bucket_pieces
-    repeated = copies.union(_merge_shards(contested.where(~is_crowded), window, bucket_pieces))
-    crowded = contested.where(is_crowded)
-    if crowded.isEmpty():
-        return repeated
-    return repeated.union(_fold_copies(scratch.store(_pieces(crowded, window, window)), scratch)[1])
-
-
-def _pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    def cut(chunk: pa.RecordBatch) -> list:
-        pieces = cut_pieces(*bytes_of(chunk["text"]), window, anchor_bytes)
-        doc_id, version, start = (chunk[name].to_numpy()[pieces.text] for name in _PLACE)
-        start += pieces.start
-        return [doc_id, version, start, pieces.n_windows, pieces.anchor, pieces.digest]
-
-    schema = f"{_WINDOWS}, anchor long, digest long"
-    return map_texts(texts.select(*_PLACE, "text"), cut, schema, _CACHED_BYTES)
 
-
-def _recurring_anchors(pieces: DataFrame, scratch: Scratch) -> DataFrame:
-    return scratch.summary(pieces.groupBy("anchor").count().where(F.col("count") > 1))
-
-
-def _fold_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The earliest of each set of equal pieces, and the windows of all the others."""
-    equal = pieces.groupBy("digest", "anchor", "n_windows")
-    earliest = equal.agg(F.min(F.struct(*_PLACE)).alias("place"))
-    earliest = scratch.summary(earliest.select("place.*", "n_windows", "anchor"))
-    return earliest, pieces.join(earliest, _PLACE, "anti").select(*_PLACE, "n_windows")
+    is_crowded = F.col("count") > CROWDING * bucket_pieces
+    if not (crowded := contested.where(is_crowded)).isEmpty():
+        sifted = sifted.union(sift_pieces(crowded, window, anchor_bytes=window))
+    copies = sifted.where("is_copy").select(*_PLACE, "n_windows")
+    return copies.union(_merge_shards(contested.where(~is_crowded), window, bucket_pieces))
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -166,14 +140,19 @@ def _merge_shards(pieces: DataFrame, window: int, bucket_pieces: int) -> DataFra
     def part(key: str, parts: int) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(parts))
 
+    n_buckets = pieces.count() // bucket_pieces + 1
     dealt = pieces.select(
-        part("anchor", pieces.count() // bucket_pieces + 1).alias("bucket"),
+        part("anchor", n_buckets).alias("bucket"),
         part("doc_id", SHARDS_PER_BUCKET).alias("shard"),
         *_PLACE,
         "n_windows",
         "text",
     )
+    # These few bytes are much work, so Spark must not size the tasks by them.
+    n_tasks = n_buckets // _BUCKETS_PER_TASK + 1
+    dealt = dealt.repartition(n_tasks, "bucket", "shard")
     shards = map_groups(dealt, ["bucket", "shard"], _transform_shard, _SHARD)
+    shards = shards.repartition(n_tasks, "bucket")
     return map_groups(shards, ["bucket"], partial(_repeats_in_bucket, window=window), _WINDOWS)
 
 
@@ -193,7 +172,8 @@ def _repeats_in_bucket(shards: pa.Table, window: int) -> list:
     interval = np.cumsum(~continues[in_interval])
     piece = merged.string[in_interval]
     offset = n_windows[piece] + (window - 1) - merged.length[in_interval]
-    age = np.argsort(np.lexsort((start, version, doc_id)))[piece]
+    places = np.column_stack([doc_id, version, start])
+    age = np.unique(places, axis=0, return_inverse=True)[1].ravel()[piece]
     is_later = age > np.minimum.reduceat(age, run_starts(interval))[interval - 1]
 
     later = np.sort(piece[is_later].astype(np.int64) << 32 | offset[is_later])
