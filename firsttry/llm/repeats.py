@@ -66,7 +66,7 @@ def remove_repeats(
     different texts under one id are ordered by their hash. A row without id takes no part and
     loses nothing. ``bucket_pieces`` sizes the tasks and does not change the result.
     """
-    return _cut(docs, window, bucket_pieces).select(
+    return _cut(docs, window, bucket_pieces, whole_characters=False).select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.spans", "cut.kept"
     )
 
@@ -76,13 +76,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
     What remains of a character that a cut goes through is dropped. A null text stays null.
     """
-    decoded = F.arrow_udf(_whole_characters, "string")(F.col("cut.kept"))
-    text = F.when(F.col("row.text").isNotNull(), decoded)
-    rows = _cut(docs, window, BUCKET_PIECES)
+    text = F.when(F.col("row.text").isNotNull(), F.col("cut.kept").cast("string"))
+    rows = _cut(docs, window, BUCKET_PIECES, whole_characters=True)
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _cut(docs: DataFrame, window: int, bucket_pieces: int) -> DataFrame:
+def _cut(docs: DataFrame, window: int, bucket_pieces: int, whole_characters: bool) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -97,8 +96,12 @@ def _cut(docs: DataFrame, window: int, bucket_pieces: int) -> DataFrame:
             F.collect_list("start").alias("starts"), F.collect_list(stop).alias("stops")
         )
         covered = stored(compacted(covered))
-    cut = F.arrow_udf(_cut_ranges, _CUT)("text", "starts", "stops")
-    return rows.join(covered, _TEXT_KEY, "left").withColumn("cut", cut)
+
+    @F.arrow_udf(_CUT)
+    def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        return _cut_ranges(texts, starts, stops, whole_characters)
+
+    return rows.join(covered, _TEXT_KEY, "left").withColumn("cut", cut("text", "starts", "stops"))
 
 
 def _repeated_windows(
@@ -182,7 +185,9 @@ def _repeats_in_bucket(shards: pa.Table, window: int) -> list:
     return [doc_id[piece], version[piece], start[piece] + offset, np.diff(runs, append=len(later))]
 
 
-def _cut_ranges(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+def _cut_ranges(
+    texts: pa.Array, starts: pa.Array, stops: pa.Array, whole_characters: bool
+) -> pa.Array:
     all_spans, all_kept = [], []
     for text, text_starts, text_stops in zip(texts, starts, stops):
         text, spans = text.as_py(), []
@@ -191,12 +196,11 @@ def _cut_ranges(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
             gaps = np.flatnonzero(first[1:] > last[:-1])
             spans = list(zip(first[np.append(0, gaps + 1)], last[np.append(gaps, -1)]))
         edges = [0, *(edge for span in spans for edge in span), len(text)]
+        parts = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+        if whole_characters and spans:
+            parts = [part.decode(errors="ignore").encode() for part in parts]
         all_spans.append(spans)
-        all_kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        all_kept.append(b"".join(parts))
     span_type = pa.struct({"start": pa.int32(), "stop": pa.int32()})
     columns = [pa.array(all_spans, pa.list_(span_type)), pa.array(all_kept, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["spans", "kept"])
-
-
-def _whole_characters(texts: pa.Array) -> pa.Array:
-    return pa.array((text.as_py().decode(errors="ignore") for text in texts), pa.string())
