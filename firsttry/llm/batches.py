@@ -135,6 +135,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """Like ``argsort`` for signed 64-bit hashes, but it leaves most work to the faster ``sort``."""
+    index_mask = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~index_mask
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= index_mask
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the ``keys`` that the sorted ``table`` holds, and their places in it."""
     places = np.searchsorted(table, keys)

@@ -94,7 +94,7 @@ def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.statistics.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -1,4 +1,4 @@
-"""A Katz back-off language model (Katz 1987), stored in tables that are partitioned by key range.
+"""A Katz back-off language model (Katz 1987), stored in a table that is partitioned by key range.
 
 An n-gram seen r times gets the probability r* / c(context), where r* is its Good-Turing discounted
 count. Any other word gets its probability after the shorter context, times the context's back-off
@@ -6,33 +6,25 @@ weight. That weight is the mass set free by discounting, over the mass that thos
 after the shorter context, so every context's probabilities sum to exactly one. What the single
 words set free goes to the unknown word, as which all unseen words count.
 
-No task holds the model. A block of texts asks each shard for its distinct n-grams, and works the
-recursion out for each token from the answers.
+No task holds the model. A block of texts fetches its n-grams (see ``shards``), and works the
+recursion out for each token.
 """
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.batches import (
-    find_sorted,
-    flat_values,
-    list_array,
-    map_cogroups,
-    map_groups,
-    offsets_of,
-    run_starts,
-)
+from firsttry.llm.batches import flat_values, map_groups
 from firsttry.llm.corpus import texts_of
-from firsttry.llm.ngrams import count_grams, shard_of, shard_runs, tokenize
+from firsttry.llm.ngrams import count_grams, suffix_of, tokenize
 from firsttry.llm.scratch import Scratch, stored
+from firsttry.llm.shards import Fetch, dealt, map_with_lookups, paged, sum_by_key
 from firsttry.operators.frames import union_all
 
 ORDER = 3
@@ -42,27 +34,70 @@ BLOCK_BYTES = 1 << 22
 
 # Texts are scored, and long n-grams counted, in several passes, which bounds the shuffle files.
 _SCORING_PASSES = 4
-_PAGE_ENTRIES = 256
-_REQUEST = "block long, shard long, first int, key array<long>"
-_REPLY = "block long, place array<int>, count array<long>, log_backoff array<double>"
+_SUMS = ("count", "suffix_total", "kept", "covered")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+class Statistics(NamedTuple):
+    """What every task knows of a model. ``discounted[n, r]`` is r* for n-grams with a small r."""
+
+    discounted: np.ndarray
+    n_tokens: int
+    n_words: int
+    kept_by_words: float
+
+    def kept(self, n: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+        """The discounted counts of n-grams."""
+        width = self.discounted.shape[1]
+        losses = np.arange(width) - self.discounted
+        return counts - losses.take(n * width + np.minimum(counts, width - 1))
+
+    def keys_of_texts(self, block: pa.Table) -> np.ndarray:
+        """The keys that ``score_texts`` fetches."""
+        order = len(self.discounted) - 1
+        return np.concatenate([grams.key for grams in tokenize(block["text"]).grams(order)])
+
+    def score_texts(self, block: pa.Table, fetch: Fetch) -> list:
+        """Each token's chance, from the shortest context up, summed as logarithms per text."""
+        tokens = tokenize(block["text"])
+        all_grams = list(tokens.grams(len(self.discounted) - 1))
+        entries, counts, weights = fetch(np.concatenate([grams.key for grams in all_grams]))
+        total = _total(self.n_tokens)
+        chance = 1 - self.kept_by_words / total
+        for n, (grams, entry) in enumerate(zip(all_grams, np.split(entries, len(all_grams))), 1):
+            count = counts[entry] * grams.is_whole
+            chance = np.where(count > 0, self.kept(n, count) / total, chance)
+            if n == 1:
+                is_known, base = count > 0, (count + 1) / (self.n_tokens + self.n_words + 1)
+            if n < len(all_grams):
+                context = np.roll(entry, 1)
+                total, weight = _total(counts[context]), weights[context]
+                chance *= np.where(all_grams[n].is_whole & (weight > 0), weight, 1)
+        starts = tokens.offsets[:-1]
+        base[starts] = chance[starts] = 1
+        sums = (np.add.reduceat(x, starts) for x in (is_known, np.log10(base), np.log10(chance)))
+        return [block["doc_id"], np.diff(tokens.offsets) - 1, *sums]
+
+    def context_sums(self, pages: pa.Table, fetch: Fetch, n_shards: int) -> list:
+        """What these n-grams add to their own ``_SUMS`` and to those of their contexts."""
+        keys, contexts, counts = (flat_values(pages[x]) for x in ("key", "context", "count"))
+        n = np.repeat(pages["n"].to_numpy(), pc.list_value_length(pages["key"]).to_numpy())
+        entry, suffix_counts = fetch(_suffixes(pages))
+        suffix_counts, long = np.where(n > 1, suffix_counts[entry], self.n_tokens), n > 1
+        own = (np.pad(x.astype(float), (0, long.sum())) for x in (counts, _total(suffix_counts)))
+        shares = (self.kept(n, counts), self.kept(n - 1, suffix_counts))
+        keys = np.append(keys, contexts[long])
+        first, *sums = sum_by_key(keys, *own, *(np.pad(x[long], (len(n), 0)) for x in shares))
+        return dealt(keys[first], n_shards, keys[first], *sums)
+
+
 @dataclass(frozen=True)
 class KatzModel:
-    """``pages`` lists each n-gram's ``key``, ``count`` and ``log_backoff`` by ``shard``.
+    """The stored ``table`` has each n-gram's ``key``, ``count`` and back-off ``weight``."""
 
-    ``discounted[n - 1][r]`` is r* for the small counts of n-grams. A context's count is negated if
-    discounting sets nothing free after it; it then counts once more, for the unseen words.
-    """
-
-    pages: DataFrame
+    table: DataFrame
     n_shards: int
-    discounted: list[list[float]]
-    n_tokens: int
-    n_words: int
-    word_total: float
-    unknown_chance: float
+    statistics: Statistics
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -75,23 +110,11 @@ class KatzModel:
         n_blocks = _total_bytes(texts) // block_bytes + 1
         blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
         passes = min(_SCORING_PASSES, n_blocks)
+        steps = self.statistics.keys_of_texts, self.statistics.score_texts
         return union_all(
-            stored(self._score_blocks(blocks.where(F.col("block") % passes == part)))
-            for part in range(passes)
-        )
-
-    def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        ask = partial(_ask, order=len(self.discounted), n_shards=self.n_shards)
-        requests = map_groups(blocks, ["block"], ask, _REQUEST)
-        replies = map_cogroups(requests, self.pages, "shard", _answer, _REPLY)
-        evaluate = partial(
-            _evaluate,
-            discounted=self.discounted,
-            word_total=self.word_total,
-            unknown_chance=self.unknown_chance,
-            base_total=self.n_tokens + self.n_words + 1,
+            stored(map_with_lookups(part, self.table, self.n_shards, *steps, _SCORES))
+            for part in (blocks.where(F.col("block") % passes == i) for i in range(passes))
         )
-        return map_cogroups(blocks, replies, "block", evaluate, _SCORES)
 
 
 def fit_katz(
@@ -103,28 +126,31 @@ def fit_katz(
     their mass to the back-off and need no entry. Without any rows, all words are unknown and have
     the probability one. ``block_bytes`` sizes the tasks and does not change the result.
     """
+    if not 1 <= min_count <= TRUSTED_COUNT + 1:
+        raise ValueError(f"min_count must be from 1 to {TRUSTED_COUNT + 1}.")
     texts = texts_of(docs)
-    n_blocks = _total_bytes(texts) // block_bytes + 1
+    n_ranges = _total_bytes(texts) // (2 * block_bytes) + 1
+    least = {n: min_count if n > 1 else 1 for n in range(order, 0, -1)}
     with Scratch(docs.sparkSession) as scratch:
-        tables, discounted, n_entries = [], [], 0
-        for n in range(order, 0, -1):
-            least, parts = (min_count, n - 1) if n > 1 else (1, 1)
-            shards = n_blocks // (2 * parts) + 1
-            counts = (count_grams(texts, n, least, shards, part, parts) for part in range(parts))
-            counts = union_all(scratch.store(part) for part in counts)
-            small = F.least("count", F.lit(max(TRUSTED_COUNT + 2, least))).alias("small")
-            spectrum = counts.groupBy(small).agg(F.sum("n_grams"), F.sum("count")).collect()
-            discounted.insert(0, good_turing({r: n_r for r, n_r, _ in spectrum}, least))
-            tables.insert(0, counts.where(F.col("key").isNotNull()).drop("n_grams"))
-            n_entries += sum(n_r for r, n_r, _ in spectrum if r >= least)
-
-        n_words, n_tokens = (sum(row[column] for row in spectrum) for column in (1, 2))
-        freed = sum((r - discounted[0][r]) * n_r for r, n_r, _ in spectrum if r <= TRUSTED_COUNT)
-        word_total, freed = (n_tokens, freed) if freed else (n_tokens + 1, 1)
+        counted = []
+        for n in least:
+            for part in range(n_parts := max(n - 1, 1)):
+                pages = scratch.store(count_grams(texts, n, least[n], n_ranges, part, n_parts))
+                counted.append(pages.withColumn("n", F.lit(n)))
+        counts = union_all(counted)
+        statistics = _statistics(counts, least)
+        n_entries = counts.agg(F.sum(F.size("key"))).first()[0] or 0
         n_shards = 8 * n_entries // block_bytes + 1
-        entries = _with_backoff(tables, discounted, word_total, scratch)
-        pages = union_all(stored(_paged(table, n_shards, n_entries)) for table in entries)
-    return KatzModel(pages, n_shards, discounted, n_tokens, n_words, word_total, freed / word_total)
+        sums = map_with_lookups(
+            counts.selectExpr("shard AS block", "n", "key", "context", "count"),
+            counts.select("shard", "key", "count"),
+            n_ranges,
+            _suffixes,
+            lambda pages, fetch: statistics.context_sums(pages, fetch, n_shards),
+            ", ".join(["shard long, key array<long>", *(f"{x} array<double>" for x in _SUMS)]),
+        )
+        schema = "shard long, key array<long>, count array<long>, weight array<double>"
+        return KatzModel(stored(map_groups(sums, ["shard"], _weigh, schema)), n_shards, statistics)
 
 
 def good_turing(n_grams: Mapping[int, int], min_count: int = 1) -> list[float]:
@@ -144,108 +170,38 @@ def good_turing(n_grams: Mapping[int, int], min_count: int = 1) -> list[float]:
     return result
 
 
+def _total(counts: np.ndarray | int) -> np.ndarray:
+    """What the n-grams after a context are divided by.
+
+    After a frequent context, no n-gram may be discounted. It counts once more, for unseen words.
+    """
+    return np.maximum(counts + (counts > TRUSTED_COUNT), 1)
+
+
 def _total_bytes(texts: DataFrame) -> int:
     """The size of the texts, with an allowance for their boundary tokens."""
     return texts.agg(F.sum(F.octet_length("text") + 12)).first()[0] or 0
 
 
-def _discounted(name: str, small: list[float]) -> Column:
-    count = F.col(name)
-    return F.when(count < len(small), F.lit(small)[count.cast("int")]).otherwise(count)
+def _statistics(counts: DataFrame, least: Mapping[int, int]) -> Statistics:
+    entries = counts.select("n", F.posexplode("spectrum").alias("r", "n_grams"))
+    spectra = {n: {} for n in range(len(least) + 1)}
+    for n, r, n_grams in entries.groupBy("n", "r").sum("n_grams").collect():
+        spectra[n][r] = n_grams
+    discounted = [[*good_turing(spectra[n], least.get(n, 1)), TRUSTED_COUNT + 1] for n in spectra]
+    word_counts = counts.where(F.col("n") == 1).select(F.explode("count").alias("count"))
+    n_tokens = word_counts.agg(F.sum("count")).first()[0] or 0
+    freed = sum((r - kept) * spectra[1].get(r, 0) for r, kept in enumerate(discounted[1]))
+    return Statistics(np.array(discounted), n_tokens, sum(spectra[1].values()), n_tokens - freed)
 
 
-def _with_backoff(
-    tables: list[DataFrame], discounted: list[list[float]], word_total: float, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """For each order, its n-grams with their back-off weights."""
-    totals = None
-    for n, (shorter, longer) in enumerate(zip(tables, tables[1:])):
-        suffixes = shorter.selectExpr("key AS suffix", "count AS suffix_count")
-        contexts = longer.join(suffixes, "suffix").groupBy(F.col("context").alias("key"))
-        contexts = contexts.agg(
-            F.sum(_discounted("count", discounted[n + 1])).alias("kept"),
-            F.sum(_discounted("suffix_count", discounted[n])).alias("covered"),
-        )
-        contexts = shorter.join(contexts, "key", "left").fillna(0.0, ["kept", "covered"])
-        if totals is None:
-            contexts = contexts.withColumn("suffix_total", F.lit(word_total))
-        else:
-            contexts = contexts.join(totals, "suffix")
-        is_full = F.col("kept") >= F.col("count")
-        total = F.col("count") + is_full.cast("long")
-        weight = (1 - F.col("kept") / total) / (1 - F.col("covered") / F.col("suffix_total"))
-        weighted = scratch.store(
-            contexts.select(
-                "key",
-                F.when(is_full, -F.col("count")).otherwise(F.col("count")).alias("count"),
-                F.log10(weight).alias("log_backoff"),
-                total.alias("total"),
-            )
-        )
-        totals = weighted.selectExpr("key AS suffix", "total AS suffix_total")
-        yield weighted
-    yield tables[-1].withColumn("log_backoff", F.lit(0.0))
-
-
-def _paged(entries: DataFrame, n_shards: int, n_entries: int) -> DataFrame:
-    """Entries in short lists, which are far cheaper to shuffle in every pass than single rows."""
-    per_shard = n_entries // (n_shards * _PAGE_ENTRIES) + 1
-    page = shard_of(F.col("key"), n_shards * per_shard).alias("page")
-    columns = ("key", "count", "log_backoff")
-    pages = entries.select(page, *columns).repartition("page").groupBy("page")
-    pages = pages.agg(F.collect_list(F.struct(*columns)).alias("entries"))
-    shard = F.expr(f"page DIV {per_shard}").alias("shard")
-    return pages.select(shard, *(F.col("entries")[name].alias(name) for name in columns))
-
-
-def _ask(block: pa.Table, order: int, n_shards: int) -> list:
-    keys = np.sort(np.concatenate([g.key for g, _ in tokenize(block["text"]).grams(order)]))
-    keys = keys[run_starts(keys)]
-    shards, offsets = shard_runs(keys, n_shards)
-    asker = np.full(len(shards), block["block"][0].as_py())
-    return [asker, shards, offsets[:-1], list_array(keys, offsets)]
-
-
-def _answer(requests: pa.Table, pages: pa.Table) -> list:
-    """For each request, the entries found, with their places among all keys of the block."""
-    keys = flat_values(pages["key"])
-    order = np.argsort(keys)
-    found, places = find_sorted(keys[order], flat_values(requests["key"]))
-    asked = offsets_of(pc.list_value_length(requests["key"]).to_numpy())
-    offsets = np.searchsorted(found, asked)
-    found += np.repeat(requests["first"].to_numpy() - asked[:-1], np.diff(offsets))
-    values = [flat_values(pages[name])[order[places]] for name in ("count", "log_backoff")]
-    return [requests["block"], *(list_array(column, offsets) for column in [found, *values])]
-
-
-def _evaluate(
-    block: pa.Table,
-    replies: pa.Table,
-    discounted: list[list[float]],
-    word_total: float,
-    unknown_chance: float,
-    base_total: int,
-) -> list:
-    tokens = tokenize(block["text"])
-    grams = list(tokens.grams(len(discounted)))
-    keys, entries = np.unique(np.concatenate([g.key for g, _ in grams]), return_inverse=True)
-    counts, log_backoffs = np.zeros(len(keys), np.int64), np.zeros(len(keys))
-    counts[flat_values(replies["place"])] = flat_values(replies["count"])
-    log_backoffs[flat_values(replies["place"])] = flat_values(replies["log_backoff"])
-
-    entries = entries.reshape(len(grams), -1)
-    log_chance, total, log_backoff = math.log10(unknown_chance), word_total, 0.0
-    for entry, (_, is_whole), small in zip(entries, grams, discounted):
-        signed = counts[entry] * is_whole
-        count = np.abs(signed)
-        kept = np.where(count < len(small), np.take(small, count, mode="clip"), count)
-        log_chance = log_chance + log_backoff * is_whole
-        np.log10(kept / np.maximum(total, 1), out=log_chance, where=count > 0)
-        context = np.roll(entry, 1)
-        total, log_backoff = np.abs(counts[context]) + (counts[context] < 0), log_backoffs[context]
-
-    word_counts = np.abs(counts[entries[0]])
-    per_token = (1, word_counts > 0, np.log10((word_counts + 1) / base_total), log_chance)
-    is_scored = (tokens.place > 0).astype(np.int64)
-    sums = [np.add.reduceat(values * is_scored, tokens.offsets[:-1]) for values in per_token]
-    return [block["doc_id"], *sums]
+def _suffixes(pages: pa.Table) -> np.ndarray:
+    return suffix_of(flat_values(pages["key"]), flat_values(pages["context"]))
+
+
+def _weigh(lists: pa.Table) -> list:
+    keys = flat_values(lists["key"])
+    first, *sums = sum_by_key(keys, *(flat_values(lists[name]) for name in _SUMS))
+    counts, suffix_totals, kept, covered = sums
+    weights = (1 - kept / _total(counts)) / (1 - covered / suffix_totals)
+    return paged(lists, keys[first], counts.astype(np.int64), weights)

@@ -1,8 +1,8 @@
 """Counting word n-grams by their 64-bit hashes.
 
 Tokens are the words between ASCII white space, with A-Z in lower case. One boundary token both
-opens and ends a text; it is counted only as the end. N-grams travel in sorted lists, one per chunk
-of texts and range of keys. So a frequent n-gram is sent once per chunk, and all shards are even.
+opens and ends a text; it is counted only as the end. Each chunk of texts counts its own n-grams and
+sends one list to each shard, so a frequent n-gram is sent once per chunk.
 """
 
 from collections.abc import Iterator
@@ -11,114 +11,99 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from firsttry.llm.batches import (
+    chunk_slices,
     flat_values,
-    list_array,
+    hash_order,
     map_groups,
     map_texts,
     offsets_of,
-    range_indices,
     run_starts,
 )
+from firsttry.llm.shards import dealt, paged, sum_by_key
 from firsttry.llm.words import GOLDEN, mix, split_words
 
 _BOUNDARY = GOLDEN
 _CHUNK_BYTES = 1 << 22
+_CACHED_BYTES = 1 << 18
 
 
 class Grams(NamedTuple):
-    """For each token, the n-gram that ends there, and that without its last and first token."""
+    """For each token, the n-gram that ends there, and whether that lies within one text."""
 
     key: np.ndarray
     context: np.ndarray
-    suffix: np.ndarray
+    is_whole: np.ndarray
 
 
 class Tokens(NamedTuple):
-    """The tokens of several texts, boundaries included, with their ``place`` from 0 in the text."""
+    """The tokens of several texts, boundaries included, and the offsets between the texts."""
 
     hashes: np.ndarray
-    place: np.ndarray
     offsets: np.ndarray
 
-    def grams(self, order: int) -> Iterator[tuple[Grams, np.ndarray]]:
-        """For n from 1 to ``order``: the n-grams, and which of them lie within their text."""
-        key = self.hashes.view(np.int64)
-        yield Grams(key, np.zeros_like(key), key), self.place > 0
-        for n in range(2, order + 1):
-            context, suffix = np.roll(key, 1), key
-            key = joined_key(context, suffix)
-            yield Grams(key, context, suffix), self.place >= n - 1
+    def grams(self, order: int) -> Iterator[Grams]:
+        """The n-grams for n from 1 to ``order``. A word has the context zero."""
+        key, context = self.hashes.view(np.int64), np.zeros(len(self.hashes), np.int64)
+        is_whole = np.ones(len(key), bool)
+        is_whole[self.offsets[:-1]] = False
+        for n in range(1, order + 1):
+            if n > 1:
+                context = np.roll(key, 1)
+                key = key + _scrambled(context)
+            if n > 2:
+                is_whole = is_whole & np.roll(is_whole, 1)
+            yield Grams(key, context, is_whole)
 
 
-def tokenize(texts: pa.Array | pa.ChunkedArray) -> Tokens:
-    """The tokens of whole texts."""
-    words = split_words(pc.ascii_lower(texts))
-    n_words = np.bincount(words.text, minlength=len(texts))
-    offsets = offsets_of(n_words + 2)
-    hashes = np.full(offsets[-1], _BOUNDARY)
-    hashes[np.arange(len(words.text)) + 2 * words.text + 1] = words.hashes()
-    return Tokens(hashes, range_indices(0, n_words + 2), offsets)
-
-
-def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """The key of an n-gram. A word has the context zero, and is its own suffix and key."""
-    return mix(context.view(np.uint64)).view(np.int64) + suffix
-
-
-def shard_of(key: Column, n_shards: int) -> Column:
-    """The number of the key range, of ``n_shards`` equal ones, that holds a key."""
-    return F.shiftright((F.shiftright(key, 32) + (1 << 31)) * n_shards, 32)
+def suffix_of(key: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """The key of each n-gram without its first word. A word is its own suffix."""
+    return key - _scrambled(context)
 
 
-def shard_runs(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that hold any of these sorted keys, and the offsets between them."""
-    shards = ((keys >> 32) + (1 << 31)) * n_shards >> 32
-    starts = run_starts(shards)
-    return shards[starts], np.append(starts, len(keys))
+def tokenize(texts: pa.Array | pa.ChunkedArray) -> Tokens:
+    """The tokens of whole texts."""
+    hashes, sizes = [], []
+    for chunk in chunk_slices(texts, _CACHED_BYTES):
+        words = split_words(pc.ascii_lower(texts[chunk]))
+        sizes.append(np.bincount(words.text, minlength=chunk.stop - chunk.start) + 2)
+        hashes.append(np.full(sizes[-1].sum(), _BOUNDARY))
+        hashes[-1][np.arange(1, len(words.text) + 1) + 2 * words.text] = words.hashes()
+    return Tokens(np.concatenate(hashes), offsets_of(np.concatenate(sizes)))
 
 
 def count_grams(
     texts: DataFrame, n: int, min_count: int, n_shards: int, part: int, n_parts: int
 ) -> DataFrame:
-    """Count the n-grams in one of ``n_parts`` parts of the shards.
+    """Count one of ``n_parts`` parts of the n-grams, into a sharded table.
 
-    Returns ``key``, ``context``, ``suffix``, ``count`` and ``n_grams``, which is 1. The n-grams
-    below ``min_count`` are only summed up: per shard and count, in a row with null keys.
+    It lists ``key``, ``context`` and ``count`` of those seen ``min_count`` times or more. The
+    ``spectrum`` lists add up to how many of all n-grams were seen 0, 1, 2, ... 14 or more times.
     """
 
     def count_chunk(chunk: pa.RecordBatch) -> list:
-        *_, (grams, is_whole) = tokenize(chunk["text"]).grams(n)
-        chosen = np.flatnonzero(is_whole & ((grams.key & 0xFFFF) * n_parts >> 16 == part))
-        keys, first, counts = _sum_by_key(grams.key[chosen], np.ones(len(chosen), np.int32))
-        shards, offsets = shard_runs(keys, n_shards)
-        columns = (grams.context[chosen[first]], grams.suffix[chosen[first]], counts)
-        return [shards, *(list_array(column, offsets) for column in columns)]
+        *_, grams = tokenize(chunk["text"]).grams(n)
+        chosen = np.flatnonzero(grams.is_whole & (grams.key.astype(np.uint8) % n_parts == part))
+        chosen = chosen[hash_order(grams.key[chosen])]
+        starts = run_starts(grams.key[chosen])
+        first, counts = chosen[starts], np.diff(starts, append=len(chosen))
+        return dealt(keys := grams.key[first], n_shards, keys, grams.context[first], counts)
 
     def sum_shard(lists: pa.Table) -> list:
-        context, suffix, counts = (flat_values(lists[x]) for x in ("context", "suffix", "count"))
-        keys, first, counts = _sum_by_key(joined_key(context, suffix), counts)
-        kept = counts >= min_count
-        rare, n_rare = np.unique_counts(counts[~kept])
-        named = (keys[kept], context[first[kept]], suffix[first[kept]])
-        return [
-            *(pa.concat_arrays([pa.array(x), pa.nulls(len(rare), pa.int64())]) for x in named),
-            np.append(counts[kept], rare),
-            np.append(np.ones(kept.sum(), np.int64), n_rare),
-        ]
-
-    lists = "shard long, context array<long>, suffix array<long>, count array<int>"
-    counted = map_texts(texts.select("text"), count_chunk, lists, _CHUNK_BYTES)
-    rows = "key long, context long, suffix long, count long, n_grams long"
-    return map_groups(counted, ["shard"], sum_shard, rows)
-
-
-def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys in order, one index of each, and their summed counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = run_starts(keys)
-    return keys[starts], order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+        keys, contexts = flat_values(lists["key"]), flat_values(lists["context"])
+        first, counts = sum_by_key(keys, flat_values(lists["count"]).astype(np.int64))
+        kept = np.flatnonzero(counts >= min_count)
+        pages = paged(lists, keys[first[kept]], contexts[first[kept]], counts[kept])
+        return [*pages, [np.bincount(counts.clip(max=14))] + [None] * (len(pages[0]) - 1)]
+
+    lists = "shard long, key array<long>, context array<long>"
+    texts = texts.select("text")
+    counted = map_texts(texts, count_chunk, f"{lists}, count array<int>", _CHUNK_BYTES)
+    totals = f"{lists}, count array<long>, spectrum array<long>"
+    return map_groups(counted, ["shard"], sum_shard, totals)
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
+    return mix(keys.view(np.uint64)).view(np.int64)

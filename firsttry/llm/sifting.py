@@ -17,6 +17,7 @@ from firsttry.llm.batches import (
     bytes_of,
     chunk_slices,
     flat_values,
+    hash_order,
     list_array,
     map_groups,
     map_texts,
@@ -94,7 +95,7 @@ def _sift_shard(lists: pa.Table) -> list:
 def _fold_copies(pieces: dict[str, np.ndarray]) -> np.ndarray:
     """Mark the copies among the open pieces. Returns the others whose anchor recurs, by anchor."""
     order = np.flatnonzero(pieces["state"] == _OPEN)
-    order = order[np.argsort(pieces["anchor"][order])]
+    order = order[hash_order(pieces["anchor"][order])]
     sizes = np.diff(run_starts(pieces["anchor"][order]), append=len(order))
     order = order[np.repeat(sizes > 1, sizes)]
     keys = ("start", "version", "doc_id", "digest", "anchor")

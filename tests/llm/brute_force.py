@@ -98,7 +98,7 @@ class Katz:
         return (BOUNDARY, *words((text or "").translate(_LOWER)), BOUNDARY)
 
     def total(self, context: tuple) -> int:
-        return self.counts[context] + (sum(self.after[context].values()) >= self.counts[context])
+        return max(self.counts[context] + (self.counts[context] > 5), 1)
 
     def weight(self, context: tuple) -> float:
         freed = 1 - sum(self.after[context].values()) / self.total(context)
