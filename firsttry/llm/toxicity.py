@@ -34,7 +34,7 @@ _LEAST_EVIDENCE = 5.0
 # The log-odds of a text without any such term. Were they learned, the flat tails of the sigmoid
 # loss could trap the descent where it calls everything clean.
 _BASE_MARGIN = -5.0
-_FIRST_WEIGHT = 2.0
+_FIRST_WEIGHT = 3.0
 
 
 class _Examples(NamedTuple):
@@ -52,7 +52,7 @@ class _Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of words and word stems, and a weight for the root of each one's count."""
+    """Sorted hashes of words and word stems, and a weight for log2(1 + count) of each."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -132,7 +132,7 @@ def _examples(texts: pa.Array, terms: np.ndarray) -> _Examples:
     bags = _term_bags(texts)
     column = pc.index_in(bags.term.view(np.int64), pa.array(terms)).fill_null(-1).to_numpy()
     found = np.flatnonzero(column >= 0)
-    return _Examples(len(texts), bags.text[found], column[found], np.sqrt(bags.count[found]))
+    return _Examples(len(texts), bags.text[found], column[found], np.log2(1 + bags.count[found]))
 
 
 def _telling_terms(sample: DataFrame, prior: float, count: int, scratch: Scratch) -> np.ndarray:
@@ -188,7 +188,7 @@ def _descend(
     prior: float,
     n_terms: int,
     steps: int = 500,
-    step_size: float = 0.3,
+    step_size: float = 1.0,
 ) -> np.ndarray:
     """Gradient descent with momentum. A term can only count towards toxicity."""
     weights, velocity = np.full(n_terms, _FIRST_WEIGHT), np.zeros(n_terms)
