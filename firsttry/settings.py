@@ -1,4 +1,7 @@
-"""Size bounds that a cluster can change with ``--conf``. They decide how work is divided."""
+"""Size bounds that a cluster can change with ``--conf``.
+
+They decide how work is divided, not its result. The exceptions say so.
+"""
 
 from typing import NamedTuple
 
@@ -19,15 +22,16 @@ class Bound(NamedTuple):
 # The largest lookup table that is broadcast rather than shuffled.
 BROADCAST_BYTES = Bound("spark.firsttry.broadcastBytes", 64 << 20)
 
-# The largest text file that is read by a single task.
-WHOLE_FILE_BYTES = Bound("spark.firsttry.wholeFileBytes", 512 << 20)
-
-# The most training rows that are packed into one block of arrays.
+# The most training rows that are packed into one block of arrays. The neural network averages one
+# copy per block, so its fit depends on this.
 BLOCK_ROWS = Bound("spark.firsttry.blockRows", 1 << 17)
 
 # The most partitions whose partial sums are added up in one place.
 MERGE_FAN_IN = Bound("spark.firsttry.mergeFanIn", 64)
 
+# The bins per feature, up to 256, between which trees choose thresholds. This shapes the models.
+TREE_BINS = Bound("spark.firsttry.treeBins", 256)
+
 # A tree node with no more rows than this is handed to one task, which grows the branch below it.
 BRANCH_ROWS = Bound("spark.firsttry.branchRows", 1 << 16)
 
@@ -37,7 +41,10 @@ OPEN_NODES = Bound("spark.firsttry.openNodes", 1 << 18)
 # The most sampled rows, per core, that the trees which grow together may shuffle.
 WAVE_ROWS = Bound("spark.firsttry.waveRows", 1 << 24)
 
-# The number of training rows that a cell of the neighbor search aims for.
+# The most cells in the directory of the neighbor search that every task holds: about 50 MB.
+DIRECTORY_CELLS = Bound("spark.firsttry.directoryCells", 1 << 16)
+
+# The number of training rows that such a cell aims for. The approximate search depends on both.
 CELL_ROWS = Bound("spark.firsttry.cellRows", 1 << 12)
 
 # A group with more rows than this is salted before it is handed to Python.

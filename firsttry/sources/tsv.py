@@ -2,16 +2,19 @@
 
 An empty field is null. Text that is empty or holds a tab, a quote or a line break is quoted, with
 quotes doubled, as spreadsheets and pandas expect. Times are UTC.
+
+Spark's CSV reader either cuts a quoted line break or gives a whole file to one task. So files are
+read as lines, in parallel at any size, and lines are joined where a quote is still open.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firsttry.operators.ordering import numbered, running_totals
 from firsttry.schema import Field
-from firsttry.settings import WHOLE_FILE_BYTES
-from firsttry.sources.folders import exists, publishing
+from firsttry.sources.folders import publishing
 from firsttry.sources.lines import in_file_order
 
 _DIALECT = {
@@ -23,8 +26,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark takes quoted empty text for null too, unless null is given a marker that no file holds.
-_STRICT_READING = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?>{_OPEN_QUOTE}"(?=\t)|[^\t]*+)'
+_ENDS_INSIDE_QUOTES = rf"\A(?:(?!{_OPEN_QUOTE}\z){_FIELD}\t)*+{_OPEN_QUOTE}\z"
 
 
 def write_tsv(
@@ -47,52 +51,105 @@ def read_tsv(
 ) -> DataFrame:
     """Read a file, or a folder of files with the same header, into ``fields``.
 
-    Columns are found by heading or by name, in any order and case. Missing ones are null, except
-    that rows without ``row_id`` are numbered in file order. An unreadable value stops the job;
-    files of doubtful quality belong in ``ingest_log_files``.
+    Columns are found by heading or by name, in any order and case. Rows without ``row_id`` are
+    numbered in file order. A job stops if it uses any other column that the files lack, or meets an
+    unreadable value or a row of the wrong length; files of doubtful quality belong in
+    ``ingest_log_files``.
+
+    A quoted field may span lines. Pass ``quoted=False`` for raw exports, in which a quote is an
+    ordinary character.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    header, has_line_breaks = _inspect(lines, path, quoted)
+    headings = [heading.strip('\ufeff\r"').lower() for heading in header.split("\t")]
+    places = {heading: place for place, heading in reversed(list(enumerate(headings)))}
+    has_ids = bool(places.keys() & {"row", "row_id"})
+
+    is_row = ~F.col("value").isin(header, "", "\r")
+    if has_line_breaks:
+        rows = _joined_lines(lines).where(is_row)
+        if not has_ids:
+            rows = numbered(rows, [], ["line_no"]).withColumn("line_no", F.col("position") + 1)
+    else:
+        rows = lines.where(is_row) if has_ids else in_file_order(lines.where(is_row), False)
+
+    def cell(field: Field) -> Column:
+        place = places.get(field.heading.lower(), places.get(field.name))
+        if place is not None:
+            return _cell_text(F.col("cells")[place], quoted)
+        if field.name == "row_id":
+            return F.col("line_no").cast("string")
+        return F.raise_error(f"{path} has no column headed '{field.heading}'.").cast("string")
+
+    # A generator splits each row once. An alias would be copied into every later filter.
+    cells = F.explode(F.array(_split(header.endswith("\r"), quoted))).alias("cells")
+    complaint = F.concat(F.lit(f"A row of {path} does not have {len(headings)} fields: "), "value")
+    checked = F.when(F.size("cells") == len(headings), F.col("cells"))
+    return (
+        rows.select("*", cells)
+        .withColumn("cells", checked.otherwise(F.raise_error(complaint)))
+        .select(*(_typed(cell(field), field).alias(field.name) for field in fields))
+    )
+
+
+def _inspect(lines: DataFrame, path: str, quoted: bool) -> tuple[str, bool]:
+    """The header that all files share, and whether any quoted field goes on in the next line."""
+    line, in_first_split = F.col("value"), F.col("_metadata.file_block_start") == 0
+    is_open = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES) & F.lit(quoted)
+    order = F.when(in_first_split & (line != ""), F.monotonically_increasing_id())
+    files = (
+        lines.select("_metadata.file_path", line, order.alias("order"), is_open.alias("is_open"))
+        .groupBy("file_path")
+        .agg(F.min_by(line, "order").alias("header"), F.max("is_open").alias("is_open"))
+    )
+    found = files.dropna().groupBy("header").agg(F.max("is_open")).take(2)
+    if len(found) > 1:
+        raise ValueError(f"The files of {path} do not all have the same header.")
+    return tuple(found[0]) if found else ("row", False)
+
 
-    A quoted field may span lines, unless a file is so big that it has to be split among tasks.
-    Pass ``quoted=False`` for raw exports, in which a quote is an ordinary character.
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """One ``value`` per row of the files, with the ``line_no`` of its first line.
+
+    A line goes on from the one before if the quotes up to it are odd in number. Only the lines of
+    such rows are grouped.
     """
-    quoting = {"multiLine": _files_fit_tasks(spark, path)} if quoted else {"quote": ""}
-    text = spark.read.options(**_DIALECT, **_STRICT_READING, **quoting).csv(path)
-    found = _columns_by_heading(text)
-    text = text.toDF(*(f"_{place}" for place in range(len(text.columns))))
-    if not found.keys() & {"row", "row_id"}:
-        text = in_file_order(text, per_file=False)
-        found["row_id"] = "string(line_no)"
-    sources = [found.get(field.heading.lower(), found.get(field.name, "NULL")) for field in fields]
-    return text.selectExpr(*map(_typed, sources, fields))
-
-
-def _files_fit_tasks(spark: SparkSession, path: str) -> bool:
-    """Whether each file was written by a single task, or is small enough to be read by one."""
-    if exists(spark, f"{path}/_SUCCESS"):
-        return True
-    files = spark.read.format("binaryFile").load(path)
-    return files.where(F.col("length") > WHOLE_FILE_BYTES.value(spark)).isEmpty()
-
-
-def _columns_by_heading(text: DataFrame) -> dict[str, str]:
-    """For each heading in lower case, an SQL expression for its text."""
-    found = {}
-    for place, heading in enumerate(text.columns):
-        column = f"_{place}"
-        if heading.endswith("\r"):
-            column = f"nullif(trim(TRAILING chr(13) FROM {column}), '')"
-        found.setdefault(heading.strip("\ufeff\r").lower(), column)
-    return found
-
-
-def _typed(text: str, field: Field) -> str:
-    """An SQL expression that reads ``text`` as ``field``, or fails with a message."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counted = running_totals(
+        in_file_order(lines, per_file=False), ["file_path"], ["line_no"], {"quotes": quotes}
+    )
+    opens_row = F.col("quotes_before") % 2 == 0
+    is_whole = opens_row & (quotes % 2 == 0)
+    opened = opens_row.cast("int")
+    parts = running_totals(counted.where(~is_whole), [], ["line_no"], {"rows": opened})
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    joined = parts.groupBy(F.col("rows_before") + opened).agg(
+        F.array_join(in_order["value"], "\n").alias("value"), F.min("line_no").alias("line_no")
+    )
+    return counted.where(is_whole)["value", "line_no"].union(joined["value", "line_no"])
+
+
+def _split(ends_with_return: bool, quoted: bool) -> Column:
+    """The fields of a row, still in their quotes."""
+    row = F.regexp_replace("value", r"\r\z", "") if ends_with_return else F.col("value")
+    around_quotes = F.regexp_extract_all(F.concat(row, F.lit("\t")), F.lit(rf"({_FIELD})\t"))
+    return F.when(F.lit(quoted) & row.contains('"'), around_quotes).otherwise(F.split(row, "\t"))
+
+
+def _cell_text(cell: Column, quoted: bool) -> Column:
+    in_quotes = F.lit(quoted) & cell.startswith('"') & cell.endswith('"') & (cell != '"')
+    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(in_quotes, inside).when(cell != "", cell)
+
+
+def _typed(text: Column, field: Field) -> Column:
+    """``text`` read as ``field``; the job fails with a message if it cannot be."""
     if field.type == "string":
-        return f"string({text}) AS {field.name}"
+        return text
     if field.type == "timestamp":
-        plain = f"{text} || 'Z'"
+        plain = F.concat(text, F.lit("Z"))
     else:
         # pandas writes a whole-number column that has gaps as 1.0, 2.0 and so on.
-        plain = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    complaint = f"raise_error('Not a valid {field.type} under \\'{field.heading}\\': ' || {text})"
-    value = f"coalesce(try_cast({plain} AS {field.type}), if({text} <> '', {complaint}, NULL))"
-    return f"{value} AS {field.name}"
+        plain = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    complaint = F.concat(F.lit(f"Not a valid {field.type} under '{field.heading}': "), text)
+    return F.coalesce(plain.try_cast(field.type), F.when(text != "", F.raise_error(complaint)))

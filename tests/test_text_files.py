@@ -3,17 +3,17 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from firsttry.plans.features import build_feature_tables
+from firsttry.plans import quality
+from firsttry.plans.features import build_feature_tables, correct_rate_tables
 from firsttry.plans.ingest import ingest_log_files
 from firsttry.plans.quality import validate_logs
 from firsttry.plans.runs import fill_labels_from_scores
-from firsttry.schema import LOG_FIELDS, SCORE_FIELDS, SPLITS
-from firsttry.settings import WHOLE_FILE_BYTES
+from firsttry.schema import FEATURE_FIELDS, LOG_FIELDS, SCORE_FIELDS, SPLITS
 from firsttry.sources.lines import read_lines
 from firsttry.sources.tables import load_table
 from firsttry.sources.tsv import read_tsv, write_tsv
 from tests.awkward_rows import awkward_tables, text_files
-from tests.support import assert_same_rows, files_below, read_text_rows
+from tests.support import assert_same_rows, files_below, physical_plan, read_text_rows
 
 
 def write_text_files(folder, files: dict[str, list[str]]) -> str:
@@ -42,23 +42,68 @@ def test_columns_are_found_by_heading_in_a_spreadsheet_export(spark, tmp_path):
 def test_unquoted_text_is_split_and_rows_without_ids_are_numbered(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 300})
     folder = write_text_files(tmp_path, {"runs.tsv": ["Run", *(f'"{n}' for n in range(1, 501))]})
-    rows = read_tsv(spark, folder, SCORE_FIELDS, quoted=False)
-    assert sorted(rows.collect()) == [(n, f'"{n}', None) for n in range(1, 501)]
+    rows = read_tsv(spark, folder, SCORE_FIELDS, quoted=False).drop("score")
+    assert sorted(rows.collect()) == [(n, f'"{n}') for n in range(1, 501)]
 
 
 def test_a_big_quoted_file_is_split_among_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 300, WHOLE_FILE_BYTES: 300})
+    configure({"spark.sql.files.maxPartitionBytes": 300})
     lines = ["Row\tRun", *(f'{n}\t"a\t""b"""' for n in range(200))]
     write_text_files(tmp_path, {"runs.tsv": lines})
-    rows = read_tsv(spark, str(tmp_path / "runs.tsv"), SCORE_FIELDS)
+    rows = read_tsv(spark, str(tmp_path / "runs.tsv"), SCORE_FIELDS).drop("score")
     assert rows.rdd.getNumPartitions() > 5
-    assert sorted(rows.collect()) == [(n, 'a\t"b"', None) for n in range(200)]
+    assert sorted(rows.collect()) == [(n, 'a\t"b"') for n in range(200)]
+
+
+def test_line_breaks_survive_when_a_file_is_read_in_many_splits(
+    spark, awkward_folder, tmp_path, configure
+):
+    for name in ("train_log", "test_log"):
+        log = load_table(spark, awkward_folder, name).coalesce(1)
+        write_tsv(log, f"{tmp_path}/{name}.tsv", LOG_FIELDS)
+    configure({"spark.sql.files.maxPartitionBytes": 9000})
+    text, parquet = (load_table(spark, x, "train_log") for x in (str(tmp_path), awkward_folder))
+    assert parquet.where(parquet.step_name.contains("\n")).count() > 10
+    for columns in (["*"], ["correct_first_attempt"]):
+        assert_same_rows(text.select(*columns).toArrow(), parquet.select(*columns).toArrow())
+    features = (build_feature_tables(spark, x).toArrow() for x in (str(tmp_path), awkward_folder))
+    assert_same_rows(*features)
+
+
+def test_a_field_may_span_several_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    runs = ["plain", "a\n\nRun\n" * 60, '"\n"', "\r\n", "last"]
+    lines = ["Run", *('"' + run.replace('"', '""') + '"' for run in runs)]
+    rows = read_tsv(spark, write_text_files(tmp_path, {"runs.tsv": lines}), SCORE_FIELDS)
+    assert sorted(rows.drop("score").collect()) == list(enumerate(runs, start=1))
+
+
+def test_a_quote_inside_a_field_is_an_ordinary_character(spark, tmp_path):
+    lines = ["Row\tRun\tScore", '1\t5" nail\t', '2\t"a\t"\t1', '3\t""\t']
+    rows = read_tsv(spark, write_text_files(tmp_path, {"runs.tsv": lines}), SCORE_FIELDS)
+    assert rows.collect() == [(1, '5" nail', None), (2, "a\t", 1.0), (3, "", None)]
+
+
+def test_a_job_refuses_a_file_without_a_heading_that_it_needs(spark, tmp_path):
+    header = "Row\tAnon Student Id\tProblem Name\tStep Name\tKC(Default)\tCorrect First Attempt "
+    folder = write_text_files(tmp_path, {"train_log.tsv": [header, "1\ts\tp\tx\tadd\t1"]})
+    with pytest.raises(PySparkException, match="no column headed 'Correct First Attempt'"):
+        correct_rate_tables(spark, folder).collect()
+
+
+def test_a_row_of_the_wrong_length_and_differing_headers_are_refused(spark, tmp_path):
+    folder = write_text_files(tmp_path, {"a.tsv": ["Row\tRun", "1\tx", "2"]})
+    with pytest.raises(PySparkException, match="does not have 2 fields: 2"):
+        read_tsv(spark, folder, SCORE_FIELDS).select("row_id").collect()
+    write_text_files(tmp_path, {"b.tsv": ["Run\tRow"]})
+    with pytest.raises(ValueError, match="same header"):
+        read_tsv(spark, folder, SCORE_FIELDS)
 
 
 def test_an_unreadable_value_stops_the_reader(spark, tmp_path):
     folder = write_text_files(tmp_path, {"scores.tsv": ["Row\tScore", "1\thigh"]})
     with pytest.raises(PySparkException, match="Not a valid double under 'Score': high"):
-        read_tsv(spark, folder, SCORE_FIELDS).collect()
+        read_tsv(spark, folder, SCORE_FIELDS).drop("run_name").collect()
 
 
 def test_existing_output_is_never_overwritten(spark, awkward_folder, tmp_path):
@@ -101,7 +146,8 @@ def test_features_from_text_logs_read_back_as_the_returned_rows(spark, awkward_f
         write_tsv(load_table(spark, awkward_folder, name), f"{tmp_path}/{name}.tsv", LOG_FIELDS)
     features = build_feature_tables(spark, str(tmp_path), f"{tmp_path}/out")
     for split in SPLITS:
-        written = load_table(spark, f"{tmp_path}/out/features", f"feature_{split}").toArrow()
+        path = f"{tmp_path}/out/features/feature_{split}.tsv"
+        written = read_tsv(spark, path, FEATURE_FIELDS).toArrow()
         assert len(written) == len(awkward_tables()[f"{split}_log"])
         assert_same_rows(written, features.where(features.split == split).drop("split").toArrow())
 
@@ -117,6 +163,16 @@ def test_each_run_gets_its_own_completed_log(spark, awkward_folder, tmp_path, as
     ]
 
 
+def test_validation_shuffles_whole_rows_only_if_they_are_repeated(
+    spark, awkward_folder, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(quality, "publish_table", lambda rows, _: plans.append(rows) or rows)
+    validate_logs(spark, awkward_folder)
+    (below_shuffle,) = physical_plan(plans[0]).split("Exchange hashpartitioning")[1:]
+    assert "Inner" in below_shuffle and "LeftOuter" not in below_shuffle
+
+
 def test_validation_writes_the_rows_that_it_counts(spark, awkward_folder, tmp_path):
     report = validate_logs(spark, awkward_folder, str(tmp_path)).where("fault = 'bad_hierarchy'")
     written = spark.read.parquet(str(tmp_path / "faulty_rows")).collect()
