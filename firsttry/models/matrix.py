@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.functions.numeric import is_finite, is_labelled
-from firsttry.operators.ordering import numbered
 from firsttry.schema import FEATURES, LABEL, MEASURES
 from firsttry.workspace import checkpointed
 
+COPIES_PER_TASK = 1 << 20
+
 
 def all_finite(columns: Iterable[str]) -> Column:
     """Whether all of the columns hold finite numbers."""
@@ -48,10 +49,21 @@ def labelled(matrix: DataFrame) -> DataFrame:
 
 
 def with_distinct_ids(matrix: DataFrame) -> DataFrame:
-    """Number the rows anew, so that a bootstrap draws each copy of a repeated row on its own."""
-    copies = checkpointed(matrix.withColumn("copy", F.monotonically_increasing_id()))
-    renumbered = numbered(copies, [], ["row_id", "copy"]).withColumn("row_id", F.col("position"))
-    return checkpointed(renumbered.select(*matrix.columns))
+    """Give each copy of a repeated row an id of its own, so that a bootstrap draws it on its own.
+
+    The old id stays as ``source_id``. Copies are counted and made anew, those of a very frequent
+    row by many tasks.
+    """
+    counted = matrix.groupBy(*matrix.columns).count()
+    count, first = F.col("count"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_TASK)))
+    frequent = counted.where(count > COPIES_PER_TASK).withColumn("first", firsts)
+    runs = counted.where(count <= COPIES_PER_TASK).withColumn("first", F.lit(1))
+    runs = runs.union(frequent.repartition("row_id", "first"))
+    copy = F.explode(F.sequence(first, F.least(first + COPIES_PER_TASK - 1, count)))
+    ids = {"source_id": F.col("row_id"), "row_id": F.xxhash64("row_id", "copy")}
+    copies = runs.withColumn("copy", copy).withColumns(ids)
+    return checkpointed(copies.select(*matrix.columns, "source_id"))
 
 
 def _feature_array() -> Column:

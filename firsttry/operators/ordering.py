@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firsttry.operators.frames import join_null_safe
+from firsttry.operators.lookup import look_up
 from firsttry.workspace import checkpointed
 
 
@@ -70,10 +71,34 @@ def _carried_totals(
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add each row's zero-based ``position`` in its group, and the ``group_size``."""
-    return running_totals(rows, keys, order, {"_rows": F.lit(1)}).withColumnsRenamed(
-        {"_rows_before": "position", "_rows_total": "group_size"}
+    """Add each row's zero-based ``position`` in its group, and the ``group_size``.
+
+    The rows are shuffled once, into sorted slices. There they are counted off, and a lookup with a
+    row per group and slice shifts these counts.
+    """
+    sliced = checkpointed(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice")))
+        .withColumn("_serial", F.monotonically_increasing_id())
+    )
+    group = Window.partitionBy(F.lit(0), *(F.col("_piece")[key] for key in keys))
+    up_to_end = F.sum("n_rows").over(group.orderBy("first"))
+    shifts = (
+        sliced.groupBy("_piece")
+        .agg(F.count("*").alias("n_rows"), F.min("_serial").alias("first"))
+        .select(
+            "_piece",
+            (up_to_end - F.col("n_rows") - F.col("first")).alias("_shift"),
+            F.sum("n_rows").over(group).alias("group_size"),
+        )
     )
+    if keys:
+        shifted = look_up(sliced, {"_piece": shifts})
+    else:
+        shifted = sliced.join(F.broadcast(shifts), "_piece")
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return shifted.select(*rows.columns, position, "group_size")
 
 
 def top_per_group(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from firsttry.functions.fields import entry_count, opportunity_avg
 from firsttry.functions.numeric import is_finite, is_labelled
 from firsttry.operators.frames import report_lines, union_all
+from firsttry.operators.lookup import look_up
 from firsttry.schema import DURATIONS, LABEL, LOG_COLUMNS, LOG_FIELDS, NAME_KEYS, SPLITS
 from firsttry.sources.folders import publish_table
 from firsttry.sources.tables import Tables, load_logs, load_table
-from firsttry.workspace import output_folder
+from firsttry.workspace import checkpointed, output_folder
 
 __all__ = ["preview_first_rows", "log_column_profile", "validate_logs"]
 
@@ -69,13 +70,13 @@ def validate_logs(spark: SparkSession, tables: Tables, output: str | None = None
     """
     checks = _fault_checks()
     faults = F.array_compact(F.array(*(F.when(check, name) for name, check in checks.items())))
-    faulty = (
-        load_logs(spark, tables)
-        .groupBy("split", *LOG_COLUMNS)
-        .agg(F.count("*").alias("n_copies"))
-        .withColumn("faults", faults)
-        .where(F.size("faults") > 0)
-    )
+    # Rows with the same id are copies, so only ids are shuffled to find them.
+    logs = load_logs(spark, tables).withColumn("key", F.struct("split", "row_id"))
+    repeats = logs.groupBy("key").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    counted = look_up(logs, {"key": checkpointed(repeats)}).drop("key")
+    singles = counted.where("n_copies IS NULL").fillna(1, ["n_copies"])
+    rows = singles.union(counted.where("n_copies IS NOT NULL").distinct())
+    faulty = rows.withColumn("faults", faults).where(F.size("faults") > 0)
     written = publish_table(faulty, f"{output_folder(spark, output, 'validation')}/faulty_rows")
     first_copy_is_no_repeat = (F.col("fault") == "repeat").cast("int")
     counts = written.withColumn("fault", F.explode("faults")).groupBy("split", "fault").agg(

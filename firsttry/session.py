@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# For big shuffles that are read once, and should not wait for a garbage collection.
+DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 RECOMMENDED_SETTINGS = {
     # Checkpoints and shuffle files are removed once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,7 +27,10 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """While the block runs, apply those of ``settings`` that the session has not set itself."""
+    """While the block runs, apply those of ``settings`` that the session has not set itself.
+
+    Threads share a session's settings, so enter such a block before starting any that use it.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:

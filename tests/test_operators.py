@@ -47,6 +47,17 @@ def test_numbering_a_whole_table_uses_many_partitions(skewed, as_if_large):
     assert max(Counter(row.part for row in result).values()) < len(rows) / 2
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_numbering_shuffles_the_rows_only_into_their_slices(skewed, configure, keys):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows, table = skewed
+    result = numbered(table, keys, ["id"])
+    assert "Exchange" not in physical_plan(result).partition("BroadcastExchange")[0]
+    for row in result.collect():
+        group = [i for key, i, _ in rows if not keys or key == row.key]
+        assert (row.position, row.group_size) == (group.index(row.id), len(group))
+
+
 def test_quantiles_and_summaries_equal_numpys(skewed, as_if_large):
     rows, table = skewed
     shares = {"least": 0.0, "tenth": 0.1, "most": 1.0}
