@@ -3,17 +3,15 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firsttry.operators.ordering import running_totals
 from firsttry.schema import FEATURES
 
 N_FEATURES = len(FEATURES)
 N_BINS = 256
 
-# Bin bounds are placed by about this many rows. Models are then fitted to all rows.
-SAMPLE_ROWS = 128 * N_BINS
-
 
 @dataclass(frozen=True)
 class FeatureBins:
@@ -28,22 +26,21 @@ class FeatureBins:
         return np.column_stack(columns).astype(np.uint8)
 
 
-def fit_bins(matrix: DataFrame, n_rows: int) -> FeatureBins:
-    """Quantile bins for the features of ``matrix``, whose ``n_rows`` rows have distinct ids.
+def fit_bins(matrix: DataFrame, n_bins: int = N_BINS) -> FeatureBins:
+    """At most ``n_bins`` quantile bins for each feature, from exact counts over all rows.
 
     A value's place is the mean of its quantile among the rows and among the distinct values. So
-    bins are narrow where rows are dense, and a feature with up to 128 values has a bin for each.
+    bins are narrow where rows are dense, and a feature with up to ``n_bins`` / 2 values has a bin
+    for each, however rare.
     """
-    lot = F.xxhash64("row_id") / 2.0**64 + 0.5
-    sample = matrix.where(lot <= SAMPLE_ROWS / max(n_rows, 1))
-    feature = Window.partitionBy("feature")
-    before = feature.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    places = (F.sum(n).over(before) / F.sum(n).over(feature) for n in ("count", F.lit(1)))
+    if not 2 <= n_bins <= N_BINS:
+        raise ValueError(f"The number of bins must be from 2 to {N_BINS}.")
+    values = matrix.select(F.posexplode("features").alias("feature", "value"))
+    weights = {"rows": F.col("count"), "values": F.lit(1)}
+    places = (F.col(f"{name}_before") / F.col(f"{name}_total") for name in weights)
     occupied = (
-        sample.select(F.posexplode("features").alias("feature", "value"))
-        .groupBy("feature", "value")
-        .count()
-        .withColumn("bin", F.floor(F.coalesce(sum(places) / 2, F.lit(0)) * N_BINS))
+        running_totals(values.groupBy("feature", "value").count(), ["feature"], ["value"], weights)
+        .withColumn("bin", F.floor(sum(places) / 2 * n_bins))
         .groupBy("feature", "bin")
         .agg(F.min("value"), F.max("value"))
         .collect()

@@ -1,22 +1,21 @@
 """Rows packed into blocks of records, for learners that pass over them many times."""
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.parcels import PARCEL_SCHEMA, one_parcel
+from firsttry.models.parcels import PARCEL_SCHEMA, one_parcel, table_schema, to_table
 from firsttry.settings import BLOCK_ROWS, MERGE_FAN_IN
 from firsttry.workspace import checkpointed, ship_package
 
 MIN_PARTITIONS = 2
-MIN_PARTITION_ROWS = 2048
+# Until they are full, partitions grow with their number: by this many rows for each one.
+PARTITION_GROWTH_ROWS = 1500
 BLOCKS_PER_PARTITION = 8
 
 
@@ -36,12 +35,15 @@ class Blocks:
         dtype: np.dtype,
         encode: Callable[[pa.RecordBatch], np.ndarray],
     ) -> "Blocks":
-        """Spread ``rows`` evenly by their distinct ``row_id`` and ``encode`` them as records."""
+        """Spread ``rows`` evenly by their distinct ``row_id`` and ``encode`` them as records.
+
+        The blocks follow from the rows alone, and so are the same on any cluster.
+        """
         spark = rows.sparkSession
         block_rows = BLOCK_ROWS.value(spark)
-        cores_worth_using = min(spark.sparkContext.defaultParallelism, n_rows // MIN_PARTITION_ROWS)
+        small_partitions = math.isqrt(n_rows // PARTITION_GROWTH_ROWS)
         full_partitions = n_rows // (block_rows * BLOCKS_PER_PARTITION)
-        n_partitions = max(MIN_PARTITIONS, cores_worth_using, full_partitions)
+        n_partitions = max(MIN_PARTITIONS, small_partitions, full_partitions)
 
         def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = np.empty(0, dtype)
@@ -68,6 +70,17 @@ class Blocks:
 
         return self.frame.mapInArrow(deal_blocks, PARCEL_SCHEMA)
 
+    def fold(
+        self, summarize: Callable[[Iterator[np.ndarray]], np.ndarray], result: np.dtype
+    ) -> DataFrame:
+        """As rows, the ``result`` records that ``summarize`` makes of each partition's blocks."""
+        dtype = self.dtype
+
+        def fold_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from to_table(summarize(_each_parcel(batches, dtype))).to_batches(1 << 16)
+
+        return self.frame.mapInArrow(fold_blocks, table_schema(result))
+
     def in_partitions_of(self, n_rows: int) -> "Blocks":
         """The same blocks in fewer partitions, if these hold less than ``n_rows`` rows each."""
         n_partitions = min(self.n_partitions, max(MIN_PARTITIONS, self.n_rows // n_rows))
@@ -88,17 +101,7 @@ class Blocks:
         return sum(np.frombuffer(row.parcel) for row in sums.collect())
 
 
-@cache
-def _freeze_imports() -> None:
-    """Spare the loaded modules from the garbage collection that follows every Python task.
-
-    Going through them would take several times as long as a short pass itself.
-    """
-    gc.freeze()
-
-
 def _each_parcel(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
-    _freeze_imports()
     for batch in batches:
         for parcel in batch["parcel"]:
             yield np.frombuffer(parcel.as_buffer(), dtype)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from firsttry.models.binning import N_FEATURES, FeatureBins, fit_bins
 from firsttry.models.blocks import Blocks
 from firsttry.models.parcels import feature_matrix, records_of
-from firsttry.workspace import ship_package
+from firsttry.operators.lookup import look_up
+from firsttry.settings import TREE_BINS
+from firsttry.workspace import checkpointed, ship_package
 
 # The fold of rows that are only scored. No training row has it.
 NO_FOLD = -1
@@ -64,7 +66,7 @@ class TrainingSet:
     @_prepared_once
     def bins(self) -> FeatureBins:
         """The quantile bins of the features."""
-        return self._whole.bins if self._whole else fit_bins(self.rows, self.n_rows)
+        return self._whole.bins if self._whole else fit_bins(self.rows, TREE_BINS.value(self.spark))
 
     @_prepared_once
     def blocks(self) -> Blocks:
@@ -72,6 +74,27 @@ class TrainingSet:
         rows = self.rows if "fold" in self.rows.columns else self.rows.withColumn("fold", F.lit(0))
         return _binned_blocks(rows, self.n_rows, self.bins)
 
+    @_prepared_once
+    def blurred_rows(self) -> DataFrame | None:
+        """The rows of those sets with equal bins that differ in features and in label, if any."""
+        bins = self.bins
+
+        @F.arrow_udf("binary")
+        def cell_of(features: pa.Array) -> pa.Array:
+            cells = bins.apply(feature_matrix(features))
+            buffers = [None, pa.py_buffer(np.ascontiguousarray(cells))]
+            return pa.Array.from_buffers(pa.binary(N_FEATURES), len(cells), buffers).cast("binary")
+
+        ship_package(self.spark)
+        rows = self.rows.withColumn("cell", F.xxhash64(cell_of("features")))
+        differ = [F.min(value) < F.max(value) for value in (F.col("label"), F.xxhash64("features"))]
+        cells = rows.groupBy("cell").agg((differ[0] & differ[1]).alias("is_blurred"))
+        cells = checkpointed(cells.where("is_blurred"))
+        if cells.isEmpty():
+            return None
+        blurred = look_up(rows, {"cell": cells}).where("is_blurred")
+        return checkpointed(blurred.select("row_id", "label", "features"))
+
     @_prepared_once
     def scaling(self) -> Scaling:
         """Means and standard deviations, coarse enough not to depend on the order of summing."""
@@ -98,10 +121,15 @@ class TrainingSet:
         """Some of the rows. They keep the bins of all, which owe nothing to the labels."""
         return TrainingSet(self.rows.where(condition), self)
 
-    def blocks_to_score(self, rows: DataFrame) -> Blocks:
-        """Other rows, binned like the training rows and without their labels."""
-        unlabelled = rows.withColumns({"label": F.lit(0), "fold": F.lit(NO_FOLD)})
-        return _binned_blocks(unlabelled, rows.count(), self.bins)
+    def blocks_to_score(self, rows: DataFrame, tracers: DataFrame | None = None) -> Blocks:
+        """Other rows, binned like the training rows and without their labels.
+
+        ``tracers`` go along only to see which leaves they reach. A label of 1 marks them.
+        """
+        rows = rows.select("row_id", "features", F.lit(0).alias("label"))
+        if tracers is not None:
+            rows = rows.union(tracers.select("row_id", "features", F.lit(1)))
+        return _binned_blocks(rows.withColumn("fold", F.lit(NO_FOLD)), rows.count(), self.bins)
 
 
 def _binned_blocks(rows: DataFrame, n_rows: int, bins: FeatureBins) -> Blocks:

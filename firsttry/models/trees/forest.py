@@ -8,13 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.models.binning import N_BINS, N_FEATURES, FeatureBins
-from firsttry.models.parcels import from_table, to_table
+from firsttry.models.parcels import feature_matrix, from_table, to_table
 from firsttry.models.training import TrainingSet, model_output, with_prediction
 from firsttry.models.trees.grove import Grove, Pruning
 from firsttry.models.trees.growth import TreeRules
-from firsttry.models.trees.splits import NODE_BITS, SPLIT, Router, child_values, in_key_order
-from firsttry.models.trees.wave import Planting
+from firsttry.models.trees.refinement import refined_values
+from firsttry.models.trees.splits import (
+    NODE_BITS,
+    NODE_MASK,
+    SPLIT,
+    Router,
+    child_values,
+    in_key_order,
+)
+from firsttry.models.trees.wave import VALUE_STEP, Planting
 from firsttry.sources.folders import publishing
+from firsttry.workspace import checkpointed, ship_package
 
 # The most leaves, over all trees, of a forest that is sent to every task: about 130 MB.
 MAX_PORTABLE_LEAVES = 2_000_000
@@ -48,10 +57,16 @@ class Forest(TreeRules):
         )
 
     def predict(self, train: TrainingSet, rows: DataFrame) -> DataFrame:
-        """Grow the forest, of any size, and score ``rows``."""
+        """Grow the forest, of any size, and score ``rows``.
+
+        Where nothing limits the trees, leaves that the bins left impure are finished on the raw
+        feature values.
+        """
         if not train.n_rows:
             return with_prediction(rows, None)
         grove = Grove.grow(train, [Planting(self, self.n_trees)], store=self.pruning.caps_leaves)
+        if self._grows_until_pure and train.blurred_rows is not None:
+            return self._predict_refined(grove, train, rows)
         scored = rows.join(grove.predict(train.blocks_to_score(rows), [self.pruning]), "row_id")
         return with_prediction(scored, scored["predictions"][0])
 
@@ -65,9 +80,47 @@ class Forest(TreeRules):
         """Grow a forest whose settings bound its size, as a model that can be saved."""
         if self.n_trees * (self.max_leaves or 2**self.max_depth) > MAX_PORTABLE_LEAVES:
             raise ValueError("This forest may grow too big to be sent to tasks; use predict().")
+        if self.vote:
+            raise ValueError("Only a regression forest can be sent to tasks; use predict().")
         splits = in_key_order(from_table(self.splits(train).toArrow(), SPLIT))
         return PortableForest(train.bins, splits)
 
+    @property
+    def _grows_until_pure(self) -> bool:
+        free = {name: getattr(self, name) for name in ("n_trees", "vote", "sample_share", "seed")}
+        return self == Forest(**free)
+
+    def _predict_refined(self, grove: Grove, train: TrainingSet, rows: DataFrame) -> DataFrame:
+        def vote(value: Column) -> Column:
+            exact = F.rint(value / VALUE_STEP) * VALUE_STEP
+            return (value > 0.5).cast("double") if self.vote else exact
+
+        @F.arrow_udf("int")
+        def times_drawn(row_ids: pa.Array, leaves: pa.Array) -> pa.Array:
+            return pa.array(self.draws(row_ids.to_numpy(), leaves.to_numpy() >> NODE_BITS), "int32")
+
+        value, leaf, is_tracer = F.col("value_0"), F.col("leaf"), F.col("is_tracer")
+        may_go_on = (value > 0) & (value < 1) & (leaf.bitwiseAND(NODE_MASK) < 1 << self.max_depth)
+        keys = [F.col("row_id"), is_tracer, F.when(may_go_on, leaf).alias("leaf")]
+        blocks = train.blocks_to_score(rows, train.blurred_rows)
+        ends = grove.sum_leaves(blocks, [self.pruning], keys, [F.sum(vote(value)).alias("votes")])
+
+        points = checkpointed(
+            ends.where(is_tracer & leaf.isNotNull())
+            .join(train.blurred_rows, "row_id")
+            .withColumn("times", times_drawn("row_id", leaf))
+            .groupBy("leaf", "features")
+            .agg(F.sum("times").alias("weight"), F.expr("sum(times * label) AS ones"))
+            .where(F.col("weight") > 0)
+        )
+        in_open_leaves = ends.where(~is_tracer & leaf.isNotNull()).join(rows, "row_id")
+        questions = checkpointed(in_open_leaves.join(points, "leaf", "semi"))
+        answers = questions.join(refined_values(points, questions), ["leaf", "features"])
+        changes = answers.select("row_id", vote(F.col("value")) - F.col("votes"))
+        votes = ends.where(~is_tracer).select("row_id", "votes").union(changes).groupBy("row_id")
+        scored = rows.join(votes.agg(F.sum("votes").alias("votes")), "row_id")
+        return with_prediction(scored, F.col("votes") / self.n_trees)
+
 
 @dataclass(frozen=True)
 class PortableForest:
@@ -89,6 +142,27 @@ class PortableForest:
 
         return model_output(spark, mean_of_trees)
 
+    def out_of_bag(self, spark: SparkSession, rules: TreeRules) -> Column:
+        """For training rows, which ``rules`` sampled: the sums of the trees' outputs.
+
+        The struct has the ``total`` of all trees, and the ``total_out`` of the ``n_trees_out``
+        whose sample lacks the row.
+        """
+        router, values, bins = Router(self.splits), child_values(self.splits), self.bins
+        trees = np.unique(self.splits["key"] >> NODE_BITS)
+
+        @F.arrow_udf("total double, total_out double, n_trees_out double")
+        def sums(row_ids: pa.Array, features: pa.Array) -> pa.Array:
+            binned, totals = bins.apply(feature_matrix(features)), np.zeros((3, len(row_ids)))
+            for tree in trees:
+                output = values[router.route(binned, tree)]
+                is_out = rules.draws(row_ids.to_numpy(), tree) == 0
+                totals += output, output * is_out, is_out
+            return pa.StructArray.from_arrays(list(totals), ["total", "total_out", "n_trees_out"])
+
+        ship_package(spark)
+        return sums("row_id", "features")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, as the Parquet tables ``splits`` and ``bins``."""
         feature, number = np.divmod(np.arange(N_FEATURES * N_BINS), N_BINS)

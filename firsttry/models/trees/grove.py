@@ -15,16 +15,13 @@ from firsttry.models.blocks import Blocks
 from firsttry.models.parcels import to_table
 from firsttry.models.training import TrainingSet
 from firsttry.models.trees.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS, TREE_MASK
-from firsttry.models.trees.wave import MAX_OPEN_NODES, Planting, Wave
+from firsttry.models.trees.wave import Planting, Wave
 from firsttry.operators.frames import union_all
 from firsttry.operators.ordering import running_totals
-from firsttry.session import session_defaults
+from firsttry.session import DISCARD_SHUFFLES, session_defaults
 from firsttry.settings import BRANCH_ROWS, OPEN_NODES, WAVE_ROWS
 from firsttry.workspace import checkpointed
 
-# A wave's shuffles are big and are read once, so they should not wait for a garbage collection.
-DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 class Pruning(NamedTuple):
     """A smaller forest within a grown one.
@@ -132,17 +129,23 @@ class Grove:
             vote = (value > 0.5).cast("double") if pruning.vote else value
             counts = tree.bitwiseAND(TREE_MASK) < pruning.n_trees
             votes.append(F.sum(F.when(counts, vote)).alias(f"votes_{i}"))
-        sums = []
+        planting = F.shiftright(tree, TREE_BITS).alias("planting")
+        sums = self.sum_leaves(blocks, prunings, [planting, F.col("row_id")], votes)
+        means = (F.sum(f"votes_{i}") / pruning.n_trees for i, pruning in enumerate(prunings))
+        return sums.groupBy("planting", "row_id").agg(F.array(*means).alias("predictions"))
+
+    def sum_leaves(
+        self, blocks: Blocks, prunings: Sequence[Pruning], keys: list[Column], sums: list[Column]
+    ) -> DataFrame:
+        """For each wave, the ``sums`` by ``keys`` over its :meth:`Wave.leaf_values`, stored."""
+        results = []
         for grown in self.waves:
             wave, trunk, branches = grown.pruned(prunings)
             trunk, branches = (splits.drop("gain", "priority") for splits in (trunk, branches))
             values = wave.leaf_values(blocks, trunk.toArrow(), branches, len(prunings))
-            planting = F.shiftright(tree, TREE_BITS).alias("planting")
             with session_defaults(values.sparkSession, DISCARD_SHUFFLES):
-                sums.append(checkpointed(values.groupBy(planting, "row_id").agg(*votes)))
-        means = (F.sum(f"votes_{i}") / pruning.n_trees for i, pruning in enumerate(prunings))
-        predictions = F.array(*means).alias("predictions")
-        return union_all(sums).groupBy("planting", "row_id").agg(predictions)
+                results.append(checkpointed(values.groupBy(*keys).agg(*sums)))
+        return union_all(results)
 
     def splits(self, pruning: Pruning) -> DataFrame:
         """The splits that are left after one pruning."""
@@ -161,7 +164,7 @@ def _waves(train: TrainingSet, plantings: Sequence[Planting]) -> list[Wave]:
     spark, n_rows = train.spark, train.n_rows
     if max(planting.n_trees for planting in plantings) > TREE_MASK:
         raise ValueError(f"A forest can have {TREE_MASK} trees at most.")
-    open_nodes = min(OPEN_NODES.value(spark), MAX_OPEN_NODES)
+    open_nodes = OPEN_NODES.value(spark)
     branch_rows = max(
         BRANCH_ROWS.value(spark), 4 * math.isqrt(n_rows), math.ceil(n_rows / open_nodes)
     )

@@ -57,11 +57,10 @@ class TreeRules:
             raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}.")
 
     def draws(self, row_ids: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """How often each tree's sample holds each row, with a row of the result per tree."""
+        """How often a tree's sample holds a row. The two arrays are broadcast to one shape."""
         if self.sample_share is None:
-            return np.ones((len(trees), len(row_ids)), np.uint8)
-        samples = scramble(trees & TREE_MASK, self.seed)
-        return bootstrap_counts(row_ids, samples[:, None], self.sample_share)
+            return np.ones(np.broadcast(row_ids, trees).shape, np.uint8)
+        return bootstrap_counts(row_ids, scramble(trees & TREE_MASK, self.seed), self.sample_share)
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which nodes are impure, big enough and shallow enough to be split."""

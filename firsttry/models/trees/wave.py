@@ -3,7 +3,7 @@
 A tree is grown in two parts, following PLANET (Panda et al., 2009):
 
 * Its *trunk* is made of the root and all nodes too big for one task. It grows a level per pass:
-  every block of rows makes histograms, and Spark brings those of a node together.
+  every partition counts its rows by node, feature and bin, and Spark sums these counts.
 * Below the trunk are the *branches*. The sampled rows are shuffled once, by the node at which they
   leave the trunk, and each of these bounded groups is finished in one task.
 
@@ -12,7 +12,6 @@ co-grouped with the branch that it reaches. Only trunks travel to every task, an
 as many trees as keeps them small.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,12 +25,9 @@ from pyspark.sql import functions as F
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
 from firsttry.models.parcels import (
-    PARCEL_SCHEMA,
     from_parcels,
     from_table,
-    one_parcel,
     records_of,
-    run_starts,
     table_schema,
     to_parcels,
     to_table,
@@ -58,17 +54,28 @@ from firsttry.models.trees.splits import (
     stems,
     trees_of,
 )
+from firsttry.operators.frames import union_all
 from firsttry.operators.tiles import cogroup_in_tiles
-from firsttry.settings import GROUP_ROWS, MERGE_FAN_IN
+from firsttry.settings import GROUP_ROWS
 
-# A pass's histograms have the shape (node, feature, label, bin). Only occupied cells are shuffled.
-CELL_COUNT = np.dtype([("cell", "u4"), ("count", "f4")])
-NODE_CELLS = N_FEATURES * 2 * N_BINS
-MAX_OPEN_NODES = 2**31 // NODE_CELLS
+# A node's histogram has a cell for each feature and bin. Only occupied cells become rows.
+CELL_COUNT = np.dtype([("slot", "i4"), ("cell", "i4"), ("zeros", "i8"), ("ones", "i8")])
+NODE_CELLS = N_FEATURES * N_BINS
+
+# A task holds the histograms of this many nodes at most: 100 MB.
+NODES_PER_TASK = 1 << 11
+
+# Splits are chosen for this many nodes at a time.
+NODES_PER_CHOICE = 32
+
+# A partition gets about this many rows for each node of a tree, so that its counts are fewer.
+ROWS_PER_NODE = 1 << 15
 
 # Rows on their way to a branch. A row to grow on counts its tree from the first of its group.
 ROW_TO_GROW_ON = np.dtype([("tree", "u2"), ("draws", "u1"), ("bins", "u1", N_FEATURES)])
-ROW_TO_SCORE = np.dtype([("row_id", "i8"), ("tree", "i4"), ("bins", "u1", N_FEATURES)])
+ROW_TO_SCORE = np.dtype(
+    [("row_id", "i8"), ("tree", "i4"), ("is_tracer", "?"), ("bins", "u1", N_FEATURES)]
+)
 
 # A task works on about this many pairs of a row and a tree at a time.
 WORKING_ROWS = 1 << 16
@@ -127,7 +134,8 @@ class Wave:
     ) -> DataFrame:
         """``tree``, ``row_id`` and ``value_<i>`` for each tree and each row that it holds out.
 
-        The splits come with columns ``kept_<i>`` that say which of them pruning i leaves.
+        The splits come with columns ``kept_<i>`` that say which of them pruning i leaves. The
+        result also says if a row ``is_tracer``, and has the key of its ``leaf`` before pruning.
         """
         trunk = trunk.sort_by("key")
         rows = blocks.scatter(partial(self._rows_to_score, from_table(trunk, SPLIT)))
@@ -139,16 +147,25 @@ class Wave:
         values = (f"value_{i} double" for i in range(n_prunings))
         return cogroup_in_tiles(rows, branches, oversized, "parcel", "key").applyInArrow(
             lambda parcels, branch: _score_group(parcels, trunk, branch, n_prunings),
-            ", ".join(["tree bigint", "row_id bigint", *values]),
+            ", ".join(["tree bigint, row_id bigint, is_tracer boolean, leaf bigint", *values]),
         )
 
     def _best_splits(self, blocks: Blocks, trunk: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """One pass over the rows: the best split of each of ``nodes``, in key order."""
-        histograms = blocks.scatter(partial(self._count_cells, trunk, nodes))
+        cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
+        n_trees = len(np.unique(trees_of(nodes)))
+        blocks = blocks.in_partitions_of(ROWS_PER_NODE * len(nodes) // n_trees)
+        least_batches = len(nodes) // NODES_PER_TASK + 1
+        n_batches = max(min(n_trees, cores // blocks.n_partitions), least_batches)
+        counts = union_all(
+            blocks.fold(partial(self._count_cells, trunk, nodes[slots], slots[0]), CELL_COUNT)
+            for slots in np.array_split(np.arange(len(nodes)), n_batches)
+        )
         chosen = (
-            _merged_in_stages(histograms, blocks.n_partitions)
-            .groupBy("group")
-            .applyInArrow(lambda parcels: self._choose_splits(nodes, parcels), table_schema(SPLIT))
+            counts.groupBy("slot", "cell")
+            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+            .groupBy(F.floor(F.col("slot") / NODES_PER_CHOICE).alias("batch"))
+            .applyInArrow(lambda totals: self._choose_splits(nodes, totals), table_schema(SPLIT))
         )
         return in_key_order(from_table(chosen.toArrow(), SPLIT))
 
@@ -182,28 +199,33 @@ class Wave:
     # The methods from here on run in tasks, on one block of rows or on one shuffle group.
 
     def _count_cells(
-        self, trunk: np.ndarray, nodes: np.ndarray, block: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        groups = self._group_of(nodes["key"])
-        for slots, bins, draws in self._rows_reaching(nodes, trunk, block):
-            times, labels = unpack_draws(draws)
-            cells = FEATURE_NUMBERS * (2 * N_BINS) + (slots * NODE_CELLS + labels * N_BINS)
-            cells += bins.T
-            counts = _tally(cells.ravel(), np.tile(times, N_FEATURES))
-            yield to_parcels(groups[counts["cell"] // NODE_CELLS], counts)
-
-    def _choose_splits(self, nodes: np.ndarray, parcels: pa.Table) -> pa.Table:
-        counts = from_parcels(parcels, CELL_COUNT)
-        slots, cells = np.divmod(counts["cell"], NODE_CELLS)
-        present = np.unique(slots[run_starts(slots)])
-        cells = np.searchsorted(present, slots) * NODE_CELLS + cells
-        totals = np.bincount(cells, counts["count"], len(present) * NODE_CELLS)
-        by_feature = totals.reshape(-1, N_FEATURES, 2, N_BINS).swapaxes(0, 1)
-        cuts = histogram_cuts(nodes[present], by_feature)
-        rules = self._rules_of(cuts.nodes)
-        splits = rules.best_splits(cuts, self.bin_values)
-        splits["gain"][~rules.may_split(cuts.nodes)] = -1
-        return to_table(splits)
+        self, trunk: np.ndarray, nodes: np.ndarray, first_slot: int, blocks: Iterator[np.ndarray]
+    ) -> np.ndarray:
+        counts = np.zeros((len(nodes), NODE_CELLS, 2), np.int64)
+        for block in blocks:
+            for slots, bins, draws in self._rows_reaching(nodes, trunk, block):
+                times, labels = unpack_draws(draws)
+                first_cells, times = slots * (2 * NODE_CELLS) + labels, times.astype(np.int64)
+                for feature, column in enumerate(bins.T):
+                    cells = first_cells + 2 * column.astype(np.int64)
+                    np.add.at(counts.ravel()[2 * N_BINS * feature :], cells, times)
+        slot, cell = np.nonzero(counts.any(axis=2))
+        zeros, ones = counts[slot, cell].T
+        return records_of(CELL_COUNT, slot=first_slot + slot, cell=cell, zeros=zeros, ones=ones)
+
+    def _choose_splits(self, nodes: np.ndarray, totals: pa.Table) -> pa.Table:
+        cells = from_table(totals, CELL_COUNT)
+        present, node = np.unique(cells["slot"], return_inverse=True)
+        feature, number = np.divmod(cells["cell"], N_BINS)
+        counts = np.zeros((N_FEATURES, len(present), 2, N_BINS))
+        counts[feature, node, :, number] = np.column_stack([cells["zeros"], cells["ones"]])
+        forests, chosen = trees_of(nodes[present]) >> TREE_BITS, []
+        for forest in np.unique(forests):
+            cuts = histogram_cuts(nodes[present[forests == forest]], counts[:, forests == forest])
+            rules = self._rules_of(cuts.nodes)
+            chosen.append(rules.best_splits(cuts, self.bin_values))
+            chosen[-1]["gain"][~rules.may_split(cuts.nodes)] = -1
+        return to_table(np.concatenate(chosen))
 
     def _rows_to_grow_on(
         self, trunk: np.ndarray, buds: np.ndarray, block: np.ndarray
@@ -229,8 +251,8 @@ class Wave:
         groups = self._group_of(router.edge_keys)
         for _, trees, rows in self._portions(self.trees, block, held_out=True):
             bins, tree = np.tile(rows["bins"], (len(trees), 1)), trees.repeat(len(rows))
-            row_id = np.tile(rows["row_id"], len(trees))
-            pairs = records_of(ROW_TO_SCORE, row_id=row_id, tree=tree, bins=bins)
+            row_id, marks = (np.tile(rows[name], len(trees)) for name in ("row_id", "label"))
+            pairs = records_of(ROW_TO_SCORE, row_id=row_id, tree=tree, is_tracer=marks, bins=bins)
             yield to_parcels(groups[router.route(bins, tree)], pairs)
 
     def _rows_reaching(
@@ -240,7 +262,7 @@ class Wave:
         router = Router(trunk)
         slot_of_edge = find(nodes["key"], router.edge_keys)
         for rules, trees, rows in self._portions(np.unique(trees_of(nodes)), block, held_out=False):
-            draws = pack_draws(rules.draws(rows["row_id"], trees), rows["label"]).ravel()
+            draws = pack_draws(rules.draws(rows["row_id"], trees[:, None]), rows["label"]).ravel()
             drawn = np.flatnonzero(draws != 0)
             tree, row = np.divmod(drawn, len(rows))
             bins = rows["bins"].take(row, axis=0)
@@ -281,35 +303,9 @@ def _score_group(parcels: pa.Table, trunk: pa.Table, branch: pa.Table, n_pruning
     router = Router(splits)
     edges = router.route(rows["bins"], trees)
     values = np.rint(child_values(splits) / VALUE_STEP) * VALUE_STEP
-    columns = {"tree": trees, "row_id": rows["row_id"]}
+    columns = {"tree": trees, "row_id": rows["row_id"], "is_tracer": rows["is_tracer"]}
+    columns["leaf"] = router.edge_keys[edges]
     for i in range(n_prunings):
         ends = router.edges_after_pruning(table[f"kept_{i}"].to_numpy())
         columns[f"value_{i}"] = values[ends[edges]]
     return pa.table(columns)
-
-
-def _tally(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The total count of each distinct cell, as ``CELL_COUNT`` records."""
-    first = cells.min()
-    if cells.max() - first < 4 * len(cells):
-        totals = np.bincount(cells - first, counts)
-        occupied = np.flatnonzero(totals > 0)
-        return records_of(CELL_COUNT, cell=occupied + first, count=totals[occupied])
-    distinct, inverse = np.unique(cells, return_inverse=True)
-    return records_of(CELL_COUNT, cell=distinct, count=np.bincount(inverse, counts))
-
-
-def _merged_in_stages(histograms: DataFrame, n_partitions: int) -> DataFrame:
-    """Add up partial histograms in salted stages, until a node has few enough for one task."""
-
-    def merge(parcels: pa.Table) -> pa.Table:
-        counts = from_parcels(parcels, CELL_COUNT)
-        merged = one_parcel(_tally(counts["cell"], counts["count"]), parcels["group"][0].as_py())
-        return pa.table(merged)
-
-    fan_in = MERGE_FAN_IN.value(histograms.sparkSession)
-    while n_partitions > fan_in:
-        n_partitions = math.ceil(n_partitions / fan_in)
-        salted = histograms.withColumn("salt", F.spark_partition_id() % n_partitions)
-        histograms = salted.groupBy("group", "salt").applyInArrow(merge, PARCEL_SCHEMA)
-    return histograms

@@ -5,26 +5,29 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firsttry import settings
-from firsttry.models.binning import fit_bins
+from firsttry.models.binning import N_BINS, N_FEATURES, fit_bins
+from firsttry.models.blocks import Blocks
 from firsttry.models.draws import bootstrap_counts
+from firsttry.models.parcels import records_of, to_table
 from firsttry.models.search import Search
 from firsttry.models.training import TrainingSet, with_prediction
 from firsttry.models.trees.forest import Forest, PortableForest
-from firsttry.models.trees.splits import NODE_BITS, NODE_MASK
+from firsttry.models.trees.splits import NODE, NODE_BITS, NODE_MASK
+from firsttry.models.trees.wave import CELL_COUNT, NODE_CELLS, Planting, Wave
 from tests.brute_force import noisy_problem, tree_output
 from tests.support import in_row_order, matrix_of
 
 X, Y = noisy_problem(600)
 SINGLE_TREE = Forest(n_trees=1, sample_share=None)
 
-# Deep trunks, several waves, many blocks, staged merging and tiled scoring, all on 600 rows.
+# Deep trunks, several waves, many blocks and tiled scoring, all on 600 rows.
 TINY_BOUNDS = {
     settings.BRANCH_ROWS: 100,
     settings.OPEN_NODES: 18,
     settings.BLOCK_ROWS: 25,
-    settings.MERGE_FAN_IN: 2,
     settings.GROUP_ROWS: 30,
 }
 
@@ -151,11 +154,71 @@ def test_a_forest_of_unbounded_size_is_never_collected(train):
 def test_bins_separate_rare_and_neighboring_values(spark):
     values = np.array([0.0] * 500 + [-1e300, 1.0, np.nextafter(1.0, 2), 1e300])
     features = np.tile(values[:, None], X.shape[1])
-    bins = fit_bins(matrix_of(spark, features, np.zeros(len(values))), len(values))
+    bins = fit_bins(matrix_of(spark, features, np.zeros(len(values))))
     numbers = bins.apply(np.unique(features, axis=0))[:, 0].astype(int)
     assert (np.diff(numbers) > 0).all()
 
 
+def generated_rows(spark, n_rows: int, first_feature: str, label: str):
+    features = F.array(F.expr(first_feature), *[F.lit(0)] * (N_FEATURES - 1)).cast("array<double>")
+    rows = spark.range(n_rows).withColumn("features", features)
+    return rows.selectExpr("id AS row_id", f"int({label}) AS label", "features")
+
+
+def test_a_feature_that_is_set_on_forty_of_two_million_rows_can_be_split_on(spark):
+    rows = generated_rows(spark, 2_000_000, "int(id % 50000 = 7)", "id % 50000 = 7")
+    (tree,) = trees_of(SINGLE_TREE, TrainingSet(rows))
+    assert [(split.right_weight, split.right_sum) for split in tree.values()] == [(40, 40)]
+
+
+def test_a_tree_is_finished_on_raw_values_where_bins_are_too_coarse(spark):
+    features, labels = np.zeros((2000, N_FEATURES)), np.zeros(2000)
+    features[:, 7] = np.arange(2000)
+    labels[np.random.default_rng(0).choice(2000, 20, replace=False)] = 1
+    rows = TrainingSet(matrix_of(spark, features, labels))
+    nearby = matrix_of(spark, features + 0.4, labels)
+    assert (in_row_order(replace(SINGLE_TREE, vote=True).predict(rows, nearby)) == labels).all()
+
+
+def test_finishing_a_leaf_in_spark_equals_finishing_it_in_a_task(spark, configure):
+    configure({settings.TREE_BINS: 2})
+    features = np.zeros((120, N_FEATURES))
+    features[:, 3] = np.random.default_rng(0).permutation(120)
+    rows, forest = TrainingSet(matrix_of(spark, features, Y[:120])), Forest(n_trees=2)
+    in_a_task = in_row_order(forest.predict(rows, rows.rows))
+    always_drawn = (forest.draws(np.arange(120), np.arange(2)[:, None]) > 0).all(axis=0)
+    assert (in_a_task == Y[:120])[always_drawn].all()
+    configure({settings.GROUP_ROWS: 36})
+    assert (in_row_order(forest.predict(rows, rows.rows)) == in_a_task).all()
+
+
+def test_every_feature_gets_a_random_cut_in_a_node_of_ten_billion_rows():
+    random, n_trees = np.random.default_rng(0), 200
+    zeros, ones = (
+        np.tile(random.multinomial(n, np.full(N_BINS, 1 / N_BINS), N_FEATURES).ravel(), n_trees)
+        for n in (3_000_000_001, 7_000_000_003)
+    )
+    slot, cell = np.divmod(np.arange(len(zeros)), NODE_CELLS)
+    counts = to_table(records_of(CELL_COUNT, slot=slot, cell=cell, zeros=zeros, ones=ones))
+    roots = records_of(NODE, key=np.arange(n_trees) << NODE_BITS | 1, priority=np.inf)
+    one_feature_each = [Planting(Forest(splitter="random", feature_share=0.1), n_trees)]
+    bin_values = np.tile(np.arange(N_BINS, dtype=float), (N_FEATURES, 1))
+    wave = Wave(one_feature_each, np.arange(n_trees), bin_values, 1, 1)
+    splits = wave._choose_splits(roots, counts).to_pandas()
+    assert (splits.gain >= 0).all() and splits.feature.nunique() == N_FEATURES
+    assert (splits.left_weight + splits.right_weight == 10_000_000_004).all()
+
+
+def test_the_counts_that_a_level_shuffles_do_not_grow_with_the_rows(spark, configure, monkeypatch):
+    configure({settings.BLOCK_ROWS: 500})
+    fold, shuffled = Blocks.fold, []
+    monkeypatch.setattr(Blocks, "fold", lambda *x: shuffled.append(fold(*x)) or shuffled[-1])
+    for n_rows in (4000, 40_000):
+        rows = TrainingSet(generated_rows(spark, n_rows, "id % 50", "id % 3 = 0"))
+        replace(SINGLE_TREE, max_depth=1).splits(rows)
+    assert [counts.count() for counts in shuffled] == [2 * (50 + N_FEATURES - 1)] * 2
+
+
 def test_bootstrap_counts_are_poisson_and_independent():
     ids = np.arange(-100_000, 100_000)
     first, second = (bootstrap_counts(ids, sample, 0.6).astype(float) for sample in (1, 2))
