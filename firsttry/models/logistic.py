@@ -36,7 +36,7 @@ class LogisticRegression:
 
         def terms_at(weights: np.ndarray) -> np.ndarray:
             def measure(block: np.ndarray) -> np.ndarray:
-                return _loss_terms(_with_intercept(block["features"]), 1, block["label"], weights)
+                return _loss_terms(_with_intercept(block["features"]), block["label"], weights)
 
             return train.scaled_blocks.total(measure)
 
@@ -48,24 +48,17 @@ class LogisticRegression:
         return classified(score_rows(rows, chance))
 
 
-def solve_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
-    """The weights for a small table of counts, each with a penalty of 1."""
-    return _minimize(lambda w: _loss_terms(design, trials, successes, w), np.ones(design.shape[1]))
-
-
 def _with_intercept(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features])
 
 
-def _loss_terms(
-    design: np.ndarray, trials: np.ndarray | int, successes: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
+def _loss_terms(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log loss, its gradient and its Hessian, end to end."""
     log_odds = design @ weights
     chance = sigmoid(log_odds)
-    loss = np.sum(trials * np.logaddexp(0, log_odds) - successes * log_odds)
-    gradient = (trials * chance - successes) @ design
-    hessian = (design.T * (trials * chance * (1 - chance))) @ design
+    loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
+    gradient = (chance - labels) @ design
+    hessian = (design.T * (chance * (1 - chance))) @ design
     return np.concatenate([[loss], gradient, hessian.ravel()])
 
 

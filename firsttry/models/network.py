@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import warnings
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +16,8 @@ from firsttry.models.training import TrainingSet, score_rows, with_prediction
 # Adam's two decay rates and its guard against division by zero (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
-# A small block is gone through several times per epoch, to make this many steps.
-MIN_LOCAL_STEPS = 60
-
 # Training ends when the loss has not fallen by the tolerance for this many epochs.
-PATIENCE, TOLERANCE = 3, 1e-4
+PATIENCE, TOLERANCE = 10, 1e-4
 
 
 @dataclass(frozen=True)
@@ -28,14 +26,15 @@ class NeuralNetwork:
 
     In each epoch every block of rows trains its own copy of the network with Adam, and the copies
     are averaged by their numbers of rows (McMahan et al., 2017). So an epoch is one pass over all
-    rows and moves only the parameters.
+    rows and moves only the parameters. Training goes on until the loss stops falling; a warning
+    says if ``max_epochs`` comes first.
     """
 
     hidden_units: tuple[int, ...] = (100, 5, 100)
     learning_rate: float = 0.001
     penalty: float = 0.0001
     batch_rows: int = 200
-    max_epochs: int = 20
+    max_epochs: int = 200
     seed: int = 0
 
     def predict(self, train: TrainingSet, rows: DataFrame) -> DataFrame:
@@ -65,6 +64,8 @@ class NeuralNetwork:
             losses.append(loss)
             if min(losses[-PATIENCE:]) > min(losses[:-PATIENCE], default=math.inf) - TOLERANCE:
                 break
+        else:
+            warnings.warn(f"The loss still fell after {self.max_epochs} epochs.", stacklevel=3)
         return state[0]
 
     def _train_on(
@@ -76,15 +77,14 @@ class NeuralNetwork:
         features, labels = block["features"].astype(np.float32), block["label"].astype(np.float32)
         random = np.random.default_rng([self.seed, epoch, *scramble(block["row_id"][0])])
         n_batches, losses = math.ceil(len(block) / self.batch_rows), []
-        while len(losses) < MIN_LOCAL_STEPS:
-            for batch in np.array_split(random.permutation(len(block)), n_batches):
-                loss, gradient = self._loss_and_gradient(parameters, features[batch], labels[batch])
-                losses.append(loss)
-                steps += 1
-                mean += (1 - MEAN_DECAY) * (gradient - mean)
-                square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
-                warm_up = math.sqrt(1 - SQUARE_DECAY**steps) / (1 - MEAN_DECAY**steps)
-                parameters -= self.learning_rate * warm_up * mean / (np.sqrt(square) + EPSILON)
+        for batch in np.array_split(random.permutation(len(block)), n_batches):
+            loss, gradient = self._loss_and_gradient(parameters, features[batch], labels[batch])
+            losses.append(loss)
+            steps += 1
+            mean += (1 - MEAN_DECAY) * (gradient - mean)
+            square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
+            warm_up = math.sqrt(1 - SQUARE_DECAY**steps) / (1 - MEAN_DECAY**steps)
+            parameters -= self.learning_rate * warm_up * mean / (np.sqrt(square) + EPSILON)
         return np.concatenate([[np.mean(losses), steps], state.ravel()], dtype=float) * len(block)
 
     def _loss_and_gradient(

@@ -1,18 +1,15 @@
 """Knowledge components, and whether practising them helps."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.functions.fields import LIST_SEPARATOR, components, entries, opportunity_number
 from firsttry.functions.numeric import is_labelled
-from firsttry.models.logistic import sigmoid, solve_logistic
+from firsttry.models.curves import fit_curves
 from firsttry.operators.keys import attempt_counts
 from firsttry.operators.ordering import running_totals, top_per_group
 from firsttry.schema import LABEL, NAME_KEYS
 from firsttry.sources.tables import Tables, load_table
-from firsttry.workspace import ship_package
 
 __all__ = [
     "component_learning_curves",
@@ -25,9 +22,6 @@ __all__ = [
 
 RECENT_ROWS = 5
 
-# Opportunities whose logarithms differ by less than 1 / LOG_RESOLUTION are fitted as one point.
-LOG_RESOLUTION = 1 << 14
-
 
 def practice_counts(log: DataFrame) -> DataFrame:
     """Per ``component`` and ``opportunity``: how often it was met (``n_pairs``) and ``n_correct``.
@@ -72,36 +66,18 @@ def component_practice_slopes(spark: SparkSession, tables: Tables) -> DataFrame:
     The log-odds of a correct first attempt are linear in the logarithm of the opportunity, with a
     unit L2 penalty on both coefficients. ``doubling_odds`` is the factor on the odds when practice
     doubles.
-
-    A component is fitted from counts per opportunity and label. Opportunities above 16,384 that
-    differ by less than 0.007% are pooled at their mean, which bounds a component at 400,000 points
-    however big the log is, and moves the fit by less than a billionth.
     """
-    log_opportunity, count = F.ln("opportunity"), F.col("count")
-    wrong_and_correct = F.array(F.col("n_pairs") - F.col("n_correct"), "n_correct")
-    points = (
-        practice_counts(load_table(spark, tables, "train_log"))
-        .select("component", "opportunity", F.posexplode(wrong_and_correct).alias("label", "count"))
-        .where(count > 0)
-        .groupBy("component", "label", F.floor(log_opportunity * LOG_RESOLUTION).alias("pool"))
-        .agg(
-            (F.sum(log_opportunity * count) / F.sum(count)).alias("practice"),
-            F.sum(count).alias("n_pairs"),
-        )
+    counts = practice_counts(load_table(spark, tables, "train_log")).selectExpr(
+        "component", "ln(opportunity) AS x", "n_pairs AS trials", "n_correct AS successes"
     )
-    ship_package(spark)
-    return points.groupBy("component").applyInPandas(
-        _fit_curve, "component string, n_pairs bigint, first_rate double, doubling_odds double"
+    return fit_curves(counts, "component").selectExpr(
+        "component",
+        "trials AS n_pairs",
+        "1 / (1 + exp(-a)) AS first_rate",
+        "pow(2, b) AS doubling_odds",
     )
 
 
-def _fit_curve(key: tuple, points: pd.DataFrame) -> pd.DataFrame:
-    design = np.column_stack([np.ones(len(points)), points["practice"]])
-    trials = points["n_pairs"].to_numpy()
-    intercept, slope = solve_logistic(design, trials, trials * points["label"].to_numpy())
-    return pd.DataFrame([(*key, trials.sum(), sigmoid(intercept), 2.0**slope)])
-
-
 def student_component_rates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give each student's correct rate on every component: overall, and over the latest five."""
     keys = ["student_id", "component"]

@@ -121,6 +121,16 @@ def test_the_network_learns_an_interaction_that_a_linear_model_misses(spark):
     assert np.mean((network - Y) ** 2) < 0.9 * np.mean((linear - Y) ** 2)
 
 
+def test_the_network_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    rows, results = matrix_of(spark, *noisy_problem(14_000)), []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with pytest.warns(UserWarning, match="still fell after 3 epochs"):
+            result = NeuralNetwork(max_epochs=3).predict(TrainingSet(rows.repartition(cores)), rows)
+        results.append(in_row_order(result))
+    assert (results[0] == results[1]).all()
+
+
 def test_a_search_fits_other_learners_fold_by_fold(train):
     scores = []
     for held_out in np.split(np.arange(len(Y)), 5):
