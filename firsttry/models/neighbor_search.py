@@ -2,7 +2,8 @@
 
 Training rows are divided into small cells of feature space. A row to be matched is co-grouped
 first with one cell close to it, which tells how far its k-th neighbor can be at most, and then with
-the other cells within that distance. Only the directory of cells is sent to every task.
+the other cells within that distance. Only a directory of bounded size is sent to every task;
+below it, ``subcells`` divides what is still too large.
 """
 
 from collections.abc import Iterator
@@ -12,17 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.binning import N_FEATURES
 from firsttry.models.boxes import Boxes, Partition, squared_length
 from firsttry.models.parcels import feature_matrix, run_starts
+from firsttry.models.subcells import Subcells, bounding_box
 from firsttry.operators.ordering import top_per_group
 from firsttry.operators.tiles import cogroup_in_tiles
-from firsttry.settings import CELL_ROWS, GROUP_ROWS
+from firsttry.settings import CELL_ROWS, DIRECTORY_CELLS, GROUP_ROWS
 from firsttry.workspace import checkpointed, ship_package
 
-# Cell bounds are chosen from a sample. Its size caps the directory at about 50 MB.
+# The bounds of the directory's cells are chosen from a sample. They only divide the work.
 SAMPLE_ROWS_PER_CELL = 16
-MAX_SAMPLE_ROWS = 1 << 20
 
 LEAF_ROWS = 128
 PROBES_AT_A_TIME = 4096
@@ -43,7 +43,9 @@ def nearest_neighbors(train: DataFrame, rows: DataFrame, k: int, effort: float =
     approximate: other cells are visited only within that share of the distance that could matter.
     """
     ship_package(train.sparkSession)
-    cells, boxes = _divide_into_cells(train, k)
+    bound = GROUP_ROWS.value(train.sparkSession)
+    in_directory, boxes = _divide_into_cells(train, k)
+    cells = Subcells(in_directory, boxes.count[boxes.left == 0].max(), bound)
 
     def probe_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,28 +53,26 @@ def nearest_neighbors(train: DataFrame, rows: DataFrame, k: int, effort: float =
 
     def probe_others(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in answers:
+            share = np.where(batch["n_found"].to_numpy() == k, effort**2, 1)
             reach = batch["reach"].to_numpy()
-            visited_reach = np.where(batch["n_found"].to_numpy() == k, reach * effort**2, reach)
-            index, cell = boxes.within(feature_matrix(batch["features"]), visited_reach)
-            away = cell != batch["group"].to_numpy()[index]
-            yield _probes(batch.take(index[away]), cell[away], reach[index[away]])
+            index, cell = boxes.within(feature_matrix(batch["features"]), reach * share)
+            probes = _probes(batch.take(index), cell, reach[index])
+            yield probes.append_column("home", batch["group"].take(index))
 
-    at_home = checkpointed(_ask(rows.mapInArrow(probe_home, PROBE_SCHEMA), cells, boxes, k))
+    homeward = cells.locate(rows.mapInArrow(probe_home, PROBE_SCHEMA))
+    at_home = checkpointed(_ask(homeward, cells.rows, k))
     bounded = at_home.withColumn("n_found", F.size("found")).drop("found")
-    if boxes.count[boxes.left == 0].max() > GROUP_ROWS.value(rows.sparkSession):
-        # An oversized cell has answered once per part. One bound per row is enough.
-        bounded = top_per_group(bounded, ["row_id"], ["reach", F.desc("n_found")], 1)
-    elsewhere = _ask(bounded.mapInArrow(probe_others, PROBE_SCHEMA), cells, boxes, k)
+    outward = cells.within_reach(bounded.mapInArrow(probe_others, f"{PROBE_SCHEMA}, home bigint"))
+    elsewhere = _ask(outward.where("group != home").drop("home"), cells.rows, k)
     found = at_home.unionByName(elsewhere).select("row_id", F.inline("found"))
     return top_per_group(found, ["row_id"], ["squared_distance", "neighbor_row_id"], k)
 
 
 def _divide_into_cells(train: DataFrame, k: int) -> tuple[DataFrame, Boxes]:
     """The training rows with their cell as ``group``, and the directory of the cells."""
-    share = min(
-        SAMPLE_ROWS_PER_CELL / CELL_ROWS.value(train.sparkSession),
-        MAX_SAMPLE_ROWS / max(train.count(), MAX_SAMPLE_ROWS),
-    )
+    spark = train.sparkSession
+    cell_rows = max(CELL_ROWS.value(spark), train.count() / DIRECTORY_CELLS.value(spark))
+    share = min(SAMPLE_ROWS_PER_CELL / cell_rows, 1.0)
     sample = train.select("features").sample(share, seed=0).toArrow()
     partition = Partition.of(feature_matrix(sample["features"]), SAMPLE_ROWS_PER_CELL)
 
@@ -88,13 +88,8 @@ def _divide_into_cells(train: DataFrame, k: int) -> tuple[DataFrame, Boxes]:
             "row_id", "label", "features", cell_of("features").alias("group")
         )
     )
-    values = [F.col("features")[i] for i in range(N_FEATURES)]
-    leaves, counts, low, high = (
-        cells.groupBy("group")
-        .agg(F.count("*"), F.array(*map(F.min, values)), F.array(*map(F.max, values)))
-        .toArrow()
-        .columns
-    )
+    summary = cells.groupBy("group").agg(F.count("*"), *bounding_box())
+    leaves, counts, low, high = summary.toArrow().columns
     extents = feature_matrix(low), feature_matrix(high)
     return cells, Boxes(partition, leaves.to_numpy(), counts.to_numpy(), *extents)
 
@@ -105,16 +100,13 @@ def _probes(rows: pa.RecordBatch, cells: np.ndarray, reach: np.ndarray) -> pa.Re
     )
 
 
-def _ask(probes: DataFrame, cells: DataFrame, boxes: Boxes, k: int) -> DataFrame:
-    """Co-group probes with their cells, in tiles where a cell has too many probes or rows."""
-    spark, group_rows = probes.sparkSession, GROUP_ROWS.value(probes.sparkSession)
+def _ask(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """Co-group probes with their cells. A cell is copied once per ``GROUP_ROWS`` of its probes."""
     probes = checkpointed(probes)
-    asked, n_probes = (c.to_numpy() for c in probes.groupBy("group").count().toArrow().columns)
-    left_parts, right_parts = (-(-n // group_rows) for n in (n_probes, boxes.count[asked].clip(1)))
-    parts = pa.table({"group": asked, "left_parts": left_parts, "right_parts": right_parts})
-    parts = parts.filter(left_parts * right_parts > 1)
-    oversized = spark.createDataFrame(parts) if len(parts) else None
-    tiles = cogroup_in_tiles(probes, cells, oversized, "row_id", "row_id")
+    n_parts = F.ceil(F.count("*") / GROUP_ROWS.value(probes.sparkSession)).alias("left_parts")
+    parts = probes.groupBy("group").agg(n_parts, F.lit(1).alias("right_parts"))
+    parts = parts.where(F.col("left_parts") > 1)
+    tiles = cogroup_in_tiles(probes, cells, None if parts.isEmpty() else parts, "row_id", "row_id")
     return tiles.applyInArrow(lambda asking, cell: _answer(asking, cell, k), ANSWER_SCHEMA)
 
 

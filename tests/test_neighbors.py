@@ -6,11 +6,17 @@ import numpy as np
 import pytest
 
 from firsttry import settings
+from firsttry.models import neighbor_search
 from firsttry.models.draws import balanced_counts
 from firsttry.models.neighbor_search import nearest_neighbors
 from firsttry.models.neighbors import BaggedNeighbors
 from firsttry.models.training import TrainingSet
-from firsttry.plans.predictions import APPROXIMATE_EFFORT
+from firsttry.plans.predictions import (
+    APPROXIMATE_EFFORT,
+    approx_nearest_neighbors,
+    rows_to_predict,
+    training_rows,
+)
 from tests.brute_force import by_distance, noisy_problem
 from tests.support import in_row_order, matrix_of
 
@@ -37,6 +43,40 @@ def test_the_join_is_exact_however_the_rows_are_divided(spark, configure, cell_r
     assert (neighbor_ids(nearest_neighbors(*tables, k=12), len(queries)) == expected).all()
 
 
+def test_below_a_tiny_directory_the_shuffle_grows_about_linearly(spark, configure, monkeypatch):
+    configure({settings.DIRECTORY_CELLS: 2, settings.GROUP_ROWS: 150})
+    ask, shuffled = neighbor_search._ask, []
+
+    def counting_ask(probes, cells, k):
+        assert cells.groupBy("group").count().where("count > 150").isEmpty()
+        shuffled[-1] += probes.count() + cells.count()
+        return ask(probes, cells, k)
+
+    monkeypatch.setattr(neighbor_search, "_ask", counting_ask)
+    for n_rows in (400, 1600):
+        points = np.random.default_rng(0).random((2, n_rows, 12)) * 0.3 ** np.arange(12)
+        shuffled.append(0)
+        found = nearest_neighbors(*(matrix_of(spark, x, np.zeros(n_rows)) for x in points), k=3)
+        expected = [by_distance(points[0], query)[0][:3] for query in points[1]]
+        assert (neighbor_ids(found, n_rows) == expected).all()
+    assert shuffled[1] < 5 * shuffled[0]
+
+
+def test_the_approximate_job_lists_true_distances_of_normalized_rows(spark, sample_tables):
+    train, test = (
+        rows(spark, sample_tables, normalize=True).toPandas().set_index("row_id")
+        for rows in (training_rows, rows_to_predict)
+    )
+    found = approx_nearest_neighbors(spark, sample_tables).toPandas()
+    assert len(test) >= 500 and len(found.drop_duplicates(["row_id", "place"])) == 5 * len(test)
+    own, other = map(np.stack, (test.features[found.row_id], train.features[found.neighbor_row_id]))
+    assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(own - other, axis=1))
+    assert (train.label[found.neighbor_row_id].to_numpy() == found.neighbor_label).all()
+    points = np.stack(train.features)
+    fifth = test.features.map(lambda query: np.sort(np.linalg.norm(points - query, axis=1))[4])
+    assert np.mean(found.distance <= fifth[found.row_id].to_numpy() * (1 + 1e-9)) >= 0.9
+
+
 def test_fewer_training_rows_than_asked_for_are_all_returned(spark):
     features, labels = noisy_problem(10)
     rows = matrix_of(spark, features, labels)
