@@ -32,11 +32,15 @@ from firsttry.models.trees.splits import (
 )
 from firsttry.workspace import RollingTable
 
-# Scores are stored once the trees that they lack have this many levels in all. On small partitions
-# it takes longer for storing to pay, as its cost is then mostly fixed.
-PENDING_LEVELS, PENDING_LEVELS_IF_SMALL = 18, 72
+# Scores are brought up to date after every tree. On small partitions the cost of that is mostly
+# fixed, and it waits until the trees that they lack have this many levels in all.
+PENDING_LEVELS_IF_SMALL = 24
 SMALL_PARTITION_ROWS = 50_000
 
+# Scores are written to the shared folder at every so many updates. A lost executor's share is
+# worked out again from there.
+UPDATES_PER_STORE = 32
+
 # Row statistics are multiples of this, so that sums come out the same in any order.
 STATISTIC_STEP = 2.0**-26
 
@@ -64,26 +68,25 @@ class ScoreChange(NamedTuple):
 class ScoredRows:
     """The training rows with a running score, to which trees are added. Close it after use.
 
-    A pass applies the latest trees itself. Only now and then are the scores stored, which also
-    cuts the lineage.
+    The scores are cached, and each tree is applied to them once.
     """
 
     def __init__(self, blocks: Blocks, start: float):
         self._blocks = blocks.in_partitions_of(SMALL_PARTITION_ROWS // 2)
         self._table = RollingTable(blocks.frame.sparkSession)
         self._pending: list[ScoreChange] = []
-        self._pending_levels = 0
+        self._pending_levels = self._n_updates = 0
         self._cached: DataFrame | None = None
         is_small = blocks.n_rows < SMALL_PARTITION_ROWS * blocks.n_partitions
-        self._most_pending_levels = PENDING_LEVELS_IF_SMALL if is_small else PENDING_LEVELS
-        self._store(offset=start)
+        self._most_pending_levels = PENDING_LEVELS_IF_SMALL if is_small else 0
+        self._update(offset=start)
 
     def add(self, change: ScoreChange, depth: int) -> None:
         """Apply the change that a tree of this depth makes to every row's score."""
         self._pending.append(change)
         self._pending_levels += depth
         if self._pending_levels > self._most_pending_levels:
-            self._store()
+            self._update()
 
     def close(self) -> None:
         """Free the cache and remove the stored scores."""
@@ -97,13 +100,15 @@ class ScoredRows:
         measure = partial(_block_histograms, Router(splits), keys, statistics, self._pending)
         return self._blocks.total(measure).reshape(-1, N_FEATURES, len(keys), N_BINS)
 
-    def _store(self, offset: float = 0.0) -> None:
+    def _update(self, offset: float = 0.0) -> None:
         rescored = self._blocks.scatter(partial(_rescored_block, self._pending, offset))
-        stored = self._table.replace(rescored)
+        self._n_updates += 1
+        if self._n_updates % UPDATES_PER_STORE == 0:
+            rescored = self._table.replace(rescored)
+        rescored.persist().write.format("noop").mode("append").save()
         if self._cached is not None:
             self._cached.unpersist()
-        self._cached = stored.persist()
-        self._blocks = replace(self._blocks, frame=stored)
+        self._cached, self._blocks = rescored, replace(self._blocks, frame=rescored)
         self._pending, self._pending_levels = [], 0
 
 
