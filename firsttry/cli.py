@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firsttry.jobs import JOBS, writes_output
+from firsttry.jobs import JOBS, takes
+from firsttry.models.catalog import TUNED_FOREST, load_settings
 from firsttry.schema import TABLES
 from firsttry.session import build_session
 from firsttry.sources.folders import publish_table
@@ -34,7 +37,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         elif path:
             tables[name] = path
     job = JOBS[arguments.job]
-    result = job(spark, tables, arguments.output) if writes_output(job) else job(spark, tables)
+    options = {x: getattr(arguments, x) for x in ("output", "comparisons") if takes(job, x)}
+    if takes(job, "forest"):
+        stored = load_settings(spark, arguments.settings) if arguments.settings else TUNED_FOREST
+        options["forest"] = replace(stored, **arguments.forest)
+    result = job(spark, tables, **options)
     return publish_table(result, arguments.result) if arguments.result else result
 
 
@@ -51,8 +58,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
             parents=[_common_options()],
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        if writes_output(job):
+        if takes(job, "output"):
             command.add_argument("--output", metavar="FOLDER", required=True, help="where to write")
+        if takes(job, "forest"):
+            command.add_argument("--settings", metavar="PATH", help="settings that a search stored")
+            hint = 'changes to the settings, such as {"n_trees": 50}'
+            command.add_argument("--forest", metavar="JSON", type=json.loads, default={}, help=hint)
+        if takes(job, "comparisons"):
+            command.add_argument("--comparisons", nargs=2, metavar=("RAW", "NORMALIZED"))
     return parser.parse_args(argv)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from firsttry.plans import (
     comparison,
+    deployment,
     effects,
     exploration,
     features,
@@ -42,6 +43,7 @@ JOB_MODULES = (
     comparison,
     tuning,
     submission,
+    deployment,
     runs,
     monitors,
     scoring,
@@ -52,9 +54,9 @@ JOBS: dict[str, Job] = {
 }
 
 
-def writes_output(job: Job) -> bool:
-    """Whether a job stores files of its own, and so takes an ``output`` folder."""
-    return "output" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    """Whether a job has a parameter, such as ``output`` if it stores files of its own."""
+    return parameter in inspect.signature(job).parameters
 
 
 def equivalent_sql(job: Job) -> str | None:

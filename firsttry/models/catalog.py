@@ -1,9 +1,10 @@
 """The kinds of model that are compared, and the forest that is used for submissions."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.models.logistic import LogisticRegression
 from firsttry.models.neighbors import BaggedNeighbors, NearestNeighbors
@@ -11,6 +12,7 @@ from firsttry.models.network import NeuralNetwork
 from firsttry.models.training import TrainingSet, with_prediction
 from firsttry.models.trees.boosting import AdaptiveBoosting, GradientBoosting, RegularizedBoosting
 from firsttry.models.trees.forest import Forest
+from firsttry.operators.frames import small_table
 
 
 class Learner(Protocol):
@@ -46,3 +48,17 @@ MODELS: dict[str, Learner] = {
 
 # The settings of the forest that fills in test labels.
 TUNED_FOREST = Forest(n_trees=260, max_depth=18, max_leaves=1100, min_split_rows=14)
+
+
+def settings_table(spark: SparkSession, learner: Learner) -> DataFrame:
+    """One row with a learner's ``kind`` and its ``settings`` in JSON."""
+    row = (type(learner).__name__, json.dumps(asdict(learner)))
+    return small_table(spark, [row], "kind string, settings string")
+
+
+def load_settings(spark: SparkSession, path: str) -> Learner:
+    """The learner whose :func:`settings_table` is stored at ``path``."""
+    kinds = {type(learner).__name__: type(learner) for learner in MODELS.values()}
+    row = spark.read.parquet(path).first()
+    settings = json.loads(row.settings).items()
+    return kinds[row.kind](**{k: tuple(v) if isinstance(v, list) else v for k, v in settings})

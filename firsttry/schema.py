@@ -69,6 +69,12 @@ SCORE_FIELDS = (
     Field("run_name", "string", "Run"),
     Field("score", "double", "Score"),
 )
+PREDICTION_FIELDS = (
+    Field("row_id", "bigint", "Row"),
+    Field("model", "string", "Model"),
+    Field("scaling", "string", "Scaling"),
+    Field("prediction", "double", "Prediction"),
+)
 LINE_FIELDS = (
     Field("file_name", "string", "File"),
     Field("line_no", "bigint", "Line Number"),
@@ -83,6 +89,7 @@ TABLES = {
     "feature_train": FEATURE_FIELDS,
     "feature_test": FEATURE_FIELDS,
     "model_scores": SCORE_FIELDS,
+    "model_predictions": PREDICTION_FIELDS,
 }
 SPLITS = ("train", "test")
 

@@ -133,7 +133,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for name, file_lines in text_files().items()
         for number, line in enumerate(file_lines, start=1)
     ]
-    return {
+    tables = {
         "train_log": train,
         "test_log": test,
         "log_updates": updates + updates[:15],
@@ -142,3 +142,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "feature_test": [feature_row(row_id, pick) for row_id in range(90)],
         "model_scores": scores + scores[:40],
     }
+    predictions = [
+        {"row_id": row_id, "model": model, "scaling": scaling, "prediction": pick.choice(choices)}
+        for model, choices in runs.items()
+        for scaling in ("raw", "Raw", "normalized")[: 3 if model else 1]
+        for row_id in range(5, 95)
+    ]
+    return tables | {"model_predictions": predictions + predictions[:40]}

@@ -11,6 +11,8 @@ import pytest
 import firsttry
 from firsttry.cli import parse_arguments, run
 from firsttry.jobs import JOBS
+from firsttry.models.catalog import settings_table
+from firsttry.models.trees.forest import Forest
 from firsttry.workspace import CHECKPOINT_SETTING, RollingTable, output_folder, shared_folder
 from tests.support import read_text_rows
 
@@ -23,9 +25,11 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_takes_text_files_and_an_output_folder(spark, tmp_path):
-    header = "Row\tAnon Student Id\tProblem Hierarchy\tCorrect First Attempt\n"
-    (tmp_path / "a.txt").write_text(f'{header}1\t"s\tU, S\t1\n2\t"s\tU, S\t0\n')
-    (tmp_path / "b.txt").write_text(f"{header}1\tnew\tU, S\t\n")
+    header = "Row\tAnon Student Id\tProblem Hierarchy\tCorrect First Attempt\t"
+    header += "Problem Name\tProblem View\tStep Name\tKC(Default)\tOpportunity(Default)\n"
+    rest = "\t" * 5
+    (tmp_path / "a.txt").write_text(f'{header}1\t"s\tU, S\t1{rest}\n2\t"s\tU, S\t0{rest}\n')
+    (tmp_path / "b.txt").write_text(f"{header}1\tnew\tU, S\t{rest}\n")
     command = (
         f"build_feature_tables --train-log {tmp_path}/a.txt --test-log {tmp_path}/b.txt --unquoted "
         f"--output {tmp_path}/out --result {tmp_path}/result"
@@ -36,6 +40,14 @@ def test_a_job_takes_text_files_and_an_output_folder(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
 
 
+def test_an_export_takes_stored_and_changed_forest_settings(spark, small_tables, tmp_path):
+    settings_table(spark, Forest(n_trees=50, max_depth=1)).write.parquet(f"{tmp_path}/settings")
+    command = f"complete_test_labels --data {small_tables} --output {tmp_path}/out"
+    options = ["--settings", f"{tmp_path}/settings", "--forest", '{"n_trees": 1}']
+    result = run(spark, parse_arguments([*command.split(), *options]))
+    assert result.select("prediction").dropna().distinct().count() == 2
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train_log"):
         run(spark, parse_arguments(["correct_rate_tables", "--data", str(tmp_path)]))

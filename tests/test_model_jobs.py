@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firsttry.functions.numeric import rmse
-from firsttry.models.catalog import MODELS
+from firsttry.models.catalog import MODELS, TUNED_FOREST, load_settings
 from firsttry.models.search import Search
 from firsttry.plans import comparison, leakage, predictions, submission, tuning
 from firsttry.schema import FEATURE_FIELDS, FEATURES, LABEL, LOG_FIELDS
@@ -74,6 +74,25 @@ def test_completed_labels_keep_what_is_known(spark, sample_tables, tmp_path):
     assert sorted(labels.select("row_id", LABEL).collect()) == [(r.row_id, r[LABEL]) for r in rows]
 
 
+def test_completing_labels_goes_on_after_a_stop_between_its_files(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    def write_only_chances(rows, path, fields):
+        if path.endswith("labels.tsv"):
+            raise InterruptedError
+        write_tsv(rows, path, fields)
+
+    forest = replace(TUNED_FOREST, n_trees=3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(submission, "write_tsv", write_only_chances)
+        submission.complete_test_labels(spark, small_tables, str(tmp_path), forest)
+    monkeypatch.delattr(submission, "TrainingSet")
+    result = submission.complete_test_labels(spark, small_tables, str(tmp_path), forest)
+    assert len(read_text_rows(tmp_path / "labels.tsv")) == result.count()
+    with pytest.raises(FileExistsError, match="other inputs"):
+        submission.complete_test_labels(spark, small_tables, str(tmp_path))
+
+
 def test_a_submission_goes_on_from_its_feature_tables(
     spark, sample_tables, small_tables, tmp_path, monkeypatch
 ):
@@ -93,6 +112,11 @@ def test_a_submission_goes_on_from_its_feature_tables(
     assert_same_rows(written.toArrow(), expected.select(*written.columns).toArrow())
     ids = [int(row["Row"]) for row in read_text_rows(tmp_path / "submission.tsv")]
     assert ids == sorted(ids)
+    chances = read_text_rows(tmp_path / "probabilities.tsv")
+    filled = result.orderBy("row_id").select(F.coalesce("known_label", "prediction")).collect()
+    assert list(chances[0]) == [field.heading for field in LOG_FIELDS]
+    texts = [row["Correct First Attempt"] for row in chances]
+    assert [(float(text) if text else None,) for text in texts] == filled
     with pytest.raises(FileExistsError, match="other inputs"):
         submission.raw_logs_to_submission(spark, small_tables, str(tmp_path))
 
@@ -161,10 +185,10 @@ def test_compared_errors_follow_from_the_written_predictions(spark, small_tables
     assert [row.base_tree for row in result if row.is_best] == [min(errors, key=errors.get)]
 
 
-def test_the_final_model_is_one_of_the_best_two_after_tuning(spark, small_tables):
+def test_the_final_model_is_one_of_the_best_two_after_tuning(spark, small_tables, tmp_path):
     models = {name: MODELS[name] for name in ("mean", "logistic", "tree")}
     models["adaptive_boosting"] = replace(MODELS["adaptive_boosting"], n_trees=2)
-    rows = comparison.select_final_model(spark, small_tables, models=models).collect()
+    rows = comparison.select_final_model(spark, small_tables, str(tmp_path), models).collect()
     compared = [row for row in rows if row.phase == "compared"]
     tuned = [row for row in rows if row.phase == "tuned"]
     assert len(compared) == 2 * len(models)
@@ -174,3 +198,9 @@ def test_the_final_model_is_one_of_the_best_two_after_tuning(spark, small_tables
     assert {row.model for row in tuned} == set(sorted(least, key=least.get)[:2])
     assert all(errors[row.model, row.normalized] == least[row.model] for row in tuned)
     assert [row for row in rows if row.is_final] == [max(tuned, key=lambda row: row.cv_r2)]
+    (winner,) = [row for row in rows if row.is_final]
+    assert repr(load_settings(spark, f"{tmp_path}/final/settings")) == winner.settings
+    stored = spark.read.parquet(f"{tmp_path}/final/predictions")
+    assert stored.count() == predictions.rows_to_predict(spark, small_tables).count()
+    error = stored.where("label IN (0, 1)").agg(rmse(F.col("prediction"), F.col("label")))
+    assert error.first()[0] == pytest.approx(winner.test_rmse)
