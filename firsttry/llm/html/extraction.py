@@ -14,7 +14,7 @@ from firsttry.llm.html.trees import BoostedTrees, fit_trees
 from firsttry.llm.scratch import Scratch
 
 SAMPLE_PAGES = 100
-LAYOUTS = 1200
+LAYOUTS = 2000
 MAX_NODES = 60_000
 
 _FALLBACK_WORDS = "a page without any words of its own borrows these".split()

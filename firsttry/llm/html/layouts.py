@@ -27,18 +27,24 @@ class _Layout:
     def page(self) -> str:
         content = self._article() if self._chance(0.95) else ""
         content += self._some(0.3, self._comments, self._related, self._advert, self._form)
+        if self._chance(0.1):
+            return self._in_table(content)
         if self._chance(0.5):
             content = self._box("content", self._some(0.25, self._menu) + content, "main")
         columns = [content, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{x}</td>" for x in columns), "</tr></table>"]
         top = self._some(0.7, self._header, self._menu)
         top += self._some(0.35, self._notice, self._advert)
         bottom = self._some(0.15, self._comments, self._form, self._advert, self._notice)
         body = top + self._wrapped("".join(columns)) + bottom + self._some(0.85, self._footer)
         return f"<form>{body}</form>" if self._chance(0.03) else self._wrapped(body)
 
+    def _in_table(self, content: str) -> str:
+        columns = [content, self._links(4)]
+        self._random.shuffle(columns)
+        rows = [self._text(1, 8) * self._chance(0.6), "<td>".join(columns), self._text(2, 15)]
+        return "<table>" + "".join(f"<tr><td>{row}" for row in rows if row) + "</table>"
+
     def _article(self) -> str:
         style = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>"] * 2 + ["{}<br><br>"])
         count = self._random.choice([1, 1, 2, 3, 4, 6, 9, 20])
@@ -87,8 +93,9 @@ class _Layout:
         return self._random.choice([self._advert(), self._related(), self._form(), named, pulled])
 
     def _header(self) -> str:
-        name = self._random.choice(['<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>', "{}"])
-        inside = name.format(self._text(1, 4)) + self._some(0.4, self._paragraph, self._menu)
+        name = self._random.choice([self._link(), self._text(1, 3)])
+        inside = f"<h1>{name}</h1>" if self._chance(0.3) else name
+        inside += self._some(0.4, lambda: f"<p>{self._text(2, 9)}</p>", self._menu)
         return self._box("frame", inside, "header")
 
     def _footer(self) -> str:
@@ -106,8 +113,10 @@ class _Layout:
         return self._box("side", inside + self._some(0.8, lambda: self._links(6)), "aside")
 
     def _advert(self) -> str:
-        inside = self._random.choice([self._paragraph, self._prose])() + self._some(0.5, self._link)
-        return self._box("advert", inside)
+        inside = self._random.choice([self._paragraph, self._prose])()
+        if self._chance(0.5 * self._named):
+            return f'<div class="{self._name("advert")}">{inside}</div>'
+        return self._box("advert", f"{self._text(1, 15)} {self._link(6)}")
 
     def _notice(self) -> str:
         button = self._random.choice([f"<button>{self._text(1, 2)}</button>", self._link(), ""])
@@ -145,7 +154,7 @@ class _Layout:
         return f"<p>{self._prose()}</p>"
 
     def _prose(self, mark: str = "") -> str:
-        most_words = self._random.choice([3, 15, 40, 80, 300] if mark else [10, 20, 40, 80])
+        most_words = self._random.choice([3, 15, 40, 80, 300] if mark else [10, 20, 40, 150])
         return f"{mark}{self._text(1, most_words)} {self._some(0.15, lambda: self._link(6))}"
 
     def _text(self, least: int, most: int) -> str:

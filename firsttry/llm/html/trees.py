@@ -29,9 +29,13 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    features: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 6, rate: float = 0.3
+    features: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.3
 ) -> BoostedTrees:
-    """Newton boosting of the log loss, with splits from histograms of quantile bins."""
+    """Newton boosting of the log loss, with splits from histograms of quantile bins.
+
+    Each level of a tree sees a random third of the features, so that no single cue is relied on.
+    """
+    random = np.random.default_rng(0)
     shares = np.arange(_BINS - 1) / (_BINS - 1)
     edges = np.quantile(features, shares, axis=1, method="lower").T
     bins = np.array([np.searchsorted(*pair) for pair in zip(edges, features)], np.uint8)
@@ -43,7 +47,9 @@ def fit_trees(
         slopes = (labels - chance, chance * (1 - chance))
         node = np.zeros(len(labels), np.int64)
         for width in 1 << np.arange(depth):
-            chosen, last_bin = _best_splits(bins, node, width, slopes)
+            offered = random.permutation(len(bins))[: len(bins) // 3 + 1]
+            best, last_bin = _best_splits(bins[offered], node, width, slopes)
+            chosen = offered[best]
             feature[width : 2 * width] = chosen
             threshold[width : 2 * width] = edges[chosen, last_bin]
             node = 2 * node + (bins[chosen[node], rows] > last_bin[node])
