@@ -135,20 +135,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """Like ``argsort`` for signed 64-bit hashes, but it leaves most work to the faster ``sort``."""
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes in order, and their indices. Most work is left to the fast ``sort``."""
     index_mask = (1 << len(hashes).bit_length()) - 1
     order = hashes & ~index_mask
     order |= np.arange(len(hashes))
     order.sort()
     order &= index_mask
-    nearly = hashes[order]
-    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        correction = np.argsort(ordered, kind="stable")
+        return ordered[correction], order[correction]
+    return ordered, order
 
 
 def find_sorted(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the ``keys`` that the sorted ``table`` holds, and their places in it."""
     places = np.searchsorted(table, keys)
-    inside = np.flatnonzero(places < len(table))
-    found = inside[table[places[inside]] == keys[inside]]
-    return found, places[found]
+    found = np.flatnonzero(len(table) and table.take(places, mode="clip") == keys)
+    return found, places.take(found)

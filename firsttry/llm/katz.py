@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.llm.batches import flat_values, map_groups
-from firsttry.llm.corpus import texts_of
-from firsttry.llm.ngrams import count_grams, suffix_of, tokenize
+from firsttry.llm.ngrams import Share, count_grams, suffix_of, tokenize
 from firsttry.llm.scratch import Scratch, stored
 from firsttry.llm.shards import Fetch, dealt, map_with_lookups, paged, sum_by_key
 from firsttry.operators.frames import union_all
@@ -32,7 +31,7 @@ MIN_COUNT = 2
 TRUSTED_COUNT = 5
 BLOCK_BYTES = 1 << 22
 
-# Texts are scored, and long n-grams counted, in several passes, which bounds the shuffle files.
+# Texts are scored in several passes, which bounds the shuffle files.
 _SCORING_PASSES = 4
 _SUMS = ("count", "suffix_total", "kept", "covered")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -65,13 +64,13 @@ class Statistics(NamedTuple):
         total = _total(self.n_tokens)
         chance = 1 - self.kept_by_words / total
         for n, (grams, entry) in enumerate(zip(all_grams, np.split(entries, len(all_grams))), 1):
-            count = counts[entry] * grams.is_whole
+            seen = counts.take(entry)
+            count = seen * grams.is_whole
             chance = np.where(count > 0, self.kept(n, count) / total, chance)
             if n == 1:
                 is_known, base = count > 0, (count + 1) / (self.n_tokens + self.n_words + 1)
             if n < len(all_grams):
-                context = np.roll(entry, 1)
-                total, weight = _total(counts[context]), weights[context]
+                total, weight = _total(np.roll(seen, 1)), weights.take(np.roll(entry, 1))
                 chance *= np.where(all_grams[n].is_whole & (weight > 0), weight, 1)
         starts = tokens.offsets[:-1]
         base[starts] = chance[starts] = 1
@@ -87,8 +86,8 @@ class Statistics(NamedTuple):
         own = (np.pad(x.astype(float), (0, long.sum())) for x in (counts, _total(suffix_counts)))
         shares = (self.kept(n, counts), self.kept(n - 1, suffix_counts))
         keys = np.append(keys, contexts[long])
-        first, *sums = sum_by_key(keys, *own, *(np.pad(x[long], (len(n), 0)) for x in shares))
-        return dealt(keys[first], n_shards, keys[first], *sums)
+        keys, *sums = sum_by_key(keys, *own, *(np.pad(x[long], (len(n), 0)) for x in shares))
+        return dealt(keys, n_shards, keys, *sums)
 
 
 @dataclass(frozen=True)
@@ -106,7 +105,7 @@ class KatzModel:
         single words. A null or empty text is just the end token. Repeated rows and rows without id
         are scored too. ``block_bytes`` sizes the tasks and does not change the result.
         """
-        texts = texts_of(docs)
+        texts = _raw_texts(docs)
         n_blocks = _total_bytes(texts) // block_bytes + 1
         blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
         passes = min(_SCORING_PASSES, n_blocks)
@@ -128,22 +127,20 @@ def fit_katz(
     """
     if not 1 <= min_count <= TRUSTED_COUNT + 1:
         raise ValueError(f"min_count must be from 1 to {TRUSTED_COUNT + 1}.")
-    texts = texts_of(docs)
+    texts = _raw_texts(docs)
     n_ranges = _total_bytes(texts) // (2 * block_bytes) + 1
-    least = {n: min_count if n > 1 else 1 for n in range(order, 0, -1)}
+    # Longer n-grams are more, and are counted in more parts. Words are few, and go along with one.
+    passes = [[Share(n, part, n - 1)] for n in range(2, order + 1) for part in range(n - 1)] or [[]]
+    passes[-1].append(Share(1, 0, 1))
     with Scratch(docs.sparkSession) as scratch:
-        counted = []
-        for n in least:
-            for part in range(n_parts := max(n - 1, 1)):
-                pages = scratch.store(count_grams(texts, n, least[n], n_ranges, part, n_parts))
-                counted.append(pages.withColumn("n", F.lit(n)))
-        counts = union_all(counted)
-        statistics = _statistics(counts, least)
+        counts = (count_grams(texts, shares, min_count, n_ranges) for shares in passes)
+        counts = union_all(map(scratch.store, counts))
+        statistics = _statistics(counts, order, min_count)
         n_entries = counts.agg(F.sum(F.size("key"))).first()[0] or 0
         n_shards = 8 * n_entries // block_bytes + 1
         sums = map_with_lookups(
             counts.selectExpr("shard AS block", "n", "key", "context", "count"),
-            counts.select("shard", "key", "count"),
+            counts.where(F.col("n") < order).select("shard", "key", "count"),
             n_ranges,
             _suffixes,
             lambda pages, fetch: statistics.context_sums(pages, fetch, n_shards),
@@ -178,17 +175,25 @@ def _total(counts: np.ndarray | int) -> np.ndarray:
     return np.maximum(counts + (counts > TRUSTED_COUNT), 1)
 
 
+def _raw_texts(docs: DataFrame) -> DataFrame:
+    """The model works on bytes, so its many passes need not check that the texts are UTF-8."""
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+
+
 def _total_bytes(texts: DataFrame) -> int:
     """The size of the texts, with an allowance for their boundary tokens."""
     return texts.agg(F.sum(F.octet_length("text") + 12)).first()[0] or 0
 
 
-def _statistics(counts: DataFrame, least: Mapping[int, int]) -> Statistics:
+def _statistics(counts: DataFrame, order: int, min_count: int) -> Statistics:
     entries = counts.select("n", F.posexplode("spectrum").alias("r", "n_grams"))
-    spectra = {n: {} for n in range(len(least) + 1)}
+    spectra = {n: {} for n in range(order + 1)}
     for n, r, n_grams in entries.groupBy("n", "r").sum("n_grams").collect():
         spectra[n][r] = n_grams
-    discounted = [[*good_turing(spectra[n], least.get(n, 1)), TRUSTED_COUNT + 1] for n in spectra]
+    discounted = [
+        [*good_turing(spectrum, min_count if n > 1 else 1), TRUSTED_COUNT + 1]
+        for n, spectrum in spectra.items()
+    ]
     word_counts = counts.where(F.col("n") == 1).select(F.explode("count").alias("count"))
     n_tokens = word_counts.agg(F.sum("count")).first()[0] or 0
     freed = sum((r - kept) * spectra[1].get(r, 0) for r, kept in enumerate(discounted[1]))
@@ -200,8 +205,7 @@ def _suffixes(pages: pa.Table) -> np.ndarray:
 
 
 def _weigh(lists: pa.Table) -> list:
-    keys = flat_values(lists["key"])
-    first, *sums = sum_by_key(keys, *(flat_values(lists[name]) for name in _SUMS))
-    counts, suffix_totals, kept, covered = sums
+    columns = (flat_values(lists[name]) for name in ("key", *_SUMS))
+    keys, counts, suffix_totals, kept, covered = sum_by_key(*columns)
     weights = (1 - kept / _total(counts)) / (1 - covered / suffix_totals)
-    return paged(lists, keys[first], counts.astype(np.int64), weights)
+    return paged(lists, keys, counts.astype(np.int64), weights)

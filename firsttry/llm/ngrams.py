@@ -5,7 +5,7 @@ opens and ends a text; it is counted only as the end. Each chunk of texts counts
 sends one list to each shard, so a frequent n-gram is sent once per chunk.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame
 from firsttry.llm.batches import (
     chunk_slices,
     flat_values,
-    hash_order,
+    list_array,
     map_groups,
     map_texts,
     offsets_of,
     run_starts,
+    sort_hashes,
 )
-from firsttry.llm.shards import dealt, paged, sum_by_key
+from firsttry.llm.shards import dealt, paged
 from firsttry.llm.words import GOLDEN, mix, split_words
 
 _BOUNDARY = GOLDEN
-_CHUNK_BYTES = 1 << 22
+_SPECTRUM_COUNTS = 16
+_CHUNK_BYTES = 1 << 21
 _CACHED_BYTES = 1 << 18
 
 
@@ -38,6 +40,14 @@ class Grams(NamedTuple):
     is_whole: np.ndarray
 
 
+class Share(NamedTuple):
+    """One of ``n_parts`` even parts of the n-grams of one length."""
+
+    n: int
+    part: int
+    n_parts: int
+
+
 class Tokens(NamedTuple):
     """The tokens of several texts, boundaries included, and the offsets between the texts."""
 
@@ -75,34 +85,54 @@ def tokenize(texts: pa.Array | pa.ChunkedArray) -> Tokens:
 
 
 def count_grams(
-    texts: DataFrame, n: int, min_count: int, n_shards: int, part: int, n_parts: int
+    texts: DataFrame, shares: Sequence[Share], min_count: int, n_shards: int
 ) -> DataFrame:
-    """Count one of ``n_parts`` parts of the n-grams, into a sharded table.
+    """Count some shares of the n-grams in one pass, into a sharded table.
 
-    It lists ``key``, ``context`` and ``count`` of those seen ``min_count`` times or more. The
-    ``spectrum`` lists add up to how many of all n-grams were seen 0, 1, 2, ... 14 or more times.
+    It lists ``n``, ``key``, ``context`` and ``count`` of all words, and of the longer n-grams seen
+    ``min_count`` times. The ``spectrum`` lists add up to how many n-grams were seen 0, 1, 2 and so
+    on times; their last entry stands for all higher counts.
     """
 
     def count_chunk(chunk: pa.RecordBatch) -> list:
-        *_, grams = tokenize(chunk["text"]).grams(n)
-        chosen = np.flatnonzero(grams.is_whole & (grams.key.astype(np.uint8) % n_parts == part))
-        chosen = chosen[hash_order(grams.key[chosen])]
-        starts = run_starts(grams.key[chosen])
-        first, counts = chosen[starts], np.diff(starts, append=len(chosen))
-        return dealt(keys := grams.key[first], n_shards, keys, grams.context[first], counts)
+        grams = list(tokenize(chunk["text"]).grams(max(shares).n))
+        parts = [_count_share(grams[share.n - 1], share, n_shards) for share in shares]
+        return [pa.concat_arrays(column) for column in zip(*parts)]
 
     def sum_shard(lists: pa.Table) -> list:
-        keys, contexts = flat_values(lists["key"]), flat_values(lists["context"])
-        first, counts = sum_by_key(keys, flat_values(lists["count"]).astype(np.int64))
-        kept = np.flatnonzero(counts >= min_count)
-        pages = paged(lists, keys[first[kept]], contexts[first[kept]], counts[kept])
-        return [*pages, [np.bincount(counts.clip(max=14))] + [None] * (len(pages[0]) - 1)]
-
-    lists = "shard long, key array<long>, context array<long>"
-    texts = texts.select("text")
-    counted = map_texts(texts, count_chunk, f"{lists}, count array<int>", _CHUNK_BYTES)
+        n = lists["n"][0].as_py()
+        keys, first, counts = _count(flat_values(lists["key"]))
+        recurring = np.searchsorted(keys, flat_values(lists["recurring"]))
+        np.add.at(counts, recurring, flat_values(lists["n_more"]).astype(np.int64))
+        kept = np.flatnonzero(counts >= (min_count if n > 1 else 1))
+        pages = paged(lists, keys[kept], flat_values(lists["context"])[first[kept]], counts[kept])
+        spectrum, n_pages = np.bincount(counts.clip(max=_SPECTRUM_COUNTS)), len(pages[0])
+        return [[n] * n_pages, *pages, [spectrum] + [None] * (n_pages - 1)]
+
+    lists = "n int, shard long, key array<long>, context array<long>"
+    chunks = f"{lists}, recurring array<long>, n_more array<int>"
+    counted = map_texts(texts.select("text"), count_chunk, chunks, _CHUNK_BYTES)
     totals = f"{lists}, count array<long>, spectrum array<long>"
-    return map_groups(counted, ["shard"], sum_shard, totals)
+    return map_groups(counted, ["n", "shard"], sum_shard, totals)
+
+
+def _count_share(grams: Grams, share: Share, n_shards: int) -> list[pa.Array]:
+    in_share = grams.key.astype(np.uint8) % share.n_parts == share.part
+    chosen = np.flatnonzero(grams.is_whole & in_share)
+    keys, first, counts = _count(grams.key.take(chosen))
+    shards, *lists = dealt(keys, n_shards, keys, grams.context.take(chosen).take(first))
+    # Most n-grams occur once in a chunk, so counts are sent only for the others.
+    recurs = np.flatnonzero(counts > 1)
+    offsets = np.searchsorted(recurs, lists[0].offsets)
+    more = (list_array(column, offsets) for column in (keys[recurs], counts[recurs] - 1))
+    return [pa.repeat(share.n, len(shards)), pa.array(shards), *lists, *more]
+
+
+def _count(keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, one index of each, and how often it occurs."""
+    keys, order = sort_hashes(keys)
+    starts = run_starts(keys)
+    return keys.take(starts), order.take(starts), np.diff(starts, append=len(keys))
 
 
 def _scrambled(keys: np.ndarray) -> np.ndarray:

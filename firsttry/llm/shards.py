@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from firsttry.llm.batches import (
     find_sorted,
     flat_values,
-    hash_order,
     list_array,
     map_cogroups,
     map_groups,
     offsets_of,
     run_starts,
+    sort_hashes,
 )
 
 # From a block's keys to the index of each, and the table's columns, which are 0 for a missing key.
@@ -44,10 +44,10 @@ def paged(group: pa.Table, *columns: np.ndarray) -> list:
 
 
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One index of each distinct key, in the keys' order, and the sums of each column."""
-    order = hash_order(keys)
-    starts = run_starts(keys[order])
-    return order[starts], *(np.add.reduceat(column[order], starts) for column in columns)
+    """The distinct keys in order, and the sums of each column."""
+    keys, order = sort_hashes(keys)
+    starts = run_starts(keys)
+    return keys[starts], *(np.add.reduceat(column.take(order), starts) for column in columns)
 
 
 def map_with_lookups(
@@ -63,7 +63,7 @@ def map_with_lookups(
 
     def ask(block: pa.Table) -> list:
         keys = np.sort(keys_of(block))
-        keys = keys[run_starts(keys)]
+        keys = keys.take(run_starts(keys))
         shards, lists = dealt(keys, n_shards, keys)
         return [np.full(len(shards), block["block"][0].as_py()), shards, lists.offsets[:-1], lists]
 
@@ -72,20 +72,20 @@ def map_with_lookups(
         order = np.argsort(keys, kind="stable")
         found, places = find_sorted(keys[order], flat_values(requests["key"]))
         asked = offsets_of(pc.list_value_length(requests["key"]).to_numpy())
-        offsets, places = np.searchsorted(found, asked), order[places]
+        offsets, places = np.searchsorted(found, asked), order.take(places)
         found += np.repeat(requests["first"].to_numpy() - asked[:-1], np.diff(offsets))
-        columns = [found, *(flat_values(pages[name])[places] for name in kinds)]
+        columns = [found, *(flat_values(pages[name]).take(places) for name in kinds)]
         return [requests["block"], *(list_array(column, offsets) for column in columns)]
 
     def receive(block: pa.Table, replies: pa.Table) -> Sequence:
         def fetch(keys: np.ndarray) -> tuple[np.ndarray, ...]:
-            order, index = hash_order(keys), np.empty(len(keys), np.intp)
-            index[order] = offsets_of(np.diff(keys[order]) != 0)
+            (keys, order), index = sort_hashes(keys), np.zeros(len(keys), np.int32)
+            index[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
             places, columns = flat_values(replies["place"]).astype(np.intp), []
             for values in (flat_values(replies[name]) for name in kinds):
                 columns.append(np.zeros(len(keys), values.dtype))
                 columns[-1][places] = values
-            return index, *columns
+            return index.astype(np.intp), *columns
 
         return finish(block, fetch)
 

@@ -17,11 +17,11 @@ from firsttry.llm.batches import (
     bytes_of,
     chunk_slices,
     flat_values,
-    hash_order,
     list_array,
     map_groups,
     map_texts,
     run_starts,
+    sort_hashes,
 )
 from firsttry.llm.pieces import cut_pieces
 
@@ -95,9 +95,9 @@ def _sift_shard(lists: pa.Table) -> list:
 def _fold_copies(pieces: dict[str, np.ndarray]) -> np.ndarray:
     """Mark the copies among the open pieces. Returns the others whose anchor recurs, by anchor."""
     order = np.flatnonzero(pieces["state"] == _OPEN)
-    order = order[hash_order(pieces["anchor"][order])]
-    sizes = np.diff(run_starts(pieces["anchor"][order]), append=len(order))
-    order = order[np.repeat(sizes > 1, sizes)]
+    anchors, by_anchor = sort_hashes(pieces["anchor"][order])
+    sizes = np.diff(run_starts(anchors), append=len(order))
+    order = order[by_anchor[np.repeat(sizes > 1, sizes)]]
     keys = ("start", "version", "doc_id", "digest", "anchor")
     order = order[np.lexsort([pieces[name][order] for name in keys])]
     same = np.array([np.diff(pieces[name][order]) == 0 for name in keys])
