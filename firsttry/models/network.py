@@ -54,19 +54,22 @@ class NeuralNetwork:
         return score_rows(rows, output)
 
     def _fit(self, train: TrainingSet) -> np.ndarray:
+        """The parameters with which the epoch of the least loss began."""
         parameters = self._initial_parameters(train.mean_label)
         state = np.stack([parameters, np.zeros_like(parameters), np.zeros_like(parameters)])
-        steps, losses = 0.0, []
+        steps, losses, best = 0.0, [], parameters
         for epoch in range(self.max_epochs):
             total = train.scaled_blocks.total(partial(self._train_on, state, steps, epoch))
             loss, steps, *flat_state = total / train.n_rows
+            if loss < min(losses, default=math.inf):
+                best = state[0]
             state = np.reshape(flat_state, state.shape)
             losses.append(loss)
             if min(losses[-PATIENCE:]) > min(losses[:-PATIENCE], default=math.inf) - TOLERANCE:
                 break
         else:
             warnings.warn(f"The loss still fell after {self.max_epochs} epochs.", stacklevel=3)
-        return state[0]
+        return best
 
     def _train_on(
         self, state: np.ndarray, steps: float, epoch: int, block: np.ndarray
