@@ -73,22 +73,24 @@ def read_tsv(
     else:
         rows = lines.where(is_row) if has_ids else in_file_order(lines.where(is_row), False)
 
-    def cell(field: Field) -> Column:
-        place = places.get(field.heading.lower(), places.get(field.name))
-        if place is not None:
-            return _cell_text(F.col("cells")[place], quoted)
-        if field.name == "row_id":
-            return F.col("line_no").cast("string")
-        return F.raise_error(f"{path} has no column headed '{field.heading}'.").cast("string")
-
-    # A generator splits each row once. An alias would be copied into every later filter.
-    cells = F.explode(F.array(_split(header.endswith("\r"), quoted))).alias("cells")
+    present, absent = [F.size("split").alias("n_fields")], {}
+    for field in fields:
+        if (place := places.get(field.heading.lower(), places.get(field.name))) is not None:
+            present.append(_typed(F.col("split")[place], field).alias(field.name))
+        elif field.name == "row_id":
+            absent["row_id"] = F.col("line_no")
+        else:
+            missing = F.raise_error(f"{path} has no column headed '{field.heading}'.")
+            absent[field.name] = missing.cast(field.type)
+
     complaint = F.concat(F.lit(f"A row of {path} does not have {len(headings)} fields: "), "value")
-    checked = F.when(F.size("cells") == len(headings), F.col("cells"))
+    checked = F.when(F.size("split") == len(headings), F.array(F.struct(*present)))
+    # A generator computes its value once. An alias would be copied into every later filter.
     return (
-        rows.select("*", cells)
-        .withColumn("cells", checked.otherwise(F.raise_error(complaint)))
-        .select(*(_typed(cell(field), field).alias(field.name) for field in fields))
+        rows.withColumn("split", F.explode(F.array(_split(header.endswith("\r"), quoted))))
+        .select("*", F.inline_outer(checked.otherwise(F.raise_error(complaint))))
+        .withColumns(absent)
+        .select(*(field.name for field in fields))
     )
 
 
@@ -130,24 +132,27 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
 
 
 def _split(ends_with_return: bool, quoted: bool) -> Column:
-    """The fields of a row, still in their quotes."""
-    row = F.regexp_replace("value", r"\r\z", "") if ends_with_return else F.col("value")
-    around_quotes = F.regexp_extract_all(F.concat(row, F.lit("\t")), F.lit(rf"({_FIELD})\t"))
-    return F.when(F.lit(quoted) & row.contains('"'), around_quotes).otherwise(F.split(row, "\t"))
+    """The fields of a row without their quotes. Null stands for quoted empty text."""
 
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        in_quotes = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+        return F.when(~in_quotes, cell).when(cell != '""', inside)
 
-def _cell_text(cell: Column, quoted: bool) -> Column:
-    in_quotes = F.lit(quoted) & cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(in_quotes, inside).when(cell != "", cell)
+    row = F.regexp_replace("value", r"\r\z", "") if ends_with_return else F.col("value")
+    cells = F.regexp_extract_all(F.concat(row, F.lit("\t")), F.lit(rf"({_FIELD})\t"))
+    has_quotes = F.lit(quoted) & row.contains('"')
+    return F.when(has_quotes, F.transform(cells, unquoted)).otherwise(F.split(row, "\t"))
 
 
 def _typed(text: Column, field: Field) -> Column:
-    """``text`` read as ``field``; the job fails with a message if it cannot be."""
+    """A cell of ``_split`` read as ``field``; the job fails with a message if it cannot be."""
     if field.type == "string":
-        return text
+        return F.when(text.isNull(), "").when(text != "", text)
     if field.type == "timestamp":
         plain = F.concat(text, F.lit("Z"))
+    elif field.type == "double":
+        plain = text
     else:
         # pandas writes a whole-number column that has gaps as 1.0, 2.0 and so on.
         plain = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
