@@ -61,6 +61,6 @@ def takes(job: Job, parameter: str) -> bool:
 
 def equivalent_sql(job: Job) -> str | None:
     """The job's result stated in DuckDB's SQL over views named like the tables, if it can be."""
-    package = job.__module__.rpartition(".")[0]
+    package = job.__module__.rpartition(".")[0] or __package__
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -41,7 +41,6 @@ from firsttry.models.trees.growth import (
     unpack_draws,
 )
 from firsttry.models.trees.splits import (
-    FEATURE_NUMBERS,
     NODE_BITS,
     SPLIT,
     TREE_BITS,
