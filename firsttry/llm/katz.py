@@ -12,6 +12,7 @@ recursion out for each token.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ BLOCK_BYTES = 1 << 22
 # Texts are scored in several passes, which bounds the shuffle files.
 _SCORING_PASSES = 4
 _SUMS = ("count", "suffix_total", "kept", "covered")
+_TABLE = "shard long, key array<long>, count array<long>, weight array<double>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -82,11 +84,12 @@ class Statistics(NamedTuple):
         keys, contexts, counts = (flat_values(pages[x]) for x in ("key", "context", "count"))
         n = np.repeat(pages["n"].to_numpy(), pc.list_value_length(pages["key"]).to_numpy())
         entry, suffix_counts = fetch(_suffixes(pages))
-        suffix_counts, long = np.where(n > 1, suffix_counts[entry], self.n_tokens), n > 1
-        own = (np.pad(x.astype(float), (0, long.sum())) for x in (counts, _total(suffix_counts)))
+        suffix_counts = np.where(n > 1, suffix_counts[entry], self.n_tokens)
+        short, long = np.flatnonzero(n < len(self.discounted) - 1), np.flatnonzero(n > 1)
+        own = (np.pad(x[short], (0, len(long))) * 1.0 for x in (counts, _total(suffix_counts)))
         shares = (self.kept(n, counts), self.kept(n - 1, suffix_counts))
-        keys = np.append(keys, contexts[long])
-        keys, *sums = sum_by_key(keys, *own, *(np.pad(x[long], (len(n), 0)) for x in shares))
+        keys = np.append(keys[short], contexts[long])
+        keys, *sums = sum_by_key(keys, *own, *(np.pad(x[long], (len(short), 0)) for x in shares))
         return dealt(keys, n_shards, keys, *sums)
 
 
@@ -128,26 +131,28 @@ def fit_katz(
     if not 1 <= min_count <= TRUSTED_COUNT + 1:
         raise ValueError(f"min_count must be from 1 to {TRUSTED_COUNT + 1}.")
     texts = _raw_texts(docs)
-    n_ranges = _total_bytes(texts) // (2 * block_bytes) + 1
+    n_shards = _total_bytes(texts) // (2 * block_bytes) + 1
+    count = partial(count_grams, texts, min_count=min_count, n_shards=n_shards)
     # Longer n-grams are more, and are counted in more parts. Words are few, and go along with one.
     passes = [[Share(n, part, n - 1)] for n in range(2, order + 1) for part in range(n - 1)] or [[]]
     passes[-1].append(Share(1, 0, 1))
     with Scratch(docs.sparkSession) as scratch:
-        counts = (count_grams(texts, shares, min_count, n_ranges) for shares in passes)
-        counts = union_all(map(scratch.store, counts))
+        # The longest n-grams are no contexts, so their counts are part of the model as they are.
+        longest = union_all(stored(count(x)) for x in passes if x[0].n == order)
+        counts = union_all([longest, *(scratch.store(count(x)) for x in passes if x[0].n < order)])
         statistics = _statistics(counts, order, min_count)
-        n_entries = counts.agg(F.sum(F.size("key"))).first()[0] or 0
-        n_shards = 8 * n_entries // block_bytes + 1
         sums = map_with_lookups(
             counts.selectExpr("shard AS block", "n", "key", "context", "count"),
             counts.where(F.col("n") < order).select("shard", "key", "count"),
-            n_ranges,
+            n_shards,
             _suffixes,
-            lambda pages, fetch: statistics.context_sums(pages, fetch, n_shards),
+            partial(statistics.context_sums, n_shards=n_shards),
             ", ".join(["shard long, key array<long>", *(f"{x} array<double>" for x in _SUMS)]),
         )
-        schema = "shard long, key array<long>, count array<long>, weight array<double>"
-        return KatzModel(stored(map_groups(sums, ["shard"], _weigh, schema)), n_shards, statistics)
+        weighed = stored(map_groups(sums, ["shard"], _weigh, _TABLE))
+    ones = F.array_repeat(F.lit(1.0), F.size("key"))
+    table = weighed.union(longest.where(F.col("n") == order).select("shard", "key", "count", ones))
+    return KatzModel(table, n_shards, statistics)
 
 
 def good_turing(n_grams: Mapping[int, int], min_count: int = 1) -> list[float]:
