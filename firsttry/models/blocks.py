@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from firsttry.models.parcels import PARCEL_SCHEMA, one_parcel, table_schema, to_table
+from firsttry.models.records import lists_schema, table_schema, to_lists, to_table
 from firsttry.settings import BLOCK_ROWS, MERGE_FAN_IN
 from firsttry.workspace import checkpointed, ship_package
 
@@ -18,6 +19,9 @@ MIN_PARTITIONS = 2
 PARTITION_GROWTH_ROWS = 1500
 BLOCKS_PER_PARTITION = 8
 
+# A block is stored as numpy lays it out, so that a pass reads it without a copy.
+_BLOCK = StructType().add("block", "binary")
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -50,25 +54,38 @@ class Blocks:
             for batch in batches:
                 waiting = np.concatenate([waiting, encode(batch)])
                 while len(waiting) > block_rows:
-                    yield one_parcel(waiting[:block_rows])
+                    yield _as_row(waiting[:block_rows])
                     waiting = waiting[block_rows:]
             if len(waiting):
-                yield one_parcel(waiting)
+                yield _as_row(waiting)
 
         ship_package(spark)
         spread = rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
-        frame = checkpointed(spread.mapInArrow(fill_blocks, PARCEL_SCHEMA))
+        frame = checkpointed(spread.mapInArrow(fill_blocks, _BLOCK))
         return Blocks(frame, dtype, n_rows, n_partitions)
 
-    def scatter(self, deal: Callable[[np.ndarray], Iterable[pa.RecordBatch]]) -> DataFrame:
-        """The parcels that ``deal`` makes of every block."""
+    def rewrite(self, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """A lazy ``frame`` in which every block has been through ``change``."""
+        dtype = self.dtype
+
+        def change_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _each_block(batches, dtype):
+                yield _as_row(change(block))
+
+        return self.frame.mapInArrow(change_blocks, _BLOCK)
+
+    def scatter(
+        self, deal: Callable[[np.ndarray], Iterable[tuple[np.ndarray, ...]]], result: np.dtype
+    ) -> DataFrame:
+        """The groups and ``result`` records that ``deal`` makes of every block, as lists."""
         dtype = self.dtype
 
         def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _each_parcel(batches, dtype):
-                yield from deal(block)
+            for block in _each_block(batches, dtype):
+                for groups, records in deal(block):
+                    yield to_lists(groups, records)
 
-        return self.frame.mapInArrow(deal_blocks, PARCEL_SCHEMA)
+        return self.frame.mapInArrow(deal_blocks, lists_schema(result))
 
     def fold(
         self, summarize: Callable[[Iterator[np.ndarray]], np.ndarray], result: np.dtype
@@ -77,7 +94,7 @@ class Blocks:
         dtype = self.dtype
 
         def fold_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from to_table(summarize(_each_parcel(batches, dtype))).to_batches(1 << 16)
+            yield from to_table(summarize(_each_block(batches, dtype))).to_batches(1 << 16)
 
         return self.frame.mapInArrow(fold_blocks, table_schema(result))
 
@@ -92,25 +109,29 @@ class Blocks:
         Partial sums are merged in stages, so that one place receives about ``MERGE_FAN_IN``.
         """
         fan_in = MERGE_FAN_IN.value(self.frame.sparkSession)
-        sums = self.frame.mapInArrow(_adding(measure, self.dtype), PARCEL_SCHEMA)
+        sums = self.frame.mapInArrow(_adding(measure, self.dtype), _BLOCK)
         n_sums = self.n_partitions
         while n_sums > fan_in:
             n_sums = math.ceil(n_sums / fan_in)
             gathered = sums.withColumn("group", F.spark_partition_id()).repartition(n_sums, "group")
-            sums = gathered.mapInArrow(_adding(np.asarray, np.float64), PARCEL_SCHEMA)
-        return sum(np.frombuffer(row.parcel) for row in sums.collect())
+            sums = gathered.mapInArrow(_adding(np.asarray, np.float64), _BLOCK)
+        return sum(np.frombuffer(row.block) for row in sums.collect())
+
+
+def _as_row(block: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block.tobytes()]})
 
 
-def _each_parcel(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
+def _each_block(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     for batch in batches:
-        for parcel in batch["parcel"]:
-            yield np.frombuffer(parcel.as_buffer(), dtype)
+        for block in batch["block"]:
+            yield np.frombuffer(block.as_buffer(), dtype)
 
 
 def _adding(measure: Callable[[np.ndarray], np.ndarray], dtype: np.dtype) -> Callable:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measures = map(measure, _each_parcel(batches, dtype))
+        measures = map(measure, _each_block(batches, dtype))
         if (first := next(measures, None)) is not None:
-            yield one_parcel(sum(measures, first).astype(np.float64, copy=False))
+            yield _as_row(sum(measures, first).astype(np.float64, copy=False))
 
     return add_up

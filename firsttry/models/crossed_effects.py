@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from firsttry.functions.numeric import sum_or_zero
 from firsttry.models.blocks import Blocks
 from firsttry.models.logistic import sigmoid
-from firsttry.models.parcels import from_table
+from firsttry.models.records import from_table
 from firsttry.operators.keys import KEY, key_rows, key_table
 from firsttry.operators.lookup import choose_lookups, look_up
 from firsttry.operators.ordering import numbered

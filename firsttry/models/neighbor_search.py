@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.models.boxes import Boxes, Partition, squared_length
-from firsttry.models.parcels import feature_matrix, run_starts
+from firsttry.models.records import feature_matrix, run_starts
 from firsttry.models.subcells import Subcells, bounding_box
 from firsttry.operators.ordering import top_per_group
 from firsttry.operators.tiles import cogroup_in_tiles

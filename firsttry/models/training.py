@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firsttry.models.binning import N_FEATURES, FeatureBins, fit_bins
 from firsttry.models.blocks import Blocks
-from firsttry.models.parcels import feature_matrix, records_of
+from firsttry.models.records import feature_matrix, records_of
 from firsttry.operators.lookup import look_up
 from firsttry.settings import TREE_BINS
 from firsttry.workspace import checkpointed, ship_package

@@ -5,20 +5,18 @@ every partition returns histograms of a fixed size; nothing that grows with the
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
 from firsttry.models.logistic import sigmoid
-from firsttry.models.parcels import one_parcel
 from firsttry.models.training import TrainingSet, classified, score_rows, with_prediction
 from firsttry.models.trees.splits import (
     Candidates,
@@ -101,7 +99,7 @@ class ScoredRows:
         return self._blocks.total(measure).reshape(-1, N_FEATURES, len(keys), N_BINS)
 
     def _update(self, offset: float = 0.0) -> None:
-        rescored = self._blocks.scatter(partial(_rescored_block, self._pending, offset))
+        rescored = self._blocks.rewrite(partial(_rescored_block, self._pending, offset))
         self._n_updates += 1
         if self._n_updates % UPDATES_PER_STORE == 0:
             rescored = self._table.replace(rescored)
@@ -118,12 +116,10 @@ def _scores(pending: list[ScoreChange], block: np.ndarray) -> np.ndarray:
     return sum(changes, block["score"])
 
 
-def _rescored_block(
-    pending: list[ScoreChange], offset: float, block: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _rescored_block(pending: list[ScoreChange], offset: float, block: np.ndarray) -> np.ndarray:
     updated = block.copy()
     updated["score"] = _scores(pending, block) + offset
-    yield one_parcel(updated)
+    return updated
 
 
 def _block_histograms(

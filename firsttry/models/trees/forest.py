@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firsttry.models.binning import N_BINS, N_FEATURES, FeatureBins
-from firsttry.models.parcels import feature_matrix, from_table, to_table
+from firsttry.models.records import feature_matrix, from_table, to_table
 from firsttry.models.training import TrainingSet, model_output, with_prediction
 from firsttry.models.trees.grove import Grove, Pruning
 from firsttry.models.trees.growth import TreeRules

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.models.blocks import Blocks
-from firsttry.models.parcels import to_table
+from firsttry.models.records import to_table
 from firsttry.models.training import TrainingSet
 from firsttry.models.trees.splits import NODE_BITS, NODE_MASK, SPLIT, TREE_BITS, TREE_MASK
 from firsttry.models.trees.wave import Planting, Wave

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.models.parcels import feature_matrix
+from firsttry.models.records import feature_matrix
 from firsttry.models.trees.splits import MAX_DEPTH, NODE_MASK
 from firsttry.operators.frames import union_all
 from firsttry.operators.lookup import look_up

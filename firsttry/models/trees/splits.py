@@ -15,7 +15,7 @@ import numpy as np
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.draws import uniform
-from firsttry.models.parcels import records_of, run_starts
+from firsttry.models.records import records_of, run_starts
 
 NODE_BITS = 32
 NODE_MASK = (1 << NODE_BITS) - 1

@@ -24,14 +24,7 @@ from pyspark.sql import functions as F
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
-from firsttry.models.parcels import (
-    from_parcels,
-    from_table,
-    records_of,
-    table_schema,
-    to_parcels,
-    to_table,
-)
+from firsttry.models.records import from_lists, from_table, records_of, table_schema, to_table
 from firsttry.models.training import NO_FOLD
 from firsttry.models.trees.growth import (
     TreeRules,
@@ -71,7 +64,7 @@ NODES_PER_CHOICE = 32
 ROWS_PER_NODE = 1 << 15
 
 # Rows on their way to a branch. A row to grow on counts its tree from the first of its group.
-ROW_TO_GROW_ON = np.dtype([("tree", "u2"), ("draws", "u1"), ("bins", "u1", N_FEATURES)])
+ROW_TO_GROW_ON = np.dtype([("tree", "i4"), ("draws", "u1"), ("bins", "u1", N_FEATURES)])
 ROW_TO_SCORE = np.dtype(
     [("row_id", "i8"), ("tree", "i4"), ("is_tracer", "?"), ("bins", "u1", N_FEATURES)]
 )
@@ -137,15 +130,15 @@ class Wave:
         result also says if a row ``is_tracer``, and has the key of its ``leaf`` before pruning.
         """
         trunk = trunk.sort_by("key")
-        rows = blocks.scatter(partial(self._rows_to_score, from_table(trunk, SPLIT)))
+        rows = blocks.scatter(partial(self._rows_to_score, from_table(trunk, SPLIT)), ROW_TO_SCORE)
         group_rows, oversized = GROUP_ROWS.value(branches.sparkSession), None
         if blocks.n_rows * min(self.trees_per_group, len(self.trees)) > group_rows:
-            n_parts = F.ceil(F.sum(F.length("parcel")) / ROW_TO_SCORE.itemsize / group_rows)
+            n_parts = F.ceil(F.sum(F.size("row_id")) / group_rows)
             loads = rows.groupBy("group").agg(n_parts.alias("left_parts"))
             oversized = loads.where(F.col("left_parts") > 1).withColumn("right_parts", F.lit(1))
         values = (f"value_{i} double" for i in range(n_prunings))
-        return cogroup_in_tiles(rows, branches, oversized, "parcel", "key").applyInArrow(
-            lambda parcels, branch: _score_group(parcels, trunk, branch, n_prunings),
+        return cogroup_in_tiles(rows, branches, oversized, "row_id", "key").applyInArrow(
+            lambda lists, branch: _score_group(lists, trunk, branch, n_prunings),
             ", ".join(["tree bigint, row_id bigint, is_tracer boolean, leaf bigint", *values]),
         )
 
@@ -173,11 +166,11 @@ class Wave:
         cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(cores, int(buds["weight"].sum()) // (self.branch_rows * GROUPS_PER_TASK))
         return (
-            blocks.scatter(partial(self._rows_to_grow_on, trunk, buds))
+            blocks.scatter(partial(self._rows_to_grow_on, trunk, buds), ROW_TO_GROW_ON)
             .repartition(n_tasks, "group")
             .groupBy("group")
             .applyInArrow(
-                lambda parcels: self._grow_group(buds, parcels),
+                lambda lists: self._grow_group(buds, lists),
                 table_schema(SPLIT).add("group", "long"),
             )
         )
@@ -228,15 +221,15 @@ class Wave:
 
     def _rows_to_grow_on(
         self, trunk: np.ndarray, buds: np.ndarray, block: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         groups = self._group_of(buds["key"])
         trees = (buds["key"] - groups) >> NODE_BITS
         for slots, bins, draws in self._rows_reaching(buds, trunk, block):
             rows = records_of(ROW_TO_GROW_ON, tree=trees[slots], draws=draws, bins=bins)
-            yield to_parcels(groups[slots], rows)
+            yield groups[slots], rows
 
-    def _grow_group(self, buds: np.ndarray, parcels: pa.Table) -> pa.Table:
-        group, rows = parcels["group"][0].as_py(), from_parcels(parcels, ROW_TO_GROW_ON)
+    def _grow_group(self, buds: np.ndarray, lists: pa.Table) -> pa.Table:
+        group, rows = lists["group"][0].as_py(), from_lists(lists, ROW_TO_GROW_ON)
         is_present = np.bincount(rows["tree"]) > 0
         nodes = buds[find(buds["key"], group + (np.flatnonzero(is_present) << NODE_BITS))]
         slots = (is_present.cumsum() - 1)[rows["tree"]]
@@ -245,14 +238,16 @@ class Wave:
         )
         return to_table(splits).append_column("group", [np.full(len(splits), group)])
 
-    def _rows_to_score(self, trunk: np.ndarray, block: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _rows_to_score(
+        self, trunk: np.ndarray, block: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         router = Router(trunk)
         groups = self._group_of(router.edge_keys)
         for _, trees, rows in self._portions(self.trees, block, held_out=True):
             bins, tree = np.tile(rows["bins"], (len(trees), 1)), trees.repeat(len(rows))
             row_id, marks = (np.tile(rows[name], len(trees)) for name in ("row_id", "label"))
             pairs = records_of(ROW_TO_SCORE, row_id=row_id, tree=tree, is_tracer=marks, bins=bins)
-            yield to_parcels(groups[router.route(bins, tree)], pairs)
+            yield groups[router.route(bins, tree)], pairs
 
     def _rows_reaching(
         self, nodes: np.ndarray, trunk: np.ndarray, block: np.ndarray
@@ -290,9 +285,9 @@ class Wave:
         return self.plantings[trees_of(nodes)[0] >> TREE_BITS].rules
 
 
-def _score_group(parcels: pa.Table, trunk: pa.Table, branch: pa.Table, n_prunings: int) -> pa.Table:
+def _score_group(lists: pa.Table, trunk: pa.Table, branch: pa.Table, n_prunings: int) -> pa.Table:
     """Send a group's rows from the roots of their trees down into the group's branch."""
-    rows = from_parcels(parcels, ROW_TO_SCORE)
+    rows = from_lists(lists, ROW_TO_SCORE)
     trees = rows["tree"].astype(np.int64)
     tree_range = np.array([trees.min(), trees.max() + 1] if len(trees) else [0, 0])
     start, end = np.searchsorted(trunk["key"], tree_range << NODE_BITS)

@@ -11,7 +11,7 @@ from firsttry import settings
 from firsttry.models.binning import N_BINS, N_FEATURES, fit_bins
 from firsttry.models.blocks import Blocks
 from firsttry.models.draws import bootstrap_counts
-from firsttry.models.parcels import records_of, to_table
+from firsttry.models.records import records_of, to_table
 from firsttry.models.search import Search
 from firsttry.models.training import TrainingSet, with_prediction
 from firsttry.models.trees.forest import Forest, PortableForest
