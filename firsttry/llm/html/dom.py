@@ -76,6 +76,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -135,6 +136,11 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     return Forest(*columns, *counts, ["".join(parts) for parts in builder.texts])
 
 
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits, and eight are already beyond Unicode."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(1 << 12)
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """The hints in an element's attributes, and whether they hide it."""
@@ -157,7 +163,7 @@ class _Builder:
         self._n_open, self._run, self._in_link, self._gap = Counter(), None, False, ""
         for text, _, closes, tag, attributes, stray in _MARKUP.findall(page):
             if text or stray:
-                self._text(unescape(text or stray))
+                self._text(_decoded(text or stray))
             elif closes:
                 self._end(tag.lower())
             elif tag:

@@ -62,6 +62,7 @@ def model(spark, small_tables):
         ("<p title=\"a > b\" class=it's>x</div></p>y<svg/>z<script>never closed", "x yz"),
         ('one<span class="date">two<span>three</span></span>four<a href="x', "onetwothreefour"),
         ("<div>" * 3000 + "deep" + "</div>" * 2000 + "er", "deep er"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA", id="endless references"),
     ],
 )
 def test_all_visible_text_is_parsed(page, text):
