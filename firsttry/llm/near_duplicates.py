@@ -56,7 +56,8 @@ class NearDuplicates:
         """Each ``doc_id`` once, with its ``n_rows`` and the least id linked to it, ``class_id``.
 
         Links count through chains. A text shorter than a shingle matches only the same words, and
-        all null and blank texts form one class. Rows that share an id share its class. Rows
+        all null and blank texts form one class. Rows that share an id share its class: a row may
+        be repeated any number of times, but the different texts of one id must fit a task. Rows
         without id are left out.
         """
         texts = texts_of(docs).where(F.col("doc_id").isNotNull())
@@ -69,8 +70,11 @@ class NearDuplicates:
             )
             originals = scratch.summary(originals)
             copies = signed.join(originals.selectExpr("digest", "doc_id AS other_id"), "digest")
+            ids = scratch.summary(signed.groupBy("doc_id").agg(F.count("*").alias("n_rows")))
+            if not ids.where(F.col("n_rows") > 1).isEmpty():
+                # Tiles fetch texts by id, so every copy of a repeated row would enter the same one.
+                texts = texts.distinct()
             links = self._links(originals, texts, scratch).union(copies["doc_id", "other_id"])
-            ids = signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"))
             return stored(compacted(with_classes(ids, connected_classes(links, scratch))))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:

@@ -62,6 +62,18 @@ def test_one_row_of_each_class_of_odd_rows_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([-(2**63), 1, 4, 5, 6, 7, None])
 
 
+def test_a_row_repeated_thousands_of_times_enters_a_tile_once(spark):
+    class Watched(NearDuplicates):
+        def _verify_tile(self, tile):
+            if len(tile) > 4:
+                raise MemoryError(f"Two texts made a tile of {len(tile)} rows.")
+            return super()._verify_tile(tile)
+
+    text = prose(80, 0)
+    docs = documents(spark, [(1, text)] * 3000 + [(2, f"{text} more")])
+    assert sorted(Watched().classes(docs).collect()) == [(1, 3000, 1), (2, 1, 1)]
+
+
 def test_an_empty_table(spark):
     assert NearDuplicates().deduplicate(documents(spark, {})).collect() == []
 
