@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.scratch import Scratch
+from firsttry.llm.scratch import Scratch, compacted
 
 TILE = ("group", "tile_row", "tile_column")
 
@@ -91,4 +91,4 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether every child has one parent and no children."""
     ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-    return nodes.where((F.col("is_child") == 1) & (F.col("n") > 1)).count() == 0
+    return compacted(nodes.where((F.col("is_child") == 1) & (F.col("n") > 1))).count() == 0
