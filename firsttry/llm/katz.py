@@ -28,7 +28,7 @@ from firsttry.llm.shards import Fetch, dealt, map_with_lookups, paged, sum_by_ke
 from firsttry.operators.frames import union_all
 
 ORDER = 3
-MIN_COUNT = 2
+MIN_COUNT = 1
 TRUSTED_COUNT = 5
 BLOCK_BYTES = 1 << 22
 
@@ -124,9 +124,10 @@ def fit_katz(
 ) -> KatzModel:
     """Count all n-grams up to ``order`` in all rows of ``docs``, repeated rows included.
 
-    As Katz proposes, n-grams of two or more words seen fewer than ``min_count`` times give all
-    their mass to the back-off and need no entry. Without any rows, all words are unknown and have
-    the probability one. ``block_bytes`` sizes the tasks and does not change the result.
+    By default the model holds them all. With a higher ``min_count``, rarer n-grams of two or more
+    words give all their mass to the back-off and need no entry. Without any rows, all words are
+    unknown and have the probability one. ``block_bytes`` sizes the tasks and does not change the
+    result.
     """
     if not 1 <= min_count <= TRUSTED_COUNT + 1:
         raise ValueError(f"min_count must be from 1 to {TRUSTED_COUNT + 1}.")

@@ -45,10 +45,11 @@ def test_scores_equal_those_of_a_plain_normalised_model(spark, order, min_count,
     assert [row.score for row in rows] == pytest.approx(list(map(plain.score, texts)))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("options, min_count", [({}, 1), ({"min_count": 2}, 2)])
+def test_odd_rows(spark, options, min_count):
     ids, texts = zip(*odd_texts())
-    plain = brute_force.Katz(texts, 3, 2, good_turing)
-    rows = fit_katz(odd_documents(spark)).score(odd_documents(spark)).collect()
+    plain = brute_force.Katz(texts, 3, min_count, good_turing)
+    rows = fit_katz(odd_documents(spark), **options).score(odd_documents(spark)).collect()
     assert len(rows) == len(ids)
     expected = dict(zip(ids, map(plain.score, texts)))
     assert {row.doc_id: row.score for row in rows} == pytest.approx(expected)
@@ -68,3 +69,12 @@ def test_the_job_has_the_base_of_its_sql_and_beats_it_on_held_out_texts(spark, s
     assert_same_rows(result.drop("score"), expected)
     unseen = result.filter(result["held_out"]).to_pandas()
     assert 0 > unseen.score.sum() > unseen.base_score.sum()
+
+
+def test_the_job_learns_from_n_grams_that_were_seen_only_once(spark, small_tables):
+    texts = sample_texts(small_tables)
+    rows = jobs.score_with_language_model(spark, small_tables).collect()
+    learned = [texts[row.doc_id] for row in rows if not row.held_out]
+    plain = brute_force.Katz(learned, 3, 1, good_turing)
+    expected = {doc_id: plain.score(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected)
