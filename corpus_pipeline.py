@@ -14,7 +14,6 @@ from firsttry.llm.scratch import stored
 from firsttry.workspace import output_folder
 
 # The mix only thins out large domains, so that it does not bring back the repeats just removed.
-MIX_TOKEN_SHARE = 0.55
 MIX_MAX_RATE = 1.0
 
 
@@ -34,8 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that the domains weigh as the roots of their sizes."""
-    _, rates = jobs.even_mix(docs, token_share=MIX_TOKEN_SHARE, max_rate=MIX_MAX_RATE)
+    """Keep as many documents as let the domains weigh as the roots of their sizes."""
+    _, rates = jobs.even_mix(docs, max_rate=MIX_MAX_RATE)
     return mixing.resample(docs, rates)
 
 

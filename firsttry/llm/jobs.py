@@ -6,6 +6,7 @@ toxic) for some of them, and ``pages`` (page_id, url, html), each as ``<name>.pa
 
 import math
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,13 +135,20 @@ def even_mix(
     """The domains, and rates that weigh each by its size to the power ``exponent``.
 
     The classifier learns from at most ``max_examples`` documents, labelled by their column
-    ``domain``. The mix aims for ``token_share`` of the corpus's tokens.
+    ``domain``. The mix aims for ``token_share`` of the corpus's tokens, or for the most at which
+    every domain can still supply its weight within ``max_rate``. It warns if a scarce domain
+    lowers the aim by more than half.
     """
     labelled = docs.select("doc_id", "text", F.col(domain).alias("domain")).dropna(subset="domain")
     memberships = mixing.classify_domains(docs, sample_rows(labelled, max_examples))
     sizes = memberships.tokens()
     scale = token_share * sum(sizes.values()) / (sum(x**exponent for x in sizes.values()) or 1)
     targets = {name: scale * size**exponent for name, size in sizes.items()}
+    reach = {name: max_rate * sizes[name] / target for name, target in targets.items() if target}
+    if (share := min(reach.values(), default=1.0)) < 0.5:
+        scarce = min(reach, key=reach.get)
+        warnings.warn(f"Domain {scarce!r} limits the mix to {share:.0%} of its aim.", stacklevel=2)
+    targets = {name: target * min(share, 1.0) for name, target in targets.items()}
     return memberships.domains, mixing.fit_rates(memberships, targets, max_rate)
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end."""
 
 import os
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
@@ -9,7 +10,15 @@ import corpus_pipeline
 from firsttry.llm import jobs
 from firsttry.operators.frames import small_table
 from tests.llm import brute_force
-from tests.llm.support import odd_documents, odd_texts, sample_texts
+from tests.llm.support import odd_documents, odd_texts, prose, sample_texts
+
+
+def mixed_sizes(spark, sizes: dict[str, int]) -> dict[str, int]:
+    """How many documents the mix keeps of made-up languages, which are named by their letters."""
+    texts = {lang: prose(40, 0, lang, n_types=20) for lang in sizes}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(Counter(sizes).elements())]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string")
+    return dict(corpus_pipeline.mix_to_targets(spark, docs, "").groupBy("lang").count().collect())
 
 
 def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, sample_tables, tmp_path):
@@ -27,7 +36,12 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, sample_tables
     assert cut == {i: kept.decode(errors="ignore") for i, (_, kept) in remains.items()}
     assert mixed.items() < cut.items() and tables[-1].count() == len(mixed)
     n_words = [len(" ".join(texts.values()).split()) for texts in (mixed, cut)]
-    assert n_words[0] / n_words[1] == pytest.approx(corpus_pipeline.MIX_TOKEN_SHARE, abs=0.06)
+    sizes = Counter()
+    for lang, text in tables[2]["lang", "text"].collect():
+        sizes[lang] += len(text.split())
+    # The smallest language stays whole, and the others follow by the roots of their sizes.
+    allowed = sum((min(sizes.values()) * size) ** 0.5 for size in sizes.values())
+    assert n_words[0] / n_words[1] == pytest.approx(allowed / n_words[1], abs=0.06)
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
     ids = {i: library.encode(text, add_special_tokens=False).ids for i, text in mixed.items()}
     assert dict(encoded["doc_id", "ids"].collect()) == ids
@@ -43,3 +57,14 @@ def test_odd_rows_and_empty_tables_pass_all_stages(spark, tmp_path, n_rows):
     mixed = spark.read.parquet(f"{tmp_path}/out/mixing")
     assert mixed.columns == docs.columns and encoded.count() == mixed.count()
     assert spark.read.parquet(f"{tmp_path}/out/suffix_dedup").count() == min(n_rows, 7)
+
+
+@pytest.mark.parametrize("sizes", [{"abc": 200}, {"abc": 200, "xyz": 200}])
+def test_a_corpus_that_already_has_the_target_mix_loses_nothing(spark, sizes):
+    assert mixed_sizes(spark, sizes) == sizes
+
+
+def test_a_skewed_corpus_reaches_the_target_mix_and_warns_of_the_cost(spark):
+    with pytest.warns(UserWarning, match="'xyz'.* 23%"):
+        kept = mixed_sizes(spark, {"abc": 5000, "xyz": 200})
+    assert kept == {"abc": pytest.approx(1000, rel=0.1), "xyz": 200}
