@@ -1,5 +1,7 @@
 """Reading and writing tab-separated files, and the jobs that start or end with them."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -78,6 +80,20 @@ def test_a_field_may_span_several_splits(spark, tmp_path, configure):
     assert sorted(rows.drop("score").collect()) == list(enumerate(runs, start=1))
 
 
+def test_a_line_break_does_not_send_the_other_rows_through_a_sort(spark, tmp_path):
+    lines = ["Row\tRun", '0\t"two', 'lines"', *(f"{n}\tplain" for n in range(1, 50))]
+    rows = read_tsv(spark, write_text_files(tmp_path, {"runs.tsv": lines}), SCORE_FIELDS)
+    rows = rows.drop("score")
+    assert not re.search(r"Sort \[.*line_no", physical_plan(rows))
+    assert sorted(rows.collect()) == [(0, "two\nlines"), *((n, "plain") for n in range(1, 50))]
+
+
+def test_a_quote_that_stays_open_ends_with_its_file(spark, tmp_path):
+    files = {"a.tsv": ["Run", '"x', "y"], "b.tsv": ["Run", "z", '"v', 'w"'], "c.tsv": ["Run", '"u']}
+    rows = read_tsv(spark, write_text_files(tmp_path, files), SCORE_FIELDS).drop("score")
+    assert sorted(rows.collect()) == [(1, '"x\ny'), (2, "z"), (3, "v\nw"), (4, '"u')]
+
+
 def test_a_quote_inside_a_field_is_an_ordinary_character(spark, tmp_path):
     lines = ["Row\tRun\tScore", '1\t5" nail\t', '2\t"a\t"\t1', '3\t""\t']
     rows = read_tsv(spark, write_text_files(tmp_path, {"runs.tsv": lines}), SCORE_FIELDS)
