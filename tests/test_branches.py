@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from firsttry.models.binning import N_BINS, N_FEATURES
+from firsttry.models.trees import growth
 from firsttry.models.trees.growth import TreeRules, grow_branches, pack_draws
 from firsttry.models.trees.splits import NODE, Router, in_key_order, stems
 
@@ -35,3 +36,12 @@ def test_rows_reach_the_same_leaves_by_columns_as_by_lookups(max_depth):
         edges[rows] = edge
         assert len(rows) == splits["right_weight" if edge % 2 else "left_weight"][edge // 2]
     assert (edges == router.route(BINS, 0)).all()
+
+
+def test_listed_logarithms_give_the_tree_that_computed_ones_give(monkeypatch):
+    grown(criterion="entropy", max_depth=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "log", lambda *_, **__: pytest.fail("A logarithm was computed anew."))
+        listed = grown(criterion="entropy")
+    monkeypatch.setattr(growth, "LISTED_COUNTS", 0)
+    assert np.array_equal(listed, grown(criterion="entropy"))
