@@ -45,3 +45,10 @@ def test_listed_logarithms_give_the_tree_that_computed_ones_give(monkeypatch):
         listed = grown(criterion="entropy")
     monkeypatch.setattr(growth, "LISTED_COUNTS", 0)
     assert np.array_equal(listed, grown(criterion="entropy"))
+
+
+def test_a_random_splitter_rates_only_one_cut_per_feature(monkeypatch):
+    gain, n_rated = growth.GAINS["gini"], []
+    monkeypatch.setitem(growth.GAINS, "gini", lambda *x: n_rated.append(x[0].size) or gain(*x))
+    splits = grown(splitter="random")
+    assert 0 < sum(n_rated) <= N_FEATURES * len(splits)
