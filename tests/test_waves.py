@@ -1,8 +1,11 @@
 """The work that a forest's passes over the rows may leave out."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firsttry import settings
+from firsttry.models.blocks import Blocks
 from firsttry.models.training import TrainingSet
 from firsttry.models.trees import grove
 from firsttry.models.trees.forest import Forest
@@ -27,3 +30,17 @@ def test_a_later_wave_stops_early_only_if_its_trees_stay_whole(
     grown = grove.Grove.grow(train, [Planting(forest, forest.n_trees)], store=True)
     assert [each.wave.floor > 0 for each in grown.waves] == [False, stops_early]
     assert sorted(grown.splits(forest.pruning).collect()) == expected
+
+
+def test_a_level_below_the_root_counts_at_most_half_of_the_rows(train, configure, monkeypatch):
+    forest = Forest(n_trees=3, max_depth=3)
+    expected = forest.fit(train).splits
+    configure({settings.BRANCH_ROWS: 100})
+    fold, levels = Blocks.fold, []
+    monkeypatch.setattr(Blocks, "fold", lambda *x: levels[-1].append(fold(*x)) or levels[-1][-1])
+    spread = Blocks.in_partitions_of
+    monkeypatch.setattr(Blocks, "in_partitions_of", lambda *x: levels.append([]) or spread(*x))
+    assert np.array_equal(forest.fit(train).splits, expected)
+    counted = F.sum(F.col("zeros") + F.col("ones"))
+    root, *others = (sum(part.agg(counted).first()[0] for part in level) for level in levels)
+    assert len(others) == 2 and max(others) <= root / 2
