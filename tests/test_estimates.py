@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from firsttry.models import crossed_effects
 from firsttry.plans.effects import student_problem_effects
 from firsttry.plans.practice import component_learning_curves, component_practice_slopes
 from firsttry.plans.runs import bootstrap_run_errors
@@ -123,6 +125,20 @@ def test_effects_minimize_the_loss(spark, awkward_folder, configure, broadcast_b
     assert [found[name].odds_factor for name in design] == pytest.approx(np.exp(effects), rel=1e-7)
 
 
+def test_a_step_shuffles_about_one_sum_per_effect(spark, as_if_large, monkeypatch):
+    def partial_sums(effects):
+        for side in crossed_effects.SIDES:
+            pairs = effects._pairs[side].select(side, F.spark_partition_id())
+            n_sums.append(pairs.distinct().count())
+        return effects.as_table()
+
+    n_sums = []
+    monkeypatch.setattr(crossed_effects, "_converge", partial_sums)
+    columns = {"student_id": "id % 60", "problem_name": "id div 60", LABEL: "id % 7 % 2"}
+    student_problem_effects(spark, {"train_log": generated_log(spark, 3600, **columns)})
+    assert len(n_sums) == 2 and all(60 <= n < 70 for n in n_sums)
+
+
 @pytest.mark.parametrize(
     "job",
     [
