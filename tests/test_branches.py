@@ -52,3 +52,25 @@ def test_a_random_splitter_rates_only_one_cut_per_feature(monkeypatch):
     monkeypatch.setitem(growth.GAINS, "gini", lambda *x: n_rated.append(x[0].size) or gain(*x))
     splits = grown(splitter="random")
     assert 0 < sum(n_rated) <= N_FEATURES * len(splits)
+
+
+@pytest.mark.parametrize("max_depth", [3, 7])
+def test_only_the_rows_of_wanted_edges_are_listed(max_depth):
+    router = Router(in_key_order(stems(np.zeros(1, int), 1.0, 0.5), grown(max_depth=max_depth)))
+    edges, wanted = router.route(BINS, 0), router.next_split < 0
+    wanted[::2] = False
+    members = dict(router.rows_by_edge(np.ascontiguousarray(BINS.T), 0, wanted))
+    assert list(members) == np.flatnonzero(wanted).tolist()
+    assert all(np.array_equal(rows, np.flatnonzero(edges == x)) for x, rows in members.items())
+
+
+@pytest.mark.parametrize("n_rows", [0, 100, growth.FEW_ROWS + 1, growth.COUNTED_ROWS + 100])
+def test_few_and_many_rows_are_counted_exactly(n_rows):
+    rows = np.random.default_rng(2).integers(0, len(BINS), n_rows)
+    times = (rows % 16).astype(np.uint8)
+    counts = growth.histogram(growth.padded(BINS), rows, pack_draws(times, LABELS[rows]))
+    expected = [
+        [np.bincount(column, weights, N_BINS) for column in BINS[rows].T]
+        for weights in (times, times * LABELS[rows])
+    ]
+    assert np.array_equal(growth.halves(counts).T.reshape(2, N_FEATURES, N_BINS), expected)
