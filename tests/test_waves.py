@@ -44,3 +44,14 @@ def test_a_level_below_the_root_counts_at_most_half_of_the_rows(train, configure
     counted = F.sum(F.col("zeros") + F.col("ones"))
     root, *others = (sum(part.agg(counted).first()[0] for part in level) for level in levels)
     assert len(others) == 2 and max(others) <= root / 2
+
+
+def test_the_trunks_of_all_waves_grow_in_the_same_passes(train, configure, monkeypatch):
+    forest = Forest(n_trees=3, max_depth=2)
+    expected = sorted(forest.splits(train).collect())
+    configure({settings.WAVE_ROWS: 1})
+    spread, passes = Blocks.in_partitions_of, []
+    monkeypatch.setattr(Blocks, "in_partitions_of", lambda *x: passes.append(x) or spread(*x))
+    grown = grove.Grove.grow(train, [Planting(forest, forest.n_trees)], store=True)
+    assert (len(grown.waves), len(passes)) == (3, 1)
+    assert sorted(grown.splits(forest.pruning).collect()) == expected
