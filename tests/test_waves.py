@@ -55,3 +55,15 @@ def test_the_trunks_of_all_waves_grow_in_the_same_passes(train, configure, monke
     grown = grove.Grove.grow(train, [Planting(forest, forest.n_trees)], store=True)
     assert (len(grown.waves), len(passes)) == (3, 1)
     assert sorted(grown.splits(forest.pruning).collect()) == expected
+
+
+def test_a_few_trees_set_the_floor_and_only_short_trees_grow_again(train, monkeypatch):
+    forest = Forest(n_trees=40, max_leaves=20)
+    expected = sorted(forest.splits(train).collect())
+    monkeypatch.setattr(grove, "WORKING_ROWS", 1)
+    monkeypatch.setattr(grove, "FLOOR_SHARE", 1.05)
+    grown = grove.Grove.grow(train, [Planting(forest, forest.n_trees)], store=True)
+    pilot, stopped, repeated = (each.wave for each in grown.waves)
+    assert len(pilot.trees) == grove.PILOT_TREES and stopped.floor > repeated.floor == 0
+    assert sorted([*pilot.trees, *stopped.trees, *repeated.trees]) == list(range(40))
+    assert sorted(grown.splits(forest.pruning).collect()) == expected
