@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from firsttry import settings
 from firsttry.functions.sampling import poisson_cdf
 from firsttry.models import draws
-from firsttry.models.training import spread_for_scoring
+from firsttry.models.training import TrainingSet, spread_for_scoring
+from firsttry.models.trees.forest import Forest
+from firsttry.models.trees.grove import Grove
+from firsttry.models.trees.wave import Planting, Wave
+from tests.brute_force import noisy_problem
+from tests.support import in_row_order, matrix_of
 
 
 @pytest.mark.parametrize("share", [0.5, 1.0, 4.0])
@@ -25,3 +30,13 @@ def test_the_rows_of_one_file_are_scored_in_bounded_tasks(spark, configure):
     rows = spread_for_scoring(spark.range(0, 9000, 1, 1).toDF("row_id"), 9000)
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000 and max(sizes) < 600
+
+
+def test_a_capped_forest_scores_rows_without_a_shuffle_per_tree(spark, monkeypatch):
+    train = TrainingSet(matrix_of(spark, *noisy_problem(600)))
+    forest = Forest(n_trees=7, max_leaves=30)
+    grove = Grove.grow(train, [Planting(forest, forest.n_trees)], store=True)
+    shuffled = grove.predict(train.blocks_to_score(train.rows), [forest.pruning])
+    expected = in_row_order(shuffled.selectExpr("row_id", "predictions[0] AS prediction"))
+    monkeypatch.delattr(Wave, "leaf_values")
+    assert np.array_equal(in_row_order(forest.predict(train, train.rows)), expected)
