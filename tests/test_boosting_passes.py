@@ -3,14 +3,17 @@
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 
 from firsttry.models.binning import N_BINS, N_FEATURES
 from firsttry.models.blocks import Blocks
 from firsttry.models.records import records_of
-from firsttry.models.training import BINNED_ROW
+from firsttry.models.training import BINNED_ROW, TrainingSet
 from firsttry.models.trees import boosting
 from firsttry.models.trees.splits import SPLIT, Router, in_key_order, stems
 from firsttry.settings import BLOCK_ROWS
+from tests.brute_force import noisy_problem
+from tests.support import matrix_of
 
 
 def test_a_pass_has_one_task_per_core_and_sees_every_change(spark, configure, monkeypatch):
@@ -36,3 +39,16 @@ def test_a_pass_has_one_task_per_core_and_sees_every_change(spark, configure, mo
             expected = np.bincount(rows["bins"][:, 0], 0.5 + n_trees * change, N_BINS)
             assert (sums[0, 0, 0] == expected).all()
     assert blocks.n_partitions > cores and n_tasks == {cores}
+
+
+def test_big_blocks_reach_python_one_by_one_while_boosting(spark, monkeypatch):
+    def batch_sizes() -> list[int]:
+        blocks = spark.range(0, 3, 1, 1).selectExpr("binary(repeat(string(id), 2000000)) AS block")
+        sizes = blocks.mapInArrow(lambda x: (pa.record_batch({"n": [len(y)]}) for y in x), "n long")
+        return [row.n for row in sizes.collect()]
+
+    total, seen = Blocks.total, []
+    monkeypatch.setattr(Blocks, "total", lambda *x: seen.append(batch_sizes()) or total(*x))
+    train = TrainingSet(matrix_of(spark, *noisy_problem(100)))
+    boosting.GradientBoosting(n_trees=1, max_depth=1).predict(train, train.rows)
+    assert seen == [[1, 1, 1]] and batch_sizes() == [3]
