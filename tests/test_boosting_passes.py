@@ -52,3 +52,17 @@ def test_big_blocks_reach_python_one_by_one_while_boosting(spark, monkeypatch):
     train = TrainingSet(matrix_of(spark, *noisy_problem(100)))
     boosting.GradientBoosting(n_trees=1, max_depth=1).predict(train, train.rows)
     assert seen == [[1, 1, 1]] and batch_sizes() == [3]
+
+
+def test_a_big_block_is_measured_in_parts_with_exact_sums():
+    random, n_rows, sizes = np.random.default_rng(0), 100_000, []
+    bins = random.integers(0, N_BINS, (N_FEATURES, n_rows), dtype=np.uint8)
+    scores = random.integers(-64, 64, n_rows) / 64
+    block = boosting._Columns(scores, np.zeros(n_rows, np.int8), bins).as_bytes()
+    split = records_of(SPLIT, key=[1], feature=2, cut=49)
+    router = Router(in_key_order(stems(np.zeros(1, int), 0.0, 0.0), split))
+    (sums,) = boosting._block_histograms(
+        router, np.array([3]), lambda _, x: sizes.append(len(x)) or (x,), [], block
+    )
+    assert np.array_equal(sums, [np.bincount(x, scores * (bins[2] > 49), N_BINS) for x in bins])
+    assert max(sizes) < n_rows / 2
