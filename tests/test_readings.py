@@ -3,8 +3,10 @@
 import pytest
 
 from firsttry.models.search import FOLDS, Search
+from firsttry.models.training import TrainingSet
 from firsttry.models.trees import grove
 from firsttry.models.trees.forest import Forest
+from firsttry.models.trees.wave import Planting
 from firsttry.plans.tuning import Stage, stagewise_search
 from tests.brute_force import noisy_problem
 from tests.support import matrix_of
@@ -23,3 +25,13 @@ def test_the_stages_on_trees_and_depth_share_one_reading(rows, tmp_path, monkeyp
     assert [len(each.plantings) for each in groves].count(len(FOLDS)) == 1
     score = results.where("is_best AND stage = 3").first().cv_r2
     assert Search(rows, rows).cross_validate([best]) == pytest.approx([score], abs=1e-11)
+
+
+def test_a_leaf_cap_sorts_few_more_splits_than_it_keeps(rows, monkeypatch):
+    train, capped = TrainingSet(rows), Forest(n_trees=3, max_leaves=8, min_split_rows=20)
+    expected = sorted(capped.splits(train).collect())
+    full = grove.Grove.grow(train, [Planting(Forest(), capped.n_trees)], store=True)
+    rank, ranked = grove.running_totals, []
+    monkeypatch.setattr(grove, "running_totals", lambda *x: ranked.append(x[0]) or rank(*x))
+    assert sorted(full.splits(capped.pruning).collect()) == expected
+    assert ranked[0].count() < 2 * len(expected)
