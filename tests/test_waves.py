@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from firsttry import settings
 from firsttry.models.blocks import Blocks
 from firsttry.models.training import TrainingSet
-from firsttry.models.trees import grove
+from firsttry.models.trees import grove, wave
 from firsttry.models.trees.forest import Forest
 from firsttry.models.trees.wave import Planting
 from tests.brute_force import noisy_problem
@@ -67,3 +67,10 @@ def test_a_few_trees_set_the_floor_and_only_short_trees_grow_again(train, monkey
     assert len(pilot.trees) == grove.PILOT_TREES and stopped.floor > repeated.floor == 0
     assert sorted([*pilot.trees, *stopped.trees, *repeated.trees]) == list(range(40))
     assert sorted(grown.splits(forest.pruning).collect()) == expected
+
+
+def test_unpruned_branches_are_dealt_into_several_tasks_per_core(spark, train, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(wave, "LEAST_TASK_ROWS", 200)
+    (grown,) = grove.Grove.grow(train, [Planting(Forest(), cores)], store=False).waves
+    assert grown.branches.rdd.getNumPartitions() >= 2 * cores
