@@ -8,6 +8,9 @@ words set free goes to the unknown word, as which all unseen words count.
 
 No task holds the model. A block of texts fetches its n-grams (see ``shards``), and works the
 recursion out for each token.
+
+A corpus has about as many different n-grams as tokens, so the table keeps no more of each than its
+key, count and weight. What the weights need beyond that is read from the texts again, in parts.
 """
 
 from collections.abc import Mapping
@@ -17,14 +20,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firsttry.llm.batches import flat_values, map_groups
-from firsttry.llm.ngrams import Share, count_grams, suffix_of, tokenize
+from firsttry.llm.ngrams import Followers, Frequent, Share, count_grams, map_followers, tokenize
 from firsttry.llm.scratch import Scratch, stored
-from firsttry.llm.shards import Fetch, dealt, map_with_lookups, paged, sum_by_key
+from firsttry.llm.shards import Fetch, ShardedTable, dealt, map_with_lookups, paged, sum_by_key
 from firsttry.operators.frames import union_all
 
 ORDER = 3
@@ -32,10 +34,19 @@ MIN_COUNT = 1
 TRUSTED_COUNT = 5
 BLOCK_BYTES = 1 << 22
 
-# Texts are scored in several passes, which bounds the shuffle files.
+# Weights and scores are worked out in several passes, which bounds the shuffle files.
+_WEIGHING_PASSES = 4
 _SCORING_PASSES = 4
-_SUMS = ("count", "suffix_total", "kept", "covered")
-_TABLE = "shard long, key array<long>, count array<long>, weight array<double>"
+
+# An n-gram is frequent if its count reaches both a block's bytes and the corpus's bytes over these.
+# So no other n-gram fills much of a task, and the list of the frequent ones is bounded.
+_BLOCK_BYTES_PER_COUNT = 1 << 6
+_CORPUS_BYTES_PER_COUNT = 1 << 20
+
+_ENTRIES = "shard long, key array<long>, count array<long>"
+_SUMS = f"{_ENTRIES}, kept array<double>, covered array<double>"
+_TABLE = f"{_ENTRIES}, weight array<double>"
+_STORED = f"{_TABLE}, n int, spectrum array<long>, total long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -79,23 +90,20 @@ class Statistics(NamedTuple):
         sums = (np.add.reduceat(x, starts) for x in (is_known, np.log10(base), np.log10(chance)))
         return [block["doc_id"], np.diff(tokens.offsets) - 1, *sums]
 
-    def context_sums(self, pages: pa.Table, fetch: Fetch, n_shards: int) -> list:
-        """What these n-grams add to their own ``_SUMS`` and to those of their contexts."""
-        keys, contexts, counts = (flat_values(pages[x]) for x in ("key", "context", "count"))
-        n = np.repeat(pages["n"].to_numpy(), pc.list_value_length(pages["key"]).to_numpy())
-        entry, suffix_counts = fetch(_suffixes(pages))
-        suffix_counts = np.where(n > 1, suffix_counts[entry], self.n_tokens)
-        short, long = np.flatnonzero(n < len(self.discounted) - 1), np.flatnonzero(n > 1)
-        own = (np.pad(x[short], (0, len(long))) * 1.0 for x in (counts, _total(suffix_counts)))
-        shares = (self.kept(n, counts), self.kept(n - 1, suffix_counts))
-        keys = np.append(keys[short], contexts[long])
-        keys, *sums = sum_by_key(keys, *own, *(np.pad(x[long], (len(short), 0)) for x in shares))
+    def context_sums(self, grams: Followers, n: int, n_shards: int) -> list:
+        """What these n-grams add to the ``_SUMS`` of their contexts."""
+        kept = self.kept(n, grams.count) * (grams.suffix_count > 0)
+        covered = self.kept(n - 1, grams.suffix_count) / _total(grams.middle_count) * (kept > 0)
+        keys, *sums = sum_by_key(grams.context, grams.count, kept, covered)
         return dealt(keys, n_shards, keys, *sums)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored ``table`` has each n-gram's ``key``, ``count`` and back-off ``weight``."""
+    """The stored ``table`` has each n-gram's ``key``, ``count`` and back-off ``weight``.
+
+    The longest n-grams are no contexts, and their lists of weights are null.
+    """
 
     table: DataFrame
     n_shards: int
@@ -131,29 +139,34 @@ def fit_katz(
     """
     if not 1 <= min_count <= TRUSTED_COUNT + 1:
         raise ValueError(f"min_count must be from 1 to {TRUSTED_COUNT + 1}.")
-    texts = _raw_texts(docs)
-    n_shards = _total_bytes(texts) // (2 * block_bytes) + 1
-    count = partial(count_grams, texts, min_count=min_count, n_shards=n_shards)
-    # Longer n-grams are more, and are counted in more parts. Words are few, and go along with one.
-    passes = [[Share(n, part, n - 1)] for n in range(2, order + 1) for part in range(n - 1)] or [[]]
-    passes[-1].append(Share(1, 0, 1))
-    with Scratch(docs.sparkSession) as scratch:
-        # The longest n-grams are no contexts, so their counts are part of the model as they are.
-        longest = union_all(stored(count(x)) for x in passes if x[0].n == order)
-        counts = union_all([longest, *(scratch.store(count(x)) for x in passes if x[0].n < order)])
-        statistics = _statistics(counts, order, min_count)
-        sums = map_with_lookups(
-            counts.selectExpr("shard AS block", "n", "key", "context", "count"),
-            counts.where(F.col("n") < order).select("shard", "key", "count"),
-            n_shards,
-            _suffixes,
-            partial(statistics.context_sums, n_shards=n_shards),
-            ", ".join(["shard long, key array<long>", *(f"{x} array<double>" for x in _SUMS)]),
-        )
-        weighed = stored(map_groups(sums, ["shard"], _weigh, _TABLE))
-    ones = F.array_repeat(F.lit(1.0), F.size("key"))
-    table = weighed.union(longest.where(F.col("n") == order).select("shard", "key", "count", ones))
-    return KatzModel(table, n_shards, statistics)
+    spark, texts = docs.sparkSession, _raw_texts(docs)
+    n_bytes = _total_bytes(texts)
+    n_shards = n_bytes // (2 * block_bytes) + 1
+    often = max(block_bytes // _BLOCK_BYTES_PER_COUNT, n_bytes // _CORPUS_BYTES_PER_COUNT)
+
+    def add_contexts(n: int, statistics: Statistics) -> None:
+        n_parts = min(_WEIGHING_PASSES, n_shards) if n > 2 else 1
+        add_up = partial(statistics.context_sums, n=n, n_shards=n_shards)
+        weigh = partial(_weigh, min_count=min_count if n > 2 else 1)
+        for share in (Share(n, part, n_parts) for part in range(n_parts)):
+            sums = map_followers(texts, share, frequent, n_shards // n_parts, add_up, _SUMS)
+            table.add(map_groups(sums, ["shard"], weigh, _TABLE))
+
+    with Scratch(spark) as scratch, ShardedTable(spark, _STORED, n_shards) as table:
+        counts = []
+        if order > 1:
+            counts = [scratch.store(count_grams(texts, range(1, order), order, often, n_shards))]
+            statistics = _statistics(counts, order, min_count)
+            frequent = _frequent(counts[0], statistics.n_tokens)
+        # Pairs have no middle to be divided by, so their pass comes while the table is still empty.
+        for n in range(2, order):
+            add_contexts(n, statistics)
+        least = min_count if order > 1 else 1
+        table.add(count_grams(texts, range(order, order + 1), order, least, n_shards))
+        statistics = _statistics([*counts, table.read()], order, min_count)
+        if order > 1:
+            add_contexts(order, statistics)
+        return KatzModel(table.read().drop("n", "spectrum", "total"), n_shards, statistics)
 
 
 def good_turing(n_grams: Mapping[int, int], min_count: int = 1) -> list[float]:
@@ -191,7 +204,8 @@ def _total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + 12)).first()[0] or 0
 
 
-def _statistics(counts: DataFrame, order: int, min_count: int) -> Statistics:
+def _statistics(tables: list[DataFrame], order: int, min_count: int) -> Statistics:
+    counts = union_all(table.select("n", "spectrum", "total") for table in tables)
     entries = counts.select("n", F.posexplode("spectrum").alias("r", "n_grams"))
     spectra = {n: {} for n in range(order + 1)}
     for n, r, n_grams in entries.groupBy("n", "r").sum("n_grams").collect():
@@ -200,18 +214,19 @@ def _statistics(counts: DataFrame, order: int, min_count: int) -> Statistics:
         [*good_turing(spectrum, min_count if n > 1 else 1), TRUSTED_COUNT + 1]
         for n, spectrum in spectra.items()
     ]
-    word_counts = counts.where(F.col("n") == 1).select(F.explode("count").alias("count"))
-    n_tokens = word_counts.agg(F.sum("count")).first()[0] or 0
+    n_tokens = counts.where(F.col("n") == 1).agg(F.sum("total")).first()[0] or 0
     freed = sum((r - kept) * spectra[1].get(r, 0) for r, kept in enumerate(discounted[1]))
     return Statistics(np.array(discounted), n_tokens, sum(spectra[1].values()), n_tokens - freed)
 
 
-def _suffixes(pages: pa.Table) -> np.ndarray:
-    return suffix_of(flat_values(pages["key"]), flat_values(pages["context"]))
+def _frequent(pages: DataFrame, n_tokens: int) -> Frequent:
+    """The n-grams of ``pages``, and the empty one that comes before every token."""
+    pages = pages.select("key", "count").toArrow()
+    keys, counts = flat_values(pages["key"]), flat_values(pages["count"])
+    return Frequent(*sum_by_key(np.append(keys, 0), np.append(counts, n_tokens)))
 
 
-def _weigh(lists: pa.Table) -> list:
-    columns = (flat_values(lists[name]) for name in ("key", *_SUMS))
-    keys, counts, suffix_totals, kept, covered = sum_by_key(*columns)
-    weights = (1 - kept / _total(counts)) / (1 - covered / suffix_totals)
-    return paged(lists, keys, counts.astype(np.int64), weights)
+def _weigh(lists: pa.Table, min_count: int) -> list:
+    sums = sum_by_key(*(flat_values(lists[x]) for x in ("key", "count", "kept", "covered")))
+    keys, counts, kept, covered = (column[sums[1] >= min_count] for column in sums)
+    return paged(lists, keys, counts, (1 - kept / _total(counts)) / (1 - covered))

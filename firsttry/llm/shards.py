@@ -1,16 +1,20 @@
 """Tables that are partitioned by ranges of 64-bit hashes, and batched lookups in them.
 
 A row holds a ``shard`` and a short list of its keys, with a list of values for each other column.
+A null list stands for zeros.
+
 A block of work asks each shard once for all its distinct keys there (Brants et al. 2007). So a key
 that fills a third of the corpus is asked for once per block, and all shards have the same load.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.llm.batches import (
     find_sorted,
@@ -22,11 +26,52 @@ from firsttry.llm.batches import (
     run_starts,
     sort_hashes,
 )
+from firsttry.session import DISCARD_SHUFFLES, session_defaults
+from firsttry.sources.folders import qualified
+from firsttry.workspace import output_folder
 
 # From a block's keys to the index of each, and the table's columns, which are 0 for a missing key.
 Fetch = Callable[[np.ndarray], tuple[np.ndarray, ...]]
 
 _PAGE_KEYS = 1 << 10
+_MAX_BUCKETS = 1 << 16
+
+# The second version of Parquet stores sorted keys by their differences, in about five bytes each.
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#key.list.element": "false",
+}
+
+
+class ShardedTable:
+    """A new table in the shared folder, bucketed by ``shard`` so that no lookup shuffles it.
+
+    Its name leaves the catalog when the ``with`` block ends. What ``read`` returned stays valid.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str, n_shards: int):
+        self._spark, self._name = spark, f"shards_{uuid.uuid4().hex}"
+        folder = qualified(spark, output_folder(spark, None, "table"))
+        writer = spark.createDataFrame([], schema).limit(0).write.options(**_FILE_OPTIONS)
+        writer = writer.bucketBy(min(n_shards, _MAX_BUCKETS), "shard")
+        writer.saveAsTable(self._name, "parquet", path=folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.sql(f"DROP TABLE {self._name}")
+
+    def add(self, pages: DataFrame) -> None:
+        """Append ``pages``. The columns that they lack are null."""
+        pages = self.read().limit(0).unionByName(pages, allowMissingColumns=True)
+        with session_defaults(self._spark, DISCARD_SHUFFLES):
+            pages.write.insertInto(self._name)
+
+    def read(self) -> DataFrame:
+        """The pages added so far."""
+        return self._spark.table(self._name)
 
 
 def dealt(keys: np.ndarray, n_shards: int, *columns: np.ndarray) -> list:
@@ -65,32 +110,49 @@ def map_with_lookups(
         keys = np.sort(keys_of(block))
         keys = keys.take(run_starts(keys))
         shards, lists = dealt(keys, n_shards, keys)
-        return [np.full(len(shards), block["block"][0].as_py()), shards, lists.offsets[:-1], lists]
+        return [np.full(len(shards), block["block"][0].as_py()), shards, lists]
 
     def answer(requests: pa.Table, pages: pa.Table) -> list:
-        keys = flat_values(pages["key"])
-        order = np.argsort(keys, kind="stable")
-        found, places = find_sorted(keys[order], flat_values(requests["key"]))
-        asked = offsets_of(pc.list_value_length(requests["key"]).to_numpy())
-        offsets, places = np.searchsorted(found, asked), order.take(places)
-        found += np.repeat(requests["first"].to_numpy() - asked[:-1], np.diff(offsets))
-        columns = [found, *(flat_values(pages[name]).take(places) for name in kinds)]
-        return [requests["block"], *(list_array(column, offsets) for column in columns)]
+        keys, n_keys = flat_values(pages["key"]), _lengths(requests["key"])
+        order, offsets = np.argsort(keys, kind="stable"), offsets_of(n_keys)
+        found, places = find_sorted(keys.take(order), flat_values(requests["key"]))
+        places, columns = order.take(places), []
+        for lists in (pages[name] for name in kinds):
+            if lists.null_count == len(lists):
+                columns.append(pa.nulls(len(requests), lists.type))
+                continue
+            known = _filled(lists, _lengths(pages["key"]))
+            values = np.zeros(offsets[-1], known.dtype)
+            values[found] = known.take(places)
+            columns.append(list_array(values, offsets))
+        return [requests["block"], requests["shard"], n_keys, *columns]
 
     def receive(block: pa.Table, replies: pa.Table) -> Sequence:
         def fetch(keys: np.ndarray) -> tuple[np.ndarray, ...]:
             (keys, order), index = sort_hashes(keys), np.zeros(len(keys), np.int32)
             index[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
-            places, columns = flat_values(replies["place"]).astype(np.intp), []
-            for values in (flat_values(replies[name]) for name in kinds):
-                columns.append(np.zeros(len(keys), values.dtype))
-                columns[-1][places] = values
+            in_order = replies.sort_by("shard")
+            columns = (_filled(in_order[name], in_order["n_keys"].to_numpy()) for name in kinds)
             return index.astype(np.intp), *columns
 
         return finish(block, fetch)
 
-    request = "block long, shard long, first int, key array<long>"
-    reply = ", ".join(["block long, place array<int>", *map(" ".join, kinds.items())])
+    request = "block long, shard long, key array<long>"
+    reply = ", ".join(["block long, shard long, n_keys int", *map(" ".join, kinds.items())])
     requests = map_groups(blocks, ["block"], ask, request)
     replies = map_cogroups(requests, table, "shard", answer, reply)
     return map_cogroups(blocks, replies, "block", receive, schema)
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy()
+
+
+def _filled(lists: pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of lists of these ``lengths``, end to end, with zeros for a null list."""
+    present = flat_values(lists)
+    if not lists.null_count:
+        return present
+    values = np.zeros(lengths.sum(), present.dtype)
+    values[lists.is_valid().to_numpy().repeat(lengths)] = present
+    return values

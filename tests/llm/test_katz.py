@@ -1,6 +1,8 @@
 """The back-off language model."""
 
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -55,6 +57,16 @@ def test_odd_rows(spark, options, min_count):
     assert {row.doc_id: row.score for row in rows} == pytest.approx(expected)
 
 
+def test_the_model_is_compact_and_needs_no_shuffle_by_shard(spark):
+    texts = [prose(500, seed, n_types=5000) for seed in range(200)]
+    table = fit_katz(documents(spark, enumerate(texts)), block_bytes=200_000).table
+    sizes = table.selectExpr("shard", "size(key) AS n_keys").groupBy("shard").sum("n_keys")
+    assert "Exchange" not in sizes._jdf.queryExecution().executedPlan().toString()
+    n_keys = sum(size for _, size in sizes.collect())
+    assert n_keys == len(brute_force.Katz(texts, 3, 1, good_turing).counts) - 1
+    assert sum(Path(urlparse(x).path).stat().st_size for x in table.inputFiles()) < 10 * n_keys
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, {}))
     assert model.score(documents(spark, {})).collect() == []
