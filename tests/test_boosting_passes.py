@@ -41,6 +41,17 @@ def test_a_pass_has_one_task_per_core_and_sees_every_change(spark, configure, mo
     assert blocks.n_partitions > cores and n_tasks == {cores}
 
 
+def test_few_rows_are_not_spread_over_tasks_that_cost_more_than_their_work(spark, monkeypatch):
+    total, n_tasks = Blocks.total, []
+    monkeypatch.setattr(Blocks, "total", lambda *x: n_tasks.append(x[0].n_partitions) or total(*x))
+    ids = spark.range(200_000).toDF("row_id")
+    blocks = Blocks.pack(ids, 200_000, BINNED_ROW, lambda x: np.zeros(len(x), BINNED_ROW))
+    stem = stems(np.zeros(1, int), 0.0, 0.0)
+    with closing(boosting.ScoredRows(blocks, 0.5)) as scored:
+        sums = scored.histograms(stem, np.array([1]), lambda _, scores: (scores,))
+    assert sums[0, 0, 0, 0] == 100_000 and n_tasks == [2]
+
+
 def test_big_blocks_reach_python_one_by_one_while_boosting(spark, monkeypatch):
     def batch_sizes() -> list[int]:
         blocks = spark.range(0, 3, 1, 1).selectExpr("binary(repeat(string(id), 2000000)) AS block")
