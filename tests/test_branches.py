@@ -47,6 +47,15 @@ def test_listed_logarithms_give_the_tree_that_computed_ones_give(monkeypatch):
     assert np.array_equal(listed, grown(criterion="entropy"))
 
 
+@pytest.mark.parametrize("settings", [{}, {"feature_share": 0.1}, {"min_split_rows": 14}])
+def test_plain_rules_find_the_same_splits_without_listing_all_cuts(monkeypatch, settings):
+    with monkeypatch.context() as patch:
+        patch.delattr(growth._Level, "cuts_by_sorting")
+        plain = grown(**settings)
+    monkeypatch.setattr(TreeRules, "is_plain", False)
+    assert np.array_equal(plain, grown(**settings))
+
+
 def test_a_random_splitter_rates_only_one_cut_per_feature(monkeypatch):
     gain, n_rated = growth.GAINS["gini"], []
     monkeypatch.setitem(growth.GAINS, "gini", lambda *x: n_rated.append(x[0].size) or gain(*x))
