@@ -7,7 +7,7 @@ from firsttry.functions.fields import parsed_fields, problem_unit
 from firsttry.functions.numeric import squared_error
 from firsttry.models.catalog import TUNED_FOREST
 from firsttry.models.matrix import features_or_null
-from firsttry.models.training import TrainingSet, with_prediction
+from firsttry.models.training import TrainingSet, spread_for_scoring, with_prediction
 from firsttry.models.trees.forest import PortableForest
 from firsttry.operators.keys import count_keys, key_table, own_rate, rate_fallbacks
 from firsttry.operators.lookup import look_up
@@ -50,7 +50,11 @@ def stream_score_saved_model(
     prediction = PortableForest.load(spark, model).prediction(spark)
     model_input = {"label": F.col(LABEL), "features": features_or_null()}
     rows = stream_table(spark, tables, "feature_test").withColumns(model_input)
-    return append_stream(with_prediction(rows, prediction), folder)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return with_prediction(spread_for_scoring(batch, batch.count()), prediction)
+
+    return append_stream(rows.select("row_id", *model_input), folder, score)
 
 
 def stream_unit_errors(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scoring many rows with a forest of bounded size."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ from firsttry.models.training import TrainingSet, spread_for_scoring
 from firsttry.models.trees.forest import Forest
 from firsttry.models.trees.grove import Grove
 from firsttry.models.trees.wave import Planting, Wave
+from firsttry.schema import FEATURES
+from firsttry.streaming.scoring import stream_score_saved_model
 from tests.brute_force import noisy_problem
-from tests.support import in_row_order, matrix_of
+from tests.support import in_row_order, matrix_of, write_tables
 
 
 @pytest.mark.parametrize("share", [0.5, 1.0, 4.0])
@@ -32,6 +35,18 @@ def test_the_rows_of_one_file_are_scored_in_bounded_tasks(spark, configure):
     assert sum(sizes) == 9000 and max(sizes) < 600
 
 
+def test_a_streamed_file_is_scored_in_bounded_tasks(spark, configure, tmp_path):
+    model = Forest(n_trees=2, max_depth=2).fit(TrainingSet(matrix_of(spark, *noisy_problem(100))))
+    model.save(spark, f"{tmp_path}/out/model")
+    rows = [{"row_id": i, **dict.fromkeys(FEATURES, 1)} for i in range(2000)]
+    configure({settings.GROUP_ROWS: 500})
+    tables = write_tables(tmp_path / "in", feature_test=rows)
+    scored = stream_score_saved_model(spark, tables, f"{tmp_path}/out")
+    assert scored.where("prediction IS NOT NULL").count() == len(rows)
+    files = (tmp_path / "out/table").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 600
+
+
 def test_a_capped_forest_scores_rows_without_a_shuffle_per_tree(spark, monkeypatch):
     train = TrainingSet(matrix_of(spark, *noisy_problem(600)))
     forest = Forest(n_trees=7, max_leaves=30)
