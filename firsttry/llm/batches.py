@@ -7,23 +7,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from firsttry.workspace import ship_package
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROW_BITS = 12
 
+Schema = str | StructType
 
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema in Spark's notation."""
-    return to_arrow_schema(StructType.fromDDL(schema))
+
+def arrow_schema(schema: Schema) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def dense_lists(schema: str) -> StructType:
+    """``schema`` with lists that hold no nulls, which spares Spark a check of every value."""
+    result = StructType.fromDDL(schema)
+    for field in result:
+        if isinstance(field.dataType, ArrayType):
+            field.dataType = ArrayType(field.dataType.elementType, containsNull=False)
+    return result
 
 
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],
-    schema: str,
+    schema: Schema,
     max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``schema``, to chunks of ``rows``.
@@ -42,7 +53,7 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Sequence], schema: str
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Sequence], schema: Schema
 ) -> DataFrame:
     """Apply ``function``, which returns the columns of ``schema``, to groups of bounded size."""
     ship_package(rows.sparkSession)
@@ -59,7 +70,7 @@ def map_cogroups(
     right: DataFrame,
     key: str,
     function: Callable[[pa.Table, pa.Table], Sequence],
-    schema: str,
+    schema: Schema,
 ) -> DataFrame:
     """Like ``map_groups``, for the rows of two tables that have the same ``key``."""
     ship_package(left.sparkSession)

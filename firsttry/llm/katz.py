@@ -23,11 +23,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firsttry.llm.batches import flat_values, map_groups
-from firsttry.llm.ngrams import Followers, Frequent, Share, count_grams, map_followers, tokenize
+from firsttry.llm.batches import dense_lists, map_groups, offsets_of, range_indices
+from firsttry.llm.ngrams import (
+    SMALL_BATCHES,
+    Followers,
+    Frequent,
+    Share,
+    Tokens,
+    count_grams,
+    map_followers,
+    tokenize,
+)
 from firsttry.llm.scratch import Scratch, stored
-from firsttry.llm.shards import Fetch, ShardedTable, dealt, map_with_lookups, paged, sum_by_key
+from firsttry.llm.shards import (
+    Fetch,
+    ShardedTable,
+    apart,
+    dealt,
+    entries,
+    map_with_lookups,
+    paged,
+    sum_by_key,
+)
 from firsttry.operators.frames import union_all
+from firsttry.session import REUSE_MEMORY, session_defaults, worker_defaults
 
 ORDER = 3
 MIN_COUNT = 1
@@ -66,43 +85,63 @@ class Statistics(NamedTuple):
 
     def keys_of_texts(self, block: pa.Table) -> np.ndarray:
         """The keys that ``score_texts`` fetches."""
-        order = len(self.discounted) - 1
-        return np.concatenate([grams.key for grams in tokenize(block["text"]).grams(order)])
+        return self._keys(list(tokenize(block["text"])))
 
     def score_texts(self, block: pa.Table, fetch: Fetch) -> list:
-        """Each token's chance, from the shortest context up, summed as logarithms per text."""
-        tokens = tokenize(block["text"])
-        all_grams = list(tokens.grams(len(self.discounted) - 1))
-        entries, counts, weights = fetch(np.concatenate([grams.key for grams in all_grams]))
+        """The ``_SCORES`` of a block of texts."""
+        runs, order = list(tokenize(block["text"])), len(self.discounted) - 1
+        places, counts, weights = fetch(self._keys(runs))
+        bounds = offsets_of([len(tokens.hashes) for tokens in runs])[1:-1]
+        scores = (
+            self._scores(tokens.offsets, counts.take(own), weights.take(own[:-1]))
+            for tokens, own in zip(runs, np.hsplit(places.reshape(order, -1), bounds))
+        )
+        return [block["doc_id"], *map(np.concatenate, zip(*scores))]
+
+    def context_sums(self, grams: Followers, n: int, n_shards: int) -> list:
+        """What these n-grams add to the ``_SUMS`` of their contexts."""
+        kept = self.kept(n, grams.count) * (grams.suffix_count > 0)
+        covered = self.kept(n - 1, grams.suffix_count) / _total(grams.middle_count) * (kept > 0)
+        sums = _, counts, kept, _ = sum_by_key(grams.context, grams.count, kept, covered)
+        followed_once = (counts == 1) & (kept > 0)
+        return apart(followed_once, lambda keys, *rest: dealt(keys, n_shards, keys, *rest), *sums)
+
+    def _keys(self, runs: list[Tokens]) -> np.ndarray:
+        """The keys of all words, then those of all pairs, and so on."""
+        order, bounds = len(self.discounted) - 1, offsets_of([len(x.hashes) for x in runs])
+        keys = np.empty((order, bounds[-1]), np.int64)
+        for tokens, own in zip(runs, np.hsplit(keys, bounds[1:-1])):
+            np.stack([grams.key for grams in tokens.grams(order)], out=own)
+        return keys.ravel()
+
+    def _scores(self, offsets: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> list:
+        """Each token's chance, from the shortest context up, summed as logarithms per text.
+
+        Row n - 1 of ``counts`` and ``weights`` is for the n-grams that end at the tokens.
+        """
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        n_before = range_indices(0, sizes)
         total = _total(self.n_tokens)
         chance = 1 - self.kept_by_words / total
-        for n, (grams, entry) in enumerate(zip(all_grams, np.split(entries, len(all_grams))), 1):
-            seen = counts.take(entry)
-            count = seen * grams.is_whole
+        for n, seen in enumerate(counts, 1):
+            count = seen * (n_before >= max(n - 1, 1))
             chance = np.where(count > 0, self.kept(n, count) / total, chance)
             if n == 1:
                 is_known, base = count > 0, (count + 1) / (self.n_tokens + self.n_words + 1)
-            if n < len(all_grams):
-                total, weight = _total(np.roll(seen, 1)), weights.take(np.roll(entry, 1))
-                chance *= np.where(all_grams[n].is_whole & (weight > 0), weight, 1)
-        starts = tokens.offsets[:-1]
+            if n < len(counts):
+                total, weight = _total(np.roll(seen, 1)), np.roll(weights[n - 1], 1)
+                chance *= np.where((n_before >= n) & (weight > 0), weight, 1)
         base[starts] = chance[starts] = 1
         sums = (np.add.reduceat(x, starts) for x in (is_known, np.log10(base), np.log10(chance)))
-        return [block["doc_id"], np.diff(tokens.offsets) - 1, *sums]
-
-    def context_sums(self, grams: Followers, n: int, n_shards: int) -> list:
-        """What these n-grams add to the ``_SUMS`` of their contexts."""
-        kept = self.kept(n, grams.count) * (grams.suffix_count > 0)
-        covered = self.kept(n - 1, grams.suffix_count) / _total(grams.middle_count) * (kept > 0)
-        keys, *sums = sum_by_key(grams.context, grams.count, kept, covered)
-        return dealt(keys, n_shards, keys, *sums)
+        return [sizes - 1, *sums]
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """The stored ``table`` has each n-gram's ``key``, ``count`` and back-off ``weight``.
 
-    The longest n-grams are no contexts, and their lists of weights are null.
+    The longest n-grams are no contexts, and their lists of weights are null. Those seen once have
+    rows of their own, which list that count only once; ``shards.entries`` spells it out.
     """
 
     table: DataFrame
@@ -116,15 +155,16 @@ class KatzModel:
         single words. A null or empty text is just the end token. Repeated rows and rows without id
         are scored too. ``block_bytes`` sizes the tasks and does not change the result.
         """
-        texts = _raw_texts(docs)
+        spark, texts = docs.sparkSession, _raw_texts(docs)
         n_blocks = _total_bytes(texts) // block_bytes + 1
         blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
         passes = min(_SCORING_PASSES, n_blocks)
         steps = self.statistics.keys_of_texts, self.statistics.score_texts
-        return union_all(
-            stored(map_with_lookups(part, self.table, self.n_shards, *steps, _SCORES))
-            for part in (blocks.where(F.col("block") % passes == i) for i in range(passes))
-        )
+        with session_defaults(spark, SMALL_BATCHES), worker_defaults(spark, REUSE_MEMORY):
+            return union_all(
+                stored(map_with_lookups(part, self.table, self.n_shards, *steps, _SCORES))
+                for part in (blocks.where(F.col("block") % passes == i) for i in range(passes))
+            )
 
 
 def fit_katz(
@@ -150,9 +190,14 @@ def fit_katz(
         weigh = partial(_weigh, min_count=min_count if n > 2 else 1)
         for share in (Share(n, part, n_parts) for part in range(n_parts)):
             sums = map_followers(texts, share, frequent, n_shards // n_parts, add_up, _SUMS)
-            table.add(map_groups(sums, ["shard"], weigh, _TABLE))
-
-    with Scratch(spark) as scratch, ShardedTable(spark, _STORED, n_shards) as table:
+            table.add(map_groups(sums, ["shard"], weigh, dense_lists(_TABLE)))
+
+    with (
+        session_defaults(spark, SMALL_BATCHES),
+        worker_defaults(spark, REUSE_MEMORY),
+        Scratch(spark) as scratch,
+        ShardedTable(spark, _STORED, n_shards) as table,
+    ):
         counts = []
         if order > 1:
             counts = [scratch.store(count_grams(texts, range(1, order), order, often, n_shards))]
@@ -221,12 +266,12 @@ def _statistics(tables: list[DataFrame], order: int, min_count: int) -> Statisti
 
 def _frequent(pages: DataFrame, n_tokens: int) -> Frequent:
     """The n-grams of ``pages``, and the empty one that comes before every token."""
-    pages = pages.select("key", "count").toArrow()
-    keys, counts = flat_values(pages["key"]), flat_values(pages["count"])
+    keys, counts = entries(pages.select("key", "count").toArrow(), "key", "count")
     return Frequent(*sum_by_key(np.append(keys, 0), np.append(counts, n_tokens)))
 
 
 def _weigh(lists: pa.Table, min_count: int) -> list:
-    sums = sum_by_key(*(flat_values(lists[x]) for x in ("key", "count", "kept", "covered")))
+    sums = sum_by_key(*entries(lists, "key", "count", "kept", "covered"))
     keys, counts, kept, covered = (column[sums[1] >= min_count] for column in sums)
-    return paged(lists, keys, counts, (1 - kept / _total(counts)) / (1 - covered))
+    weights = (1 - kept / _total(counts)) / (1 - covered)
+    return apart(counts == 1, partial(paged, lists), keys, counts, weights)

@@ -1,7 +1,8 @@
 """Tables that are partitioned by ranges of 64-bit hashes, and batched lookups in them.
 
 A row holds a ``shard`` and a short list of its keys, with a list of values for each other column.
-A null list stands for zeros.
+A null list stands for zeros, and a list of one value for that value at every key. Spark handles
+lists value by value, so keys that share their values are best given rows of their own.
 
 A block of work asks each shard once for all its distinct keys there (Brants et al. 2007). So a key
 that fills a third of the corpus is asked for once per block, and all shards have the same load.
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from firsttry.llm.batches import (
+    dense_lists,
     find_sorted,
     flat_values,
     list_array,
@@ -74,18 +76,30 @@ class ShardedTable:
         return self._spark.table(self._name)
 
 
-def dealt(keys: np.ndarray, n_shards: int, *columns: np.ndarray) -> list:
-    """For sorted ``keys``: the shards that hold any, and each column cut into a list per shard."""
-    shards = ((keys >> 32) + (1 << 31)) * n_shards >> 32
+def dealt(homes: np.ndarray, n_shards: int, keys: np.ndarray, *columns: np.ndarray) -> list:
+    """For sorted ``homes``: the shards that hold any, with a list of keys and of each column."""
+    shards = ((homes >> 32) + (1 << 31)) * n_shards >> 32
     starts = run_starts(shards)
-    return [shards[starts], *(list_array(x, np.append(starts, len(keys))) for x in columns)]
+    return [pa.array(shards[starts]), *_cut(np.append(starts, len(homes)), keys, columns)]
 
 
-def paged(group: pa.Table, *columns: np.ndarray) -> list:
-    """The ``shard`` of a group, and each column cut into lists that are short enough to store."""
-    offsets = np.append(np.arange(0, max(len(columns[0]), 1), _PAGE_KEYS), len(columns[0]))
-    shard = np.full(len(offsets) - 1, group["shard"][0].as_py())
-    return [shard, *(list_array(column, offsets) for column in columns)]
+def paged(group: pa.Table, keys: np.ndarray, *columns: np.ndarray) -> list:
+    """The ``shard`` of a group, with keys and columns in lists that are short enough to store."""
+    offsets = np.append(np.arange(0, max(len(keys), 1), _PAGE_KEYS), len(keys))
+    return [pa.repeat(group["shard"][0], len(offsets) - 1), *_cut(offsets, keys, columns)]
+
+
+def apart(marked: np.ndarray, rows_of: Callable[..., list], *columns: np.ndarray) -> list:
+    """The ``rows_of`` the marked entries of ``columns``, followed by those of the others."""
+    sides = np.flatnonzero(marked), np.flatnonzero(~marked)
+    parts = (rows_of(*(column.take(side) for column in columns)) for side in sides)
+    return [pa.concat_arrays(pair) for pair in zip(*parts)]
+
+
+def entries(rows: pa.Table, key: str, *names: str) -> list[np.ndarray]:
+    """The keys of all ``rows`` end to end, and for each other name a value per key."""
+    lengths = _lengths(rows[key])
+    return [_filled(rows[name], lengths) for name in (key, *names)]
 
 
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -95,6 +109,29 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]
     return keys[starts], *(np.add.reduceat(column.take(order), starts) for column in columns)
 
 
+def find_hashes(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key a place in a ``table`` of distinct hashes, and whether it holds that key.
+
+    Hashes are spread evenly, so their leading bits point at most of them. Only those that share
+    these bits with another are searched for.
+    """
+    if not len(table):
+        return np.zeros(len(keys), np.intp), np.zeros(len(keys), bool)
+    low, high, each = int(table.min()), int(table.max()), np.arange(len(table), dtype=np.int32)
+    shift = ((high - low) // (4 * len(table))).bit_length()
+    slots = (table >> shift) - (low >> shift)
+    holders = np.zeros((high >> shift) - (low >> shift) + 1, np.int32)
+    holders[slots] = each
+    hidden = np.flatnonzero(holders.take(slots) != each)
+    del slots, each
+    places = holders.take((keys >> shift) - (low >> shift), mode="clip").astype(np.intp)
+    is_found = table.take(places) == keys
+    missed, (others, order) = np.flatnonzero(~is_found), sort_hashes(table.take(hidden))
+    found, ranks = find_sorted(others, keys.take(missed))
+    places[missed[found]], is_found[missed[found]] = hidden[order[ranks]], True
+    return places, is_found
+
+
 def map_with_lookups(
     blocks: DataFrame,
     table: DataFrame,
@@ -114,16 +151,14 @@ def map_with_lookups(
 
     def answer(requests: pa.Table, pages: pa.Table) -> list:
         keys, n_keys = flat_values(pages["key"]), _lengths(requests["key"])
-        order, offsets = np.argsort(keys, kind="stable"), offsets_of(n_keys)
-        found, places = find_sorted(keys.take(order), flat_values(requests["key"]))
-        places, columns = order.take(places), []
+        places, is_found = find_hashes(keys, flat_values(requests["key"]))
+        offsets, columns = offsets_of(n_keys), []
         for lists in (pages[name] for name in kinds):
-            if lists.null_count == len(lists):
+            if lists.null_count == len(lists) or not len(keys):
                 columns.append(pa.nulls(len(requests), lists.type))
                 continue
-            known = _filled(lists, _lengths(pages["key"]))
-            values = np.zeros(offsets[-1], known.dtype)
-            values[found] = known.take(places)
+            values = _filled(lists, _lengths(pages["key"])).take(places)
+            values[~is_found] = 0
             columns.append(list_array(values, offsets))
         return [requests["block"], requests["shard"], n_keys, *columns]
 
@@ -131,28 +166,42 @@ def map_with_lookups(
         def fetch(keys: np.ndarray) -> tuple[np.ndarray, ...]:
             (keys, order), index = sort_hashes(keys), np.zeros(len(keys), np.int32)
             index[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+            del keys, order
             in_order = replies.sort_by("shard")
             columns = (_filled(in_order[name], in_order["n_keys"].to_numpy()) for name in kinds)
-            return index.astype(np.intp), *columns
+            return index, *columns
 
         return finish(block, fetch)
 
     request = "block long, shard long, key array<long>"
     reply = ", ".join(["block long, shard long, n_keys int", *map(" ".join, kinds.items())])
-    requests = map_groups(blocks, ["block"], ask, request)
-    replies = map_cogroups(requests, table, "shard", answer, reply)
+    requests = map_groups(blocks, ["block"], ask, dense_lists(request))
+    replies = map_cogroups(requests, table, "shard", answer, dense_lists(reply))
     return map_cogroups(blocks, replies, "block", receive, schema)
 
 
+def _cut(offsets: np.ndarray, keys: np.ndarray, columns: Sequence[np.ndarray]) -> list:
+    lists = [list_array(keys, offsets)]
+    for values in columns:
+        if len(values) and (values == values[0]).all():
+            lists.append(list_array(values[: len(offsets) - 1], np.arange(len(offsets))))
+        else:
+            lists.append(list_array(values, offsets))
+    return lists
+
+
 def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
 
 def _filled(lists: pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of lists of these ``lengths``, end to end, with zeros for a null list."""
-    present = flat_values(lists)
-    if not lists.null_count:
+    """The numbers that ``lists`` stand for in rows with these numbers of keys, end to end."""
+    if lists.null_count:
+        lists = lists.fill_null(pa.scalar([0], lists.type))
+    present, sizes = flat_values(lists), _lengths(lists)
+    shared = np.flatnonzero(sizes != lengths)
+    if not len(shared):
         return present
-    values = np.zeros(lengths.sum(), present.dtype)
-    values[lists.is_valid().to_numpy().repeat(lengths)] = present
-    return values
+    repeats = np.ones(len(present), np.intp)
+    repeats[offsets_of(sizes)[shared]] = lengths[shared]
+    return present.repeat(repeats)

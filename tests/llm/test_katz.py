@@ -67,6 +67,14 @@ def test_the_model_is_compact_and_needs_no_shuffle_by_shard(spark):
     assert sum(Path(urlparse(x).path).stat().st_size for x in table.inputFiles()) < 10 * n_keys
 
 
+def test_n_grams_seen_once_share_their_stored_count(spark):
+    texts = [prose(500, seed, n_types=5000) for seed in range(20)]
+    table = fit_katz(documents(spark, enumerate(texts))).table
+    n_keys, n_counts = table.selectExpr("sum(size(key))", "sum(size(count))").first()
+    assert n_keys == len(brute_force.Katz(texts, 3, 1, good_turing).counts) - 1
+    assert n_counts < n_keys / 5
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, {}))
     assert model.score(documents(spark, {})).collect() == []
